@@ -1,0 +1,22 @@
+"""Moving matrices between Arrow columns and NumPy without a Python object per value."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def list_column(matrix: np.ndarray) -> pa.Array:
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def binary_column(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row."""
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def binary_matrix(column: pa.Array, dtype: type, width: int) -> np.ndarray:
+    """The inverse of ``binary_column``."""
+    packed = column.cast(pa.binary(width * np.dtype(dtype).itemsize))
+    values = np.frombuffer(packed.buffers()[1], dtype, (packed.offset + len(packed)) * width)
+    return values.reshape(-1, width)[packed.offset :]

@@ -43,14 +43,17 @@ class EmbeddingSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How labelled users are split and how classifiers are trained on them."""
+    """How labelled users are split and how classifiers are trained on them.
+
+    Without a ``learning_rate``, each network starts from one that suits its shape.
+    """
 
     folds: int = 20
     fold_index: int = 0
     epochs: int = 10
     max_len: int = MAX_LEN
     batch_size: int = 512
-    learning_rate: float = 0.01
+    learning_rate: float | None = None
     weight_decay: float = 1e-4
     max_gradient_norm: float = 1.0
     seed: int = SEED
