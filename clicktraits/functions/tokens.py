@@ -8,8 +8,13 @@ WHITE_SPACE = (
 
 
 def split_tokens(text: str) -> str:
-    """The maximal runs of characters that are not white space. Null text has none."""
-    return f"regexp_extract_all(coalesce({text}, ''), r'[^{WHITE_SPACE}]+', 0)"
+    """The maximal runs of characters that are not white space. Null text has none.
+
+    Other white space is turned into plain spaces first: the pattern then rules out printable ASCII in one test,
+    and the split needs no regular expression.
+    """
+    spaced = f"regexp_replace(coalesce({text}, ''), r'[[^ -~]&&[{WHITE_SPACE}]]', ' ')"
+    return f"array_remove(split({spaced}, ' '), '')"
 
 
 def as_tokens(values: str) -> str:

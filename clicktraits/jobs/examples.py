@@ -53,8 +53,8 @@ def _dense(histories: Histories) -> _InputGroup:
 
 def _pooled(histories: Histories, channels: Channels, max_len: int) -> _InputGroup:
     users, positions = histories.users.select("user_id"), histories.positions(channels.features, max_len)
-    both = f"concat({listed(f'pooled_{pooling}' for pooling in POOLINGS)})"
-    pooled = with_pooled(users, positions, "user_id", channels).selectExpr("user_id", f"CAST({both} AS ARRAY<FLOAT>) AS pooled")
+    both = f"CAST(concat({listed(f'pooled_{pooling}' for pooling in POOLINGS)}) AS ARRAY<FLOAT>) AS pooled"
+    pooled = with_pooled(users, positions, "user_id", channels).selectExpr("user_id", both)
     return _InputGroup(materialize(pooled), len(POOLINGS) * channels.total_width)
 
 
@@ -69,7 +69,8 @@ def _example_table(users: DataFrame, folds: DataFrame, groups: Mapping[str, _Inp
         rows = rows.join(group.rows, "user_id")
     inputs = f"concat({listed(f'CAST({name} AS ARRAY<FLOAT>)' for name in groups)}) AS inputs"
     spans = pairwise(accumulate((group.width for group in groups.values()), initial=0))
-    return ExampleTable(materialize(rows.selectExpr(*users.columns, "cv_fold", inputs)), dict(zip(groups, spans, strict=True)))
+    stored = materialize(rows.selectExpr(*users.columns, "cv_fold", inputs))
+    return ExampleTable(stored, dict(zip(groups, spans, strict=True)))
 
 
 def pooled_examples(
@@ -106,7 +107,7 @@ def sequence_examples(histories: Histories, channels: Channels, settings: Traini
 
 
 def assemble(spark: SparkSession, folder: str, channels: Channels, max_len: int = MAX_LEN) -> DataFrame:
-    """From the feature table in ``folder``, store ``examples`` for an outside network: labels, ``dense``, ``matrix``."""
+    """Store ``examples`` for an outside network beside the features in ``folder``: labels, dense vector, matrix."""
     features = StoredFeatures.load(spark, folder)
     examples = _with_matrix(features, channels, max_len).join(_dense(features).rows, "user_id").selectExpr(
         "user_id", "split", *TARGETS, "dense", f"{padded('matrix', max_len, zeros(channels.total_width))} AS matrix"
@@ -118,5 +119,5 @@ def assemble_training_examples(spark: SparkSession, data_dir: str, output_dir: s
     """One example per user: labels, the standardised dense features and a padded matrix of supplied vectors."""
     data, folder = ClickData.load(spark, data_dir), output_dir or scratch_folder(spark)
     channels = supplied_channels(data)
-    store_features(data, folder, groups=["dense", "sequences"])
+    store_features(data, folder, groups=["dense"])
     return assemble(spark, folder, channels).drop("split")

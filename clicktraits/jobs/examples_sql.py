@@ -7,7 +7,8 @@ from clicktraits.plans.profiles_sql import Z_SCORE
 
 TRAINING_EXAMPLES = f"""{VIEWS},
 click_rows AS (SELECT user_id, pos, flatten(list(vector ORDER BY channel)) AS vectors FROM embedded GROUP BY ALL)
-SELECT user_id, age, gender, [{each(Z_SCORE, PROFILE_COLUMNS)}] AS dense, {padded("real_rows", "0::FLOAT", 48)} AS matrix
+SELECT user_id, age, gender, [{each(Z_SCORE, PROFILE_COLUMNS)}] AS dense,
+       {padded("real_rows", "0::FLOAT", 48)} AS matrix
 FROM people JOIN profiles USING (user_id)
 LEFT JOIN (SELECT user_id, list(vectors ORDER BY pos) AS real_rows FROM click_rows GROUP BY ALL) USING (user_id)
 """

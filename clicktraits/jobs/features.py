@@ -6,104 +6,125 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktraits.functions.sql import array_of, literal, stack
+from clicktraits.functions.sql import array_of, exprs, literal
 from clicktraits.functions.tokens import length_of
-from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_prepared
+from clicktraits.jobs.prepare import LOG_TABLE, PreparedData, store_prepared
 from clicktraits.operators.encoding import encoding_columns, encoding_names
-from clicktraits.operators.sequences import sequence_name, unnest
+from clicktraits.operators.sequences import concatenate, sequence_name, sequences_with_overflow, token_columns, unnest
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.plans.encodings import encode_users
-from clicktraits.plans.sequences import with_token_sequences
-from clicktraits.schema import CHANNELS, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
+from clicktraits.schema import CHANNELS, CLICK_ORDER, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
 from clicktraits.settings import MAX_LEN
-from clicktraits.sources.scratch import scratch_folder
+from clicktraits.sources.scratch import local_table, materialize_summary, scratch_folder
 from clicktraits.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
-FEATURE_TABLE = "user_features"
-FEATURE_GROUPS = ("dense", "sequences", "encodings")
+FEATURE_TABLE, OVERFLOW_TABLE = "user_features", "sequence_overflow"
+FEATURE_GROUPS = ("dense", "encodings")
 
 _USER_COLUMNS = ("user_id", "split", *TARGETS)
+_SEQUENCES = {feature: sequence_name("user_id", feature) for feature in SEQUENCE_FEATURES}
 
 
 class StoredFeatures:
-    """A stored feature table, with the same views for models as ``ClickData`` has."""
+    """A stored feature ``table``, with the same views for models as ``ClickData`` has.
 
-    def __init__(self, table: DataFrame):
+    A robot's history may not fit in a row. Its row in ``table`` then holds the beginning, and ``overflow`` the rest.
+    """
+
+    def __init__(self, table: DataFrame, overflow: DataFrame):
         self.table = table
+        self.overflow = overflow
         self.users = table.selectExpr(*_USER_COLUMNS)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StoredFeatures":
-        return cls(read_table(spark, folder, FEATURE_TABLE))
+        return cls(read_table(spark, folder, FEATURE_TABLE), read_table(spark, folder, OVERFLOW_TABLE))
 
     def profiles(self) -> DataFrame:
         return self.table.selectExpr(*_USER_COLUMNS, *PROFILE_COLUMNS)
 
+    def segments(self) -> DataFrame:
+        """Every stored stretch of the sequences, with the position that it begins at in ``start``."""
+        return self.table.selectExpr("user_id", "split", "0L AS start", *_SEQUENCES.values()).unionByName(self.overflow)
+
     def positions(self, features: Sequence[str] = CHANNELS, max_len: int = MAX_LEN) -> DataFrame:
-        cut = (f"slice({sequence_name('user_id', name)}, 1, {max_len}) AS {name}" for name in features)
+        beginnings = self.segments().where(f"start < {max_len}")
+        cut = (f"slice({_SEQUENCES[name]}, 1, int({max_len} - start)) AS {name}" for name in features)
         # Shuffling the packed rows is cheap, and lets everything per user that follows run without another shuffle.
-        histories = self.table.selectExpr("user_id", *cut).repartition("user_id")
-        return unnest(histories, ["user_id"], {name: name for name in features})
+        histories = beginnings.selectExpr("user_id", "start", *cut).repartition("user_id")
+        placed = unnest(histories, ["user_id", "start"], {name: name for name in features})
+        return placed.selectExpr("user_id", "int(start + pos) AS pos", *features)
+
+    def all_positions(self, features: Sequence[str]) -> DataFrame:
+        end = f"start + size({_SEQUENCES[features[0]]})"
+        long_histories = materialize_summary(self.overflow.groupBy("user_id").agg(*exprs(f"max({end}) AS length")))
+        segments = self.segments().join(long_histories, "user_id", "left")
+        keep = ["user_id", "start", f"coalesce(length, {end}) AS length"]
+        placed = unnest(segments, keep, {name: _SEQUENCES[name] for name in features})
+        return placed.selectExpr("user_id", "start + pos AS pos", "length", *features)
+
+    def whole(self) -> DataFrame:
+        """``table`` with every sequence uncut in its row."""
+        rests = concatenate(self.overflow, ["user_id"], list(_SEQUENCES.values()), "start")
+        joined = self.table.join(rests.selectExpr("user_id", "struct(*) AS rest"), "user_id", "left")
+        uncut = {name: f"concat({name}, coalesce(rest.{name}, array())) AS {name}" for name in _SEQUENCES.values()}
+        return joined.selectExpr(*(uncut.get(name, name) for name in self.table.columns))
 
 
 type Histories = ClickData | StoredFeatures
 
 
 def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE_GROUPS) -> StoredFeatures:
-    """Write the feature table by split. With all ``groups`` it has 80 columns."""
+    """Write each user's id sequences and the feature ``groups``, by split. With all groups there are 80 columns."""
     if unknown := set(groups) - set(FEATURE_GROUPS):
         raise ValueError(f"unknown feature groups {sorted(unknown)}; choose from {FEATURE_GROUPS}")
-    table = (data.profiles() if "dense" in groups else data.users).drop("line_no")
-    if "sequences" in groups:
-        table = with_token_sequences(table, data, SEQUENCE_FEATURES)
+    tokens = token_columns("user_id", SEQUENCE_FEATURES)
+    sequences, overflow = sequences_with_overflow(
+        data.listed_events(SEQUENCE_FEATURES), ["user_id"], SEQUENCE_FEATURES, CLICK_ORDER, data.hot_users
+    )
+    overflow = overflow.join(data.users, "user_id").selectExpr("user_id", "split", "start", *tokens)
+
+    users = (data.profiles() if "dense" in groups else data.users).drop("line_no")
+    table = users.join(sequences, "user_id", "left").selectExpr(*users.columns, *tokens)
     if "encodings" in groups:
         encoded = encode_users(data, data.folded_users).selectExpr("user_id", "fold", *encoding_columns(PIVOTS))
         table = table.join(encoded, "user_id")
     logger.info("features: %s", ", ".join(table.columns[len(_USER_COLUMNS) :]))
-    return StoredFeatures(write_table(table, folder, FEATURE_TABLE, partition_by=["split"]))
-
-
-def table_sizes(spark: SparkSession, folder: str, with_features: bool = True) -> DataFrame:
-    """``table_name, row_count, column_count, click_count`` of the log and of each split of the per-user tables."""
-
-    def per_split(table: DataFrame, suffix: str, clicks: str) -> DataFrame:
-        totals = table.selectExpr(*(
-            f"struct(count_if(split = '{split}') AS users, sum(IF(split = '{split}', {clicks}, 0)) AS clicks) AS {split}"
-            for split in SPLITS
-        ))
-        return totals.selectExpr(stack(
-            {
-                "table_name": literal(split + suffix),
-                "row_count": f"{split}.users",
-                "column_count": str(len(table.columns) - 1),
-                "click_count": f"coalesce({split}.clicks, 0)" if suffix else "bigint(NULL)",
-            }
-            for split in SPLITS
-        ))
-
-    log = read_table(spark, folder, LOG_TABLE)
-    sizes = [
-        per_split(read_table(spark, folder, USER_TABLE), "", "0"),
-        log.selectExpr(literal(LOG_TABLE), "count(1)", str(len(log.columns)), "count(1)"),
+    return StoredFeatures(
+        write_table(table, folder, FEATURE_TABLE, partition_by=["split"]),
+        write_table(overflow, folder, OVERFLOW_TABLE, partition_by=["split"]),
+    )
+
+
+def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``table_name, row_count, click_count`` of the log, and of each split of the user and feature tables."""
+    prepared, features = PreparedData.load(spark, folder), StoredFeatures.load(spark, folder)
+    names = [(LOG_TABLE, 0, 0), *((split, 0, None) for split in SPLITS), *((f"{split}_user", 0, 0) for split in SPLITS)]
+    parts = [
+        local_table(spark, names, "table_name STRING, stored INT, clicks INT"),
+        prepared.log.selectExpr(literal(LOG_TABLE), "1", "1"),
+        prepared.users.selectExpr("split", "1", "NULL"),
+        features.segments().selectExpr("split || '_user'", "int(start = 0)", length_of(_SEQUENCES["creative_id"])),
     ]
-    if with_features:
-        clicks = length_of(sequence_name("user_id", "creative_id"))
-        sizes.append(per_split(read_table(spark, folder, FEATURE_TABLE), "_user", clicks))
-    return reduce(DataFrame.union, sizes)
+    totals = exprs("sum(stored) AS row_count", "sum(clicks) AS click_count")
+    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*totals)
 
 
 def extract(spark: SparkSession, folder: str) -> StoredFeatures:
     """Read the prepared tables in ``folder`` and store the full feature table beside them."""
-    for size in table_sizes(spark, folder, with_features=False).collect():
-        logger.info("%s: %d rows, %d columns", size.table_name, size.row_count, size.column_count)
-    return store_features(PreparedData.load(spark, folder), folder)
+    data = PreparedData.load(spark, folder)
+    logger.info("log: %d rows, %d columns", data.labelled_log.count(), len(data.labelled_log.columns))
+    counts = data.users.selectExpr(*(f"count_if(split = '{split}')" for split in SPLITS)).first()
+    for split, count in zip(SPLITS, counts, strict=True):
+        logger.info("%s users: %d rows, %d columns", split, count, len(data.users.columns) - 1)
+    return store_features(data, folder)
 
 
 def extract_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the input tables, extract all features, and return them with the 60 encodings as one list."""
     folder = output_dir or scratch_folder(spark)
     store_prepared(ClickData.load(spark, data_dir), folder)
-    table, encodings = extract(spark, folder).table, encoding_names(PIVOTS)
+    table, encodings = extract(spark, folder).whole(), encoding_names(PIVOTS)
     return table.selectExpr(*table.drop("split", *encodings).columns, f"{array_of(encodings)} AS encodings")

@@ -39,7 +39,9 @@ def head_examples(histories: Histories, channels: Channels, settings: TrainingSe
     return materialize(_with_mean_vectors(labelled, histories, channels, settings.max_len))
 
 
-def score_users(histories: Histories, channels: Channels, heads: DataFrame, folder: str, settings: TrainingSettings) -> DataFrame:
+def score_users(
+    histories: Histories, channels: Channels, heads: DataFrame, folder: str, settings: TrainingSettings
+) -> DataFrame:
     """Score every user with the heads of ``settings.fold_index``, and store the ``scores`` by split."""
     loaded = load_heads(heads, settings.fold_index, channels.total_width)
     users = _with_mean_vectors(histories.users.select("user_id", "split"), histories, channels, settings.max_len)
@@ -49,7 +51,8 @@ def score_users(histories: Histories, channels: Channels, heads: DataFrame, fold
 def describe_heads(examples: DataFrame, heads: Sequence[Model]) -> DataFrame:
     """One row per head and class, with its parameters and the head's mean cross-entropy ``loss`` on ``examples``."""
     loss = f"avg({cross_entropy('logits', metrics.LABEL)})"
-    measured = {number: rest for number, *rest in score(examples, heads).groupBy("model").agg(*exprs("count(1)", loss)).collect()}
+    losses = score(examples, heads).groupBy("model").agg(*exprs("count(1)", loss))
+    measured = {number: results for number, *results in losses.collect()}
     return local_table(
         examples.sparkSession,
         [
@@ -62,7 +65,9 @@ def describe_heads(examples: DataFrame, heads: Sequence[Model]) -> DataFrame:
     )
 
 
-def continue_training(examples: DataFrame, heads: Heads, folder: str, settings: TrainingSettings) -> Iterator[list[Model]]:
+def continue_training(
+    examples: DataFrame, heads: Heads, folder: str, settings: TrainingSettings
+) -> Iterator[list[Model]]:
     """Yield ``heads``, then their state after each further epoch, which is saved in ``folder`` before it is yielded.
 
     Epochs that an earlier run completed from the same heads and settings are loaded instead of trained again.
@@ -108,7 +113,8 @@ def fit_softmax_heads(
         spark, [partial(fit_head, examples, target, channels.total_width, settings.weight_decay) for target in TARGETS]
     )
     rows = [(settings.fold_index, *head.network.targets, *row) for head in heads for row in head_classes(head)]
-    write_table(local_table(spark, rows, TABLE_SCHEMAS["head_weights"]), output_dir or scratch_folder(spark), "head_weights")
+    table = local_table(spark, rows, TABLE_SCHEMAS["head_weights"])
+    write_table(table, output_dir or scratch_folder(spark), "head_weights")
 
     squares = "sum(aggregate(weights, 0D, (total, w) -> total + w * w)) OVER (PARTITION BY target)"
     objective = f"loss + {settings.weight_decay / 2}D * {squares} AS objective"

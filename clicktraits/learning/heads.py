@@ -38,7 +38,7 @@ def load_heads(table: DataFrame, fold_index: int, width: int) -> Heads:
     for target, count in TARGETS.items():
         rows = sorted((row for row in stored if row.target == target), key=lambda row: row.class_index)
         if [row.class_index for row in rows] != list(range(count)):
-            raise ValueError(f"the {target} head of fold {fold_index} does not have exactly the classes 0 to {count - 1}")
+            raise ValueError(f"the {target} head of fold {fold_index} must have the classes 0 to {count - 1}")
         if any(len(row.weights) != width for row in rows):
             raise ValueError(f"the {target} head of fold {fold_index} does not take {width} inputs")
         heads[target] = linear_head(target, [row.bias for row in rows], [row.weights for row in rows])
@@ -67,6 +67,8 @@ def fit_head(examples: DataFrame, target: str, width: int, weight_decay: float)
         return linear_head(target, [25.0 * (index in classes) for index in range(count)], np.zeros((count, width)))
 
     label = F.expr(f"double({target})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
-    estimator = LogisticRegression(family="multinomial", regParam=weight_decay, standardization=False, maxIter=500, tol=1e-5)
+    estimator = LogisticRegression(
+        family="multinomial", regParam=weight_decay, standardization=False, maxIter=500, tol=1e-4
+    )
     fitted = estimator.fit(examples.select(label, array_to_vector(F.col("inputs")).alias("features")))
     return linear_head(target, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.random import Generator
 
 from clicktraits.schema import TARGETS
 
@@ -98,11 +99,12 @@ class Network:
             layer[-1] = False
         return mask
 
-    def logits(self, parameters: np.ndarray, examples: Examples) -> np.ndarray:
-        return self._forward(parameters, examples, None)[0]
+    def logits(self, parameters: np.ndarray, examples: Examples, random: Generator | None = None) -> np.ndarray:
+        """The raw class scores. Dropout is applied only if there is a ``random`` to draw its masks."""
+        return self._forward(parameters, examples, random)[0]
 
-    def gradient(self, parameters: np.ndarray, examples: Examples, random: np.random.Generator | None) -> np.ndarray:
-        """The gradient of the targets' summed mean cross-entropies. ``random`` draws the dropout masks."""
+    def gradient(self, parameters: np.ndarray, examples: Examples, random: Generator | None) -> np.ndarray:
+        """The gradient of the targets' summed mean cross-entropies."""
         logits, backward = self._forward(parameters, examples, random)
         error = np.empty_like(logits)
         for target, classes in self.outputs.items():
@@ -112,7 +114,7 @@ class Network:
         return backward(error / len(error))
 
     def _forward(
-        self, parameters: np.ndarray, examples: Examples, random: np.random.Generator | None
+        self, parameters: np.ndarray, examples: Examples, random: Generator | None
     ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
         """The logits, and a function from their gradient to that of the parameters."""
         layers, count = self.layers(parameters), len(self.filter_widths)

@@ -1,8 +1,17 @@
-"""Moving matrices between Arrow columns and NumPy without a Python object per value."""
+"""Sizing shards, and moving their matrices between Arrow columns and NumPy without a Python object per value."""
+
+import math
 
 import numpy as np
 import pyarrow as pa
 
+FEWEST_SHARDS = 8
+
+
+def shard_count(total: int, per_shard: int) -> int:
+    """Enough shards for none to hold much more than ``per_shard``. It depends on the data, not on the cluster."""
+    return FEWEST_SHARDS * max(1, math.ceil(total / (FEWEST_SHARDS * per_shard)))
+
 
 def list_column(matrix: np.ndarray) -> pa.Array:
     rows, width = matrix.shape

@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.learning.arrays import list_column
 from clicktraits.learning.network import Examples, Network
+from clicktraits.learning.shards import list_column, shard_count
 from clicktraits.schema import TARGETS
 from clicktraits.session import cached
 from clicktraits.settings import TrainingSettings
@@ -27,8 +27,9 @@ from clicktraits.settings import TrainingSettings
 # The ``held_out`` of a model that is fitted on every example.
 NO_FOLD = -1
 
-FEWEST_SHARDS = 8
-VALUES_PER_SHARD = 16_000_000
+VALUES_PER_SHARD = 32_000_000
+
+_SCORED_AT_ONCE = 256
 
 # Batches shrink until a small shard still takes this many steps in an epoch.
 _FEWEST_STEPS = 24
@@ -61,8 +62,7 @@ def train(examples: DataFrame, models: Sequence[Model], settings: TrainingSettin
         return
     fitted = examples.where("cv_fold IS NOT NULL")
     values = "size(inputs)" + (" + size(flatten(matrix))" if "matrix" in examples.columns else "")
-    total = fitted.selectExpr(f"coalesce(sum({values}), 0)").first()[0]
-    count = max(FEWEST_SHARDS, math.ceil(total / VALUES_PER_SHARD))
+    count = shard_count(fitted.selectExpr(f"coalesce(sum({values}), 0)").first()[0], VALUES_PER_SHARD)
     with cached(fitted.repartition(count, "user_id")) as shards:
         for epoch in range(models[0].epoch + 1, settings.epochs + 1):
             totals = _add_up(shards.mapInArrow(_shard_trainer(models, settings), _SHARD_RESULT), count)
@@ -83,7 +83,8 @@ def score(examples: DataFrame, models: Sequence[Model], unseen_only: bool = Fals
                 rows = np.flatnonzero((folds == model.held_out) | np.isnan(folds) | (not unseen_only))
                 if len(rows) == 0:
                     continue
-                logits = model.network.logits(model.parameters, data.take(rows))
+                parts = np.array_split(rows, math.ceil(len(rows) / _SCORED_AT_ONCE))
+                logits = np.vstack([model.network.logits(model.parameters, data.take(part)) for part in parts])
                 users = chunk.select(_CARRIED).take(rows)
                 users = users.append_column("model", pa.repeat(pa.scalar(number, pa.int32()), len(rows)))
                 for target, classes in model.network.outputs.items():

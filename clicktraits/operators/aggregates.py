@@ -79,8 +79,6 @@ def _aggregate_hot(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec])
 def _median_by_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact median from running counts over each key's distinct values, however many there are."""
     histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, F.expr(f"{value} AS _value")).count()
-    running = with_running_total(histogram, "count", ["_value"], "_upto", within=keys)
-    # One row per hot key, and the number of hot keys is bounded.
-    sizes = F.broadcast(running.groupBy(*keys).agg(F.expr("max(_upto) AS _size")))
-    middle = running.join(sizes, list(keys)).where("2 * _upto >= _size AND 2 * (_upto - count) <= _size")
+    running = with_running_total(histogram, "count", ["_value"], within=keys)
+    middle = running.where("2 * running_total >= total AND 2 * (running_total - count) <= total")
     return middle.groupBy(*keys).agg(F.expr(f"avg(double(_value)) AS {feature_name(keys, value, 'median')}"))

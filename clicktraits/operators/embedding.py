@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.functions.sql import array_of, exprs, listed, stack
+from clicktraits.functions.sql import array_of, exprs, listed, literal, stack
 from clicktraits.functions.tokens import zeros
 from clicktraits.operators.joins import lookup
 from clicktraits.operators.sequences import gather
@@ -19,6 +19,9 @@ from clicktraits.operators.vocabulary import UNKNOWN_ID, channel_of, feature_of
 
 POOLINGS = ("mean", "max")
 
+# Wide vectors are pooled in parts, since Spark stops generating code for an aggregate with hundreds of columns.
+_DIMENSIONS_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class Channels:
@@ -69,15 +72,18 @@ def pool(positions: DataFrame, key: str, channels: Channels, poolings: Sequence[
 
     The zeros of unknown tokens take part in both.
     """
-    forms = {"mean": "sum(count * double(vector[{}])) / sum(count)", "max": "double(max(vector[{}]))"}
-    names = [f"pooled_{pooling}" for pooling in poolings]
-    vectors = [
-        f"{array_of(forms[pooling].format(dim) for dim in range(channels.width))} AS pooled_{pooling}"
-        for pooling in poolings
-    ]
-    per_channel = channels.embed_distinct(positions, [key]).groupBy(key, "channel").agg(*exprs(*vectors))
-    per_key = gather(per_channel, [key], names, ["channel"])
-    return per_key.selectExpr(key, *(f"flatten({name}) AS {name}" for name in names))
+    forms = {"mean": "sum(count * double({})) / sum(count)", "max": "double(max({}))"}
+    names, step = [f"pooled_{pooling}" for pooling in poolings], min(channels.width, _DIMENSIONS_PER_ROW)
+    values = [f"get(vector, first_dim + {offset})" for offset in range(step)]
+    parts = (
+        channels.embed_distinct(positions, [key])
+        .selectExpr("*", f"explode({literal(range(0, channels.width, step))}) AS first_dim")
+        .groupBy(key, "channel", "first_dim")
+        .agg(*exprs(*(f"{array_of(map(forms[pooling].format, values))} AS pooled_{pooling}" for pooling in poolings)))
+    )
+    # The last part of a vector may run past its end, which leaves nulls.
+    joined = "array_compact(flatten({0})) AS {0}" if channels.width % step else "flatten({0}) AS {0}"
+    return gather(parts, [key], names, ["channel", "first_dim"]).selectExpr(key, *map(joined.format, names))
 
 
 def with_pooled(

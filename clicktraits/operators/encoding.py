@@ -62,13 +62,28 @@ def share_table(events: DataFrame, pivots: Sequence[str], folds: int) -> DataFra
     return out_of_fold_shares(class_counts(by_pivot(events, pivots, ["fold", *TARGETS]), folds), folds)
 
 
+def _visits(
+    events: DataFrame, members: DataFrame, key: str, pivots: Sequence[str], count_unknown: bool, hot: HotKeys
+) -> DataFrame:
+    """The ``count`` of each key's events with each pivot value, beside the key's fold and labels."""
+    members, how = members.select(key, "fold", *TARGETS), "left" if count_unknown else "inner"
+
+    def counted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return by_pivot(rows, pivots, keep).groupBy(*keep, "pivot", "pivot_value").count()
+
+    ordinary, heavy = hot.split(events.select(key, *pivots))
+    visits = counted(ordinary.repartition(key).join(members, key, how), members.columns)
+    if heavy is None:
+        return visits
+    return visits.unionByName(lookup(counted(heavy, [key]), members, [key], ["pivot_value"], hot, how))
+
+
 def encode_keys(
     events: DataFrame,
     members: DataFrame,
     key: str,
     pivots: Sequence[str],
     folds: int,
-    spread_by: Sequence[str],
     count_unknown: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -79,12 +94,7 @@ def encode_keys(
     as evidence of no class, which dilutes the shares.
     """
     hot = HotKeys(events, [key]) if hot is None else hot
-    traits = [key, "fold", *TARGETS]
-    tagged = lookup(
-        hot.cluster(events, spread_by), members.select(*traits), [key], spread_by, hot,
-        how="left" if count_unknown else "inner",
-    )
-    visits = reusable(by_pivot(tagged, pivots, traits).groupBy(*traits, "pivot", "pivot_value").count())
+    visits = reusable(_visits(events, members, key, pivots, count_unknown, hot))
     shares = materialize(out_of_fold_shares(class_counts(visits, folds, "count"), folds).drop("evidence_count"))
 
     means = array_of(f"sum(count * {column}) / sum(count)" for column in CLASS_COLUMNS)

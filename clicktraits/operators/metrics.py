@@ -1,9 +1,10 @@
-"""Judging classifiers by their scores.
+"""Evaluating classifiers by their scores.
 
-*Scores* are rows with a ``target`` and its ``logits``. Scores to be judged also carry the 0-based ``label``.
+*Scores* are rows with a ``target`` and its ``logits``. Scores to be evaluated also carry the 0-based ``label``.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -79,8 +80,9 @@ def confusion(scores: DataFrame) -> DataFrame:
     """Every target's full confusion matrix, with 1-based labels and each cell's share of its true label."""
     cell = ["target", "true_label", "predicted"]
     seen = scores.selectExpr("target", "int(label + 1) AS true_label", f"{best_class('logits')} AS predicted", "1 AS n")
-    grid = [(t, true + 1, guess + 1, 0) for t, count in TARGETS.items() for true in range(count) for guess in range(count)]
-    counts = seen.union(local_table(scores.sparkSession, grid, seen.schema)).groupBy(*cell).agg(*exprs("sum(n) AS row_count"))
+    grid = [(name, *pair, 0) for name, count in TARGETS.items() for pair in product(range(1, count + 1), repeat=2)]
+    every_cell = seen.union(local_table(scores.sparkSession, grid, seen.schema))
+    counts = every_cell.groupBy(*cell).agg(*exprs("sum(n) AS row_count"))
     share = "try_divide(row_count, sum(row_count) OVER (PARTITION BY target, true_label)) AS label_share"
     return counts.selectExpr("*", share)
 
@@ -88,13 +90,8 @@ def confusion(scores: DataFrame) -> DataFrame:
 def mean_distribution(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per value of ``keys`` and ``class_index``: the number of ``users`` and their ``mean_probability``."""
     classes = scores.selectExpr(*keys, f"posexplode({softmax('logits')}) AS (class_index, probability)")
-    return classes.groupBy(*keys, "class_index").agg(*exprs("count(1) AS users", "avg(probability) AS mean_probability"))
-
-
-def per_class(aggregate: str, values: str) -> str:
-    """SQL that applies ``aggregate``, a template, to each class position of the array column ``values``."""
-    positions = range(max(TARGETS.values()))
-    return f"array_compact({array_of(aggregate.format(f'get({values}, {index})') for index in positions)})"
+    means = exprs("count(1) AS users", "avg(probability) AS mean_probability")
+    return classes.groupBy(*keys, "class_index").agg(*means)
 
 
 def ensemble(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,8 +99,8 @@ def ensemble(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     They are added as whole ten-thousandths, so ties are exact and the order of the runs does not matter.
     """
-    totals = per_class(f"sum(bigint(rint({{}} * {EXPORT_SCALE})))", "probabilities")
-    summed = exports.groupBy(*keys).agg(*exprs("count(1) AS run_count", f"{totals} AS totals"))
+    sums = (f"sum(bigint(rint(get(probabilities, {i}) * {EXPORT_SCALE})))" for i in range(max(TARGETS.values())))
+    summed = exports.groupBy(*keys).agg(*exprs("count(1) AS run_count", f"array_compact({array_of(sums)}) AS totals"))
     return summed.selectExpr(
         *keys,
         "run_count",

@@ -14,6 +14,7 @@ from clicktraits.sources.scratch import local_table, materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in its lower 33 bits.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+_RANK = "_before + _row - _first_row"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
@@ -55,18 +56,22 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[str], within: Sequence[st
     """Sort ``rows`` into range partitions and tell each row how much of its group lies in earlier ones.
 
     Adds ``_slice`` (the partition), ``_row`` (the position in it), ``_first_row`` (that of the group's first row
-    there) and ``_before``. Only one total per partition and group is collected, which is fewer rows than there
-    are partitions and groups together. Recomputing a lost partition reuses the range bounds, so it stays valid.
+    there), ``_before`` and the group's ``_total``. Only one count per partition and group is collected, which is
+    fewer than there are partitions and groups together. A lost partition is recomputed with the same range bounds.
     """
     order = exprs(*within, *order_by)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     with cached(ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_POSITION_IN_PARTITION} AS _row")) as laid:
-        totals = laid.groupBy("_slice", *within).agg(*exprs("min(_row) AS _first_row", f"sum({weight}) AS _before"))
-        seen, offsets = Counter(), []
-        for part, *group, first_row, total in sorted(totals.collect(), key=lambda row: row[0]):
-            offsets.append((part, *group, first_row, seen[tuple(group)]))
-            seen[tuple(group)] += total
-        yield laid.join(F.broadcast(local_table(rows.sparkSession, offsets, totals.schema)), ["_slice", *within])
+        # Joining on a struct lets a null group match itself.
+        runs = laid.selectExpr("*", f"struct({listed(['_slice', *within])}) AS _run")
+        sizes = runs.groupBy("_run").agg(*exprs("min(_row) AS _first_row", f"sum({weight}) AS _before"))
+        totals, starts = Counter(), []
+        for run, first_row, size in sorted(sizes.collect(), key=lambda row: row[0][0]):
+            starts.append((run, first_row, totals[run[1:]]))
+            totals[run[1:]] += size
+        schema = sizes.selectExpr("*", "_before AS _total").schema
+        offsets = local_table(rows.sparkSession, [(run, *rest, totals[run[1:]]) for run, *rest in starts], schema)
+        yield runs.join(F.broadcast(offsets), "_run")
 
 
 @contextmanager
@@ -74,10 +79,10 @@ def numbered(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequen
     """``rows`` with a gapless 0-based rank by the expressions ``order_by``, for writing inside the block.
 
     No task sees more than a range of the rows, and partitions are in rank order. ``order_by`` must be a total
-    order. Ranks restart for each value of ``within``, which is meant for a short list of non-null groups.
+    order. Ranks restart for each value of ``within``, which is meant for a short list of groups.
     """
     with _sorted_slices(rows, order_by, within, "1") as slices:
-        yield slices.selectExpr(*rows.columns, f"_before + _row - _first_row AS {name}")
+        yield slices.selectExpr(*rows.columns, f"{_RANK} AS {name}")
 
 
 def with_ordinal(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -86,18 +91,22 @@ def with_ordinal(rows: DataFrame, order_by: Sequence[str], name: str, within: Se
         return materialize(ranked)
 
 
-def with_running_total(
-    rows: DataFrame, weight: str, order_by: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """``rows`` with the sum of ``weight`` up to and including each row, computed in ranges like ``numbered``."""
-    window = f"PARTITION BY {listed(['_slice', *within])} ORDER BY _row"
+def with_running_total(rows: DataFrame, weight: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with the ``running_total`` of ``weight`` and its ``total``, computed in ranges like ``numbered``."""
+    running = f"_before + sum({weight}) OVER (PARTITION BY _run ORDER BY _row) AS running_total"
     with _sorted_slices(rows, order_by, within, weight) as slices:
-        return materialize(slices.selectExpr(*rows.columns, f"_before + sum({weight}) OVER ({window}) AS {name}"))
+        return materialize(slices.selectExpr(*rows.columns, running, "_total AS total"))
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """``rows`` with ``pos``, their 0-based position by ``order_by`` within their non-null key, however hot it is."""
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """``rows`` with their 0-based ``pos`` by ``order_by`` within their key, and that key's ``length``."""
     ordinary, heavy = (HotKeys(rows, keys) if hot is None else hot).split(rows)
-    window = f"PARTITION BY {listed(keys)} ORDER BY {listed(order_by)}"
-    placed = ordinary.selectExpr("*", f"row_number() OVER ({window}) - 1L AS pos")
-    return placed if heavy is None else placed.unionByName(with_ordinal(heavy, order_by, "pos", within=keys))
+    group = f"PARTITION BY {listed(keys)}"
+    position = f"row_number() OVER ({group} ORDER BY {listed(order_by)}) - 1L AS pos"
+    placed = ordinary.selectExpr("*", position, f"count(1) OVER ({group}) AS length")
+    if heavy is None:
+        return placed
+    with _sorted_slices(heavy, order_by, keys, "1") as slices:
+        return placed.union(materialize(slices.selectExpr(*rows.columns, f"{_RANK} AS pos", "_total AS length")))

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
 from clicktraits.functions.tokens import as_tokens
-from clicktraits.operators.ordering import with_position
-from clicktraits.operators.skew import HotKeys
+from clicktraits.operators.ordering import with_ordinal
+from clicktraits.operators.skew import HotKeys, hot_key_rows
+
+# A Spark row ends at 2 GiB, and a value takes eight bytes or more.
+_MOST_VALUES_IN_A_ROW = 2**31 // 8
 
 
 def sequence_name(key: str, value: str) -> str:
@@ -38,14 +41,28 @@ def whole_sequences(
     The result still has to fit in one row; ``sequence_segments`` has no such limit.
     """
     hot = HotKeys(rows, keys) if hot is None else hot
+    if hot.most_rows * len(values) > _MOST_VALUES_IN_A_ROW:
+        raise ValueError(f"a key with about {hot.most_rows:,.0f} rows does not fit in one row; use sequence_segments")
     ordinary, heavy = hot.split(rows)
     whole = gather(ordinary.repartition(*keys), keys, values, order_by)
     if heavy is None:
         return whole
     ranges = heavy.select(*dict.fromkeys([*keys, *order_by, *values])).repartitionByRange(hot.tasks, *keys, *order_by)
     stretches = gather(ranges.selectExpr("*", "spark_partition_id() AS _range"), [*keys, "_range"], values, order_by)
-    joined = gather(stretches, keys, values, ["_range"])
-    return whole.unionByName(joined.selectExpr(*keys, *(f"flatten({value}) AS {value}" for value in values)))
+    return whole.unionByName(concatenate(stretches, keys, values, "_range"))
+
+
+def concatenate(segments: DataFrame, keys: Sequence[str], values: Sequence[str], order: str) -> DataFrame:
+    """One row per key, with the arrays of its ``segments`` put end to end by the column ``order``."""
+    gathered = gather(segments, keys, values, [order])
+    return gathered.selectExpr(*keys, *(f"flatten({value}) AS {value}" for value in values))
+
+
+def _hot_segments(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order_by: Sequence[str], length: int
+) -> DataFrame:
+    ranked = with_ordinal(rows.select(*dict.fromkeys([*keys, *order_by, *values])), order_by, "pos", within=keys)
+    return gather(ranked.selectExpr("*", f"pos DIV {length} AS segment"), [*keys, "segment"], values, ["pos"])
 
 
 def sequence_segments(
@@ -60,8 +77,35 @@ def sequence_segments(
 
     No task holds more than a range of a hot key, so this works however long one history is.
     """
-    placed = with_position(rows, keys, order_by, hot).selectExpr("*", f"pos DIV {length} AS segment")
-    return gather(placed, [*keys, "segment"], values, ["pos"])
+    ordinary, heavy = (HotKeys(rows, keys) if hot is None else hot).split(rows)
+    segments = (
+        gather(ordinary.repartition(*keys), keys, values, order_by)
+        .selectExpr("*", f"explode(sequence(0L, (size({values[0]}) - 1) DIV {length})) AS segment")
+        .selectExpr(*keys, "segment", *(f"slice({v}, int(segment * {length} + 1), {length}) AS {v}" for v in values))
+    )
+    return segments if heavy is None else segments.unionByName(_hot_segments(heavy, keys, values, order_by, length))
+
+
+def sequences_with_overflow(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order_by: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """One row of sequences per key, and further rows for whatever a hot key has beyond what one row should hold.
+
+    An overflow row gives the position of its first value in ``start``.
+    """
+    ordinary, heavy = hot.split(rows)
+    whole = gather(ordinary.repartition(*keys), keys, values, order_by)
+    if heavy is None:
+        return whole, whole.selectExpr("*", "0L AS start").limit(0)
+    length = row_capacity(rows.sparkSession)
+    segments = _hot_segments(heavy, keys, values, order_by, length)
+    overflow = segments.where("segment > 0").selectExpr(*keys, *values, f"segment * {length} AS start")
+    return whole.unionByName(segments.where("segment = 0").drop("segment")), overflow
+
+
+def row_capacity(spark: SparkSession) -> int:
+    """How many positions a stored row holds: enough for the whole history of any key that is not hot."""
+    return 2 * hot_key_rows(spark)
 
 
 def token_columns(key: str, values: Sequence[str]) -> list[str]:

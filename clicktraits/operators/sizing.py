@@ -18,20 +18,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= _sql_options(rows).autoBroadcastJoinThreshold()
 
 
-def _reads_one_split(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together are no more than one task would scan."""
+def _has_small_inputs(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` together are a fraction of what one task may scan."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     total = sum(_size(leaves.apply(index)) for index in range(leaves.size()))
-    return total <= _sql_options(rows).filesMaxPartitionBytes()
+    return 4 * total <= _sql_options(rows).filesMaxPartitionBytes()
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for being read several times: store them, unless recomputing them is cheaper."""
-    return rows if _reads_one_split(rows) else materialize(rows)
+    return rows if _has_small_inputs(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share a scan of a few small files among all cores before heavy per-row work. Large scans stay as they are."""
-    if rows.isStreaming or not _reads_one_split(rows):
+    """Share a scan of small files among all cores before heavy per-row work. ``by`` should identify a row."""
+    if not _has_small_inputs(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -1,10 +1,10 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
@@ -20,6 +20,10 @@ _HITS_AT_THRESHOLD = 50
 _MOST_KEYS = 10_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 class HotKeys:
     """The values of ``keys`` with more rows than ``spark.clicktraits.hotKeyRows``, estimated from a sample.
 
@@ -35,13 +39,15 @@ class HotKeys:
         self._keys = tuple(keys)
         self._hash = f"xxhash64({listed(keys)})"
 
+    @cached_property
+    def _fraction(self) -> float:
+        return min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(self._rows.sparkSession))
+
     @cached_property
     def _hits(self) -> dict[int, int]:
-        threshold = int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _HITS_AT_THRESHOLD / threshold)
-        counts = self._rows.select(*self._keys).sample(fraction, seed=0).groupBy(F.expr(self._hash)).count()
-        heaviest = counts.where(f"count >= {threshold * fraction}").orderBy(F.expr("-count")).limit(_MOST_KEYS)
-        return dict(heaviest.collect())
+        counts = self._rows.select(*self._keys).sample(self._fraction, seed=0).groupBy(F.expr(self._hash)).count()
+        hot = counts.where(f"count >= {hot_key_rows(self._rows.sparkSession) * self._fraction}")
+        return dict(hot.orderBy(F.expr("-count")).limit(_MOST_KEYS).collect())
 
     def __bool__(self) -> bool:
         return bool(self._hits)
@@ -49,6 +55,11 @@ class HotKeys:
     def _among(self, hashes) -> str:
         return f"{self._hash} IN ({listed(f'{value}L' for value in hashes)})"
 
+    @property
+    def most_rows(self) -> float:
+        """The estimated rows of the hottest key, or 0 if none is hot."""
+        return max(self._hits.values(), default=0) / self._fraction
+
     @property
     def tasks(self) -> int:
         """How many tasks the hot rows need for each to stay at about half the threshold."""
@@ -75,6 +86,12 @@ class HotKeys:
         is_hot = self._among(self._hits)
         return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
 
-    def cluster(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Shuffle so that each ordinary key lies in one partition, and each hot key in many."""
-        return rows.repartition(*self._keys, *([F.expr(self.salt(spread_by))] if self else []))
+    def reduce(self, rows: DataFrame, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a ``grouping`` by the keys, or by the keys and more, in the way that shuffles least for each key.
+
+        An ordinary key's few rows lie in as many files, so combining them early gains nothing: they are shuffled as
+        they are. A hot key's rows are combined where they lie, and only the partial results are shuffled.
+        """
+        ordinary, heavy = self.split(rows)
+        reduced = grouping(ordinary.repartition(*self._keys))
+        return reduced if heavy is None else reduced.unionByName(grouping(heavy))

@@ -8,7 +8,6 @@ from clicktraits.functions.cleaning import integer_column, is_missing
 from clicktraits.functions.sql import exprs, literal, stack
 from clicktraits.operators.joins import lookup
 from clicktraits.operators.ordering import first_per_key
-from clicktraits.operators.sizing import spread
 from clicktraits.operators.skew import HotKeys
 from clicktraits.schema import AD_ATTRIBUTES, CLICK_FIELDS, TARGETS
 from clicktraits.sources.scratch import local_table
@@ -77,7 +76,7 @@ def audit_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             "count_if(user_split != split) AS other_split_user",
         )
     )
-    originals = first_per_key(spread(clicks, *CLICK_FIELDS), CLICK_FIELDS, ["event_id"]).groupBy("split", "delivery").count()
+    originals = first_per_key(clicks, CLICK_FIELDS, ["event_id"]).groupBy("split", "delivery").count()
     return coverage.join(originals, ["split", "delivery"], "left").selectExpr(
         *coverage.columns, "click_count - coalesce(count, 0) AS repeated_rows"
     )

@@ -10,7 +10,7 @@ _CELLS = each(
 )
 
 RAW_COLUMN_AUDIT = rf"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, text IS NULL OR text IN ('', '\N') AS missing, try_cast(text AS BIGINT) AS number,
            CASE WHEN missing THEN NULL
                 WHEN kind = 'VARCHAR' AND NOT regexp_full_match(text, '[0-9]{{1,18}}') THEN NULL
@@ -21,7 +21,7 @@ WITH judged AS (
 SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (missing) AS missing_count,
        count(*) FILTER (NOT missing AND value IS NULL) AS invalid_count,
        count(DISTINCT value) AS distinct_count, min(value) AS min_value, max(value) AS max_value
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 JOIN_COVERAGE_AUDIT = """

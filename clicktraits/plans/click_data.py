@@ -10,8 +10,8 @@ from clicktraits.functions.labels import zero_based_label
 from clicktraits.operators.aggregates import aggregate, feature_names
 from clicktraits.operators.folds import round_robin
 from clicktraits.operators.joins import lookup
-from clicktraits.operators.ordering import earliest, first_per_key
-from clicktraits.operators.sequences import whole_sequences
+from clicktraits.operators.ordering import earliest, first_per_key, with_position
+from clicktraits.operators.sizing import reusable
 from clicktraits.operators.skew import HotKeys
 from clicktraits.schema import AD_ATTRIBUTES, CHANNELS, CLICK_FIELDS, CLICK_ORDER, PROFILE, TARGETS, TRAIN
 from clicktraits.settings import ENCODING_FOLDS, MAX_LEN
@@ -128,9 +128,10 @@ class ClickData:
         """The users with their ten dense features."""
         return with_missing_filled(self.users, aggregate(self.log, USER, PROFILE, self.hot_users))
 
-    def sequences(self, features: Sequence[str]) -> DataFrame:
-        """Each listed user with clicks, and each of ``features`` as an uncut array in click order."""
-        return whole_sequences(self.listed_events(features), USER, features, CLICK_ORDER, self.hot_users)
+    def all_positions(self, features: Sequence[str]) -> DataFrame:
+        """``user_id``, ``pos``, ``features`` and the history's ``length``, for every click of a listed user."""
+        placed = with_position(self.listed_events(features), USER, CLICK_ORDER, self.hot_users)
+        return reusable(placed.select("user_id", "pos", "length", *features))
 
     def positions(self, features: Sequence[str] = CHANNELS, max_len: int = MAX_LEN) -> DataFrame:
         """What a model sees: ``user_id``, ``pos`` and ``features`` of each listed user's earliest clicks."""

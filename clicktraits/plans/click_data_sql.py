@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from clicktraits.schema import AD_ATTRIBUTES, CHANNELS, CLASSES, CLICK_FIELDS, DISTINCT_COUNTED
+from clicktraits.schema import AD_ATTRIBUTES, CHANNELS, CLICK_FIELDS, DISTINCT_COUNTED
 
 
 def each(template: str, values: Iterable, separator: str = ", ") -> str:

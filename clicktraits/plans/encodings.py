@@ -23,14 +23,13 @@ def hold_out(folded_users: DataFrame, dev_users: DataFrame) -> DataFrame:
     """Move the train users among ``dev_users`` to the unlabelled fold, and mark them with ``is_dev``."""
     marked = folded_users.join(dev_users.selectExpr("user_id", "true AS named").distinct(), "user_id", "left")
     is_dev = f"named IS NOT NULL AND split = '{TRAIN}'"
-    return marked.selectExpr("* EXCEPT (named, fold)", f"IF({is_dev}, {ENCODING_FOLDS}, fold) AS fold", f"{is_dev} AS is_dev")
+    fold = f"IF({is_dev}, {ENCODING_FOLDS}, fold) AS fold"
+    return marked.selectExpr("* EXCEPT (named, fold)", fold, f"{is_dev} AS is_dev")
 
 
 def encode_users(data: ClickData, members: DataFrame, count_unknown: bool = False) -> DataFrame:
     """``members``, users with a fold, and their mean class shares for each of the five pivots."""
-    return encode_keys(
-        data.events(PIVOTS), members, "user_id", PIVOTS, ENCODING_FOLDS, ["event_id"], count_unknown, data.hot_users
-    )
+    return encode_keys(data.log, members, "user_id", PIVOTS, ENCODING_FOLDS, count_unknown, data.hot_users)
 
 
 def oof_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +58,8 @@ def oof_first_click_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """``oof_user_encoding`` with one click per user and creative, so that repeat clickers do not dominate."""
     data = ClickData.load(spark, data_dir)
     # The creative determines the other pivots, so it does not matter which of a pair's clicks is kept.
-    pairs = data.hot_users.cluster(data.events(PIVOTS), ["event_id"]).select("user_id", *PIVOTS).distinct()
-    encoded = encode_keys(pairs, data.folded_users, "user_id", PIVOTS, ENCODING_FOLDS, ["creative_id"], hot=data.hot_users)
+    pairs = data.log.select("user_id", *PIVOTS).distinct()
+    encoded = encode_keys(pairs, data.folded_users, "user_id", PIVOTS, ENCODING_FOLDS, hot=data.hot_users)
     return encoded.select("user_id", "fold", *PIVOT_MEANS)
 
 

@@ -22,9 +22,8 @@ ALL_WEEKS = 0
 def approx_user_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's exact click count and six estimated distinct counts; -1 throughout without clicks."""
     data = ClickData.load(spark, data_dir)
-    # A user's few clicks lie in as many files, so sketches built before the shuffle would outweigh the rows.
-    clicks = data.hot_users.cluster(data.events(DISTINCT_COUNTED), ["event_id"])
-    return with_missing_filled(data.users.select("user_id"), approx_distincts(clicks, USER, DISTINCT_COUNTED))
+    estimates = data.hot_users.reduce(data.log, lambda clicks: approx_distincts(clicks, USER, DISTINCT_COUNTED))
+    return with_missing_filled(data.users.select("user_id"), estimates)
 
 
 def weekly_audiences(log: DataFrame) -> DataFrame:

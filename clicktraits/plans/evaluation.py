@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.labels import IS_LABELLED
-from clicktraits.functions.probabilities import best_class, class_columns, softmax, to_four_places
+from clicktraits.functions.probabilities import best_class, softmax, to_four_places
 from clicktraits.functions.sql import exprs, literal
 from clicktraits.operators import metrics
 from clicktraits.operators.joins import lookup
@@ -48,7 +48,8 @@ class Checkpoints:
     def best(self) -> DataFrame:
         """One row per run and target that ever predicted a dev user correctly."""
         marked = metrics.mark_best(self.history(), ["fold_index", "target"]).where("is_best")
-        return materialize_summary(marked.select("fold_index", "target", "step", "accuracy", "dev_users", "times_saved"))
+        chosen = marked.select("fold_index", "target", "step", "accuracy", "dev_users", "times_saved")
+        return materialize_summary(chosen)
 
     def _at_best(self, who: str) -> DataFrame:
         best = self.best.select(*CHECKPOINT, "accuracy")
@@ -119,7 +120,8 @@ def accuracy_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best checkpoints' dev accuracy for users with no, few and many clicks."""
     scores = ClickData.load(spark, data_dir).history_lengths(Checkpoints.load(spark, data_dir).best_dev_scores())
     group = f"array_max(filter({literal(LENGTH_GROUPS)}, bound -> bound <= length)) AS min_clicks"
-    return scores.groupBy("target", *exprs(group)).agg(*exprs("count(1) AS row_count", f"{metrics.ACCURACY} AS accuracy"))
+    results = exprs("count(1) AS row_count", f"{metrics.ACCURACY} AS accuracy")
+    return scores.groupBy("target", *exprs(group)).agg(*results)
 
 
 def export_best_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ _BY_TARGET = each(
 )
 
 _VIEWS = f"""
-WITH scores AS (SELECT *, [round_even(x * 10000, 0) / 10000 FOR x IN p] AS exported FROM ({with_probabilities(_BY_TARGET)})),
+WITH scores AS (
+    SELECT *, [round_even(x * 10000, 0) / 10000 FOR x IN p] AS exported FROM ({with_probabilities(_BY_TARGET)})),
 dev AS (
     SELECT *, CASE target WHEN 'age' THEN age ELSE gender END::INT AS label FROM scores JOIN users USING (user_id)
     WHERE split = 'train' AND age BETWEEN 1 AND 10 AND gender BETWEEN 1 AND 2),

@@ -10,7 +10,8 @@ from clicktraits.settings import TrainingSettings
 
 def validation_folds(users: DataFrame, settings: TrainingSettings) -> DataFrame:
     """``user_id, age, cv_fold`` of the users with valid labels, balanced on age."""
-    return stratified(users.where(IS_LABELLED).select("user_id", "age"), "user_id", "age", settings.folds, settings.seed)
+    labelled = users.where(IS_LABELLED).select("user_id", "age")
+    return stratified(labelled, "user_id", "age", settings.folds, settings.seed)
 
 
 def round_robin_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def _corpus_counts(data: ClickData, settings: EmbeddingSettings) -> DataFrame:
     return token_counts(data.listed_events(CHANNELS), CHANNELS, settings.copies)
 
 
-def token_vocabulary(spark: SparkSession, data_dir: str, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
+def token_vocabulary(
+    spark: SparkSession, data_dir: str, settings: EmbeddingSettings = EmbeddingSettings()
+) -> DataFrame:
     """Each id column's tokens that are frequent enough in the corpus to be learned, ranked by falling frequency."""
     return index_tokens(_corpus_counts(ClickData.load(spark, data_dir), settings), settings.min_count)
 
@@ -72,7 +74,8 @@ def embedding_coverage(spark: SparkSession, data_dir: str, max_len: int = MAX_LE
     """How much of the model's input the supplied vectors cover, per feature and split."""
     data = ClickData.load(spark, data_dir)
     positions = data.positions(CHANNELS, max_len).join(data.users.select("user_id", "split"), "user_id")
-    return coverage(positions, "user_id", "split", supplied_channels(data)).withColumnRenamed("blind_keys", "blind_users")
+    report = coverage(positions, "user_id", "split", supplied_channels(data))
+    return report.withColumnRenamed("blind_keys", "blind_users")
 
 
 def value_channel_matrix(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN) -> DataFrame:

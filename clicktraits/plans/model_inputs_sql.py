@@ -23,7 +23,8 @@ FROM counted WHERE 3 * clicks >= 5
 """
 
 TOKEN_ID_MATRIX = f"""{_COUNTED},
-numbered AS (SELECT *, row_number() OVER (ORDER BY channel, clicks DESC, token) + 1 AS id FROM counted WHERE clicks >= 2),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY channel, clicks DESC, token) + 1 AS id FROM counted WHERE clicks >= 2),
 id_rows AS (
     SELECT user_id, pos, list(coalesce(id, 1) ORDER BY channel) AS ids
     FROM cells LEFT JOIN numbered USING (channel, token) GROUP BY ALL)

@@ -7,11 +7,10 @@ from clicktraits.functions.sql import exprs
 from clicktraits.operators.folds import sample_keys
 from clicktraits.operators.joins import lookup
 from clicktraits.operators.ordering import first_per_key, numbered
-from clicktraits.operators.sizing import spread
 from clicktraits.operators.skew import HotKeys
 from clicktraits.plans.click_data import ClickData, clean_ads, of_users
 from clicktraits.schema import AD_ATTRIBUTES, CLICK_FIELDS, CLICK_ORDER, TARGETS
-from clicktraits.session import concurrently
+from clicktraits.session import cached
 from clicktraits.settings import SEED
 from clicktraits.sources.csv_lines import OK, parse_lines
 from clicktraits.sources.scratch import scratch_folder
@@ -25,16 +24,11 @@ def load_click_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw text and the reason, so that they can be repaired and sent again.
     """
     output_dir = output_dir or scratch_folder(spark)
-    parsed = parse_lines(read_table(spark, data_dir, "click_csv_lines"), CLICK_FIELDS)
-    good = parsed.where(f"status = '{OK}'").select("file_id", "line_no", *CLICK_FIELDS)
-    bad = parsed.where(f"status != '{OK}'").selectExpr("file_id", "line_no", "line", "status AS reason")
-    accepted, quarantined = concurrently(
-        spark,
-        [
-            lambda: write_table(good, output_dir, "accepted_clicks"),
-            lambda: write_table(bad, output_dir, "quarantined_lines"),
-        ],
-    )
+    with cached(parse_lines(read_table(spark, data_dir, "click_csv_lines"), CLICK_FIELDS)) as parsed:
+        good = parsed.where(f"status = '{OK}'").select("file_id", "line_no", *CLICK_FIELDS)
+        bad = parsed.where(f"status != '{OK}'").selectExpr("file_id", "line_no", "line", "status AS reason")
+        accepted = write_table(good, output_dir, "accepted_clicks")
+        quarantined = write_table(bad, output_dir, "quarantined_lines")
     return accepted.selectExpr("file_id", "line_no", f"'{OK}' AS status", *CLICK_FIELDS).unionByName(
         quarantined.selectExpr("file_id", "line_no", "reason AS status"), allowMissingColumns=True
     )
@@ -67,7 +61,7 @@ def first_clicks(clicks: DataFrame) -> DataFrame:
 
 def first_click_per_creative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without repeat clicks, and how many rows each kept click stands in for."""
-    firsts = first_clicks(spread(ClickData.load(spark, data_dir).clicks, "user_id", "creative_id"))
+    firsts = first_clicks(ClickData.load(spark, data_dir).clicks)
     return firsts.selectExpr("* EXCEPT (click_count)", "click_count - 1 AS dropped_rows")
 
 

@@ -12,7 +12,7 @@ WITH texts AS (
 split_lines AS (
     SELECT *, [regexp_replace(trim(f, ' '), '(?s)^"(.*)"$', '\1') FOR f IN string_split(text, ',')] AS fields
     FROM texts),
-judged AS (
+checked AS (
     SELECT body.file_id, body.line_no, body.fields, header.fields AS names,
            CASE WHEN list_sort(header.fields) IS DISTINCT FROM {sorted(CLICK_FIELDS)} THEN 'bad_header'
                 WHEN len(body.fields) != 4 THEN 'field_count'
@@ -26,7 +26,7 @@ SELECT file_id, line_no, status, {each(
     "CASE WHEN status = 'ok' THEN coalesce(try_cast(fields[list_position(names, '{0}')] AS BIGINT), -1) END AS {0}",
     CLICK_FIELDS,
 )}
-FROM judged
+FROM checked
 """
 
 FIRST_AD_PER_CREATIVE = f"""{VIEWS}

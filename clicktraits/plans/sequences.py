@@ -22,22 +22,19 @@ from clicktraits.sources.tables import read_table
 CANDIDATE_LENGTHS = (16, 32, 64, 128, 256, 512)
 
 
-def with_token_sequences(users: DataFrame, data: ClickData, features: Sequence[str]) -> DataFrame:
-    """``users`` with one uncut token sequence per feature; null for a user without clicks."""
-    sequences = whole_sequences(data.events(features), USER, features, CLICK_ORDER, data.hot_users)
-    return users.join(sequences, "user_id", "left").selectExpr(*users.columns, *token_columns("user_id", features))
+def _token_sequences(data: ClickData, features: Sequence[str]) -> DataFrame:
+    sequences = whole_sequences(data.listed_events(features), USER, features, CLICK_ORDER, data.hot_users)
+    return data.users.join(sequences, "user_id", "left").selectExpr("user_id", *token_columns("user_id", features))
 
 
 def user_id_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's whole history as six aligned token sequences, in click order."""
-    data = ClickData.load(spark, data_dir)
-    return with_token_sequences(data.users.select("user_id"), data, SEQUENCE_FEATURES)
+    """Each user's whole history as six aligned token sequences in click order; null without clicks."""
+    return _token_sequences(ClickData.load(spark, data_dir), SEQUENCE_FEATURES)
 
 
 def user_numeric_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's days and click counts as token sequences, in click order."""
-    data = ClickData.load(spark, data_dir)
-    return with_token_sequences(data.users.select("user_id"), data, NUMERIC_FEATURES)
+    """Each user's days and click counts as token sequences in click order; null without clicks."""
+    return _token_sequences(ClickData.load(spark, data_dir), NUMERIC_FEATURES)
 
 
 def user_sequence_segments(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN) -> DataFrame:
@@ -101,7 +98,7 @@ def shuffled_corpus(spark: SparkSession, data_dir: str, settings: EmbeddingSetti
     data = ClickData.load(spark, data_dir)
     clicks = with_shuffled_copies(data.listed_events(CHANNELS), ["event_id"], settings.shuffles, settings.seed)
     copies = whole_sequences(clicks, ["user_id", "copy_no"], CHANNELS, ["draw", *CLICK_ORDER], data.hot_users)
-    sentences = copies.selectExpr("user_id", "copy_no", stack({"feature": literal(name), "ids": name} for name in CHANNELS))
-    return sentences.selectExpr(
+    by_feature = stack({"feature": literal(name), "ids": name} for name in CHANNELS)
+    return copies.selectExpr("user_id", "copy_no", by_feature).selectExpr(
         "feature", "user_id", "copy_no", "bigint(size(ids)) AS token_count", f"{as_tokens('ids')} AS tokens"
     )

@@ -15,7 +15,8 @@ LEFT JOIN (SELECT user_id, {token_lists(NUMERIC_FEATURES)} FROM clicks GROUP BY
 
 SEQUENCE_SEGMENTS = f"""{VIEWS}
 SELECT user_id, segment, {token_lists(SEQUENCE_FEATURES)}
-FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY time, event_id) - 1) // 128 AS segment FROM listed_log)
+FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY time, event_id) - 1) // 128 AS segment
+      FROM listed_log)
 GROUP BY user_id, segment
 """
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from clicktraits.functions.cleaning import is_integer, is_missing, or_missing
 from clicktraits.functions.sql import literal
 from clicktraits.operators.joins import lookup
+from clicktraits.operators.sizing import spread
 from clicktraits.operators.skew import HotKeys
 
 OK = "ok"
@@ -35,7 +36,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(f"sort_array(names) = {literal(sorted(columns))}")
         .selectExpr("file_id", f"transform({literal(columns)}, name -> int(array_position(names, name))) AS places")
     )
-    records = lines.where(f"line_no != 1 AND {_TEXT} != ''")
+    records = spread(lines.where(f"line_no != 1 AND {_TEXT} != ''"), "file_id", "line_no")
     status = f"""
         CASE WHEN places IS NULL THEN 'bad_header'
              WHEN size(fields) != {len(columns)} THEN 'field_count'

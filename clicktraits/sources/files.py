@@ -1,7 +1,9 @@
 """Small files and folder listings, on any file system that Spark can reach."""
 
 import json
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,13 +42,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that lasts as long as this Spark application."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TransientFolder:
+    """A new folder with a random name. It lasts until it is discarded or the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"clicktraits-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
@@ -80,3 +87,7 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return json.loads(read_bytes(spark, path) or "null")
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise

@@ -4,8 +4,9 @@ A written table cuts lineage, outlives any executor, and has a known size on whi
 """
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from clicktraits.sources import files
 
 _SUMMARY_ROWS = 10_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -30,10 +33,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty, shared folder that lasts until the application ends."""
-    folder = files.join(checkpoint_root(spark), f"clicktraits-{uuid.uuid4().hex}")
-    files.make_transient_folder(spark, folder)
-    return folder
+    """A new, empty, shared folder that lasts until the application, or the enclosing ``scratch_scope``, ends."""
+    folder = files.TransientFolder(spark, checkpoint_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends, so that a long-running job leaves none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from clicktraits.schema import TABLE_SCHEMAS
 from clicktraits.session import session_options
 from clicktraits.sources import files
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
-from clicktraits.sources.scratch import materialize
+from clicktraits.sources.scratch import materialize, scratch_scope
 from clicktraits.sources.tables import read_table, table_path
 
 # State grows with the number of keys, so unless the session chooses otherwise it is kept on disk, not on the heap.
@@ -40,8 +40,10 @@ class ClickStream(ClickData):
     def clicks(self) -> DataFrame:
         # A file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         source = re.sub(r"[^/]+$", r"{\g<0>}", self._inbox) if files.is_file(self.spark, self._inbox) else self._inbox
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS["click_log"]).option("maxFilesPerTrigger", self._files_per_batch)
-        return clean_clicks(reader.option("maxFileAge", "36500d").parquet(source), keep=["delivery"])
+        # By default a file whose timestamp is a week older than the newest one's would be ignored.
+        options = {"maxFilesPerTrigger": self._files_per_batch, "maxFileAge": "36500d"}
+        arriving = self.spark.readStream.schema(TABLE_SCHEMAS["click_log"]).options(**options).parquet(source)
+        return clean_clicks(arriving, keep=["delivery"])
 
     @cached_property
     def ads(self) -> DataFrame:
@@ -70,19 +72,23 @@ class RunningJob:
     query: StreamingQuery
     table: KeyedTable
 
-    def result(self) -> DataFrame:
-        """Wait for the job to end, and read its table."""
+    def wait(self) -> None:
         try:
             self.query.awaitTermination()
         finally:
             self.query.stop()
-        return self.table.read()
+
+    def result(self) -> DataFrame:
+        """Wait for the job to end, and read its table without the columns that only hold state, named ``_*``."""
+        self.wait()
+        rows = self.table.read()
+        return rows.selectExpr(*(name for name in rows.columns if not name.startswith("_")))
 
 
 def start(
     rows: DataFrame,
     table: KeyedTable,
-    write: Callable[[DataFrame, BatchId | None], None],
+    write: Callable[[DataFrame, BatchId], None],
     folder: str,
     interval: str | None = None,
 ) -> RunningJob:
@@ -98,7 +104,8 @@ def start(
             # The table is up to date, but a stateful query saves its state only if the batch is computed.
             changes.write.format("noop").mode("append").save()
         else:
-            write(changes, batch)
+            with scratch_scope():
+                write(changes, batch)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

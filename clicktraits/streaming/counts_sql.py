@@ -17,5 +17,3 @@ SELECT time, industry, count(*) AS click_count, sum(click_times)::BIGINT AS clic
        count(*) FILTER (time >= 1 AND delivery > ceil(time / 7)) AS late_count, max(delivery) AS last_delivery
 FROM log GROUP BY ALL
 """
-
-ACTIVE_USER_PROFILES = f"{VIEWS} SELECT * FROM profiles WHERE user_id__size > 0"

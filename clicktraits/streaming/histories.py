@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktraits.functions.sql import listed
+from clicktraits.functions.sql import exprs, listed
+from clicktraits.functions.tokens import as_tokens
 from clicktraits.incremental.log import log_table
 from clicktraits.incremental.users import user_table
 from clicktraits.learning.heads import apply_heads, load_heads
@@ -18,46 +19,47 @@ from clicktraits.operators.sequences import unnest
 from clicktraits.plans.click_data import USER, ClickData, with_labels
 from clicktraits.plans.model_inputs import supplied_channels
 from clicktraits.schema import CHANNELS, CLICK_ORDER
+from clicktraits.session import cached
 from clicktraits.settings import MAX_LEN, TrainingSettings
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
 from clicktraits.sources.scratch import scratch_folder
 from clicktraits.streaming.clicks import ClickStream, RunningJob, start
-from clicktraits.functions.sql import exprs
-from clicktraits.functions.tokens import as_tokens
-from clicktraits.session import cached
 
 
 def _merged_histories(table: KeyedTable, batch: ClickData, features: Sequence[str], max_len: int) -> DataFrame:
-    """For each listed user in ``batch``: their ``click_count`` so far, and their ``earliest`` clicks as structs."""
+    """For each listed user in ``batch``: their number of ``_clicks`` so far, and the ``_earliest`` of them."""
     click = f"struct({listed([*CLICK_ORDER, *features])})"
     heads = earliest(batch.listed_events(features), USER, CLICK_ORDER, max_len, batch.hot_users)
     arrived = heads.groupBy("user_id").agg(*exprs(f"sort_array(collect_list({click})) AS arrived"))
     arrived = arrived.join(batch.clicks.groupBy("user_id").count(), "user_id")
     if not table.exists():
-        return arrived.selectExpr("user_id", "count AS click_count", "arrived AS earliest")
-    return arrived.join(table.read().select("user_id", "click_count", "earliest"), "user_id", "left").selectExpr(
+        return arrived.selectExpr("user_id", "count AS _clicks", "arrived AS _earliest")
+    return arrived.join(table.read().select("user_id", "_clicks", "_earliest"), "user_id", "left").selectExpr(
         "user_id",
-        "count + coalesce(click_count, 0) AS click_count",
-        f"slice(sort_array(concat(coalesce(earliest, array()), arrived)), 1, {max_len}) AS earliest",
+        "count + coalesce(_clicks, 0) AS _clicks",
+        f"slice(sort_array(concat(coalesce(_earliest, array()), arrived)), 1, {max_len}) AS _earliest",
     )
 
 
 def start_enrichment(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
     table = log_table(stream.spark, folder)
 
-    def write(clicks: DataFrame, batch_id: BatchId | None) -> None:
+    def write(clicks: DataFrame, batch_id: BatchId) -> None:
         batch = stream.micro_batch(clicks)
         table.append(with_labels(batch.log, batch.users, batch.hot_users), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)
 
 
-def start_user_sequences(stream: ClickStream, folder: str, interval: str | None = None, max_len: int = MAX_LEN) -> RunningJob:
+def start_user_sequences(
+    stream: ClickStream, folder: str, interval: str | None = None, max_len: int = MAX_LEN
+) -> RunningJob:
     table = user_table(stream.spark, folder)
 
-    def write(clicks: DataFrame, batch_id: BatchId | None) -> None:
+    def write(clicks: DataFrame, batch_id: BatchId) -> None:
         merged = _merged_histories(table, stream.micro_batch(clicks), ["creative_id"], max_len)
-        table.upsert(merged.selectExpr("*", f"{as_tokens('earliest.creative_id')} AS tokens"), batch_id)
+        tokens = as_tokens("_earliest.creative_id")
+        table.upsert(merged.selectExpr("*", "_clicks AS click_count", f"{tokens} AS tokens"), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)
 
@@ -68,9 +70,9 @@ def start_scoring(
     table, channels = user_table(stream.spark, folder), supplied_channels(stream)
     heads = load_heads(stream.raw("head_weights"), settings.fold_index, channels.total_width)
 
-    def write(clicks: DataFrame, batch_id: BatchId | None) -> None:
+    def write(clicks: DataFrame, batch_id: BatchId) -> None:
         with cached(_merged_histories(table, stream.micro_batch(clicks), CHANNELS, settings.max_len)) as merged:
-            positions = unnest(merged, USER, {name: f"earliest.{name}" for name in CHANNELS})
+            positions = unnest(merged, USER, {name: f"_earliest.{name}" for name in CHANNELS})
             pooled = merged.join(pool(positions, "user_id", channels, ["mean"]), "user_id")
             table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)
 
@@ -84,11 +86,9 @@ def stream_enrich_clicks(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_user_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each active user's click count and model-length creative sequence, with late clicks at their true positions."""
-    job = start_user_sequences(ClickStream(spark, data_dir), output_dir or scratch_folder(spark))
-    return job.result().drop("earliest")
+    return start_user_sequences(ClickStream(spark, data_dir), output_dir or scratch_folder(spark)).result()
 
 
 def stream_score_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each active user's latest age and gender scores from the supplied heads, renewed whenever they click."""
-    job = start_scoring(ClickStream(spark, data_dir), output_dir or scratch_folder(spark))
-    return job.result().drop("click_count", "earliest")
+    return start_scoring(ClickStream(spark, data_dir), output_dir or scratch_folder(spark)).result()

@@ -1,13 +1,11 @@
 """What must hold for learned vectors and for predictions, whichever job made them."""
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 
 from clicktraits.plans.click_data_sql import VIEWS
 from clicktraits.schema import TARGETS
-from tests.comparing import run_sql
+from tests.comparing import assert_rows, run_sql
 
 
 def unit_vectors(vectors: pd.DataFrame, width: int = 128) -> np.ndarray:
@@ -40,7 +38,7 @@ def true_labels(data_dir: str) -> pd.DataFrame:
 
 def assert_well_formed(predictions: pd.DataFrame, data_dir: str) -> None:
     """One row per user, with four-place probabilities that sum to 1 and a most probable class as the prediction."""
-    assert sorted(predictions["user_id"]) == [user for (user,) in run_sql(data_dir, "SELECT user_id FROM users ORDER BY 1")]
+    assert_rows([(user,) for user in predictions["user_id"]], run_sql(data_dir, "SELECT user_id FROM users"))
     for target, count in TARGETS.items():
         shares = predictions[[f"{target}_{index}" for index in range(count)]].to_numpy()
         assert (shares >= 0).all() and np.array_equal(shares, shares.round(4))
@@ -57,8 +55,8 @@ def assert_roles(predictions: pd.DataFrame, data_dir: str) -> None:
 
 def lead_over_commonest(predictions: pd.DataFrame, data_dir: str) -> dict[str, float]:
     """Per target, how far the accuracy on the labelled users lies above always guessing the commonest label."""
-    judged = predictions.merge(true_labels(data_dir), on="user_id")
+    known = predictions.merge(true_labels(data_dir), on="user_id")
     return {
-        target: (judged[f"predict_{target}"] == judged[target]).mean() - max(Counter(judged[target]).values()) / len(judged)
+        target: (known[f"predict_{target}"] == known[target]).mean() - known[target].value_counts(normalize=True).max()
         for target in TARGETS
     }

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from clicktraits.schema import CHANNELS, TARGETS
+from clicktraits.schema import CHANNELS, CLICK_FIELDS, TARGETS
 
 ROBOT, POPULAR_CREATIVE, ONLY_NULLS_USER = 7, 3, 58
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -86,7 +86,7 @@ def _click_log(rng: random.Random) -> pa.Table:
         (event_id, *click, rng.choice(["train", "test"]), rng.randint(1, 16))
         for event_id, click in zip(event_ids, fields, strict=True)
     ]
-    return _table(rows, event_id=LONG, time=LONG, user_id=LONG, creative_id=LONG, click_times=LONG, split=TEXT, delivery=INT)
+    return _table(rows, event_id=LONG, **dict.fromkeys(CLICK_FIELDS, LONG), split=TEXT, delivery=INT)
 
 
 def _click_csv_lines(rng: random.Random) -> pa.Table:
