@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.incremental import ads as stored_ads
 from clicktraits.incremental import log as stored_log
+from clicktraits.incremental import replays
 from clicktraits.incremental import users as stored_users
 from clicktraits.jobs import chain, embeddings, examples, experiments, features, prepare, scoring, training
 from clicktraits.plans import (
@@ -34,7 +35,7 @@ from clicktraits.streaming.clicks import ClickStream
 
 _QUERY_MODULES = (
     preparation, audits, profiles, folds, encodings, sequences, model_inputs, estimates, evaluation,
-    features, embeddings, examples, experiments, scoring, activity, counts, histories,
+    features, embeddings, examples, experiments, scoring, replays, activity, counts, histories,
 )
 
 STREAMS = {

@@ -7,16 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.sql import array_of, exprs, literal
-from clicktraits.functions.tokens import length_of
-from clicktraits.jobs.prepare import LOG_TABLE, PreparedData, store_prepared
+from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_prepared
 from clicktraits.operators.encoding import encoding_columns, encoding_names
 from clicktraits.operators.sequences import concatenate, sequence_name, sequences_with_overflow, token_columns, unnest
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.plans.encodings import encode_users
 from clicktraits.schema import CHANNELS, CLICK_ORDER, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
 from clicktraits.settings import MAX_LEN
-from clicktraits.sources.scratch import local_table, materialize_summary, scratch_folder
-from clicktraits.sources.tables import read_table, write_table
+from clicktraits.sources.scratch import materialize_summary, scratch_folder
+from clicktraits.sources.tables import read_split, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -82,7 +81,7 @@ def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE
         raise ValueError(f"unknown feature groups {sorted(unknown)}; choose from {FEATURE_GROUPS}")
     tokens = token_columns("user_id", SEQUENCE_FEATURES)
     sequences, overflow = sequences_with_overflow(
-        data.listed_events(SEQUENCE_FEATURES), ["user_id"], SEQUENCE_FEATURES, CLICK_ORDER, data.hot_users
+        data.events(SEQUENCE_FEATURES), ["user_id"], SEQUENCE_FEATURES, CLICK_ORDER, data.hot_users
     )
     overflow = overflow.join(data.users, "user_id").selectExpr("user_id", "split", "start", *tokens)
 
@@ -100,25 +99,28 @@ def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE
 
 def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """``table_name, row_count, click_count`` of the log, and of each split of the user and feature tables."""
-    prepared, features = PreparedData.load(spark, folder), StoredFeatures.load(spark, folder)
-    names = [(LOG_TABLE, 0, 0), *((split, 0, None) for split in SPLITS), *((f"{split}_user", 0, 0) for split in SPLITS)]
-    parts = [
-        local_table(spark, names, "table_name STRING, stored INT, clicks INT"),
-        prepared.log.selectExpr(literal(LOG_TABLE), "1", "1"),
-        prepared.users.selectExpr("split", "1", "NULL"),
-        features.segments().selectExpr("split || '_user'", "int(start = 0)", length_of(_SEQUENCES["creative_id"])),
-    ]
-    totals = exprs("sum(stored) AS row_count", "sum(clicks) AS click_count")
-    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*totals)
+
+    def size(name: str, table: DataFrame, rows: str, clicks: str) -> DataFrame:
+        return table.selectExpr(f"{literal(name)} AS table_name", f"{rows} AS row_count", f"{clicks} AS click_count")
+
+    tokens = f"coalesce(sum(array_size({_SEQUENCES['creative_id']})), 0)"
+    sizes = [size(LOG_TABLE, read_table(spark, folder, LOG_TABLE), "count(1)", "count(1)")]
+    for split in SPLITS:
+        users, features, overflow = (
+            read_split(spark, folder, name, split) for name in (USER_TABLE, FEATURE_TABLE, OVERFLOW_TABLE)
+        )
+        segments = features.unionByName(overflow, allowMissingColumns=True)
+        sizes.append(size(split, users, "count(1)", "NULL"))
+        sizes.append(size(f"{split}_user", segments, "count_if(start IS NULL)", tokens))
+    return reduce(DataFrame.union, sizes)
 
 
 def extract(spark: SparkSession, folder: str) -> StoredFeatures:
     """Read the prepared tables in ``folder`` and store the full feature table beside them."""
     data = PreparedData.load(spark, folder)
-    logger.info("log: %d rows, %d columns", data.labelled_log.count(), len(data.labelled_log.columns))
-    counts = data.users.selectExpr(*(f"count_if(split = '{split}')" for split in SPLITS)).first()
-    for split, count in zip(SPLITS, counts, strict=True):
-        logger.info("%s users: %d rows, %d columns", split, count, len(data.users.columns) - 1)
+    inputs = {LOG_TABLE: data.labelled_log} | {split: read_split(spark, folder, USER_TABLE, split) for split in SPLITS}
+    for name, table in inputs.items():
+        logger.info("%s: %d rows, %d columns", name, table.count(), len(table.columns))
     return store_features(data, folder)
 
 

@@ -3,8 +3,10 @@
 import hashlib
 import logging
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,3 +121,24 @@ def fit_softmax_heads(
     squares = "sum(aggregate(weights, 0D, (total, w) -> total + w * w)) OVER (PARTITION BY target)"
     objective = f"loss + {settings.weight_decay / 2}D * {squares} AS objective"
     return describe_heads(examples, heads).selectExpr("* EXCEPT (epoch, loss)", objective)
+
+
+def continue_head_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+    epochs_per_run: int = 5,
+) -> DataFrame:
+    """Train the supplied heads further on all labelled users. Returns every epoch's parameters and loss.
+
+    Training stops after every ``epochs_per_run`` epochs and starts again from nothing but the saved checkpoints.
+    """
+    data, folder = ClickData.load(spark, data_dir), output_dir or scratch_folder(spark)
+    channels = supplied_channels(data)
+    heads = load_heads(data.raw("head_weights"), settings.fold_index, channels.total_width)
+    examples = head_examples(data, channels, settings)
+    for done in range(0, settings.epochs, epochs_per_run):
+        with closing(continue_training(examples, heads, folder, settings)) as run:
+            epochs = list(islice(run, 1 + done + epochs_per_run))
+    return describe_heads(examples, [head for epoch in epochs for head in epoch])

@@ -1,16 +1,17 @@
 """Row order made explicit: first rows, earliest rows and gapless row numbers."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import exprs, listed
+from clicktraits.operators.sizing import partition_count
 from clicktraits.operators.skew import HotKeys
 from clicktraits.session import cached
-from clicktraits.sources.scratch import local_table, materialize
+from clicktraits.sources.scratch import local_table, materialize, materialize_summary
 
 # monotonically_increasing_id() holds a row's position within its partition in its lower 33 bits.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
@@ -51,35 +52,44 @@ def earliest(
     return first_of(candidates.repartition(*keys), keys).selectExpr(*rows.columns, "_rank - 1 AS pos")
 
 
+def _overall_offsets(sizes: DataFrame) -> DataFrame:
+    """There is one run per partition, so the sizes can be added up here and sent to every task."""
+    runs = sorted(sizes.collect())
+    *before, total = accumulate((size for *_, size in runs), initial=0)
+    offsets = [(run, first_row, start, total) for (run, first_row, _), start in zip(runs, before, strict=True)]
+    schema = "_run STRUCT<_slice: INT>, _first_row BIGINT, _before BIGINT, _total BIGINT"
+    return F.broadcast(local_table(sizes.sparkSession, offsets, schema))
+
+
+def _offsets_within(sizes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A group has at most one run per partition, so the windows are small however many groups there are."""
+    group = f"PARTITION BY {listed(f'_run.{name}' for name in within)}"
+    before = f"sum(_size) OVER ({group} ORDER BY _run._slice) - _size AS _before"
+    return materialize_summary(sizes.selectExpr("_run", "_first_row", before, f"sum(_size) OVER ({group}) AS _total"))
+
+
 @contextmanager
 def _sorted_slices(rows: DataFrame, order_by: Sequence[str], within: Sequence[str], weight: str) -> Iterator[DataFrame]:
     """Sort ``rows`` into range partitions and tell each row how much of its group lies in earlier ones.
 
-    Adds ``_slice`` (the partition), ``_row`` (the position in it), ``_first_row`` (that of the group's first row
-    there), ``_before`` and the group's ``_total``. Only one count per partition and group is collected, which is
-    fewer than there are partitions and groups together. A lost partition is recomputed with the same range bounds.
+    A ``_run`` is a group's rows in one partition. Also adds ``_row`` (the position in the partition), the run's
+    ``_first_row``, the ``weight`` that lies ``_before`` the run, and the group's ``_total``. A lost partition is
+    recomputed with the same range bounds, so the offsets stay valid.
     """
     order = exprs(*within, *order_by)
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    with cached(ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_POSITION_IN_PARTITION} AS _row")) as laid:
-        # Joining on a struct lets a null group match itself.
-        runs = laid.selectExpr("*", f"struct({listed(['_slice', *within])}) AS _run")
-        sizes = runs.groupBy("_run").agg(*exprs("min(_row) AS _first_row", f"sum({weight}) AS _before"))
-        totals, starts = Counter(), []
-        for run, first_row, size in sorted(sizes.collect(), key=lambda row: row[0][0]):
-            starts.append((run, first_row, totals[run[1:]]))
-            totals[run[1:]] += size
-        schema = sizes.selectExpr("*", "_before AS _total").schema
-        offsets = local_table(rows.sparkSession, [(run, *rest, totals[run[1:]]) for run, *rest in starts], schema)
-        yield runs.join(F.broadcast(offsets), "_run")
+    ordered = rows.repartitionByRange(partition_count(rows), *order).sortWithinPartitions(*order)
+    run = f"struct({listed(['spark_partition_id() AS _slice', *within])}) AS _run"
+    with cached(ordered.selectExpr("*", run, f"{_POSITION_IN_PARTITION} AS _row")) as runs:
+        sizes = runs.groupBy("_run").agg(*exprs("min(_row) AS _first_row", f"sum({weight}) AS _size"))
+        yield runs.join(_offsets_within(sizes, within) if within else _overall_offsets(sizes), "_run")
 
 
 @contextmanager
 def numbered(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``rows`` with a gapless 0-based rank by the expressions ``order_by``, for writing inside the block.
 
-    No task sees more than a range of the rows, and partitions are in rank order. ``order_by`` must be a total
-    order. Ranks restart for each value of ``within``, which is meant for a short list of groups.
+    No task sees more than a range of the rows. ``order_by`` must be a total order. Ranks restart for each value
+    of ``within``; without it, the partitions are in rank order.
     """
     with _sorted_slices(rows, order_by, within, "1") as slices:
         yield slices.selectExpr(*rows.columns, f"{_RANK} AS {name}")

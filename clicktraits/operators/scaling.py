@@ -13,7 +13,8 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The moments are fitted now, in one pass, and enter the plan as constants; ``rows`` is read again for the result.
     """
-    fitted = rows.selectExpr(*(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in columns)).first()
+    moments = (f"struct(avg(double({name})), stddev_pop({name}), min({name}) < max({name}))" for name in columns)
+    fitted = rows.selectExpr(*moments).first()
     scaled = {}
     for column, (mean, deviation, varies) in zip(columns, fitted, strict=True):
         if varies and not math.isfinite(deviation):

@@ -100,7 +100,7 @@ def sequences_with_overflow(
     length = row_capacity(rows.sparkSession)
     segments = _hot_segments(heavy, keys, values, order_by, length)
     overflow = segments.where("segment > 0").selectExpr(*keys, *values, f"segment * {length} AS start")
-    return whole.unionByName(segments.where("segment = 0").drop("segment")), overflow
+    return whole.unionByName(segments.where("segment = 0").drop("segment").repartition(*keys)), overflow
 
 
 def row_capacity(spark: SparkSession) -> int:

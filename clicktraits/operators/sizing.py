@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from clicktraits.session import shuffle_partitions
 from clicktraits.sources.scratch import materialize
 
 
@@ -30,6 +31,13 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if _has_small_inputs(rows) else materialize(rows)
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many partitions to shuffle ``rows`` into where Spark will not coalesce them, as under a cache."""
+    spark = rows.sparkSession
+    configured = shuffle_partitions(spark)
+    return min(configured, spark.sparkContext.defaultParallelism) if _has_small_inputs(rows) else configured
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share a scan of small files among all cores before heavy per-row work. ``by`` should identify a row."""
     if not _has_small_inputs(rows):

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
 from clicktraits.session import shuffle_partitions
+from clicktraits.sources.scratch import materialize
 
 HOT_KEY_ROWS_OPTION = "spark.clicktraits.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -16,8 +17,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # The sample is sized so that a key right at the threshold appears in it this often.
 _HITS_AT_THRESHOLD = 50
 
-# A key that is not among the heaviest 10,000 holds under a ten-thousandth of the rows and takes the ordinary path.
-_MOST_KEYS = 10_000
+# This many of the hottest keys are named in query plans. Any others, each with under a ten-thousandth of the rows,
+# stay in a table.
+_NAMED_KEYS = 10_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -36,25 +38,33 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
+        self._spark = rows.sparkSession
         self._keys = tuple(keys)
         self._hash = f"xxhash64({listed(keys)})"
 
     @cached_property
     def _fraction(self) -> float:
-        return min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(self._rows.sparkSession))
+        return min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(self._spark))
+
+    def _sampled_counts(self) -> DataFrame:
+        sample = self._rows.select(*self._keys).sample(self._fraction, seed=0)
+        counts = sample.groupBy(F.expr(f"{self._hash} AS _hot_hash")).count()
+        return counts.where(f"count >= {hot_key_rows(self._spark) * self._fraction}")
 
     @cached_property
     def _hits(self) -> dict[int, int]:
-        counts = self._rows.select(*self._keys).sample(self._fraction, seed=0).groupBy(F.expr(self._hash)).count()
-        hot = counts.where(f"count >= {hot_key_rows(self._rows.sparkSession) * self._fraction}")
-        return dict(hot.orderBy(F.expr("-count")).limit(_MOST_KEYS).collect())
+        return dict(self._sampled_counts().orderBy(F.expr("-count")).limit(_NAMED_KEYS).collect())
 
-    def __bool__(self) -> bool:
-        return bool(self._hits)
+    @cached_property
+    def _unnamed(self) -> DataFrame | None:
+        return materialize(self._sampled_counts().select("_hot_hash")) if len(self._hits) == _NAMED_KEYS else None
 
-    def _among(self, hashes) -> str:
+    def _among(self, hashes: Iterable[int]) -> str:
         return f"{self._hash} IN ({listed(f'{value}L' for value in hashes)})"
 
+    def __bool__(self) -> bool:
+        return bool(self._hits)
+
     @property
     def most_rows(self) -> float:
         """The estimated rows of the hottest key, or 0 if none is hot."""
@@ -68,7 +78,7 @@ class HotKeys:
     @cached_property
     def parts(self) -> str:
         """SQL for the number of parts that a row's key is split into: 1 unless it is hot, more the hotter it is."""
-        most = 4 * shuffle_partitions(self._rows.sparkSession)
+        most = 4 * shuffle_partitions(self._spark)
         tiers = defaultdict(list)
         for value, hits in self._hits.items():
             tiers[min(1 << hits.bit_length(), most)].append(value)
@@ -83,8 +93,12 @@ class HotKeys:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if not self:
             return rows, None
-        is_hot = self._among(self._hits)
-        return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
+        is_named = self._among(self._hits)
+        others, heavy = rows.where(f"NOT {is_named}"), rows.where(is_named)
+        if self._unnamed is None:
+            return others, heavy
+        same = F.expr(f"{self._hash} = _hot_hash")
+        return others.join(self._unnamed, same, "left_anti"), heavy.union(others.join(self._unnamed, same, "left_semi"))
 
     def reduce(self, rows: DataFrame, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a ``grouping`` by the keys, or by the keys and more, in the way that shuffles least for each key.
@@ -95,3 +109,11 @@ class HotKeys:
         ordinary, heavy = self.split(rows)
         reduced = grouping(ordinary.repartition(*self._keys))
         return reduced if heavy is None else reduced.unionByName(grouping(heavy))
+
+    def drop_unmatched(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        """Filter out the hottest keys that ``members`` lacks, ahead of work whose result will be joined to it."""
+        if not self:
+            return rows
+        found = members.where(self._among(self._hits)).selectExpr(self._hash).distinct().collect()
+        strangers = self._hits.keys() - {row[0] for row in found}
+        return rows.where(f"NOT {self._among(strangers)}") if strangers else rows

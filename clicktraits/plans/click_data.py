@@ -81,6 +81,10 @@ class ClickData:
         """A data set over DataFrames named like the input tables: ``click_log``, ``ads``, ``users`` and so on."""
         return cls(tables.__getitem__)
 
+    def where(self, **conditions: str) -> "ClickData":
+        """This data set with only some rows of the named input tables."""
+        return ClickData(lambda name: self.raw(name).where(conditions.get(name, "true")))
+
     @cached_property
     def clicks(self) -> DataFrame:
         return clean_clicks(self.raw("click_log"))
@@ -112,9 +116,18 @@ class ClickData:
         return round_robin(self.users, f"split = '{TRAIN}'", ["line_no", "user_id"], ENCODING_FOLDS)
 
     def events(self, features: Sequence[str]) -> DataFrame:
-        """User, order columns and ``features`` of every click. The ads are joined only if a feature needs them."""
+        """User, order columns and ``features`` of the clicks. The ads are joined only if a feature needs them.
+
+        Unlisted users are left out here only if they are hot, as the missing user -1 may be. It is cheaper to drop
+        the others with ``listed`` once the clicks have been brought together by user.
+        """
         source = self.clicks if set(features) <= set(self.clicks.columns) else self.log
-        return source.selectExpr(*dict.fromkeys([*USER, *CLICK_ORDER, *features]))
+        columns = dict.fromkeys([*USER, *CLICK_ORDER, *features])
+        return self.hot_users.drop_unmatched(source.selectExpr(*columns), self.users)
+
+    def listed(self, rows: DataFrame) -> DataFrame:
+        """The listed users' part of a table that has few rows per user."""
+        return rows.join(self.users, "user_id", "left_semi")
 
     def listed_events(self, features: Sequence[str]) -> DataFrame:
         return of_users(self.events(features), self.users, self.hot_users)
@@ -135,5 +148,5 @@ class ClickData:
 
     def positions(self, features: Sequence[str] = CHANNELS, max_len: int = MAX_LEN) -> DataFrame:
         """What a model sees: ``user_id``, ``pos`` and ``features`` of each listed user's earliest clicks."""
-        kept = earliest(self.listed_events(features), USER, CLICK_ORDER, max_len, self.hot_users)
-        return kept.select("user_id", "pos", *features)
+        kept = earliest(self.events(features), USER, CLICK_ORDER, max_len, self.hot_users)
+        return self.listed(kept).select("user_id", "pos", *features)

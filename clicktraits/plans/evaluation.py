@@ -73,7 +73,7 @@ class Checkpoints:
             partition_by=["fold_index", "target"],
         )
         exports = [Export(*run) for run in self.best.select("fold_index", "target", "accuracy").collect()]
-        write_exports(predictions, exports, folder)
+        write_exports(predictions, exports, folder, replace_all=True)
         return predictions
 
 

@@ -23,7 +23,7 @@ CANDIDATE_LENGTHS = (16, 32, 64, 128, 256, 512)
 
 
 def _token_sequences(data: ClickData, features: Sequence[str]) -> DataFrame:
-    sequences = whole_sequences(data.listed_events(features), USER, features, CLICK_ORDER, data.hot_users)
+    sequences = whole_sequences(data.events(features), USER, features, CLICK_ORDER, data.hot_users)
     return data.users.join(sequences, "user_id", "left").selectExpr("user_id", *token_columns("user_id", features))
 
 
@@ -43,9 +43,9 @@ def user_sequence_segments(spark: SparkSession, data_dir: str, max_len: int = MA
     This is the form of ``user_id_sequences`` that still works when a robot has more clicks than one row can hold.
     """
     data = ClickData.load(spark, data_dir)
-    clicks = data.listed_events(SEQUENCE_FEATURES)
+    clicks = data.events(SEQUENCE_FEATURES)
     segments = sequence_segments(clicks, USER, SEQUENCE_FEATURES, CLICK_ORDER, max_len, data.hot_users)
-    return segments.selectExpr("user_id", "segment", *token_columns("user_id", SEQUENCE_FEATURES))
+    return data.listed(segments).selectExpr("user_id", "segment", *token_columns("user_id", SEQUENCE_FEATURES))
 
 
 def truncate_and_mask(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN) -> DataFrame:
@@ -96,9 +96,9 @@ def shuffled_corpus(spark: SparkSession, data_dir: str, settings: EmbeddingSetti
     Each feature gets its own model, so one permutation per copy can serve all six.
     """
     data = ClickData.load(spark, data_dir)
-    clicks = with_shuffled_copies(data.listed_events(CHANNELS), ["event_id"], settings.shuffles, settings.seed)
+    clicks = with_shuffled_copies(data.events(CHANNELS), ["event_id"], settings.shuffles, settings.seed)
     copies = whole_sequences(clicks, ["user_id", "copy_no"], CHANNELS, ["draw", *CLICK_ORDER], data.hot_users)
     by_feature = stack({"feature": literal(name), "ids": name} for name in CHANNELS)
-    return copies.selectExpr("user_id", "copy_no", by_feature).selectExpr(
+    return data.listed(copies).selectExpr("user_id", "copy_no", by_feature).selectExpr(
         "feature", "user_id", "copy_no", "bigint(size(ids)) AS token_count", f"{as_tokens('ids')} AS tokens"
     )

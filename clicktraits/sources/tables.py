@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clicktraits.functions.sql import literal
 from clicktraits.schema import TABLE_SCHEMAS
 from clicktraits.sources import files
 
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _read(spark, path, StructType.fromJson(stored)) if stored else spark.read.parquet(path)
 
 
+def read_split(spark: SparkSession, folder: str, name: str, split: str) -> DataFrame:
+    """One split of a table that is stored by split. Only that split's files are scanned."""
+    return read_table(spark, folder, name).where(f"split = {literal(split)}").drop("split")
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` in place of any earlier table of that name, and return the stored rows."""
     spark, path = rows.sparkSession, table_path(folder, name)

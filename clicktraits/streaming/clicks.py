@@ -85,6 +85,15 @@ class RunningJob:
         return rows.selectExpr(*(name for name in rows.columns if not name.startswith("_")))
 
 
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    """The defaults that the session has not overridden."""
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Partitions that hold state are never coalesced, and one machine has no use for 200 state stores.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def start(
     rows: DataFrame,
     table: KeyedTable,
@@ -109,6 +118,5 @@ def start(
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    with session_options(spark, unset):
+    with session_options(spark, _state_options(spark)):
         return RunningJob(writer.start(), table)

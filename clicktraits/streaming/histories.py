@@ -19,17 +19,16 @@ from clicktraits.operators.sequences import unnest
 from clicktraits.plans.click_data import USER, ClickData, with_labels
 from clicktraits.plans.model_inputs import supplied_channels
 from clicktraits.schema import CHANNELS, CLICK_ORDER
-from clicktraits.session import cached
 from clicktraits.settings import MAX_LEN, TrainingSettings
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
-from clicktraits.sources.scratch import scratch_folder
+from clicktraits.sources.scratch import materialize, scratch_folder
 from clicktraits.streaming.clicks import ClickStream, RunningJob, start
 
 
 def _merged_histories(table: KeyedTable, batch: ClickData, features: Sequence[str], max_len: int) -> DataFrame:
     """For each listed user in ``batch``: their number of ``_clicks`` so far, and the ``_earliest`` of them."""
     click = f"struct({listed([*CLICK_ORDER, *features])})"
-    heads = earliest(batch.listed_events(features), USER, CLICK_ORDER, max_len, batch.hot_users)
+    heads = batch.listed(earliest(batch.events(features), USER, CLICK_ORDER, max_len, batch.hot_users))
     arrived = heads.groupBy("user_id").agg(*exprs(f"sort_array(collect_list({click})) AS arrived"))
     arrived = arrived.join(batch.clicks.groupBy("user_id").count(), "user_id")
     if not table.exists():
@@ -71,10 +70,10 @@ def start_scoring(
     heads = load_heads(stream.raw("head_weights"), settings.fold_index, channels.total_width)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
-        with cached(_merged_histories(table, stream.micro_batch(clicks), CHANNELS, settings.max_len)) as merged:
-            positions = unnest(merged, USER, {name: f"_earliest.{name}" for name in CHANNELS})
-            pooled = merged.join(pool(positions, "user_id", channels, ["mean"]), "user_id")
-            table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)
+        merged = materialize(_merged_histories(table, stream.micro_batch(clicks), CHANNELS, settings.max_len))
+        positions = unnest(merged.repartition("user_id"), USER, {name: f"_earliest.{name}" for name in CHANNELS})
+        pooled = merged.join(pool(positions, "user_id", channels, ["mean"]), "user_id")
+        table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)
 

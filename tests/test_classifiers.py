@@ -282,3 +282,12 @@ def test_continued_training_resumes_where_it_stopped(spark, tiny_dir, tmp_path):
         supplied = data.raw("head_weights").where(f"fold_index = 0 AND target = '{target}'").collect()
         np.testing.assert_array_equal(head_matrix(start), head_matrix(supplied))
         assert start[0].loss > end[0].loss == pytest.approx(cross_entropy(inputs @ head_matrix(end), labels[target]))
+
+
+def test_continued_heads_start_as_saved_and_improve(spark, data_dir):
+    checkpoints = scoring.continue_head_training(spark, data_dir)
+    saved = run_sql(data_dir, "SELECT target, class_index, bias, weights FROM head_weights WHERE fold_index = 0")
+    assert checkpoints.count() == 11 * len(saved)
+    assert_rows(checkpoints.where("epoch = 0").select("target", "class_index", "bias", "weights"), saved)
+    losses = {(row.target, row.epoch): row.loss for row in checkpoints.collect()}
+    assert losses["age", 10] < losses["age", 0] and losses["gender", 10] < losses["gender", 0]

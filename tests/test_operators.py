@@ -73,6 +73,16 @@ def test_hot_keys_are_found_and_split_off(table, as_if_large):
     assert ordinary.count() + heavy.count() == table.count()
 
 
+def test_hot_keys_beyond_those_named_in_plans_are_still_split_off(table, facts, as_if_large, monkeypatch):
+    monkeypatch.setattr("clicktraits.operators.skew._NAMED_KEYS", 1)
+    ordinary, heavy = HotKeys(table, ["key"]).split(table)
+    assert {row.key for row in heavy.collect()} == {0, None, 98}
+    assert_rows(ordinary.union(heavy), facts)
+    values = {key: [row[3] for row in rows] for key, rows in histories(facts).items() if key is not None}
+    expected = [(key, *described(values[key])) for key in values]
+    assert_rows(aggregate(table, ["key"], [("value", how) for how in AGGREGATES]), expected)
+
+
 def test_a_small_table_has_no_hot_keys(table):
     assert HotKeys(table, ["key"]).split(table) == (table, None)
 
