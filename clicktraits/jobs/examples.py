@@ -1,6 +1,6 @@
 """Examples for the classifiers: one row per user, with labels, validation fold and model inputs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -12,6 +12,8 @@ from clicktraits.functions.tokens import padded, zeros
 from clicktraits.jobs.features import Histories, StoredFeatures, store_features
 from clicktraits.operators.embedding import POOLINGS, Channels, matrices, with_pooled
 from clicktraits.operators.encoding import encoding_columns, encoding_names
+from clicktraits.operators.folds import train_dev_split
+from clicktraits.operators.joins import widen
 from clicktraits.operators.scaling import standardize
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.plans.encodings import encode_users, hold_out
@@ -51,11 +53,16 @@ def _dense(histories: Histories) -> _InputGroup:
     return _standardized(histories.profiles(), list(PROFILE_COLUMNS), "dense")
 
 
+def _folds_and_dense(histories: Histories, settings: TrainingSettings) -> list[DataFrame | _InputGroup]:
+    users = histories.users
+    return concurrently(users.sparkSession, [lambda: validation_folds(users, settings), lambda: _dense(histories)])
+
+
 def _pooled(histories: Histories, channels: Channels, max_len: int) -> _InputGroup:
     users, positions = histories.users.select("user_id"), histories.positions(channels.features, max_len)
     both = f"CAST(concat({listed(f'pooled_{pooling}' for pooling in POOLINGS)}) AS ARRAY<FLOAT>) AS pooled"
     pooled = with_pooled(users, positions, "user_id", channels).selectExpr("user_id", both)
-    return _InputGroup(materialize(pooled), len(POOLINGS) * channels.total_width)
+    return _InputGroup(pooled, len(POOLINGS) * channels.total_width)
 
 
 def _encoded(data: ClickData, dev_users: DataFrame) -> _InputGroup:
@@ -66,7 +73,7 @@ def _encoded(data: ClickData, dev_users: DataFrame) -> _InputGroup:
 def _example_table(users: DataFrame, folds: DataFrame, groups: Mapping[str, _InputGroup]) -> ExampleTable:
     rows = users.join(folds.select("user_id", "cv_fold"), "user_id", "left")
     for group in groups.values():
-        rows = rows.join(group.rows, "user_id")
+        rows = widen(rows, group.rows, "user_id")
     inputs = f"concat({listed(f'CAST({name} AS ARRAY<FLOAT>)' for name in groups)}) AS inputs"
     spans = pairwise(accumulate((group.width for group in groups.values()), initial=0))
     stored = materialize(rows.selectExpr(*users.columns, "cv_fold", inputs))
@@ -80,29 +87,23 @@ def pooled_examples(
 
     The encodings are computed afresh with the dev users as unlabelled, since stored ones contain their labels.
     """
-    folds = validation_folds(histories.users, settings)
-    builders: dict[str, Callable[[], _InputGroup]] = {
-        "dense": lambda: _dense(histories),
-        "pooled": lambda: _pooled(histories, channels, settings.max_len),
-    }
+    folds, dense = _folds_and_dense(histories, settings)
+    groups = {"dense": dense, "pooled": _pooled(histories, channels, settings.max_len)}
     if encode_from is not None:
-        builders["encoded"] = lambda: _encoded(encode_from, folds.where(f"cv_fold = {settings.fold_index}"))
-    groups = dict(zip(builders, concurrently(folds.sparkSession, builders.values()), strict=True))
+        groups["encoded"] = _encoded(encode_from, train_dev_split(folds, settings.fold_index)[1])
     return _example_table(histories.users.select("user_id", "split", *TARGETS), folds, groups)
 
 
 def _with_matrix(histories: Histories, channels: Channels, max_len: int) -> DataFrame:
     embedded = matrices(histories.positions(channels.features, max_len), "user_id", channels)
-    return histories.users.select("user_id", "split", *TARGETS).join(embedded, "user_id", "left")
+    return widen(histories.users.select("user_id", "split", *TARGETS), embedded, "user_id")
 
 
 def sequence_examples(histories: Histories, channels: Channels, settings: TrainingSettings) -> ExampleTable:
     """Examples with the group ``dense`` and a click ``matrix``. Padding is left to the network, but for one row."""
     matrix = f"coalesce(matrix, array({zeros(channels.total_width)})) AS matrix"
     users = _with_matrix(histories, channels, settings.max_len).selectExpr("* EXCEPT (matrix)", matrix)
-    folds, dense = concurrently(
-        users.sparkSession, [lambda: validation_folds(histories.users, settings), lambda: _dense(histories)]
-    )
+    folds, dense = _folds_and_dense(histories, settings)
     return _example_table(users, folds, {"dense": dense})
 
 

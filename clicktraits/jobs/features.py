@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktraits.functions.sql import array_of, exprs, literal
 from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_prepared
 from clicktraits.operators.encoding import encoding_columns, encoding_names
+from clicktraits.operators.joins import widen
 from clicktraits.operators.sequences import concatenate, sequence_name, sequences_with_overflow, token_columns, unnest
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.plans.encodings import encode_users
@@ -86,10 +87,10 @@ def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE
     overflow = overflow.join(data.users, "user_id").selectExpr("user_id", "split", "start", *tokens)
 
     users = (data.profiles() if "dense" in groups else data.users).drop("line_no")
-    table = users.join(sequences, "user_id", "left").selectExpr(*users.columns, *tokens)
+    table = widen(users, sequences, "user_id").selectExpr(*users.columns, *tokens)
     if "encodings" in groups:
         encoded = encode_users(data, data.folded_users).selectExpr("user_id", "fold", *encoding_columns(PIVOTS))
-        table = table.join(encoded, "user_id")
+        table = widen(table, encoded, "user_id")
     logger.info("features: %s", ", ".join(table.columns[len(_USER_COLUMNS) :]))
     return StoredFeatures(
         write_table(table, folder, FEATURE_TABLE, partition_by=["split"]),

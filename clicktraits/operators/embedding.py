@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import array_of, exprs, listed, literal, stack
 from clicktraits.functions.tokens import zeros
-from clicktraits.operators.joins import lookup
+from clicktraits.operators.joins import lookup, widen
 from clicktraits.operators.sequences import gather
 from clicktraits.operators.sizing import reusable
 from clicktraits.operators.vocabulary import UNKNOWN_ID, channel_of, feature_of
@@ -92,7 +92,7 @@ def with_pooled(
     """``members`` with the columns of ``pool``. Members without positions get zeros."""
     nothing = zeros(channels.total_width, "DOUBLE")
     filled = (f"coalesce(pooled_{pooling}, {nothing}) AS pooled_{pooling}" for pooling in poolings)
-    return members.join(pool(positions, key, channels, poolings), key, "left").selectExpr(*members.columns, *filled)
+    return widen(members, pool(positions, key, channels, poolings), key).selectExpr(*members.columns, *filled)
 
 
 def matrices(positions: DataFrame, key: str, channels: Channels, raw: Sequence[str] = ()) -> DataFrame:

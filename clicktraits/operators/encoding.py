@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from clicktraits.functions.sql import array_of, exprs, literal, stack
-from clicktraits.operators.joins import lookup
+from clicktraits.operators.joins import lookup, widen
 from clicktraits.operators.sizing import reusable
 from clicktraits.operators.skew import HotKeys
 from clicktraits.schema import CLASS_COLUMNS, CLASSES, MISSING, TARGETS
@@ -105,6 +105,6 @@ def encode_keys(
     )
     per_key = per_pivot.groupBy(key).agg(*exprs("map_from_entries(collect_list(struct(pivot, means))) AS _means"))
     undefined = literal([float(MISSING)] * len(CLASSES))
-    return members.join(per_key, key, "left").selectExpr(
+    return widen(members, per_key, key).selectExpr(
         *members.columns, *(f"coalesce(_means[{i}], {undefined}) AS {pivot}_mean" for i, pivot in enumerate(pivots))
     )

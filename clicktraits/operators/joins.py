@@ -40,6 +40,14 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def widen(members: DataFrame, features: DataFrame, key: str) -> DataFrame:
+    """Left-join ``features`` that have just been grouped by ``key``, in the partitions where they already lie.
+
+    The optimizer counts an array as one value, so left to itself it might broadcast whole histories.
+    """
+    return members.join(features.hint("merge"), key, "left")
+
+
 def attach(
     rows: DataFrame,
     features: DataFrame,

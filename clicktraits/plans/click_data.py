@@ -9,7 +9,7 @@ from clicktraits.functions.cleaning import cleaned_columns, integer_column, or_m
 from clicktraits.functions.labels import zero_based_label
 from clicktraits.operators.aggregates import aggregate, feature_names
 from clicktraits.operators.folds import round_robin
-from clicktraits.operators.joins import lookup
+from clicktraits.operators.joins import lookup, widen
 from clicktraits.operators.ordering import earliest, first_per_key, with_position
 from clicktraits.operators.sizing import reusable
 from clicktraits.operators.skew import HotKeys
@@ -63,7 +63,7 @@ def of_users(clicks: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
 def with_missing_filled(users: DataFrame, features: DataFrame) -> DataFrame:
     """``users`` with their ``features``, and -1 wherever a feature is undefined or the user has none."""
     filled = (f"{or_missing(name)} AS {name}" for name in features.columns if name != "user_id")
-    return users.join(features, "user_id", "left").selectExpr(*users.columns, *filled)
+    return widen(users, features, "user_id").selectExpr(*users.columns, *filled)
 
 
 class ClickData:

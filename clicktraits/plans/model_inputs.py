@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.tokens import length_of, padded, position_mask, zeros
 from clicktraits.operators.embedding import Channels, coverage, matrices, with_pooled
+from clicktraits.operators.joins import widen
 from clicktraits.operators.vocabulary import PADDING_ID, feature_of, index_tokens, number_tokens, token_counts
 from clicktraits.plans.click_data import ClickData
 from clicktraits.schema import CHANNELS, NUMERIC_FEATURES
@@ -46,9 +47,7 @@ def token_id_matrix(
     vocabulary = write_table(vocabulary, output_dir or scratch_folder(spark), "numbered_vocabulary")
     ids = matrices(data.positions(CHANNELS, max_len), "user_id", Channels.of_ids(vocabulary, CHANNELS))
     padding = f"array_repeat({PADDING_ID}L, {len(CHANNELS)})"
-    return data.users.join(ids, "user_id", "left").selectExpr(
-        "user_id", f"{padded('matrix', max_len, padding)} AS token_ids"
-    )
+    return widen(data.users, ids, "user_id").selectExpr("user_id", f"{padded('matrix', max_len, padding)} AS token_ids")
 
 
 def publish_embedding_store(
@@ -83,7 +82,7 @@ def value_channel_matrix(spark: SparkSession, data_dir: str, max_len: int = MAX_
     data = ClickData.load(spark, data_dir)
     category = supplied_channels(data, ["product_category"])
     positions = data.positions([*category.features, *NUMERIC_FEATURES], max_len)
-    return data.users.join(matrices(positions, "user_id", category, NUMERIC_FEATURES), "user_id", "left").selectExpr(
+    return widen(data.users, matrices(positions, "user_id", category, NUMERIC_FEATURES), "user_id").selectExpr(
         "user_id",
         f"{padded('matrix', max_len, zeros(category.total_width + len(NUMERIC_FEATURES)))} AS matrix",
         f"{position_mask(length_of('matrix'), max_len)} AS mask",

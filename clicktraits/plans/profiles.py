@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.cleaning import finite_or_null
 from clicktraits.operators.aggregates import aggregate
-from clicktraits.operators.joins import attach
+from clicktraits.operators.joins import attach, widen
 from clicktraits.operators.scaling import standardize
 from clicktraits.operators.sequences import sequence_name, whole_sequences
 from clicktraits.operators.skew import HotKeys
@@ -30,7 +30,7 @@ def user_click_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's count, range and exact median of days and click counts, on the raw log, skipping nulls."""
     spreads = [(value, how) for value in ("time", "click_times") for how in ("count", "min", "max", "median")]
     stats = aggregate(read_table(spark, data_dir, "click_log"), USER, [SIZE, *spreads, ("click_times", "sum")])
-    return read_table(spark, data_dir, "users").select("user_id").join(stats, "user_id", "left")
+    return widen(read_table(spark, data_dir, "users").select("user_id"), stats, "user_id")
 
 
 def user_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +63,5 @@ def event_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     hot = HotKeys(events, USER)
     specs = [SIZE, ("event_type", "unique"), ("value", "sum"), ("value", "mean"), ("value", "std")]
     tokens = whole_sequences(events, USER, ["token"], ["ts", "event_id", "token"], hot)
-    features = aggregate(events, USER, specs, hot).join(tokens, "user_id")
+    features = widen(aggregate(events, USER, specs, hot), tokens, "user_id")
     return features.withColumnRenamed("token", sequence_name("user_id", "event_type"))

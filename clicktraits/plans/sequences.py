@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.sql import exprs, literal, stack
 from clicktraits.functions.tokens import as_tokens, length_of, position_mask, split_tokens
+from clicktraits.operators.joins import widen
 from clicktraits.operators.sequences import (
     gather,
     sequence_segments,
@@ -24,7 +25,7 @@ CANDIDATE_LENGTHS = (16, 32, 64, 128, 256, 512)
 
 def _token_sequences(data: ClickData, features: Sequence[str]) -> DataFrame:
     sequences = whole_sequences(data.events(features), USER, features, CLICK_ORDER, data.hot_users)
-    return data.users.join(sequences, "user_id", "left").selectExpr("user_id", *token_columns("user_id", features))
+    return widen(data.users, sequences, "user_id").selectExpr("user_id", *token_columns("user_id", features))
 
 
 def user_id_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def truncate_and_mask(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN
     """The six sequences cut to the model's length, how many clicks that drops, and a mask of the real positions."""
     data = ClickData.load(spark, data_dir)
     kept = gather(data.positions(SEQUENCE_FEATURES, max_len), USER, SEQUENCE_FEATURES, ["pos"])
-    return data.history_lengths(data.users.select("user_id")).join(kept, "user_id", "left").selectExpr(
+    return widen(data.history_lengths(data.users), kept, "user_id").selectExpr(
         "user_id",
         *token_columns("user_id", SEQUENCE_FEATURES),
         f"greatest(length - {max_len}, 0) AS dropped_tokens",

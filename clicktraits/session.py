@@ -21,6 +21,9 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Jobs run many similar stages, and with these two the code generated for them is compiled only once.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
