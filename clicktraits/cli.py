@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,8 @@ from clicktraits.sources.tables import read_table, write_table
 from clicktraits.streaming import activity, counts, histories
 from clicktraits.streaming.clicks import ClickStream
 
+Settings = TypeVar("Settings", EmbeddingSettings, TrainingSettings)
+
 _QUERY_MODULES = (
     preparation, audits, profiles, folds, encodings, sequences, model_inputs, estimates, evaluation,
     features, embeddings, examples, experiments, scoring, replays, activity, counts, histories,
@@ -62,7 +65,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _settings[T](kind: type[T], options: argparse.Namespace) -> T:
+def _settings(kind: type[Settings], options: argparse.Namespace) -> Settings:
     return kind(**{field.name: getattr(options, _PREFIXES[kind] + field.name) for field in fields(kind)})
 
 

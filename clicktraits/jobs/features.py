@@ -73,7 +73,7 @@ class StoredFeatures:
         return joined.selectExpr(*(uncut.get(name, name) for name in self.table.columns))
 
 
-type Histories = ClickData | StoredFeatures
+Histories = ClickData | StoredFeatures
 
 
 def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE_GROUPS) -> StoredFeatures:

@@ -1,7 +1,6 @@
 """Linear heads over mean-pooled vectors: scoring with saved ones, fitting new ones, and training saved ones further."""
 
 import hashlib
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import asdict
@@ -23,11 +22,10 @@ from clicktraits.plans.model_inputs import supplied_channels
 from clicktraits.schema import TABLE_SCHEMAS, TARGETS
 from clicktraits.session import concurrently
 from clicktraits.settings import TrainingSettings
+from clicktraits.sources import files
 from clicktraits.sources.model_store import ModelStore
 from clicktraits.sources.scratch import local_table, materialize, scratch_folder
-from clicktraits.sources.tables import write_table
-
-logger = logging.getLogger(__name__)
+from clicktraits.sources.tables import table_path, write_table
 
 
 def _with_mean_vectors(users: DataFrame, histories: Histories, channels: Channels, max_len: int) -> DataFrame:
@@ -50,6 +48,13 @@ def score_users(
     return write_table(apply_heads(users, "inputs", loaded, ["user_id", "split"]), folder, "scores", ["split"])
 
 
+def save_heads(spark: SparkSession, heads: Sequence[Model], folder: str, fold_index: int) -> None:
+    """Store ``heads`` as run ``fold_index`` of the ``head_weights`` table in ``folder``. Other runs are kept."""
+    rows = [(fold_index, *head.network.targets, *row) for head in heads for row in head_classes(head)]
+    path = files.join(table_path(folder, "head_weights"), f"fold_index={fold_index}")
+    local_table(spark, rows, TABLE_SCHEMAS["head_weights"]).drop("fold_index").write.parquet(path, mode="overwrite")
+
+
 def describe_heads(examples: DataFrame, heads: Sequence[Model]) -> DataFrame:
     """One row per head and class, with its parameters and the head's mean cross-entropy ``loss`` on ``examples``."""
     loss = f"avg({cross_entropy('logits', metrics.LABEL)})"
@@ -89,7 +94,6 @@ def continue_training(
     for trained in train(examples, models, settings):
         for target, model in zip(heads, trained, strict=True):
             store.save(settings.fold_index, f"{target}_epoch_{model.epoch}", model, notes)
-        logger.info("saved the checkpoint of epoch %d", trained[0].epoch)
         yield trained
 
 
@@ -114,9 +118,7 @@ def fit_softmax_heads(
     heads = concurrently(
         spark, [partial(fit_head, examples, target, channels.total_width, settings.weight_decay) for target in TARGETS]
     )
-    rows = [(settings.fold_index, *head.network.targets, *row) for head in heads for row in head_classes(head)]
-    table = local_table(spark, rows, TABLE_SCHEMAS["head_weights"])
-    write_table(table, output_dir or scratch_folder(spark), "head_weights")
+    save_heads(spark, heads, output_dir or scratch_folder(spark), settings.fold_index)
 
     squares = "sum(aggregate(weights, 0D, (total, w) -> total + w * w)) OVER (PARTITION BY target)"
     objective = f"loss + {settings.weight_decay / 2}D * {squares} AS objective"

@@ -14,7 +14,7 @@ from clicktraits.learning.trainer import Model
 from clicktraits.operators.metrics import predictions
 from clicktraits.schema import TARGETS
 
-type Heads = Mapping[str, Model]
+Heads = Mapping[str, Model]
 
 
 def linear_head(target: str, biases: Sequence[float], weights: Sequence[Sequence[float]]) -> Model:

@@ -8,6 +8,7 @@ averaged (McMahan et al., 2017). Shards depend only on the data, and no state bu
 epoch to the next. Results are therefore the same on any cluster, and after a restart from any checkpoint.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -24,6 +25,8 @@ from clicktraits.schema import TARGETS
 from clicktraits.session import cached
 from clicktraits.settings import TrainingSettings
 
+logger = logging.getLogger(__name__)
+
 # The ``held_out`` of a model that is fitted on every example.
 NO_FOLD = -1
 
@@ -67,6 +70,7 @@ def train(examples: DataFrame, models: Sequence[Model], settings: TrainingSettin
         for epoch in range(models[0].epoch + 1, settings.epochs + 1):
             totals = _add_up(shards.mapInArrow(_shard_trainer(models, settings), _SHARD_RESULT), count)
             models = [replace(model, epoch=epoch) for model in _averaged(models, totals)]
+            logger.info("finished epoch %d of %d on %d shards", epoch, settings.epochs, count)
             yield models
 
 

@@ -10,7 +10,7 @@ from clicktraits.operators.ordering import with_running_total
 from clicktraits.operators.skew import HotKeys
 
 # A value column and the name of an aggregate. "size" counts rows, so its value column may be empty.
-type Spec = tuple[str, str]
+Spec = tuple[str, str]
 
 # Aggregates whose state has a fixed size, so that Spark combines them before the shuffle.
 _COMBINABLE = {

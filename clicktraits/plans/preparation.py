@@ -66,16 +66,21 @@ def first_click_per_creative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sample(data: ClickData, output_dir: str, share: float = 0.1, seed: int = SEED) -> ClickData:
-    """Write a seeded ``share`` of the users, all their clicks and all listings of those creatives as a data set."""
-    users = write_table(sample_keys(data.raw("users"), "user_id", share, seed), output_dir, "users")
+    """Write a seeded ``share`` of the users, all their clicks and all listings of those creatives as a data set.
 
+    The tables have the names of the inputs, so a folder that already holds a data set is refused.
+    """
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows.select(*data.raw(name).columns), output_dir, name, overwrite=False)
+
+    users = store("users", sample_keys(data.raw("users"), "user_id", share, seed))
     drawn = sample_keys(data.raw("click_log"), "user_id", share, seed)
-    clicks = write_table(of_users(drawn, users, data.hot_users).select(*drawn.columns), output_dir, "click_log")
+    clicks = store("click_log", of_users(drawn, users, data.hot_users))
 
     listings, creatives = data.raw("ads"), clicks.select("creative_id").distinct()
     hot = HotKeys(listings, ["creative_id"])
-    clicked = lookup(listings, creatives, ["creative_id"], ["line_no"], hot, how="left_semi")
-    ads = write_table(clicked.select(*listings.columns), output_dir, "ads")
+    ads = store("ads", lookup(listings, creatives, ["creative_id"], ["line_no"], hot, how="left_semi"))
     return ClickData.of(users=users, click_log=clicks, ads=ads)
 
 

@@ -31,10 +31,13 @@ def read_split(spark: SparkSession, folder: str, name: str, split: str) -> DataF
     return read_table(spark, folder, name).where(f"split = {literal(split)}").drop("split")
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` in place of any earlier table of that name, and return the stored rows."""
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), overwrite: bool = True
+) -> DataFrame:
+    """Store ``rows``, by default in place of any earlier table of that name, and return the stored rows."""
     spark, path = rows.sparkSession, table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite" if overwrite else "errorifexists")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     files.write_json(spark, files.join(path, _SCHEMA_FILE), rows.schema.jsonValue())
     return _read(spark, path, rows.schema)
 

@@ -15,7 +15,7 @@ from clicktraits.schema import DISTINCT_COUNTED, MISSING
 from clicktraits.sources import files
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
 from clicktraits.sources.scratch import scratch_folder
-from clicktraits.streaming.clicks import ClickStream, RunningJob, start
+from clicktraits.streaming.clicks import ClickStream, MicroBatch, RunningJob, start
 
 _SIGHTING = ["user_id", "column_no", "value"]
 _SIZE = feature_name(USER, "", "size")
@@ -59,7 +59,7 @@ def start_user_profiles(stream: ClickStream, folder: str, interval: str | None =
     seen = KeyedTable(stream.spark, files.join(folder, "seen_values"), _SIGHTING)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
-        batch = stream.micro_batch(clicks)
+        batch = MicroBatch(stream, clicks)
         # Values carry the number of the batch that brought them, so a stop between the two commits is harmless.
         if not seen.has(batch_id):
             seen.append(_unseen_values(seen, batch).selectExpr("*", f"{batch_id.number}L AS batch_no"), batch_id)

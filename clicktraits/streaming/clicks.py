@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from contextvars import Context
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -47,7 +48,8 @@ class ClickStream(ClickData):
 
     @cached_property
     def ads(self) -> DataFrame:
-        return materialize(ad_dimension(self.raw("ads")))
+        # A fresh context keeps this table out of the scratch scope of the micro-batch that first asks for it.
+        return Context().run(materialize, ad_dimension(self.raw("ads")))
 
     @cached_property
     def _arrived(self) -> DataFrame:
@@ -62,9 +64,17 @@ class ClickStream(ClickData):
     def hot_creatives(self) -> HotKeys:
         return HotKeys(self._arrived, ["creative_id"])
 
-    def micro_batch(self, clicks: DataFrame) -> ClickData:
-        """The batch views over one micro-batch of this stream's clicks."""
-        return ClickData.of(click_log=clicks, ads=self.ads, users=self.raw("users"))
+
+class MicroBatch(ClickData):
+    """The batch views over some of a stream's clicks. The stream's static tables are shared, not built again."""
+
+    def __init__(self, stream: ClickStream, clicks: DataFrame):
+        super().__init__(lambda name: clicks if name == "click_log" else stream.raw(name))
+        self._stream = stream
+
+    @cached_property
+    def ads(self) -> DataFrame:
+        return self._stream.ads
 
 
 @dataclass(frozen=True)

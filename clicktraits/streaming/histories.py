@@ -22,7 +22,7 @@ from clicktraits.schema import CHANNELS, CLICK_ORDER
 from clicktraits.settings import MAX_LEN, TrainingSettings
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
 from clicktraits.sources.scratch import materialize, scratch_folder
-from clicktraits.streaming.clicks import ClickStream, RunningJob, start
+from clicktraits.streaming.clicks import ClickStream, MicroBatch, RunningJob, start
 
 
 def _merged_histories(table: KeyedTable, batch: ClickData, features: Sequence[str], max_len: int) -> DataFrame:
@@ -44,7 +44,7 @@ def start_enrichment(stream: ClickStream, folder: str, interval: str | None = No
     table = log_table(stream.spark, folder)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
-        batch = stream.micro_batch(clicks)
+        batch = MicroBatch(stream, clicks)
         table.append(with_labels(batch.log, batch.users, batch.hot_users), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)
@@ -56,7 +56,7 @@ def start_user_sequences(
     table = user_table(stream.spark, folder)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
-        merged = _merged_histories(table, stream.micro_batch(clicks), ["creative_id"], max_len)
+        merged = _merged_histories(table, MicroBatch(stream, clicks), ["creative_id"], max_len)
         tokens = as_tokens("_earliest.creative_id")
         table.upsert(merged.selectExpr("*", "_clicks AS click_count", f"{tokens} AS tokens"), batch_id)
 
@@ -70,7 +70,7 @@ def start_scoring(
     heads = load_heads(stream.raw("head_weights"), settings.fold_index, channels.total_width)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
-        merged = materialize(_merged_histories(table, stream.micro_batch(clicks), CHANNELS, settings.max_len))
+        merged = materialize(_merged_histories(table, MicroBatch(stream, clicks), CHANNELS, settings.max_len))
         positions = unnest(merged.repartition("user_id"), USER, {name: f"_earliest.{name}" for name in CHANNELS})
         pooled = merged.join(pool(positions, "user_id", channels, ["mean"]), "user_id")
         table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)

@@ -192,7 +192,7 @@ def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, mon
     with pytest.raises(InterruptedError):
         training.cross_validate(tiny_examples, str(tmp_path), BRIEF, folds_at_once=1)
     assert_rows(training.cross_validate(tiny_examples, str(tmp_path), BRIEF), expected)
-    assert fitted == [(0,), (1,), (1, 2)]
+    assert fitted == [[0], [1], [1, 2]]
 
 
 def test_dev_and_test_labels_reach_no_input(spark, tiny_dir):
