@@ -116,6 +116,15 @@ def _run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     training.export(_stored_examples(spark, options)[0].rows, options.folder, options.fold_index)
 
 
+def _run_cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train every unfinished fold, and store each user's predictions by the models that were not fitted on them."""
+    settings = _settings(TrainingSettings, options)
+    table, networks = _stored_examples(spark, options)
+    folder = files.join(options.folder, "cross_validation")
+    predictions = training.cross_validate(table, networks, folder, settings, options.folds_at_once)
+    write_table(predictions, folder, "predictions")
+
+
 def _run_ensemble(spark: SparkSession, options: argparse.Namespace) -> None:
     """Average the exports of all folds into one submission."""
     evaluation.ensemble_exports(spark, files.join(options.folder, training.EXPORTS))
@@ -183,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     command("features", _run_features)
     command("embed", _run_embed, EmbeddingSettings)
     command("examples", _run_examples, *both)
-    for trains in (whole, command("train", _run_train, *both), command("export", _run_export, *both)):
+    every_fold = command("cross-validate", _run_cross_validate, *both)
+    every_fold.add_argument("--folds-at-once", type=int, help="default: all")
+    for trains in (whole, every_fold, command("train", _run_train, *both), command("export", _run_export, *both)):
         trains.add_argument("--classifier", choices=chain.CLASSIFIERS, default=chain.CLASSIFIERS[0])
     command("ensemble", _run_ensemble)
 

@@ -70,14 +70,16 @@ def _encoded(data: ClickData, dev_users: DataFrame) -> _InputGroup:
     return _standardized(encoded.selectExpr("user_id", *encoding_columns(PIVOTS)), encoding_names(PIVOTS), "encoded")
 
 
-def _example_table(users: DataFrame, folds: DataFrame, groups: Mapping[str, _InputGroup]) -> ExampleTable:
+def _example_table(
+    users: DataFrame, folds: DataFrame, groups: Mapping[str, _InputGroup], matrix_values: int = 0
+) -> ExampleTable:
     rows = users.join(folds.select("user_id", "cv_fold"), "user_id", "left")
     for group in groups.values():
         rows = widen(rows, group.rows, "user_id")
     inputs = f"concat({listed(f'CAST({name} AS ARRAY<FLOAT>)' for name in groups)}) AS inputs"
-    spans = pairwise(accumulate((group.width for group in groups.values()), initial=0))
-    stored = materialize(rows.selectExpr(*users.columns, "cv_fold", inputs))
-    return ExampleTable(stored, dict(zip(groups, spans, strict=True)))
+    bounds = list(accumulate((group.width for group in groups.values()), initial=0))
+    stored = materialize(rows.selectExpr(*users.columns, "cv_fold", inputs), values_per_row=bounds[-1] + matrix_values)
+    return ExampleTable(stored, dict(zip(groups, pairwise(bounds), strict=True)))
 
 
 def pooled_examples(
@@ -100,11 +102,11 @@ def _with_matrix(histories: Histories, channels: Channels, max_len: int) -> Data
 
 
 def sequence_examples(histories: Histories, channels: Channels, settings: TrainingSettings) -> ExampleTable:
-    """Examples with the group ``dense`` and a click ``matrix``. Padding is left to the network, but for one row."""
+    """Examples with the group ``dense`` and a click ``matrix``. It is unpadded; no clicks give one zero row."""
     matrix = f"coalesce(matrix, array({zeros(channels.total_width)})) AS matrix"
     users = _with_matrix(histories, channels, settings.max_len).selectExpr("* EXCEPT (matrix)", matrix)
     folds, dense = _folds_and_dense(histories, settings)
-    return _example_table(users, folds, {"dense": dense})
+    return _example_table(users, folds, {"dense": dense}, settings.max_len * channels.total_width)
 
 
 def assemble(spark: SparkSession, folder: str, channels: Channels, max_len: int = MAX_LEN) -> DataFrame:
@@ -113,7 +115,7 @@ def assemble(spark: SparkSession, folder: str, channels: Channels, max_len: int
     examples = _with_matrix(features, channels, max_len).join(_dense(features).rows, "user_id").selectExpr(
         "user_id", "split", *TARGETS, "dense", f"{padded('matrix', max_len, zeros(channels.total_width))} AS matrix"
     )
-    return write_table(examples, folder, "examples", partition_by=["split"])
+    return write_table(examples, folder, "examples", ["split"], values_per_row=max_len * channels.total_width)
 
 
 def assemble_training_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,14 @@ from clicktraits.functions.sql import array_of, exprs, literal
 from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_prepared
 from clicktraits.operators.encoding import encoding_columns, encoding_names
 from clicktraits.operators.joins import widen
-from clicktraits.operators.sequences import concatenate, sequence_name, sequences_with_overflow, token_columns, unnest
+from clicktraits.operators.sequences import (
+    concatenate,
+    row_capacity,
+    sequence_name,
+    sequences_with_overflow,
+    token_columns,
+    unnest,
+)
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.plans.encodings import encode_users
 from clicktraits.schema import CHANNELS, CLICK_ORDER, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
@@ -94,7 +101,7 @@ def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE
     logger.info("features: %s", ", ".join(table.columns[len(_USER_COLUMNS) :]))
     return StoredFeatures(
         write_table(table, folder, FEATURE_TABLE, partition_by=["split"]),
-        write_table(overflow, folder, OVERFLOW_TABLE, partition_by=["split"]),
+        write_table(overflow, folder, OVERFLOW_TABLE, ["split"], values_per_row=row_capacity(table.sparkSession)),
     )
 
 

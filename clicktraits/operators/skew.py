@@ -36,8 +36,10 @@ class HotKeys:
     Keys are remembered by their hash, which covers composite and null keys alike.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame] | None = None):
+        """If a join supplies some of the ``keys``, pass it as ``enrich``, so that only the sample is joined."""
+        self._rows = rows if enrich else rows.select(*keys)
+        self._enrich = enrich or (lambda sample: sample)
         self._spark = rows.sparkSession
         self._keys = tuple(keys)
         self._hash = f"xxhash64({listed(keys)})"
@@ -47,7 +49,7 @@ class HotKeys:
         return min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(self._spark))
 
     def _sampled_counts(self) -> DataFrame:
-        sample = self._rows.select(*self._keys).sample(self._fraction, seed=0)
+        sample = self._enrich(self._rows.sample(self._fraction, seed=0))
         counts = sample.groupBy(F.expr(f"{self._hash} AS _hot_hash")).count()
         return counts.where(f"count >= {hot_key_rows(self._spark) * self._fraction}")
 

@@ -1,14 +1,16 @@
 """Exact aggregate features of users, creatives and advertisers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.cleaning import finite_or_null
-from clicktraits.operators.aggregates import aggregate
+from clicktraits.operators.aggregates import Spec, aggregate
 from clicktraits.operators.joins import attach, widen
 from clicktraits.operators.scaling import standardize
 from clicktraits.operators.sequences import sequence_name, whole_sequences
 from clicktraits.operators.skew import HotKeys
-from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData
+from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData, with_ads
 from clicktraits.schema import MISSING
 from clicktraits.sources.scratch import materialize
 from clicktraits.sources.tables import read_table
@@ -16,6 +18,12 @@ from clicktraits.sources.tables import read_table
 SIZE = ("", "size")
 
 
+def aggregate_log(data: ClickData, keys: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
+    """Any aggregates of the enriched log, by any of its columns."""
+    hot = HotKeys(data.clicks, keys, enrich=lambda sample: with_ads(sample, data.ads, data.hot_creatives))
+    return aggregate(data.log, keys, specs, hot)
+
+
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dense features: how much, and how widely, each user clicked. A user without clicks has ten -1s."""
     return ClickData.load(spark, data_dir).profiles().select("user_id", *PROFILE_COLUMNS)
@@ -36,13 +44,13 @@ def user_click_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aggregate of the click counts, per user and product category."""
     described = [("click_times", how) for how in ("count", "mean", "unique", "max", "min", "sum", "std", "median")]
-    return aggregate(ClickData.load(spark, data_dir).log, ["user_id", "product_category"], [SIZE, *described])
+    return aggregate_log(ClickData.load(spark, data_dir), ["user_id", "product_category"], [SIZE, *described])
 
 
 def advertiser_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's daily volume, audience and variety of creatives."""
     specs = [SIZE, ("user_id", "unique"), ("creative_id", "unique"), ("click_times", "sum")]
-    return aggregate(ClickData.load(spark, data_dir).log, ["advertiser_id", "time"], specs)
+    return aggregate_log(ClickData.load(spark, data_dir), ["advertiser_id", "time"], specs)
 
 
 def attach_creative_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktraits.sources import files
+from clicktraits.sources.tables import write_table
 
 _SUMMARY_ROWS = 10_000
 
@@ -48,12 +49,10 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and read them from there."""
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark), "table")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), values_per_row: int = 0) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table laid out as by ``write_table``, and read them from there."""
+    folder = scratch_folder(rows.sparkSession)
+    return write_table(rows, folder, "rows", partition_by, overwrite=False, values_per_row=values_per_row)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

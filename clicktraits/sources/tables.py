@@ -12,6 +12,8 @@ from clicktraits.sources import files
 # Kept beside the data, because a partitioned table without rows has no Parquet footer to take a schema from.
 _SCHEMA_FILE = "_schema.json"
 
+_VALUES_PER_ROW_GROUP = 2_000_000
+
 
 def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
@@ -32,11 +34,22 @@ def read_split(spark: SparkSession, folder: str, name: str, split: str) -> DataF
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), overwrite: bool = True
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    overwrite: bool = True,
+    values_per_row: int = 0,
 ) -> DataFrame:
-    """Store ``rows``, by default in place of any earlier table of that name, and return the stored rows."""
+    """Store ``rows``, by default in place of any earlier table of that name, and return the stored rows.
+
+    Give ``values_per_row`` if rows hold long arrays. Readers and writers buffer thousands of rows at a time, and
+    only a limit on the size of a row group keeps that within memory.
+    """
     spark, path = rows.sparkSession, table_path(folder, name)
     writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite" if overwrite else "errorifexists")
+    if values_per_row:
+        writer = writer.option("parquet.block.row.count.limit", max(1, _VALUES_PER_ROW_GROUP // values_per_row))
     writer.parquet(path, partitionBy=list(partition_by) or None)
     files.write_json(spark, files.join(path, _SCHEMA_FILE), rows.schema.jsonValue())
     return _read(spark, path, rows.schema)

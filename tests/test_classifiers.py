@@ -48,6 +48,10 @@ def head_matrix(rows: list) -> np.ndarray:
     return np.array([[*row.weights, row.bias] for row in sorted(rows, key=lambda row: row.class_index)]).T
 
 
+def cross_validate(examples, folder, **options):
+    return training.cross_validate(examples, training.per_target(examples.span()), str(folder), BRIEF, **options)
+
+
 @pytest.fixture(scope="module")
 def tiny_examples(spark, tiny_dir):
     data = ClickData.load(spark, tiny_dir)
@@ -170,7 +174,7 @@ def test_cross_validation_beats_the_commonest_label(spark, small_dir):
 
 
 def test_cross_validation_scores_with_the_models_that_never_saw_the_user(spark, tiny_examples, tmp_path):
-    predictions = training.cross_validate(tiny_examples, str(tmp_path), BRIEF).toPandas().set_index("user_id")
+    predictions = cross_validate(tiny_examples, tmp_path).toPandas().set_index("user_id")
     models = [ModelStore(spark, str(tmp_path)).load(fold, "gender")[0] for fold in range(BRIEF.folds)]
     for row in tiny_examples.rows.collect():
         chosen = models if row.cv_fold is None else [models[row.cv_fold]]
@@ -179,7 +183,7 @@ def test_cross_validation_scores_with_the_models_that_never_saw_the_user(spark,
 
 
 def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, monkeypatch):
-    expected = training.cross_validate(tiny_examples, str(tmp_path / "whole"), BRIEF)
+    expected = cross_validate(tiny_examples, tmp_path / "whole")
     fit, fitted = training.fit, []
 
     def fit_but_stop_the_second_time(examples, networks, settings, folds):
@@ -190,8 +194,8 @@ def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, mon
 
     monkeypatch.setattr(training, "fit", fit_but_stop_the_second_time)
     with pytest.raises(InterruptedError):
-        training.cross_validate(tiny_examples, str(tmp_path), BRIEF, folds_at_once=1)
-    assert_rows(training.cross_validate(tiny_examples, str(tmp_path), BRIEF), expected)
+        cross_validate(tiny_examples, tmp_path, folds_at_once=1)
+    assert_rows(cross_validate(tiny_examples, tmp_path), expected)
     assert fitted == [[0], [1], [1, 2]]
 
 

@@ -49,11 +49,13 @@ def test_the_stages_one_by_one(spark, tmp_path):
     run(f"train --folder {folder} {SMALL_MODELS} --fold-index 1")
     run(f"export --folder {folder} {SMALL_MODELS} --fold-index 1")
     run(f"ensemble --folder {folder}")
+    run(f"cross-validate --folder {folder} {SMALL_MODELS} --classifier convolutional")
 
     shapes = read_table(spark, str(folder), "examples").selectExpr("size(dense)", "size(matrix)", "size(matrix[1])")
     assert shapes.distinct().collect() == [(10, 2, 24)]
     submission = spark.read.csv(str(folder / "exports" / "submission"), header=True)
     assert sorted(row.user_id for row in submission.dropna().collect()) == ["101", "102"]
+    assert read_table(spark, str(folder / "cross_validation"), "predictions").count() == 9
 
 
 def test_deliveries(spark, odd_dir, tmp_path):

@@ -13,7 +13,7 @@ from clicktraits.operators.aggregates import AGGREGATES, aggregate
 from clicktraits.operators.embedding import Channels, matrices, with_pooled
 from clicktraits.operators.folds import sample_keys, stratified, train_dev_split
 from clicktraits.operators.joins import attach, lookup
-from clicktraits.operators.ordering import earliest, first_per_key, with_ordinal, with_position
+from clicktraits.operators.ordering import earliest, first_per_key, numbered, with_ordinal, with_position
 from clicktraits.operators.scaling import standardize
 from clicktraits.operators.sequences import sequence_segments, whole_sequences
 from clicktraits.operators.skew import HotKeys
@@ -159,6 +159,15 @@ def test_ordinals_have_no_gaps(table, facts, as_if_large, partitions):
     assert_rows(with_ordinal(table.repartition(partitions), ["-day", "id"], "rank"), [(*row, i) for i, row in ranked])
 
 
+def test_ordinals_survive_the_loss_of_every_cached_partition(spark, as_if_large):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("id * 7919 % 50000 AS key")
+    with numbered(rows, ["key"], "rank") as ranked:
+        held = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        for blocks in held:
+            blocks.unpersist(True)
+        assert held and ranked.selectExpr("count(1)", "count_if(rank = key)").first() == (50_000, 50_000)
+
+
 def test_sequences_stay_aligned_around_nulls(table, facts, both_plans):
     expected = [(key, [row[0] for row in rows], [row[3] for row in rows]) for key, rows in histories(facts).items()]
     assert_rows(whole_sequences(table, ["key"], ["id", "value"], ["day", "id"]), expected)
