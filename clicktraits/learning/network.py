@@ -71,7 +71,7 @@ class Network:
     def learning_rate(self) -> float:
         """A starting rate for Adam: lower the more inputs move a unit at once, and lower for a deep network."""
         (fan_in, _), *deeper = self._shapes
-        return (0.1 if deeper else 0.3) / fan_in**0.5
+        return (0.2 if deeper else 0.6) / fan_in**0.5
 
     @property
     def outputs(self) -> dict[str, slice]:

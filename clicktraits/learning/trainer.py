@@ -147,7 +147,9 @@ def _run_epoch(
         mean += (1 - fast) * (gradient - mean)
         square += (1 - slow) * (gradient**2 - square)
         rate = first_rate * (1 - (model.epoch + (step - 1) / steps) / settings.epochs)
-        parameters -= rate / (1 - fast**step) * mean / (np.sqrt(square / (1 - slow**step)) + 1e-8)
+        # The moments are young in every epoch. A shared floor keeps classes not yet seen from taking full steps.
+        spread = np.sqrt((square + square.mean()) / (1 - slow**step))
+        parameters -= rate / (1 - fast**step) * mean / (spread + 1e-8)
     return parameters
 
 

@@ -2,10 +2,13 @@
 
 The input is a table of *positions*: one row per key and ``pos``, with a column per feature, already cut to the
 model's length. Every per-key group in this module is therefore bounded by that length.
+
+A shuffled lookup scatters a key's tokens over all partitions, where combining them early would only inflate them,
+so they are sent back by key as they are. After a broadcast lookup they are still together and Spark skips that.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from clicktraits.functions.tokens import zeros
 from clicktraits.operators.joins import lookup, widen
 from clicktraits.operators.sequences import gather
 from clicktraits.operators.sizing import reusable
+from clicktraits.operators.skew import HotKeys
 from clicktraits.operators.vocabulary import UNKNOWN_ID, channel_of, feature_of
 
 POOLINGS = ("mean", "max")
@@ -22,15 +26,25 @@ POOLINGS = ("mean", "max")
 # Wide vectors are pooled in parts, since Spark stops generating code for an aggregate with hundreds of columns.
 _DIMENSIONS_PER_ROW = 16
 
+_CELL = ("channel", "token")
+
+
+def _with_text_tokens(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("token", F.expr("string(token)"))
+
 
 @dataclass(frozen=True)
 class Channels:
-    """The features that a model reads, in order, with their lookup table ``channel, token, vector``."""
+    """The features that a model reads, in order, with their lookup table ``channel, token, vector``.
+
+    ``hot`` may give the hot values of ``channel, token``. Otherwise a lookup that needs them finds them itself.
+    """
 
     features: tuple[str, ...]
     table: DataFrame
     width: int
     unknown: str
+    hot: HotKeys | None = None
 
     @classmethod
     def of_vectors(cls, vectors: DataFrame, features: Sequence[str], width: int) -> "Channels":
@@ -56,9 +70,14 @@ class Channels:
         tokens = stack({"channel": str(channel), "token": name} for channel, name in enumerate(self.features))
         return positions.selectExpr(*keep, tokens)
 
+    def skewed_like(self, events: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> "Channels":
+        """These channels, with hot tokens taken from a sample of ``events`` that ``enrich`` gives all features."""
+        hot = HotKeys(events, _CELL, enrich=lambda sample: _with_text_tokens(self.cells(enrich(sample), [])))
+        return replace(self, hot=hot)
+
     def embed(self, cells: DataFrame, key: str) -> DataFrame:
         """Add ``known`` and ``vector`` to rows with a ``channel`` and a ``token``."""
-        found = lookup(cells.withColumn("token", F.expr("string(token)")), self.table, ["channel", "token"], [key])
+        found = lookup(_with_text_tokens(cells), self.table, _CELL, [key], self.hot)
         vector = f"coalesce(vector, {self.unknown}) AS vector"
         return found.selectExpr(*cells.columns, "vector IS NOT NULL AS known", vector)
 
@@ -77,6 +96,7 @@ def pool(positions: DataFrame, key: str, channels: Channels, poolings: Sequence[
     values = [f"get(vector, first_dim + {offset})" for offset in range(step)]
     parts = (
         channels.embed_distinct(positions, [key])
+        .repartition(key)
         .selectExpr("*", f"explode({literal(range(0, channels.width, step))}) AS first_dim")
         .groupBy(key, "channel", "first_dim")
         .agg(*exprs(*(f"{array_of(map(forms[pooling].format, values))} AS pooled_{pooling}" for pooling in poolings)))
@@ -103,7 +123,7 @@ def matrices(positions: DataFrame, key: str, channels: Channels, raw: Sequence[s
         cells = cells.withColumn("vector", F.expr(f"IF(channel = {len(channels.features) - 1}, {extended}, vector)"))
     count = len(channels.features)
     row = f"flatten(slice(vector, start, {count}))"
-    ordered = gather(cells, [key], ["vector"], ["pos", "channel"])
+    ordered = gather(cells.repartition(key), [key], ["vector"], ["pos", "channel"])
     return ordered.selectExpr(key, f"transform(sequence(1, size(vector), {count}), start -> {row}) AS matrix")
 
 

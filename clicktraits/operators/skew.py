@@ -37,7 +37,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame] | None = None):
-        """If a join supplies some of the ``keys``, pass it as ``enrich``, so that only the sample is joined."""
+        """If ``rows`` get their ``keys`` from a join, pass it as ``enrich``, so that only the sample is joined."""
         self._rows = rows if enrich else rows.select(*keys)
         self._enrich = enrich or (lambda sample: sample)
         self._spark = rows.sparkSession

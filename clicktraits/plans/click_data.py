@@ -102,13 +102,21 @@ class ClickData:
         """Every click with its ad attributes."""
         return with_ads(self.clicks, self.ads, self.hot_creatives)
 
+    @cached_property
+    def clicks_to_sample(self) -> DataFrame:
+        return self.clicks
+
     @cached_property
     def hot_users(self) -> HotKeys:
-        return HotKeys(self.clicks, USER)
+        return HotKeys(self.clicks_to_sample, USER)
 
     @cached_property
     def hot_creatives(self) -> HotKeys:
-        return HotKeys(self.clicks, ["creative_id"])
+        return HotKeys(self.clicks_to_sample, ["creative_id"])
+
+    def having(self, clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``clicks``, joined to the ads only if one of ``columns`` has to come from there."""
+        return clicks if set(columns) <= set(clicks.columns) else with_ads(clicks, self.ads, self.hot_creatives)
 
     @cached_property
     def folded_users(self) -> DataFrame:
@@ -116,14 +124,13 @@ class ClickData:
         return round_robin(self.users, f"split = '{TRAIN}'", ["line_no", "user_id"], ENCODING_FOLDS)
 
     def events(self, features: Sequence[str]) -> DataFrame:
-        """User, order columns and ``features`` of the clicks. The ads are joined only if a feature needs them.
+        """User, order columns and ``features`` of the clicks.
 
         Unlisted users are left out here only if they are hot, as the missing user -1 may be. It is cheaper to drop
         the others with ``listed`` once the clicks have been brought together by user.
         """
-        source = self.clicks if set(features) <= set(self.clicks.columns) else self.log
         columns = dict.fromkeys([*USER, *CLICK_ORDER, *features])
-        return self.hot_users.drop_unmatched(source.selectExpr(*columns), self.users)
+        return self.hot_users.drop_unmatched(self.having(self.clicks, features).selectExpr(*columns), self.users)
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """The listed users' part of a table that has few rows per user."""

@@ -16,8 +16,13 @@ from clicktraits.sources.scratch import scratch_folder
 from clicktraits.sources.tables import write_table
 
 
+def for_clicks(channels: Channels, data: ClickData) -> Channels:
+    """Tell ``channels`` where to find out cheaply which tokens are hot."""
+    return channels.skewed_like(data.clicks_to_sample, lambda sample: data.having(sample, channels.features))
+
+
 def supplied_channels(data: ClickData, features: Sequence[str] = CHANNELS) -> Channels:
-    return Channels.of_vectors(data.raw("token_vectors"), features, SUPPLIED_WIDTH)
+    return for_clicks(Channels.of_vectors(data.raw("token_vectors"), features, SUPPLIED_WIDTH), data)
 
 
 def _corpus_counts(data: ClickData, settings: EmbeddingSettings) -> DataFrame:
@@ -45,7 +50,8 @@ def token_id_matrix(
     data = ClickData.load(spark, data_dir)
     vocabulary = number_tokens(_corpus_counts(data, settings), CHANNELS, settings.min_count)
     vocabulary = write_table(vocabulary, output_dir or scratch_folder(spark), "numbered_vocabulary")
-    ids = matrices(data.positions(CHANNELS, max_len), "user_id", Channels.of_ids(vocabulary, CHANNELS))
+    channels = for_clicks(Channels.of_ids(vocabulary, CHANNELS), data)
+    ids = matrices(data.positions(CHANNELS, max_len), "user_id", channels)
     padding = f"array_repeat({PADDING_ID}L, {len(CHANNELS)})"
     return widen(data.users, ids, "user_id").selectExpr("user_id", f"{padded('matrix', max_len, padding)} AS token_ids")
 

@@ -10,7 +10,7 @@ from clicktraits.operators.joins import attach, widen
 from clicktraits.operators.scaling import standardize
 from clicktraits.operators.sequences import sequence_name, whole_sequences
 from clicktraits.operators.skew import HotKeys
-from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData, with_ads
+from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData
 from clicktraits.schema import MISSING
 from clicktraits.sources.scratch import materialize
 from clicktraits.sources.tables import read_table
@@ -20,7 +20,7 @@ SIZE = ("", "size")
 
 def aggregate_log(data: ClickData, keys: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
     """Any aggregates of the enriched log, by any of its columns."""
-    hot = HotKeys(data.clicks, keys, enrich=lambda sample: with_ads(sample, data.ads, data.hot_creatives))
+    hot = HotKeys(data.clicks_to_sample, keys, enrich=lambda sample: data.having(sample, keys))
     return aggregate(data.log, keys, specs, hot)
 
 

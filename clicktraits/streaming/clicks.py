@@ -9,8 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktraits.operators.skew import HotKeys
-from clicktraits.plans.click_data import USER, ClickData, ad_dimension, clean_clicks
+from clicktraits.plans.click_data import ClickData, ad_dimension, clean_clicks
 from clicktraits.schema import TABLE_SCHEMAS
 from clicktraits.session import session_options
 from clicktraits.sources import files
@@ -52,18 +51,10 @@ class ClickStream(ClickData):
         return Context().run(materialize, ad_dimension(self.raw("ads")))
 
     @cached_property
-    def _arrived(self) -> DataFrame:
-        """The clicks that are there at the start. A stream cannot be sampled, so they stand in for it."""
+    def clicks_to_sample(self) -> DataFrame:
+        """A stream cannot be sampled, so the clicks that are there at the start stand in for it."""
         return clean_clicks(self.spark.read.schema(TABLE_SCHEMAS["click_log"]).parquet(self._inbox))
 
-    @cached_property
-    def hot_users(self) -> HotKeys:
-        return HotKeys(self._arrived, USER)
-
-    @cached_property
-    def hot_creatives(self) -> HotKeys:
-        return HotKeys(self._arrived, ["creative_id"])
-
 
 class MicroBatch(ClickData):
     """The batch views over some of a stream's clicks. The stream's static tables are shared, not built again."""
