@@ -113,7 +113,7 @@ def _run_train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score all users with one fold's saved models, and export the test users' predictions."""
-    training.export(_stored_examples(spark, options)[0].rows, options.folder, options.fold_index)
+    training.export(_stored_examples(spark, options)[0].rows, options.folder, _settings(TrainingSettings, options))
 
 
 def _run_cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -36,3 +36,9 @@ class ModelStore:
         shape = {key: tuple(value) if isinstance(value, list) else value for key, value in record["network"].items()}
         model = Model(Network(**shape), np.array(record["parameters"]), record["held_out"], record["epoch"])
         return model, record["notes"]
+
+    def require(self, fold_index: int, name: str) -> tuple[Model, dict]:
+        saved = self.load(fold_index, name)
+        if saved is None:
+            raise FileNotFoundError(f"no saved model at {self.path(fold_index, name)}")
+        return saved

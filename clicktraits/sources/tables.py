@@ -19,6 +19,11 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def completion_marks(folder: str, *names: str) -> list[str]:
+    """The file that ``write_table`` writes last, for each of the named tables."""
+    return [files.join(table_path(folder, name), _SCHEMA_FILE) for name in names]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, or any other with the schema it was written with."""
     path = table_path(folder, name)

@@ -156,7 +156,9 @@ def test_classifiers_beat_the_commonest_label_on_held_out_users(spark, small_dir
 
 def test_exports_hold_the_test_users_and_name_the_dev_accuracy(spark, tiny_examples, tmp_path):
     history = training.train_best(tiny_examples, training.per_target(tiny_examples.span()), str(tmp_path), BRIEF)
-    predictions = training.export(tiny_examples.rows, str(tmp_path), 0).where("split = 'test'")
+    with pytest.raises(ValueError, match="other settings"):
+        training.export(tiny_examples.rows, str(tmp_path), replace(BRIEF, max_len=4))
+    predictions = training.export(tiny_examples.rows, str(tmp_path), BRIEF).where("split = 'test'")
     folder = str(tmp_path / training.EXPORTS)
     assert list_exports(spark, folder) == [(0, kept.target, round(kept.accuracy, 5)) for kept in training.best(history)]
     assert_rows(

@@ -151,3 +151,9 @@ def test_a_stage_runs_again_when_it_or_anything_before_it_has_changed(spark, tmp
         run("narrower", stop)
     assert run("wider") == [1, 5, 5]
     assert run("wider", from_scratch=True) == [6, 6, 6]
+
+
+def test_a_stage_runs_again_while_its_output_is_missing(spark, tmp_path):
+    output = tmp_path / "output"
+    forgetful, thorough = (Stage("only", action, outputs=[str(output)]) for action in (list, output.touch))
+    assert [run_stages(spark, str(tmp_path), [stage])["only"] for stage in (forgetful, thorough, thorough)] == [1, 2, 2]
