@@ -87,6 +87,22 @@ def confusion(scores: DataFrame) -> DataFrame:
     return counts.selectExpr("*", share)
 
 
+def calibration(scores: DataFrame, bins: int) -> DataFrame:
+    """Per target and ``confidence_bin``: how sure the predictions were, and how often they were right.
+
+    A prediction's confidence is its exported four-place probability. The bins divide 0 to 1 evenly.
+    """
+    rated = scores.selectExpr("*", f"bigint(rint(array_max({softmax('logits')}) * {EXPORT_SCALE})) AS confidence")
+    binned = f"int(least(confidence * {bins} DIV {EXPORT_SCALE}, {bins - 1})) AS confidence_bin"
+    return rated.groupBy("target", *exprs(binned)).agg(
+        *exprs(
+            "count(1) AS row_count",
+            f"avg(confidence) / {EXPORT_SCALE} AS mean_confidence",
+            f"{ACCURACY} AS accuracy",
+        )
+    )
+
+
 def mean_distribution(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per value of ``keys`` and ``class_index``: the number of ``users`` and their ``mean_probability``."""
     classes = scores.selectExpr(*keys, f"posexplode({softmax('logits')}) AS (class_index, probability)")

@@ -116,6 +116,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion(Checkpoints.load(spark, data_dir).best_dev_scores())
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Whether the best checkpoints are right as often as they claim, which averaging their exports relies on."""
+    return metrics.calibration(Checkpoints.load(spark, data_dir).best_dev_scores(), bins)
+
+
 def accuracy_by_history_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best checkpoints' dev accuracy for users with no, few and many clicks."""
     scores = ClickData.load(spark, data_dir).history_lengths(Checkpoints.load(spark, data_dir).best_dev_scores())

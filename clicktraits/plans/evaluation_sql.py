@@ -82,6 +82,12 @@ SELECT *, row_count / nullif(sum(row_count) OVER (PARTITION BY target, true_labe
     GROUP BY ALL)
 """
 
+CONFIDENCE_CALIBRATION = f"""{_VIEWS}
+SELECT target, least(floor(list_max(exported)::DECIMAL(5, 4) * 10), 9)::INT AS confidence_bin, count(*) AS row_count,
+       avg(list_max(exported)) AS mean_confidence, avg((predicted = label)::INT) AS accuracy
+FROM best_dev GROUP BY ALL
+"""
+
 ACCURACY_BY_HISTORY_LENGTH = f"""{_VIEWS},
 lengths AS (SELECT user_id, count(event_id) AS length FROM users LEFT JOIN click_log USING (user_id) GROUP BY user_id)
 SELECT target, CASE {each("WHEN length >= {0} THEN {0}", [129, 64, 32, 16, 1, 0], " ")} END AS min_clicks,

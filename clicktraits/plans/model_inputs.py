@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktraits.functions.sql import exprs, literal
 from clicktraits.functions.tokens import length_of, padded, position_mask, zeros
 from clicktraits.operators.embedding import Channels, coverage, matrices, with_pooled
 from clicktraits.operators.joins import widen
@@ -15,6 +16,8 @@ from clicktraits.sources.embedding_store import EmbeddingStore
 from clicktraits.sources.scratch import scratch_folder
 from clicktraits.sources.tables import write_table
 
+CANDIDATE_MIN_COUNTS = (1, 5, 10, 20, 50, 100)
+
 
 def for_clicks(channels: Channels, data: ClickData) -> Channels:
     """Tell ``channels`` where to find out cheaply which tokens are hot."""
@@ -36,6 +39,27 @@ def token_vocabulary(
     return index_tokens(_corpus_counts(ClickData.load(spark, data_dir), settings), settings.min_count)
 
 
+def min_count_report(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[int] = CANDIDATE_MIN_COUNTS,
+    settings: EmbeddingSettings = EmbeddingSettings(),
+) -> DataFrame:
+    """What each candidate minimum count would cost per feature: vectors to learn, and clicks left without one."""
+    histogram = _corpus_counts(ClickData.load(spark, data_dir), settings).groupBy("feature", "freq").count()
+    return (
+        histogram.selectExpr("*", f"explode({literal(candidates)}) AS min_count")
+        .groupBy("feature", "min_count")
+        .agg(
+            *exprs(
+                "sum(IF(freq >= min_count, count, 0)) AS kept_tokens",
+                "sum(IF(freq < min_count, count, 0)) AS dropped_tokens",
+                "sum(IF(freq < min_count, count * freq, 0)) / sum(count * freq) AS unknown_click_share",
+            )
+        )
+    )
+
+
 def token_id_matrix(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,13 @@ SELECT feature, token, row_number() OVER (PARTITION BY feature ORDER BY clicks D
 FROM counted WHERE 3 * clicks >= 5
 """
 
+MIN_COUNT_REPORT = f"""{_COUNTED}
+SELECT feature, min_count, count(*) FILTER (3 * clicks >= min_count) AS kept_tokens,
+       count(*) - kept_tokens AS dropped_tokens,
+       coalesce(sum(clicks) FILTER (3 * clicks < min_count), 0) / sum(clicks) AS unknown_click_share
+FROM (SELECT *, unnest([1, 5, 10, 20, 50, 100]) AS min_count FROM counted) GROUP BY feature, min_count
+"""
+
 TOKEN_ID_MATRIX = f"""{_COUNTED},
 numbered AS (
     SELECT *, row_number() OVER (ORDER BY channel, clicks DESC, token) + 1 AS id FROM counted WHERE clicks >= 2),

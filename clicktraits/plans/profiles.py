@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.cleaning import finite_or_null
+from clicktraits.functions.sql import exprs, literal, stack
 from clicktraits.operators.aggregates import Spec, aggregate
 from clicktraits.operators.joins import attach, widen
 from clicktraits.operators.scaling import standardize
 from clicktraits.operators.sequences import sequence_name, whole_sequences
 from clicktraits.operators.skew import HotKeys
 from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData
-from clicktraits.schema import MISSING
+from clicktraits.schema import MISSING, SPLITS
 from clicktraits.sources.scratch import materialize
 from clicktraits.sources.tables import read_table
 
@@ -34,6 +35,23 @@ def standardize_dense_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(materialize(user_profile(spark, data_dir)), PROFILE_COLUMNS)
 
 
+def split_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether test users behave like train users: per dense feature, the mean and spread of each split.
+
+    ``shift`` is the difference of the means in deviations over all users, which is how far it moves a model's input.
+    """
+    values = stack({"feature": literal(name), "value": f"double({name})"} for name in PROFILE_COLUMNS)
+    moments = (
+        f"{function}(IF(split = '{split}', value, NULL)) AS {split}_{name}"
+        for split in SPLITS
+        for function, name in (("avg", "mean"), ("stddev_pop", "std"))
+    )
+    features = ClickData.load(spark, data_dir).profiles().selectExpr("split", values).groupBy("feature")
+    return features.agg(*exprs(*moments, "stddev_pop(value) AS deviation")).selectExpr(
+        "* EXCEPT (deviation)", "try_divide(test_mean - train_mean, deviation) AS shift"
+    )
+
+
 def user_click_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's count, range and exact median of days and click counts, on the raw log, skipping nulls."""
     spreads = [(value, how) for value in ("time", "click_times") for how in ("count", "min", "max", "median")]

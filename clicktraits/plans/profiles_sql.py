@@ -9,6 +9,15 @@ USER_PROFILE = f"{VIEWS} SELECT * FROM profiles"
 
 STANDARDIZED_PROFILE = f"{VIEWS} SELECT user_id, {each(Z_SCORE + ' AS {0}', PROFILE_COLUMNS)} FROM profiles"
 
+_DRIFT = """
+SELECT '{0}' AS feature,
+       avg({0}) FILTER (split = 'train') AS train_mean, stddev_pop({0}) FILTER (split = 'train') AS train_std,
+       avg({0}) FILTER (split = 'test') AS test_mean, stddev_pop({0}) FILTER (split = 'test') AS test_std,
+       (test_mean - train_mean) / nullif(stddev_pop({0}), 0) AS shift
+FROM profiles JOIN users USING (user_id)"""
+
+SPLIT_FEATURE_DRIFT = VIEWS + each(_DRIFT, PROFILE_COLUMNS, " UNION ALL ")
+
 _SPREAD = """count({0}) AS user_id_{0}_count, min({0}) AS user_id_{0}_min, max({0}) AS user_id_{0}_max,
     median({0}::DOUBLE) AS user_id_{0}_median"""
 
