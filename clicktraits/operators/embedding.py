@@ -17,7 +17,6 @@ from clicktraits.functions.sql import array_of, exprs, listed, literal, stack
 from clicktraits.functions.tokens import zeros
 from clicktraits.operators.joins import lookup, widen
 from clicktraits.operators.sequences import gather
-from clicktraits.operators.sizing import reusable
 from clicktraits.operators.skew import HotKeys
 from clicktraits.operators.vocabulary import UNKNOWN_ID, channel_of, feature_of
 
@@ -129,17 +128,20 @@ def matrices(positions: DataFrame, key: str, channels: Channels, raw: Sequence[s
 
 def coverage(positions: DataFrame, key: str, group: str, channels: Channels) -> DataFrame:
     """Per feature and ``group``: how many positions, distinct tokens and whole keys the vectors do not know."""
-    seen = reusable(channels.embed_distinct(positions, [key, group]).drop("vector"))
-    per_token = seen.groupBy("channel", group, "token", "known").agg(F.expr("sum(count) AS count"))
-    tokens = per_token.groupBy("channel", group).agg(
-        *exprs(
-            "sum(count) AS positions",
-            "sum(IF(known, 0, count)) AS unknown_positions",
-            "count(1) AS distinct_tokens",
-            "count_if(NOT known) AS unknown_tokens",
+    seen = channels.embed_distinct(positions, [key, group])
+    # One pass gives a row per token and a row per key. The latter have no token.
+    sets = seen.groupingSets([["channel", group, "token"], ["channel", group, key]], "channel", group, "token", key)
+    report = (
+        sets.agg(*exprs("sum(count) AS count", "max(known) AS known"))
+        .groupBy("channel", group)
+        .agg(
+            *exprs(
+                "sum(IF(token IS NOT NULL, count, 0)) AS positions",
+                "sum(IF(token IS NOT NULL AND NOT known, count, 0)) AS unknown_positions",
+                "count(token) AS distinct_tokens",
+                "count_if(token IS NOT NULL AND NOT known) AS unknown_tokens",
+                "count_if(token IS NULL AND NOT known) AS blind_keys",
+            )
         )
     )
-    per_key = seen.groupBy("channel", group, key).agg(F.expr("max(known) AS sees"))
-    blind = per_key.groupBy("channel", group).agg(F.expr("count_if(NOT sees) AS blind_keys"))
-    both = tokens.join(blind, ["channel", group])
-    return both.selectExpr(f"{feature_of(channels.features)} AS feature", *both.columns[1:])
+    return report.selectExpr(f"{feature_of(channels.features)} AS feature", "* EXCEPT (channel)")
