@@ -24,6 +24,7 @@ def best_class(scores: str) -> str:
 
 
 def clipped_log_loss(probability: str) -> str:
+    """Minus the log of the probability given to the true label, finite even if that is 0."""
     return f"-ln(least(greatest({probability}, {CLIP}D), 1D - {CLIP}D))"
 
 

@@ -35,6 +35,7 @@ def by_pivot(events: DataFrame, pivots: Sequence[str], keep: Sequence[str]) -> D
 
 
 def with_pivot_names(cells: DataFrame, pivots: Sequence[str]) -> DataFrame:
+    """Replace the position in ``pivot`` with ``pivot_name``."""
     return cells.selectExpr(f"{literal(pivots)}[pivot] AS pivot_name", *cells.drop("pivot").columns)
 
 

@@ -17,6 +17,8 @@ from clicktraits.sources.scratch import local_table, materialize, materialize_su
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
 _RANK = "_before + _row - _first_row"
 
+_CANDIDATE_POOLS = 1024
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
     """Each key's whole first row by ``order_by``, with optional named aggregates over all its rows.
@@ -38,7 +40,8 @@ def earliest(
 ) -> DataFrame:
     """Each key's first ``limit`` rows by ``order_by``, with their 0-based position in ``pos``.
 
-    A hot key is dealt into parts first. Only the first ``limit`` rows of each part can be among the first overall.
+    Only the first ``limit`` rows of any subset can be among the first overall. A hot key's rows are therefore cut
+    in the task that reads them, again in pools of such tasks, and only then brought together.
     """
 
     def first_of(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -48,7 +51,8 @@ def earliest(
     hot = HotKeys(rows, keys) if hot is None else hot
     candidates, heavy = hot.split(rows)
     if heavy is not None:
-        candidates = candidates.unionByName(first_of(heavy, [*keys, hot.salt(order_by)]).drop("_rank"))
+        pooled = heavy.selectExpr("*", f"spark_partition_id() % {_CANDIDATE_POOLS} AS _pool")
+        candidates = candidates.unionByName(first_of(pooled, [*keys, "_pool"]).drop("_pool", "_rank"))
     return first_of(candidates.repartition(*keys), keys).selectExpr(*rows.columns, "_rank - 1 AS pos")
 
 

@@ -23,6 +23,7 @@ _NAMED_KEYS = 10_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot in this session."""
     return int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
 
 

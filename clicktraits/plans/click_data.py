@@ -22,6 +22,7 @@ PROFILE_COLUMNS = tuple(feature_names(USER, PROFILE))
 
 
 def clean_clicks(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``event_id`` and the four click fields as integers, with -1 for missing values."""
     return raw.selectExpr("event_id", *cleaned_columns(raw, CLICK_FIELDS), *keep)
 
 
@@ -104,6 +105,7 @@ class ClickData:
 
     @cached_property
     def clicks_to_sample(self) -> DataFrame:
+        """The clicks from which hot keys are estimated."""
         return self.clicks
 
     @cached_property
@@ -137,6 +139,7 @@ class ClickData:
         return rows.join(self.users, "user_id", "left_semi")
 
     def listed_events(self, features: Sequence[str]) -> DataFrame:
+        """The ``events`` of exactly the listed users."""
         return of_users(self.events(features), self.users, self.hot_users)
 
     def history_lengths(self, users: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def for_clicks(channels: Channels, data: ClickData) -> Channels:
 
 
 def supplied_channels(data: ClickData, features: Sequence[str] = CHANNELS) -> Channels:
+    """Channels over the data set's own ``token_vectors`` table."""
     return for_clicks(Channels.of_vectors(data.raw("token_vectors"), features, SUPPLIED_WIDTH), data)
 
 

@@ -11,6 +11,8 @@ from clicktraits.sources import files
 
 
 class ModelStore:
+    """Models under ``root``, each in one JSON file with its shape, its parameters and notes on how it was made."""
+
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root

@@ -55,6 +55,7 @@ def _updated_profiles(profiles: KeyedTable, batch: ClickData, unseen: DataFrame)
 
 
 def start_user_profiles(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_user_profile``, with its tables and progress in ``folder``."""
     profiles = user_table(stream.spark, folder)
     seen = KeyedTable(stream.spark, files.join(folder, "seen_values"), _SIGHTING)
 

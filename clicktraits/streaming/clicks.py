@@ -70,6 +70,8 @@ class MicroBatch(ClickData):
 
 @dataclass(frozen=True)
 class RunningJob:
+    """A started stream and the table that it keeps current."""
+
     query: StreamingQuery
     table: KeyedTable
 

@@ -22,16 +22,19 @@ def _keep_current(totals: DataFrame, key: Sequence[str], folder: str, interval:
 
 
 def start_first_clicks(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_first_clicks``, with its table and progress in ``folder``."""
     return _keep_current(first_clicks(stream.clicks.drop("delivery")), ["user_id", "creative_id"], folder, interval)
 
 
 def start_class_counts(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_class_counts``, with its table and progress in ``folder``."""
     visits = by_pivot(with_folds(stream.log, stream, "inner"), PIVOTS, ["fold", *TARGETS])
     counts = with_pivot_names(class_counts(visits, ENCODING_FOLDS), PIVOTS)
     return _keep_current(counts, ["pivot_name", "pivot_value", "fold"], folder, interval)
 
 
 def start_daily_counts(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_daily_counts``, with its table and progress in ``folder``."""
     counts = stream.log.groupBy("time", "industry").agg(
         *exprs(
             "count(1) AS click_count",

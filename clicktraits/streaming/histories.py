@@ -41,6 +41,7 @@ def _merged_histories(table: KeyedTable, batch: ClickData, features: Sequence[st
 
 
 def start_enrichment(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_enrich_clicks``, with its table and progress in ``folder``."""
     table = log_table(stream.spark, folder)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
@@ -53,6 +54,7 @@ def start_enrichment(stream: ClickStream, folder: str, interval: str | None = No
 def start_user_sequences(
     stream: ClickStream, folder: str, interval: str | None = None, max_len: int = MAX_LEN
 ) -> RunningJob:
+    """Start the job behind ``stream_user_sequences``, with its table and progress in ``folder``."""
     table = user_table(stream.spark, folder)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
@@ -66,6 +68,7 @@ def start_user_sequences(
 def start_scoring(
     stream: ClickStream, folder: str, interval: str | None = None, settings: TrainingSettings = TrainingSettings()
 ) -> RunningJob:
+    """Start the job behind ``stream_score_users``, with its table and progress in ``folder``."""
     table, channels = user_table(stream.spark, folder), supplied_channels(stream)
     heads = load_heads(stream.raw("head_weights"), settings.fold_index, channels.total_width)
 

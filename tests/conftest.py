@@ -5,17 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from clicktraits.operators.skew import HOT_KEY_ROWS_OPTION
 from clicktraits.session import build_session, session_options
 from tests import odd_tables
-
-# Makes small tables take the paths of large ones: nothing is broadcast, and many keys count as hot.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.files.maxPartitionBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_ROWS_OPTION: "40",
-}
+from tests.large_tables import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -18,7 +18,7 @@ from clicktraits.session import session_options
 from clicktraits.settings import EmbeddingSettings
 from clicktraits.sources.tables import read_table
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.conftest import AS_IF_LARGE
+from tests.large_tables import AS_IF_LARGE
 
 
 def csv_rows(folder: Path) -> list[dict[str, str]]:
