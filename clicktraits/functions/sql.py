@@ -18,6 +18,11 @@ def array_of(texts: Iterable[str]) -> str:
     return f"array({listed(texts)})"
 
 
+def quoted(name: str) -> str:
+    """SQL for the column ``name``, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal(value: str | int | float | Iterable) -> str:
     """SQL for a string, an integer, a double or an array of them."""
     if isinstance(value, str):

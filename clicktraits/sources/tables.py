@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clicktraits.functions.sql import literal
+from clicktraits.functions.sql import literal, quoted
 from clicktraits.schema import TABLE_SCHEMAS
 from clicktraits.sources import files
 
@@ -61,4 +61,4 @@ def write_table(
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
