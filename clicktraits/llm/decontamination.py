@@ -6,6 +6,7 @@ which counts if it covers enough of the item and fills its slots consistently: w
 document has one name twice.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,10 @@ UNITS = """
 
 # A word, a number with its separators, or a currency sign in front of one.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}{1,99}){0,9}|[$€£¥](?=\p{N})"
-_NAME = r"^\p{Lu}\p{M}*\p{Ll}"
+_CAPITALISED, _NOT_LOWER = r"^\p{Lu}\p{M}*\p{Ll}", r"^\P{Ll}"
+
+# This many tokens in a row without a lower-case word are text in title case, not names.
+_TITLE_RUN = 6
 
 
 @dataclass(frozen=True)
@@ -60,25 +64,29 @@ class TemplateSettings:
             raise ValueError("min_literals must be between 1 and window")
 
 
-def _canonical(token: str, names: bool) -> str:
-    """SQL for a token's placeholder, or else its lower-case form."""
-    name = f"WHEN word != {token} AND {token} RLIKE {literal(_NAME)} THEN '<name>'" if names else ""
-    return f"""CASE
-        WHEN word IN ({listed(map(literal, UNITS))}) THEN '<unit>'
-        WHEN word < 'A' OR word IN ({listed(map(literal, NUMBER_WORDS))}) THEN '<number>'
-        {name} ELSE word END"""
+def _is_name(at: str) -> str:
+    """SQL for whether the token ``at`` is capitalised, other than in a passage where every word is."""
+    runs = (
+        " AND ".join(f"get(tokens, {at} {side} {step}) RLIKE {literal(_NOT_LOWER)}" for step in range(1, _TITLE_RUN))
+        for side in "+-"
+    )
+    return f"tokens[{at}] RLIKE {literal(_CAPITALISED)} AND ({' OR '.join(runs)}) IS NOT TRUE"
 
 
 def _templates(rows: DataFrame, key: str, names: bool = True) -> DataFrame:
     """``key``, the lower-case ``words`` of ``text``, and its ``template`` of the same length."""
     tokens = computed_once(rows, [key], tokens=f"regexp_extract_all(text, {literal(_TOKEN)}, 0)")
     words = computed_once(tokens, [key, "tokens"], words="transform(tokens, token -> lower(token))")
-    template = f"zip_with(tokens, words, (token, word) -> {_canonical('token', names)})"
-    return computed_once(words, [key, "words"], template=template)
+    canonical = f"""CASE
+        WHEN word IN ({listed(map(literal, UNITS))}) THEN '<unit>'
+        WHEN word < 'A' OR word IN ({listed(map(literal, NUMBER_WORDS))}) THEN '<number>'
+        WHEN {names} AND word != tokens[at] AND {_is_name("at")} THEN '<name>'
+        ELSE word END"""
+    return computed_once(words, [key, "words"], template=f"transform(words, (word, at) -> {canonical})")
 
 
-def _windows(templates: DataFrame, length: str, lengths: list[int]) -> DataFrame:
-    """A row for the ``place`` and ``hash`` of every window, for each length that the SQL ``length`` generates."""
+def _windows(templates: DataFrame, length: str, lengths: Iterable[int]) -> DataFrame:
+    """A row for the ``place`` and ``hash`` of every window, for each of ``lengths`` that the SQL ``length`` gives."""
     sized = templates.selectExpr("*", f"{length} AS length").where("length BETWEEN 1 AND size(template)")
     placed = sized.selectExpr("*", "explode(sequence(0, size(template) - length)) AS place")
     hashes = (f"WHEN {n} THEN xxhash64({listed(f'template[place + {step}]' for step in range(n))})" for n in lengths)
@@ -88,15 +96,16 @@ def _windows(templates: DataFrame, length: str, lengths: list[int]) -> DataFrame
 def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The usable windows of every distinct item, with what fills their ``slots``.
 
-    Each item has a second ``reading`` with its names as plain words, which finds copies in upper or lower case.
+    Each item has a second ``reading`` with its names as plain words, which finds copies whose case has been changed.
     """
-    texts = items.selectExpr(f"struct(CAST(item_id AS BIGINT) AS item_id, xxhash64({TEXT})) AS item", f"{TEXT} AS text")
-    named, plain = (_templates(texts.distinct(), "item", names).withColumn("reading", F.lit(names)) for names in (True, False))
-    windows = _windows(named.union(plain), f"least(size(template), {settings.window})", list(range(1, settings.window + 1)))
+    item = f"struct(CAST(item_id AS BIGINT) AS item_id, xxhash64({TEXT})) AS item"
+    texts = items.selectExpr(item, f"{TEXT} AS text").distinct()
+    named, plain = (_templates(texts, "item", names).withColumn("reading", F.lit(names)) for names in (True, False))
+    windows = _windows(named.union(plain), f"least(size(template), {settings.window})", range(1, settings.window + 1))
     slot = "if(startswith(template[at], '<'), template[at] || words[at], NULL)"
     slots = f"transform(sequence(place, place + length - 1), at -> {slot}) AS slots"
-    usable = windows.selectExpr("item", "reading", "hash", "place AS item_place", "size(template) AS item_tokens", slots)
-    usable = usable.where(f"size(filter(slots, slot -> slot IS NULL)) >= {settings.min_literals}")
+    kept = windows.selectExpr("item", "reading", "hash", "place AS item_place", "size(template) AS item_tokens", slots)
+    usable = kept.where(f"size(filter(slots, slot -> slot IS NULL)) >= {settings.min_literals}")
     places = "collect_set(item_place) OVER (PARTITION BY item, reading) AS places"
     return usable.selectExpr("*", places).selectExpr(*usable.columns, f"{_covered('size(slots)')} AS coverable")
 
@@ -175,6 +184,6 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, settings: TemplateSetti
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, settings: TemplateSettings | None = None) -> DataFrame:
-    """The rows of ``docs`` in which ``find_items`` finds nothing. Rows that share an id are judged by their own text."""
+    """The rows of ``docs`` in which ``find_items`` finds nothing. Rows of one id are each judged on their own."""
     findings = _matches(docs, items, settings or TemplateSettings()).select("row_key").distinct()
     return _with_findings(keyed_rows(docs), findings, "left_anti").select("row.*")

@@ -47,5 +47,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_examples
     """
     valid = labels.select(F.expr(DOC_ID).alias("doc_id"), F.col(column).cast("int").alias("label"))
     votes = valid.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
-    chosen = votes.agg(F.expr("CAST(avg(label) >= 0.5 AS INT) AS label")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    decided = votes.agg(F.expr("CAST(avg(label) >= 0.5 AS INT) AS label"))
+    return id_and_text(docs).join(F.broadcast(decided.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")

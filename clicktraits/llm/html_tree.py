@@ -89,7 +89,8 @@ class _TreeBuilder(HTMLParser):
         if tag in ("html", "head", "body", "colgroup"):
             return
         too_deep = len(self.open) >= MAX_DEPTH
-        if tag in _TABLE_PARTS and not any(element.tag == "table" for element in self.open) or too_deep and tag == "table":
+        stray = tag in _TABLE_PARTS and not any(element.tag == "table" for element in self.open)
+        if stray or (too_deep and tag == "table"):
             tag = "div"
         if tag in BLOCKS:
             self._end({"p"}, _SCOPES)
@@ -128,6 +129,6 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> Element:
     """The tree of any text, however malformed."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     builder.close()
     return builder.open[0]

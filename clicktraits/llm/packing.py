@@ -61,7 +61,7 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, id_type: type) -> Iterator[pa.RecordBatch]:
-    """Documents as pieces of at most ``capacity`` ids. ``repeat`` numbers equal rows, to send them to different pools."""
+    """Documents as pieces of at most ``capacity`` ids. ``repeat`` numbers equal rows, so that they can part."""
     seen = Counter()
     for batch in slices(batches, "text"):
         ids, offsets = encoder.encode(batch["text"])

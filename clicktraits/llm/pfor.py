@@ -74,7 +74,7 @@ def encode_blocks(values: np.ndarray, percentile: float) -> tuple[np.ndarray, np
     sizes = _HEADER.itemsize + widths * (BLOCK // 8) + counts * (1 + high_bytes)
     starts = offsets_of(sizes)[:-1]
     data = np.empty(sizes.sum(), np.uint8)
-    sliding_window_view(data, _HEADER.itemsize, writeable=True)[starts] = headers.view(np.uint8).reshape(len(blocks), -1)
+    sliding_window_view(data, _HEADER.itemsize, writeable=True)[starts] = headers[:, None].view(np.uint8)
     for width in np.unique(widths[widths > 0]).tolist():
         bodies = sliding_window_view(data, width * BLOCK // 8, writeable=True)
         bodies[starts[widths == width] + _HEADER.itemsize] = _pack(deltas[widths == width], width)

@@ -109,7 +109,8 @@ def _train_round(shards: DataFrame, count: int, model: LanguageModel, settings:
     def learn(key: tuple, shard: pa.Table) -> pa.Table:
         stream = raw_bytes(shard["ids"].combine_chunks().sort())[0].view(np.uint16)
         random = np.random.default_rng([settings.seed, key[0].as_py()])
-        masked = random.permutation(np.flatnonzero((random.random(len(stream)) < settings.mask_rate) & (stream != network.edge)))
+        drawn = random.random(len(stream)) < settings.mask_rate
+        masked = random.permutation(np.flatnonzero(drawn & (stream != network.edge)))
         batches = [masked[first : first + settings.batch_size] for first in range(0, len(masked), settings.batch_size)]
         change = network.descend(start.value, stream, batches, settings.learning_rate) - start.value
         weighted = np.append(change, np.float32(1)) * len(masked)

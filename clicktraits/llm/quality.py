@@ -73,7 +73,8 @@ class RuleEnsemble:
 
     def score(self) -> Column:
         """The probability of label 1, as an expression over the ``STATISTICS``."""
-        terms = [literal(self.intercept), *(f"if({rule}, {literal(weight)}, 0D)" for rule, weight in self.rules.items())]
+        terms = [literal(self.intercept)]
+        terms += [f"if({rule}, {literal(weight)}, 0D)" for rule, weight in self.rules.items()]
         # Summing in pairs keeps the expression shallow however many rules there are.
         while len(terms) > 1:
             terms = [f"({' + '.join(terms[first : first + 2])})" for first in range(0, len(terms), 2)]

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktraits.llm import decontamination, html_text, packing, pseudo_likelihood, quality, simhash, token_files, toxicity
+from clicktraits.llm import (
+    decontamination,
+    html_text,
+    packing,
+    pseudo_likelihood,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+)
 from clicktraits.llm.tokenizing import tokenizer_file
 from clicktraits.sources.scratch import scratch_folder
 from clicktraits.sources.tables import read_table
@@ -56,7 +65,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences, and report where each piece lies, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    return packing.list_pieces(packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)).drop("ids")
+    sequences = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
+    return packing.list_pieces(sequences).drop("ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +76,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, as they are or with other numbers, names and units."""
-    return decontamination.flag_contaminated(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, items)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def cut_segments(count: int, max_distance: int) -> list[Segment]:
 
 def replicate(fingerprints: DataFrame, segments: list[Segment]) -> DataFrame:
     """A row for each ``fingerprint`` and ``anchor`` that it visits, with whether that is its ``home``."""
-    values = fingerprints.selectExpr("fingerprint", f"inline({array_of(part.visits('fingerprint') for part in segments)})")
+    per_segment = array_of(segment.visits("fingerprint") for segment in segments)
+    values = fingerprints.selectExpr("fingerprint", f"inline({per_segment})")
     steps = values.selectExpr("fingerprint", "value", "posexplode(steps) AS (rank, step)")
     return steps.selectExpr("fingerprint", "value ^ step AS anchor", "rank = 0 AS home")
 
@@ -112,7 +113,7 @@ def _cells(fingerprints: DataFrame, segments: list[Segment], cell_size: int) ->
     hot = HotKeys(fingerprints, ["anchor"], lambda some: replicate(some, segments))
     visits = lookup(replicate(fingerprints, segments), crowded, ["anchor"], ["fingerprint"], hot)
     visits = visits.fillna(1, ["host_parts", "guest_parts"])
-    own_row, own_column = (f"CAST(pmod(xxhash64(fingerprint), {count}) AS INT)" for count in ("host_parts", "guest_parts"))
+    own_row, own_column = (f"int(pmod(xxhash64(fingerprint), {side}_parts))" for side in ("host", "guest"))
     as_guest = f"transform(sequence(0, host_parts - 1), part -> (xxhash64(anchor, part, {own_column}), false))"
     as_host = f"transform(sequence(0, guest_parts - 1), part -> (xxhash64(anchor, {own_row}, part), true))"
     return visits.selectExpr(f"inline(concat({as_guest}, if(home, {as_host}, array()))) AS (cell, host)", "fingerprint")
@@ -121,7 +122,7 @@ def _cells(fingerprints: DataFrame, segments: list[Segment], cell_size: int) ->
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The guests and hosts of each cell that has both, from rows sorted by ``cell`` and ``host``."""
 
-    def complete(cell: np.ndarray, host: np.ndarray, fingerprint: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def complete(cell: np.ndarray, host: np.ndarray, fingerprint: np.ndarray) -> Iterator[tuple]:
         middles = np.flatnonzero(~host[:-1] & host[1:] & (cell[:-1] == cell[1:])) + 1
         firsts, stops = (np.searchsorted(cell, cell[middles], side).tolist() for side in ("left", "right"))
         for first, middle, stop in zip(firsts, middles.tolist(), stops, strict=True):
@@ -129,7 +130,7 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
     rest = [np.empty(0, kind) for kind in (np.int64, bool, np.uint64)]
     for batch in batches:
-        columns = [np.append(old, np.asarray(new).view(old.dtype)) for old, new in zip(rest, batch.columns, strict=True)]
+        columns = [np.append(old, np.asarray(batch[index]).view(old.dtype)) for index, old in enumerate(rest)]
         last = np.searchsorted(columns[0], columns[0][-1])
         yield from complete(*(column[:last] for column in columns))
         rest = [column[last:] for column in columns]

@@ -120,7 +120,8 @@ def write_token_files(
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write_range, "file STRING, n_documents BIGINT, n_tokens BIGINT, n_bytes BIGINT")
     totals = with_running_total(materialize(written), "n_tokens", ["file"])
-    return write_table(totals.selectExpr(*written.columns, "running_total - n_tokens AS start"), folder, MANIFEST, overwrite=False)
+    manifest = totals.selectExpr(*written.columns, "running_total - n_tokens AS start")
+    return write_table(manifest, folder, MANIFEST, overwrite=False)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

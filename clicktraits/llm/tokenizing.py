@@ -22,7 +22,10 @@ _LONGEST_CACHED_WORD = 64
 _WORDS_PER_CALL = 64
 
 # Spacing, contractions, digits, case and accents: what a tokenizer that looks beyond a word gets wrong in parts.
-_PROBE = "It's  a test of the  cut,\n\n\nso 12 345 't é   ΟΔΟΣ Ünï\tsnake_case e.g. well-known . \nin the End!\r\n"
+_PROBE = (
+    "It's  a test of the  cut,\n\n\nso 12 345 't e\u0301 \u00a0 ΟΔΟΣ Ünï\tsnake_case e.g. well-known . \n"
+    "in the End!\r\n"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

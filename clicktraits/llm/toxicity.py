@@ -44,7 +44,9 @@ class FtrlSettings:
         return len(self.patterns) << self.hash_bits
 
 
-def hashed_features(texts: pa.Array, settings: FtrlSettings, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def hashed_features(
+    texts: pa.Array, settings: FtrlSettings, among: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text and coordinate, in order; if given, only of the coordinates set in ``among``."""
     words, offsets = split_words(texts)
     words = words.dictionary_encode()
