@@ -128,7 +128,8 @@ def _hits(docs: DataFrame, wanted: DataFrame, settings: TemplateSettings) -> Dat
     texts = key_and_text(docs)
     if sum(counts.values()) <= settings.broadcast_windows:
         return windows_of(texts).join(F.broadcast(wanted), "hash")
-    by_hash = materialize(wanted.groupBy("hash").agg(F.collect_list(F.struct(*wanted.drop("hash").columns)).alias("of")))
+    windows = F.collect_list(F.struct(*wanted.drop("hash").columns))
+    by_hash = materialize(wanted.groupBy("hash").agg(windows.alias("of")))
     hot = HotKeys(texts, ["hash"], windows_of)
     return lookup(windows_of(texts), by_hash, ["hash"], ["row_key"], hot, "inner").selectExpr("*", "inline(of)")
 

@@ -21,6 +21,7 @@ BLOCKS = HEADINGS | LISTS | _tags(
 _VOID = _tags("area base br col embed frame hr img input link meta param source track wbr")
 _NEVER_SHOWN = _tags("audio canvas datalist iframe noembed noframes noscript rp script style svg template title video")
 _TABLE_PARTS = CELLS | ROW_GROUPS | _tags("tr caption colgroup col")
+_BETWEEN_CELLS = ROW_GROUPS | _tags("table tr")
 _SCOPES = CELLS | _tags("table caption template button object")
 
 # A start tag ends the open elements of the first set, but looks no further up than an element of the second.
@@ -79,7 +80,7 @@ class _TreeBuilder(HTMLParser):
     def _attach(self, node: Element | str) -> None:
         """Content that stands in a table but in none of its cells is moved in front of the table."""
         parent = self.open[-1]
-        if parent.tag in ("table", "tr", *ROW_GROUPS) and getattr(node, "tag", None) not in _TABLE_PARTS:
+        if parent.tag in _BETWEEN_CELLS and getattr(node, "tag", None) not in _TABLE_PARTS:
             table = max(depth for depth, element in enumerate(self.open) if element.tag == "table")
             self.open[table - 1].children.insert(-1, node)
         else:
@@ -92,6 +93,8 @@ class _TreeBuilder(HTMLParser):
         stray = tag in _TABLE_PARTS and not any(element.tag == "table" for element in self.open)
         if stray or (too_deep and tag == "table"):
             tag = "div"
+        if tag == "table" and self.open[-1].tag in _BETWEEN_CELLS:
+            self.handle_endtag(tag)
         if tag in BLOCKS:
             self._end({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clicktraits.llm.batches import as_list, scramble, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text, keep_by_text, labelled_texts
-from clicktraits.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -163,7 +163,8 @@ def convert_arc(
     """
     root, target = files.uri(spark, arc_folder), new_output_folder(spark, warc_folder)
     listing = list_files(spark, arc_folder, "*.{arc,arc.gz}")
-    responses = _index(listing, root, strict).where(f"record_type = 'response' AND payload_bytes >= {min_revisit_bytes}")
+    eligible = f"record_type = 'response' AND payload_bytes >= {min_revisit_bytes}"
+    responses = _index(listing, root, strict).where(eligible)
     capture = f"struct({listed([*original_by, 'file', 'offset'])}) AS rank, record_id, url, date"
     captures = materialize(responses.selectExpr("payload_digest", "file", "offset", f"struct({capture}) AS capture"))
     firsts = captures.groupBy("payload_digest").agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
