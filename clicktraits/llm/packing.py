@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import binary_runs, offsets_of, raw_bytes, slices
+from clicktraits.llm.batches import binary_runs, offsets_of, raw_bytes
 from clicktraits.llm.documents import id_and_text
 from clicktraits.llm.tokenizing import Encoder, shared_encoder
 
@@ -63,8 +63,7 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int, id_type: type) -> Iterator[pa.RecordBatch]:
     """Documents as pieces of at most ``capacity`` ids. ``repeat`` numbers equal rows, so that they can part."""
     seen = Counter()
-    for batch in slices(batches, "text"):
-        ids, offsets = encoder.encode(batch["text"])
+    for batch, ids, offsets in encoder.encode(batches):
         repeats = []
         for doc_id, first, stop in zip(batch["doc_id"].to_pylist(), offsets[:-1], offsets[1:], strict=True):
             seen[key := (doc_id, zlib.crc32(ids[first:stop]))] += 1

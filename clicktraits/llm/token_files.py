@@ -20,11 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import binary_runs, offsets_of, slices, spans
+from clicktraits.llm.batches import binary_runs, offsets_of, spans
 from clicktraits.llm.documents import id_and_text
 from clicktraits.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from clicktraits.llm.task_files import create_file, new_output_folder, open_file
-from clicktraits.llm.tokenizing import Encoder, shared_encoder
+from clicktraits.llm.tokenizing import Encoded, shared_encoder
 from clicktraits.operators.ordering import with_running_total
 from clicktraits.sources import files
 from clicktraits.sources.scratch import materialize
@@ -59,9 +59,7 @@ class TokenFile:
         return decode_blocks(data, bounds[:-1] - bounds[0])[start - first * BLOCK : stop - first * BLOCK]
 
 
-def _write_file(
-    stream: pa.NativeFile, batches: Iterable[pa.RecordBatch], encoder: Encoder, percentile: float, ids_per_file: int
-) -> dict[str, int]:
+def _write_file(stream: pa.NativeFile, batches: Iterable[Encoded], percentile: float, ids_per_file: int) -> dict:
     """Take batches until the file is full, and return its counts."""
     block_sizes, tables = [], []
     pending, n_tokens = np.empty(0, np.uint32), 0
@@ -72,8 +70,7 @@ def _write_file(
             stream.write(data)
             block_sizes.append(sizes)
 
-    for batch in batches:
-        ids, offsets = encoder.encode(batch["text"])
+    for batch, ids, offsets in batches:
         columns = [batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), np.diff(offsets)]
         tables.append(np.rec.fromarrays([np.asarray(column) for column in columns], dtype=_DOCUMENT))
         pending = np.concatenate([pending, ids])
@@ -109,11 +106,11 @@ def write_token_files(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = slices(batches, "text")
+        remaining = encoder.value.encode(batches)
         for number, first in enumerate(remaining):
             name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}.pfor"
             with create_file(files.join(target, name)) as stream:
-                counts = _write_file(stream, chain([first], remaining), encoder.value, percentile, ids_per_file)
+                counts = _write_file(stream, chain([first], remaining), percentile, ids_per_file)
             yield pa.RecordBatch.from_pylist([{"file": name, **counts}])
 
     order = ["doc_id", F.xxhash64("text")]

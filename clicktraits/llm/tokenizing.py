@@ -1,9 +1,12 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +15,21 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clicktraits.llm.batches import as_list, binary_runs, raw_bytes
+from clicktraits.llm.batches import as_list, binary_runs, offsets_of, raw_bytes, slices
 from clicktraits.llm.broadcasts import broadcast
 
-_CACHED_WORDS = 1_300_000
-_LONGEST_CACHED_WORD = 64
+_CACHED_WORDS = 2_000_000
+_CACHED_BYTES = 128 << 20
+
+# Looking words up costs a pass over the cache, so it is done for this much text at once.
+_LOOKED_UP_BYTES = 32 << 20
 
 # The library is twice as fast on calls whose results stay in the processor's cache.
 _WORDS_PER_CALL = 64
 
+# The Latin, Greek and Cyrillic alphabets lie below this code point.
+_ALPHABETS_END = 0x500
+
 # Spacing, contractions, digits, case and accents: what a tokenizer that looks beyond a word gets wrong in parts.
 _PROBE = (
     "It's  a test of the  cut,\n\n\nso 12 345 't e\u0301 \u00a0 ΟΔΟΣ Ünï\tsnake_case e.g. well-known . \n"
@@ -40,39 +49,68 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray, uncut: np.ndarray) -> np.ndarray:
-    """Where texts start, and the word boundaries that ASCII characters alone prove, except in the ``uncut`` texts."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray, uncut: Iterable[int] = ()) -> np.ndarray:
+    """Where texts start, and the word boundaries that single bytes prove, except in the ``uncut`` texts."""
     visible, newline = (data > 32) & (data < 127), data == ord("\n")
     blank = newline | (data == ord(" "))
     letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = (visible[:-1] & blank[1:]) | (visible[1:] & (newline[:-1] | (letter[:-1] & ~letter[1:])))
-    starts[:-2] |= blank[:-1] & visible[1:]
+    # No white space starts with these bytes in UTF-8.
+    continues = np.append(visible | ((data >= 0xC3) & (data <= 0xE0)), False)
+    continues[offsets] = False
+    starts[:-1] |= blank & continues[1:]
     for text in uncut:
         starts[offsets[text] : offsets[text + 1]] = False
     starts[offsets] = True
     return np.flatnonzero(starts)
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model is handed a leading space, and each letter that the tokenizer leaves within its word."""
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    if pieces("a") != ["a"] or len(spaced := pieces(" a")) != 1:
+        return {}
+    spellings = {ord(" "): spaced[0].removesuffix("a")}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        own = "".join(pieces(letter))
+        if pieces(f" {letter}a{letter}") == [f"{spellings[ord(' ')]}{own}a{own}"]:
+            spellings[ord(letter)] = own
+    return spellings
+
+
+class Encoded(NamedTuple):
+    """Some ``rows``, the ``ids`` of all their texts, and the ``offsets`` of each text's first id and of the end."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    offsets: np.ndarray
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer does without adding special tokens, then appends ``end_id`` to each.
 
     A tokenizer that splits at white space and punctuation gives a word the same ids wherever it stands, so each
-    distinct word is encoded once and remembered. Any other tokenizer is recognised by a probe and given whole
-    texts, and so is a text that spells out one of the tokenizer's added tokens.
+    distinct word is encoded once and remembered. One of plain letters goes straight to the tokenizer's model. Any
+    other tokenizer is recognised by a probe and given whole texts, and so is a text that spells an added token.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._definition, self.end_id = definition, end_id
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
         tokenizer = _load(definition)
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         data, offsets = raw_bytes(pa.array([_PROBE]))
-        words = [word.decode() for word in as_list(binary_runs(data, _word_starts(data, offsets, np.empty(0))))]
+        words = [word.decode() for word in as_list(binary_runs(data, _word_starts(data, offsets)))]
         whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *words))
-        by_word = tokenizer.pre_tokenizer is not None and whole == [token for part in parts for token in part]
+        by_word = tokenizer.pre_tokenizer is not None and whole == list(chain.from_iterable(parts))
         added = [rf"\Q{token.content}\E" for token in tokenizer.get_added_tokens_decoder().values()]
         self._uncut_pattern = "(?i)" + ("|".join(added) or "^$") if by_word else "^"
+        self._spellings = _spellings(tokenizer) if by_word else {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -80,31 +118,49 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _load(self._definition)
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        packed = list(map(known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[index].decode() for index in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(some, encodings, strict=True):
-                packed[index] = ids = array("I", encoding.ids).tobytes()
-                if len(word := words[index]) <= _LONGEST_CACHED_WORD:
-                    known[word] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in one array, and the offset of each text's first id."""
+    def _tokenized(self, words: pa.Array, plain: bool) -> pa.Array:
+        """The ids of each word, as bytes."""
+        texts, tokenize, ids, lengths = as_list(words), self._tokenizer.model.tokenize, [np.empty(0, np.uint32)], []
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            if plain:
+                tokens = list(map(tokenize, "\n".join(some).translate(self._spellings).split("\n")))
+                ids.append(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32))
+            else:
+                tokens = [found.ids for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                ids.append(np.fromiter(chain.from_iterable(tokens), np.uint32))
+            lengths += map(len, tokens)
+        return binary_runs(np.concatenate(ids), offsets_of(lengths))
+
+    def _remember(self, words: list[pa.Array]) -> list[np.ndarray]:
+        """Add those of ``words`` that are new to the cache, and return the place of each in it."""
+        if len(self._words) > _CACHED_WORDS or self._words.nbytes + self._ids.nbytes > _CACHED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        merged = pa.concat_arrays([self._words, *words]).dictionary_encode()
+        places = np.split(merged.indices.to_numpy(), np.cumsum([len(part) for part in (self._words, *words)]))[1:-1]
+        new = merged.dictionary[len(self._words) :].cast(pa.string())
+        letters = "".join(map(chr, self._spellings)).strip()
+        plain = np.asarray(pc.match_substring_regex(new, f"^ ?[{letters}]+$" if letters else "^$"))
+        ids = pa.concat_arrays([self._tokenized(new.filter(plain == kind), kind) for kind in (False, True)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(np.argsort(np.argsort(plain, kind="stable"), kind="stable"))])
+        self._words = merged.dictionary
+        return places
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, offsets = raw_bytes(texts)
         starts = _word_starts(data, offsets, np.flatnonzero(pc.match_substring_regex(texts, self._uncut_pattern)))
-        words = binary_runs(data, starts).dictionary_encode()
-        packed, word_offsets = raw_bytes(self._packed_ids(as_list(words.dictionary)).take(words.indices))
-        id_offsets = word_offsets[np.searchsorted(starts, offsets)] // 4
-        ids = np.insert(packed.view(np.uint32), id_offsets[1:], self.end_id)
-        return ids, id_offsets + np.arange(len(offsets))
+        return binary_runs(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        """The rows of ``batches`` in slices of bounded size, with the ids of their column ``text``."""
+        for batch in slices(batches, "text", _LOOKED_UP_BYTES):
+            parts = [(rows, *self._split(rows["text"])) for rows in slices([batch], "text")]
+            cached = self._remember([words.dictionary for _, words, _ in parts])
+            for (rows, words, first_words), places in zip(parts, cached, strict=True):
+                packed, word_offsets = raw_bytes(self._ids.take(places).take(words.indices))
+                offsets = word_offsets[first_words] // 4
+                ids = np.insert(packed.view(np.uint32), offsets[1:], self.end_id)
+                yield Encoded(rows, ids, offsets + np.arange(len(offsets)))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Broadcast:
