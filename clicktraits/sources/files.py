@@ -22,6 +22,18 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def default_scratch_uri(spark: SparkSession) -> str:
+    """The folder ``hadoop.tmp.dir`` on the session's default file system."""
+    file_system, location = _locate(spark, spark._jsparkSession.sessionState().newHadoopConf().get("hadoop.tmp.dir"))
+    return file_system.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -3,7 +3,6 @@
 A written table cuts lineage, outlives any executor, and has a known size on which joins can be planned.
 """
 
-import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -22,15 +21,17 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else Hadoop's scratch folder on the default file system.
+
+    That default is refused where it would not be shared: on the local disks of more than one machine.
+    """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    default = files.default_scratch_uri(spark)
+    if default.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktraits-"))
-    return context.getCheckpointDir()
+    return default
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -11,8 +11,9 @@ from tests.large_tables import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # On tables this small, the JVM's optimizing compiler costs more time than it saves.
@@ -23,14 +24,20 @@ def spark():
     return session
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the test tables in {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
