@@ -9,11 +9,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktraits.incremental import ads as stored_ads
-from clicktraits.incremental import log as stored_log
 from clicktraits.incremental import replays
-from clicktraits.incremental import users as stored_users
+from clicktraits.incremental.project import StoredTables
 from clicktraits.jobs import chain, embeddings, examples, experiments, features, prepare, scoring, training
+from clicktraits.jobs.layout import Layout
 from clicktraits.plans import (
     audits,
     encodings,
@@ -25,7 +24,8 @@ from clicktraits.plans import (
     profiles,
     sequences,
 )
-from clicktraits.plans.click_data import ClickData
+from clicktraits.plans.click_data import PROFILE_COLUMNS
+from clicktraits.schema import CHANNELS
 from clicktraits.session import build_session
 from clicktraits.settings import EmbeddingSettings, TrainingSettings
 from clicktraits.sources import files
@@ -73,15 +73,28 @@ def _raw_folder(options: argparse.Namespace) -> RawFolder:
     return RawFolder(options.raw, options.train_folder, options.test_folder, options.strict, options.quoted_newlines)
 
 
+def _channel(text: str) -> tuple[str, int | None]:
+    feature, _, width = text.partition("=")
+    return feature, int(width) if width else None
+
+
+def _layout(options: argparse.Namespace) -> Layout:
+    widths = {name: options.embedding_dimensions if width is None else width for name, width in options.channels}
+    return Layout(widths, tuple(options.dense))
+
+
+def _model_inputs(spark: SparkSession, options: argparse.Namespace) -> chain.ModelInputs:
+    return chain.ModelInputs(spark, options.folder, _settings(EmbeddingSettings, options), _layout(options))
+
+
 def _stored_examples(spark: SparkSession, options: argparse.Namespace):
-    settings = _settings(EmbeddingSettings, options), _settings(TrainingSettings, options)
-    return chain.stored_examples(spark, options.folder, *settings, options.classifier)
+    return _model_inputs(spark, options).examples(_settings(TrainingSettings, options), options.classifier)
 
 
 def _run_chain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run every stage from the raw CSV files to the exported predictions, skipping finished ones."""
     settings = _settings(EmbeddingSettings, options), _settings(TrainingSettings, options)
-    config = chain.ChainConfig(_raw_folder(options), options.folder, *settings, options.classifier)
+    config = chain.ChainConfig(_raw_folder(options), options.folder, *settings, options.classifier, _layout(options))
     chain.run_chain(spark, config, options.from_scratch)
 
 
@@ -97,13 +110,12 @@ def _run_features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_embed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn token vectors from the stored sequences."""
-    embeddings.embed(spark, options.folder, _settings(EmbeddingSettings, options))
+    _model_inputs(spark, options).embed()
 
 
 def _run_examples(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write padded examples for an outside network from the stored features and vectors."""
-    channels = chain.learned_channels(spark, options.folder, _settings(EmbeddingSettings, options))
-    examples.assemble(spark, options.folder, channels, options.max_len)
+    _model_inputs(spark, options).assemble(options.max_len)
 
 
 def _run_train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,7 +125,15 @@ def _run_train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score all users with one fold's saved models, and export the test users' predictions."""
-    training.export(_stored_examples(spark, options)[0].rows, options.folder, _settings(TrainingSettings, options))
+    training.export(_stored_examples(spark, options)[0], options.folder, _settings(TrainingSettings, options))
+
+
+def _run_fit_final(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train on every labelled user, without a dev set, and export the test users' predictions below ``final``."""
+    settings, folder = _settings(TrainingSettings, options), files.join(options.folder, "final")
+    table, networks = _stored_examples(spark, options)
+    training.train_final(table, networks, folder, settings)
+    training.export(table, folder, settings, final=True)
 
 
 def _run_cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,26 +151,14 @@ def _run_ensemble(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_merge_ads(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a delivered ads table into the stored dimension, and repair the stored log with it."""
-    dimension = stored_ads.ad_table(spark, files.join(options.folder, "ads"))
-    stored_ads.merge_ads(dimension, read_table(spark, options.delivery, "ads"), options.number)
-    log = stored_log.log_table(spark, files.join(options.folder, "log"))
-    if log.exists():
-        stored_log.backfill_ads(log, dimension.read())
+    """Merge a delivered ads table into the stored dimension, and repair the log, histories and profiles with it."""
+    StoredTables(spark, options.folder).add_ads(read_table(spark, options.delivery, "ads"), options.number)
 
 
 def _run_load_clicks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append a delivered click_log table to the stored log, and update the profiles and histories of its users."""
     clicks, users = read_table(spark, options.delivery, "click_log"), read_table(spark, options.data, "users")
-    ads = stored_ads.ad_table(spark, files.join(options.folder, "ads")).read()
-    delivery = ClickData.of(click_log=clicks, ads=ads, users=users)
-    log = stored_log.log_table(spark, files.join(options.folder, "log"))
-    stored_log.load_clicks(log, delivery, options.number)
-
-    history = ClickData.of(click_log=log.read(), ads=ads, users=users)
-    profile_table = stored_users.user_table(spark, files.join(options.folder, "profiles"))
-    stored_users.refresh_profiles(profile_table, history, clicks)
-    stored_users.extend_histories(stored_users.history_table(spark, files.join(options.folder, "histories")), delivery)
+    StoredTables(spark, options.folder).add_clicks(clicks, users, options.number)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
                 flag = f"--{_PREFIXES[kind]}{field.name}".replace("_", "-")
                 parse = float if field.default is None else type(field.default)
                 added.add_argument(flag, type=parse, default=field.default, help="default: %(default)s")
+        if settings:
+            standard = [(name, None) for name in CHANNELS]
+            added.add_argument("--channels", nargs="*", type=_channel, default=standard, metavar="FEATURE[=WIDTH]")
+            added.add_argument("--dense", nargs="*", default=PROFILE_COLUMNS, metavar="COLUMN", help="default: all")
         return added
 
     both = EmbeddingSettings, TrainingSettings
@@ -194,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     command("examples", _run_examples, *both)
     every_fold = command("cross-validate", _run_cross_validate, *both)
     every_fold.add_argument("--folds-at-once", type=int, help="default: all")
-    for trains in (whole, every_fold, command("train", _run_train, *both), command("export", _run_export, *both)):
+    single = {"train": _run_train, "export": _run_export, "fit-final": _run_fit_final}
+    for trains in (whole, every_fold, *(command(name, run, *both) for name, run in single.items())):
         trains.add_argument("--classifier", choices=chain.CLASSIFIERS, default=chain.CLASSIFIERS[0])
     command("ensemble", _run_ensemble)
 

@@ -32,7 +32,7 @@ def position_mask(length: str, max_len: int) -> str:
     return f"concat(array_repeat(1, {length}), array_repeat(0, {max_len} - {length}))"
 
 
-def zeros(width: int, element_type: str = "FLOAT") -> str:
+def zeros(width: int | str, element_type: str = "FLOAT") -> str:
     return f"array_repeat(CAST(0 AS {element_type}), {width})"
 
 

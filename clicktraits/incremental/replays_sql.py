@@ -3,12 +3,27 @@
 from clicktraits.plans.click_data_sql import VIEWS, each, token_lists
 from clicktraits.schema import AD_ATTRIBUTES, SEQUENCE_FEATURES
 
-BACKFILLED_CLICKS = f"""{VIEWS},
+_BACKFILLED = f"""{VIEWS},
 early AS (
     SELECT * FROM listings WHERE split = 'train'
-    QUALIFY row_number() OVER (PARTITION BY creative_id ORDER BY line_no) = 1)
-SELECT log.* EXCLUDE (delivery) FROM log LEFT JOIN early USING (creative_id)
-WHERE {each("log.{0} != coalesce(early.{0}, -1)", AD_ATTRIBUTES, " OR ")}
+    QUALIFY row_number() OVER (PARTITION BY creative_id ORDER BY line_no) = 1),
+backfilled AS (
+    SELECT log.* EXCLUDE (delivery) FROM log LEFT JOIN early USING (creative_id)
+    WHERE {each("log.{0} != coalesce(early.{0}, -1)", AD_ATTRIBUTES, " OR ")})
+"""
+
+BACKFILLED_CLICKS = f"{_BACKFILLED} SELECT * FROM backfilled"
+
+REPAIRED_SEGMENTS = f"""{_BACKFILLED},
+placed AS (
+    SELECT *, ((row_number() OVER (PARTITION BY user_id ORDER BY time, event_id) - 1) // 128)::INT AS segment,
+           event_id IN (SELECT event_id FROM backfilled) AS changed
+    FROM listed_log),
+segments AS (
+    SELECT user_id, segment, {token_lists(SEQUENCE_FEATURES)}, count(*) FILTER (changed) AS changed_clicks
+    FROM placed GROUP BY user_id, segment)
+SELECT segments.*, {each("user_id_{0}_unique", ["ad_id", "advertiser_id", "industry", "product_id"])}
+FROM segments JOIN profiles USING (user_id)
 """
 
 REFRESHED_PROFILES = f"""{VIEWS}

@@ -1,126 +1,208 @@
 """Examples for the classifiers: one row per user, with labels, validation fold and model inputs."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import accumulate, pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktraits.functions.sql import array_of, listed
+from clicktraits.functions.sql import array_of, listed, literal
 from clicktraits.functions.tokens import padded, zeros
-from clicktraits.jobs.features import Histories, StoredFeatures, store_features
+from clicktraits.jobs.features import Histories, as_positions, store_features
+from clicktraits.jobs.layout import Layout
 from clicktraits.operators.embedding import POOLINGS, Channels, matrices, with_pooled
 from clicktraits.operators.encoding import encoding_columns, encoding_names
 from clicktraits.operators.folds import train_dev_split
 from clicktraits.operators.joins import widen
-from clicktraits.operators.scaling import standardize
+from clicktraits.operators.scaling import Scaling, fit_scaling, z_score
+from clicktraits.operators.vocabulary import channel_of
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.plans.encodings import encode_users, hold_out
 from clicktraits.plans.folds import validation_folds
-from clicktraits.plans.model_inputs import supplied_channels
+from clicktraits.plans.model_inputs import for_clicks, supplied_channels
 from clicktraits.schema import PIVOTS, TARGETS
 from clicktraits.session import concurrently
 from clicktraits.settings import MAX_LEN, TrainingSettings
+from clicktraits.sources import files
 from clicktraits.sources.scratch import materialize, scratch_folder
 from clicktraits.sources.tables import write_table
 
+EXAMPLE_LAYOUTS = {
+    "mixed": Layout(
+        {"industry": 4, "creative_id": 8, "product_category": 2}, ("user_id_click_times_mean", "user_id__size")
+    ),
+    "sequence_only": Layout({"advertiser_id": 6, "product_id": 3}, ()),
+    "dense_only": Layout({}),
+}
 
-@dataclass(frozen=True)
-class ExampleTable:
-    """Stored examples, and the stretch of their ``inputs`` array that each group of features fills."""
-
-    rows: DataFrame
-    groups: Mapping[str, tuple[int, int]]
-
-    def span(self, *groups: str) -> tuple[int, int]:
-        """The inputs of some neighbouring groups, or of all."""
-        names = groups or tuple(self.groups)
-        return self.groups[names[0]][0], self.groups[names[-1]][1]
-
-
-class _InputGroup(NamedTuple):
-    rows: DataFrame
-    width: int
-
+_USER = ("user_id", "split", *TARGETS)
 
-def _standardized(features: DataFrame, columns: list[str], name: str) -> _InputGroup:
-    scaled = standardize(materialize(features.selectExpr("user_id", *columns)), columns)
-    return _InputGroup(scaled.selectExpr("user_id", f"{array_of(columns)} AS {name}"), len(columns))
 
+def _z_scores(columns: Sequence[str], scaling: Scaling) -> str:
+    return f"CAST({array_of(z_score(name, scaling) for name in columns)} AS ARRAY<DOUBLE>)"
 
-def _dense(histories: Histories) -> _InputGroup:
-    return _standardized(histories.profiles(), list(PROFILE_COLUMNS), "dense")
 
+@dataclass(frozen=True)
+class ExampleTable:
+    """Each user's ``stored`` features, and how they make up a model's inputs.
 
-def _folds_and_dense(histories: Histories, settings: TrainingSettings) -> list[DataFrame | _InputGroup]:
-    users = histories.users
-    return concurrently(users.sparkSession, [lambda: validation_folds(users, settings), lambda: _dense(histories)])
-
+    The inputs are the groups ``dense`` (those of the ``layout``), ``pooled`` (its channels, by each of ``poolings``)
+    and ``encoded``. The first and last are stored as they are, and standardised by ``scaling`` when they are read.
+    """
 
-def _pooled(histories: Histories, channels: Channels, max_len: int) -> _InputGroup:
-    users, positions = histories.users.select("user_id"), histories.positions(channels.features, max_len)
-    both = f"CAST(concat({listed(f'pooled_{pooling}' for pooling in POOLINGS)}) AS ARRAY<FLOAT>) AS pooled"
-    pooled = with_pooled(users, positions, "user_id", channels).selectExpr("user_id", both)
-    return _InputGroup(pooled, len(POOLINGS) * channels.total_width)
+    stored: DataFrame
+    layout: Layout
+    scaling: Scaling
+    poolings: Sequence[str] = ()
+    encodings: Sequence[str] = ()
+
+    @property
+    def dense(self) -> str:
+        """SQL for the array of standardised dense features."""
+        return _z_scores(self.layout.dense, self.scaling)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The examples in the form that training and scoring take."""
+        groups = [self.dense, *(f"pooled_{name}" for name in self.poolings), _z_scores(self.encodings, self.scaling)]
+        matrix = ["matrix"] if "matrix" in self.stored.columns else []
+        inputs = f"CAST(concat({listed(groups)}) AS ARRAY<FLOAT>) AS inputs"
+        return self.stored.selectExpr(*_USER, *matrix, "cv_fold", inputs)
+
+    @property
+    def recipe(self) -> dict:
+        """All that has to be saved with a model for its inputs to be made again."""
+        layout = {"channels": [list(item) for item in self.layout.channels.items()], "dense": list(self.layout.dense)}
+        features = layout | {"poolings": list(self.poolings), "encodings": list(self.encodings)}
+        return {"features": features, "scaling": self.scaling}
+
+    def as_in(self, recipe: Mapping) -> "ExampleTable":
+        """These examples with the scaling of a saved ``recipe``, which must have the same features."""
+        if recipe["features"] != self.recipe["features"]:
+            raise ValueError(f"the saved model was trained on other features: {recipe['features']}")
+        return replace(self, scaling=recipe["scaling"])
+
+    def where(self, condition: str) -> "ExampleTable":
+        return replace(self, stored=self.stored.where(condition))
 
+    def span(self, *groups: str) -> tuple[int, int]:
+        """The inputs of some neighbouring groups, or of all."""
+        widths = (len(self.layout.dense), len(self.poolings) * sum(self.layout.widths), len(self.encodings))
+        spans = dict(zip(("dense", "pooled", "encoded"), pairwise(accumulate(widths, initial=0)), strict=True))
+        names = groups or tuple(spans)
+        return spans[names[0]][0], spans[names[-1]][1]
+
+
+def _summaries(histories: Histories, features: Sequence[str], max_len: int) -> DataFrame:
+    """All that a model needs from the log, in one stored row of bounded size per user."""
+    return materialize(histories.profiles_and_beginnings(features, max_len), values_per_row=max_len * len(features))
+
+
+def _users_and_positions(
+    histories: Histories, channels: Channels, settings: TrainingSettings
+) -> tuple[DataFrame, DataFrame | None]:
+    """The users with their dense features and ``cv_fold``, and the positions of ``channels`` if there are any."""
+    folds, summaries = concurrently(
+        histories.users.sparkSession,
+        [
+            lambda: validation_folds(histories.users, settings).select("user_id", "cv_fold"),
+            lambda: _summaries(histories, channels.features, settings.max_len),
+        ],
+    )
+    users = summaries.select(*_USER, *PROFILE_COLUMNS).join(folds, "user_id", "left")
+    return users, as_positions(summaries, channels.features) if channels.features else None
 
-def _encoded(data: ClickData, dev_users: DataFrame) -> _InputGroup:
-    encoded = encode_users(data, hold_out(data.folded_users, dev_users))
-    return _standardized(encoded.selectExpr("user_id", *encoding_columns(PIVOTS)), encoding_names(PIVOTS), "encoded")
 
-
-def _example_table(
-    users: DataFrame, folds: DataFrame, groups: Mapping[str, _InputGroup], matrix_values: int = 0
-) -> ExampleTable:
-    rows = users.join(folds.select("user_id", "cv_fold"), "user_id", "left")
-    for group in groups.values():
-        rows = widen(rows, group.rows, "user_id")
-    inputs = f"concat({listed(f'CAST({name} AS ARRAY<FLOAT>)' for name in groups)}) AS inputs"
-    bounds = list(accumulate((group.width for group in groups.values()), initial=0))
-    stored = materialize(rows.selectExpr(*users.columns, "cv_fold", inputs), values_per_row=bounds[-1] + matrix_values)
-    return ExampleTable(stored, dict(zip(groups, pairwise(bounds), strict=True)))
+def _layout(channels: Channels, dense: Sequence[str]) -> Layout:
+    return Layout(dict(zip(channels.features, channels.widths, strict=True)), dense)
 
 
 def pooled_examples(
-    histories: Histories, channels: Channels, settings: TrainingSettings, encode_from: ClickData | None = None
+    histories: Histories,
+    channels: Channels,
+    settings: TrainingSettings,
+    encode_from: ClickData | None = None,
+    dense: Sequence[str] = PROFILE_COLUMNS,
+    poolings: Sequence[str] = POOLINGS,
 ) -> ExampleTable:
     """Examples with the groups ``dense`` and ``pooled``, and with ``encoded`` if there are clicks to encode from.
 
     The encodings are computed afresh with the dev users as unlabelled, since stored ones contain their labels.
     """
-    folds, dense = _folds_and_dense(histories, settings)
-    groups = {"dense": dense, "pooled": _pooled(histories, channels, settings.max_len)}
-    if encode_from is not None:
-        groups["encoded"] = _encoded(encode_from, train_dev_split(folds, settings.fold_index)[1])
-    return _example_table(histories.users.select("user_id", "split", *TARGETS), folds, groups)
-
-
-def _with_matrix(histories: Histories, channels: Channels, max_len: int) -> DataFrame:
-    embedded = matrices(histories.positions(channels.features, max_len), "user_id", channels)
-    return widen(histories.users.select("user_id", "split", *TARGETS), embedded, "user_id")
-
-
-def sequence_examples(histories: Histories, channels: Channels, settings: TrainingSettings) -> ExampleTable:
+    layout, encodings = _layout(channels, dense), encoding_names(PIVOTS) if encode_from else []
+    users, positions = _users_and_positions(histories, channels, settings)
+    if positions is None:
+        rows = users.selectExpr("*", *(f"{zeros(0, 'DOUBLE')} AS pooled_{name}" for name in poolings))
+    else:
+        rows = with_pooled(users, positions, "user_id", channels, poolings)
+    if encode_from:
+        members = hold_out(encode_from.folded_users, train_dev_split(users, settings.fold_index)[1])
+        encoded = encode_users(encode_from, members).selectExpr("user_id", *encoding_columns(PIVOTS))
+        rows = widen(rows, encoded, "user_id")
+    stored = materialize(rows, values_per_row=len(rows.columns) + len(poolings) * channels.total_width)
+    return ExampleTable(stored, layout, fit_scaling(stored, [*dense, *encodings]), poolings, encodings)
+
+
+def sequence_examples(
+    histories: Histories, channels: Channels, settings: TrainingSettings, dense: Sequence[str] = PROFILE_COLUMNS
+) -> ExampleTable:
     """Examples with the group ``dense`` and a click ``matrix``. It is unpadded; no clicks give one zero row."""
+    if not channels.features:
+        raise ValueError("a click matrix needs at least one channel")
+    layout, (users, positions) = _layout(channels, dense), _users_and_positions(histories, channels, settings)
     matrix = f"coalesce(matrix, array({zeros(channels.total_width)})) AS matrix"
-    users = _with_matrix(histories, channels, settings.max_len).selectExpr("* EXCEPT (matrix)", matrix)
-    folds, dense = _folds_and_dense(histories, settings)
-    return _example_table(users, folds, {"dense": dense}, settings.max_len * channels.total_width)
+    rows = widen(users, matrices(positions, "user_id", channels), "user_id").selectExpr(*users.columns, matrix)
+    stored = materialize(rows, values_per_row=settings.max_len * channels.total_width)
+    return ExampleTable(stored, layout, fit_scaling(stored, dense))
+
+
+def _write_examples(
+    summaries: DataFrame, folder: str, channels: Channels, dense: Sequence[str], max_len: int
+) -> DataFrame:
+    rows, matrix = summaries, "CAST(array() AS ARRAY<ARRAY<FLOAT>>)"
+    if channels.features:
+        embedded = matrices(as_positions(summaries, channels.features), "user_id", channels)
+        rows, matrix = widen(summaries, embedded, "user_id"), padded("matrix", max_len, zeros(channels.total_width))
+    vector = _z_scores(_layout(channels, dense).dense, fit_scaling(summaries, dense))
+    examples = rows.selectExpr(*_USER, f"{vector} AS dense", f"{matrix} AS matrix")
+    return write_table(examples, folder, "examples", ["split"], values_per_row=max_len * channels.total_width)
 
 
-def assemble(spark: SparkSession, folder: str, channels: Channels, max_len: int = MAX_LEN) -> DataFrame:
-    """Store ``examples`` for an outside network beside the features in ``folder``: labels, dense vector, matrix."""
-    features = StoredFeatures.load(spark, folder)
-    examples = _with_matrix(features, channels, max_len).join(_dense(features).rows, "user_id").selectExpr(
-        "user_id", "split", *TARGETS, "dense", f"{padded('matrix', max_len, zeros(channels.total_width))} AS matrix"
-    )
-    return write_table(examples, folder, "examples", ["split"], values_per_row=max_len * channels.total_width)
+def assemble(
+    histories: Histories,
+    folder: str,
+    channels: Channels,
+    dense: Sequence[str] = PROFILE_COLUMNS,
+    max_len: int = MAX_LEN,
+) -> DataFrame:
+    """Store ``examples`` for an outside network: labels, dense vector and matrix. An empty group is an empty array."""
+    return _write_examples(_summaries(histories, channels.features, max_len), folder, channels, dense, max_len)
 
 
 def assemble_training_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One example per user: labels, the standardised dense features and a padded matrix of supplied vectors."""
     data, folder = ClickData.load(spark, data_dir), output_dir or scratch_folder(spark)
     channels = supplied_channels(data)
-    store_features(data, folder, groups=["dense"])
-    return assemble(spark, folder, channels).drop("split")
+    return assemble(store_features(data, folder, groups=["dense"]), folder, channels).drop("split")
+
+
+def assemble_chosen_examples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layouts: Mapping[str, Layout] | None = None
+) -> DataFrame:
+    """Examples for each of several named ``layouts``, each in a folder of its name, from one pass over the log.
+
+    A channel that is narrower than the supplied vectors takes their leading values.
+    """
+    data, folder = ClickData.load(spark, data_dir), output_dir or scratch_folder(spark)
+    layouts = layouts or EXAMPLE_LAYOUTS
+    summaries = _summaries(data, sorted({name for layout in layouts.values() for name in layout.channels}), MAX_LEN)
+
+    def examples(name: str, layout: Layout) -> DataFrame:
+        width = f"get({literal(layout.widths)}, {channel_of(layout.features)})" if layout.channels else 0
+        vectors = data.raw("token_vectors").selectExpr("feature", "token", f"slice(vector, 1, {width}) AS vector")
+        channels = for_clicks(Channels.of_vectors(vectors, layout.features, layout.widths), data)
+        stored = _write_examples(summaries, files.join(folder, name), channels, layout.dense, MAX_LEN)
+        return stored.selectExpr(f"{literal(name)} AS layout", "* EXCEPT (split)")
+
+    return reduce(DataFrame.union, (examples(*named) for named in layouts.items()))

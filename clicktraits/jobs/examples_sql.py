@@ -12,3 +12,23 @@ SELECT user_id, age, gender, [{each(Z_SCORE, PROFILE_COLUMNS)}] AS dense,
 FROM people JOIN profiles USING (user_id)
 LEFT JOIN (SELECT user_id, list(vectors ORDER BY pos) AS real_rows FROM click_rows GROUP BY ALL) USING (user_id)
 """
+
+
+def _examples(layout: str, channels: dict[str, int], dense: list[str]) -> str:
+    pieces = each("any_value(vector[1:{1}]) FILTER (feature = '{0}')", channels.items(), " || ") or "NULL"
+    return f"""
+    SELECT '{layout}' AS layout, user_id, age, gender, [{each(Z_SCORE, dense)}]::DOUBLE[] AS dense,
+           {padded("real_rows", "0::FLOAT", sum(channels.values())) if channels else "[]::FLOAT[][]"} AS matrix
+    FROM people JOIN profiles USING (user_id) LEFT JOIN (
+        SELECT user_id, list(vectors ORDER BY pos) AS real_rows
+        FROM (SELECT user_id, pos, {pieces} AS vectors FROM embedded GROUP BY user_id, pos) GROUP BY user_id
+    ) USING (user_id)"""
+
+
+CHOSEN_EXAMPLES = VIEWS + " UNION ALL ".join([
+    _examples(
+        "mixed", {"industry": 4, "creative_id": 8, "product_category": 2}, ["user_id_click_times_mean", "user_id__size"]
+    ),
+    _examples("sequence_only", {"advertiser_id": 6, "product_id": 3}, []),
+    _examples("dense_only", {}, list(PROFILE_COLUMNS)),
+])

@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktraits.functions.sql import array_of, exprs, literal
 from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_prepared
 from clicktraits.operators.encoding import encoding_columns, encoding_names
-from clicktraits.operators.joins import widen
-from clicktraits.operators.sequences import (
-    concatenate,
-    row_capacity,
-    sequence_name,
-    sequences_with_overflow,
-    token_columns,
-    unnest,
-)
-from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
+from clicktraits.operators.joins import lookup, widen
+from clicktraits.operators.sequences import sequence_name, sequence_segments, token_columns, unnest, whole_sequences
+from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData, of_users
 from clicktraits.plans.encodings import encode_users
 from clicktraits.schema import CHANNELS, CLICK_ORDER, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
 from clicktraits.settings import MAX_LEN
@@ -27,81 +20,110 @@ from clicktraits.sources.tables import read_split, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
-FEATURE_TABLE, OVERFLOW_TABLE = "user_features", "sequence_overflow"
+FEATURE_TABLE, LONG_HISTORY_TABLE = "user_features", "long_histories"
 FEATURE_GROUPS = ("dense", "encodings")
 
+# A Spark row ends at 2 GiB, and a click takes up to 32 bytes in each of the six lists.
+MOST_CLICKS_IN_A_ROW = 10_000_000
+SEGMENT_LENGTH = 10_000
+
+# The only entry of each list of a user whose history cannot fit in a row.
+SEE_LONG_HISTORIES = f"<see {LONG_HISTORY_TABLE}>"
+
 _USER_COLUMNS = ("user_id", "split", *TARGETS)
 _SEQUENCES = {feature: sequence_name("user_id", feature) for feature in SEQUENCE_FEATURES}
 
 
+def _is_long(feature: str) -> str:
+    return f"get({_SEQUENCES[feature]}, 0) <=> {literal(SEE_LONG_HISTORIES)}"
+
+
+def as_positions(beginnings: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``user_id``, ``pos`` and ``features``, from one row per user with an array for each feature."""
+    # Shuffling the packed rows is cheap, and lets everything per user that follows run without another shuffle.
+    histories = beginnings.select("user_id", *features).repartition("user_id")
+    return unnest(histories, USER, {name: name for name in features})
+
+
 class StoredFeatures:
     """A stored feature ``table``, with the same views for models as ``ClickData`` has.
 
-    A robot's history may not fit in a row. Its row in ``table`` then holds the beginning, and ``overflow`` the rest.
+    Its lists are whole. Only where a history is too long for any Spark row do they say ``SEE_LONG_HISTORIES``; all
+    of it is then in ``long_histories``, in segments that give their ``start`` and the history's ``length``.
     """
 
-    def __init__(self, table: DataFrame, overflow: DataFrame):
+    def __init__(self, table: DataFrame, long_histories: DataFrame):
         self.table = table
-        self.overflow = overflow
+        self.long_histories = long_histories
         self.users = table.selectExpr(*_USER_COLUMNS)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StoredFeatures":
-        return cls(read_table(spark, folder, FEATURE_TABLE), read_table(spark, folder, OVERFLOW_TABLE))
+        return cls(read_table(spark, folder, FEATURE_TABLE), read_table(spark, folder, LONG_HISTORY_TABLE))
 
-    def profiles(self) -> DataFrame:
-        return self.table.selectExpr(*_USER_COLUMNS, *PROFILE_COLUMNS)
+    def _with_beginnings(self, keep: Sequence[str], features: Sequence[str], max_len: int) -> DataFrame:
+        rows, lists = self.table, {name: _SEQUENCES[name] for name in features}
+        if features and not self.long_histories.isEmpty():
+            segments = self.long_histories.where(f"start < {max_len}").select("user_id", "start", *lists.values())
+            gathered = segments.groupBy("user_id").agg(*exprs("sort_array(collect_list(struct(*))) AS segments"))
+            rows = widen(rows, gathered, "user_id")
+            lists = {name: f"coalesce(flatten(segments.{column}), {column})" for name, column in lists.items()}
+        return rows.selectExpr(*keep, *(f"slice({tokens}, 1, {max_len}) AS {name}" for name, tokens in lists.items()))
 
-    def segments(self) -> DataFrame:
-        """Every stored stretch of the sequences, with the position that it begins at in ``start``."""
-        return self.table.selectExpr("user_id", "split", "0L AS start", *_SEQUENCES.values()).unionByName(self.overflow)
+    def profiles_and_beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
+        return self._with_beginnings([*_USER_COLUMNS, *PROFILE_COLUMNS], features, max_len)
 
     def positions(self, features: Sequence[str] = CHANNELS, max_len: int = MAX_LEN) -> DataFrame:
-        beginnings = self.segments().where(f"start < {max_len}")
-        cut = (f"slice({_SEQUENCES[name]}, 1, int({max_len} - start)) AS {name}" for name in features)
-        # Shuffling the packed rows is cheap, and lets everything per user that follows run without another shuffle.
-        histories = beginnings.selectExpr("user_id", "start", *cut).repartition("user_id")
-        placed = unnest(histories, ["user_id", "start"], {name: name for name in features})
-        return placed.selectExpr("user_id", "int(start + pos) AS pos", *features)
+        return as_positions(self._with_beginnings(USER, features, max_len), features)
 
     def all_positions(self, features: Sequence[str]) -> DataFrame:
-        end = f"start + size({_SEQUENCES[features[0]]})"
-        long_histories = materialize_summary(self.overflow.groupBy("user_id").agg(*exprs(f"max({end}) AS length")))
-        segments = self.segments().join(long_histories, "user_id", "left")
-        keep = ["user_id", "start", f"coalesce(length, {end}) AS length"]
-        placed = unnest(segments, keep, {name: _SEQUENCES[name] for name in features})
+        lists = {name: _SEQUENCES[name] for name in features}
+        in_rows = self.table.where(f"NOT {_is_long(features[0])}").selectExpr(
+            "user_id", "0L AS start", f"bigint(size({lists[features[0]]})) AS length", *lists.values()
+        )
+        segments = in_rows.union(self.long_histories.select(*in_rows.columns))
+        placed = unnest(segments, ["user_id", "start", "length"], lists)
         return placed.selectExpr("user_id", "start + pos AS pos", "length", *features)
 
-    def whole(self) -> DataFrame:
-        """``table`` with every sequence uncut in its row."""
-        rests = concatenate(self.overflow, ["user_id"], list(_SEQUENCES.values()), "start")
-        joined = self.table.join(rests.selectExpr("user_id", "struct(*) AS rest"), "user_id", "left")
-        uncut = {name: f"concat({name}, coalesce(rest.{name}, array())) AS {name}" for name in _SEQUENCES.values()}
-        return joined.selectExpr(*(uncut.get(name, name) for name in self.table.columns))
-
 
 Histories = ClickData | StoredFeatures
 
 
+def _sequences(data: ClickData) -> tuple[DataFrame, DataFrame]:
+    """The token lists of each user with clicks, and the segments of those whose exact count is beyond a row."""
+    tokens, clicks, hot = token_columns("user_id", SEQUENCE_FEATURES), data.events(SEQUENCE_FEATURES), data.hot_users
+    lengths = data.history_lengths(data.users.select("user_id", "split"))
+    too_long = materialize_summary(lengths.where(f"length > {MOST_CLICKS_IN_A_ROW}"))
+    marks = (f"array({literal(SEE_LONG_HISTORIES)}) AS {name}" for name in _SEQUENCES.values())
+    marked = too_long.selectExpr("*", "0L AS start", *marks)
+
+    def in_rows(some: DataFrame) -> DataFrame:
+        return whole_sequences(some, USER, SEQUENCE_FEATURES, CLICK_ORDER, hot).selectExpr("user_id", *tokens)
+
+    if too_long.isEmpty():
+        return in_rows(clicks), marked
+    others = in_rows(lookup(clicks, too_long, USER, ["event_id"], hot, "left_anti"))
+    own = of_users(clicks, too_long, hot)
+    segments = sequence_segments(own, USER, SEQUENCE_FEATURES, CLICK_ORDER, SEGMENT_LENGTH, hot)
+    placed = lookup(segments, too_long, USER, ["segment"], hot).selectExpr(
+        *too_long.columns, f"segment * {SEGMENT_LENGTH} AS start", *tokens
+    )
+    return others.union(marked.select(*others.columns)), placed
+
+
 def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE_GROUPS) -> StoredFeatures:
     """Write each user's id sequences and the feature ``groups``, by split. With all groups there are 80 columns."""
     if unknown := set(groups) - set(FEATURE_GROUPS):
         raise ValueError(f"unknown feature groups {sorted(unknown)}; choose from {FEATURE_GROUPS}")
-    tokens = token_columns("user_id", SEQUENCE_FEATURES)
-    sequences, overflow = sequences_with_overflow(
-        data.events(SEQUENCE_FEATURES), ["user_id"], SEQUENCE_FEATURES, CLICK_ORDER, data.hot_users
-    )
-    overflow = overflow.join(data.users, "user_id").selectExpr("user_id", "split", "start", *tokens)
-
-    users = (data.profiles() if "dense" in groups else data.users).drop("line_no")
-    table = widen(users, sequences, "user_id").selectExpr(*users.columns, *tokens)
+    sequences, long_histories = _sequences(data)
+    table = widen((data.profiles() if "dense" in groups else data.users).drop("line_no"), sequences, "user_id")
     if "encodings" in groups:
         encoded = encode_users(data, data.folded_users).selectExpr("user_id", "fold", *encoding_columns(PIVOTS))
         table = widen(table, encoded, "user_id")
     logger.info("features: %s", ", ".join(table.columns[len(_USER_COLUMNS) :]))
     return StoredFeatures(
         write_table(table, folder, FEATURE_TABLE, partition_by=["split"]),
-        write_table(overflow, folder, OVERFLOW_TABLE, ["split"], values_per_row=row_capacity(table.sparkSession)),
+        write_table(long_histories, folder, LONG_HISTORY_TABLE, ["split"], values_per_row=SEGMENT_LENGTH),
     )
 
 
@@ -111,15 +133,15 @@ def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     def size(name: str, table: DataFrame, rows: str, clicks: str) -> DataFrame:
         return table.selectExpr(f"{literal(name)} AS table_name", f"{rows} AS row_count", f"{clicks} AS click_count")
 
-    tokens = f"coalesce(sum(array_size({_SEQUENCES['creative_id']})), 0)"
+    length = f"IF({_is_long('creative_id')}, 0, array_size({_SEQUENCES['creative_id']}))"
     sizes = [size(LOG_TABLE, read_table(spark, folder, LOG_TABLE), "count(1)", "count(1)")]
     for split in SPLITS:
-        users, features, overflow = (
-            read_split(spark, folder, name, split) for name in (USER_TABLE, FEATURE_TABLE, OVERFLOW_TABLE)
+        users, features, long_histories = (
+            read_split(spark, folder, name, split) for name in (USER_TABLE, FEATURE_TABLE, LONG_HISTORY_TABLE)
         )
-        segments = features.unionByName(overflow, allowMissingColumns=True)
+        segments = features.unionByName(long_histories, allowMissingColumns=True)
         sizes.append(size(split, users, "count(1)", "NULL"))
-        sizes.append(size(f"{split}_user", segments, "count_if(start IS NULL)", tokens))
+        sizes.append(size(f"{split}_user", segments, "count_if(start IS NULL)", f"coalesce(sum({length}), 0)"))
     return reduce(DataFrame.union, sizes)
 
 
@@ -136,5 +158,5 @@ def extract_user_features(spark: SparkSession, data_dir: str, output_dir: str |
     """Prepare the input tables, extract all features, and return them with the 60 encodings as one list."""
     folder = output_dir or scratch_folder(spark)
     store_prepared(ClickData.load(spark, data_dir), folder)
-    table, encodings = extract(spark, folder).whole(), encoding_names(PIVOTS)
+    table, encodings = extract(spark, folder).table, encoding_names(PIVOTS)
     return table.selectExpr(*table.drop("split", *encodings).columns, f"{array_of(encodings)} AS encodings")

@@ -34,9 +34,6 @@ VALUES_PER_SHARD = 32_000_000
 
 _SCORED_AT_ONCE = 256
 
-# Batches shrink until a small shard still takes this many steps in an epoch.
-_FEWEST_STEPS = 24
-
 # Shards' results are added up in a tree that has this many branches at each node.
 _FAN_IN = 32
 
@@ -136,7 +133,7 @@ def _run_epoch(
     parameters = model.parameters.astype(data.inputs.dtype)
     if len(rows) == 0:
         return parameters
-    steps = min(len(rows), max(_FEWEST_STEPS, math.ceil(len(rows) / settings.batch_size)))
+    steps = math.ceil(len(rows) / settings.batch_size)
     first_rate = settings.learning_rate or model.network.learning_rate
     decay = model.network.weight_mask() * parameters.dtype.type(settings.weight_decay)
     (fast, slow), mean, square = _ADAM_DECAYS, np.zeros_like(parameters), np.zeros_like(parameters)

@@ -40,6 +40,11 @@ def feature_names(keys: Sequence[str], specs: Sequence[Spec]) -> list[str]:
     return [feature_name(keys, value, how) for value, how in specs]
 
 
+def in_one_place(keys: Sequence[str], specs: Sequence[Spec]) -> list[str]:
+    """The named aggregates in the forms that hold a key's values in memory, for keys that are not hot."""
+    return _named(keys, specs, _COMBINABLE | _HOLISTIC)
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec], hot: HotKeys | None = None) -> DataFrame:
     """One row per non-null key, with one column ``{keys}_{value}_{aggregate}`` per spec.
 
@@ -60,15 +65,20 @@ def aggregate(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec], hot:
 
     ordinary, heavy = (HotKeys(rows, keys) if hot is None else hot).split(rows)
     result = _grouped(ordinary.repartition(*keys), keys, specs, _COMBINABLE | _HOLISTIC)
-    return result if heavy is None else result.unionByName(_aggregate_hot(heavy, keys, specs))
+    return result if heavy is None else result.unionByName(aggregate_hot(heavy, keys, specs))
+
+
+def _named(keys: Sequence[str], specs: Sequence[Spec], forms: dict[str, str]) -> list[str]:
+    return [f"{forms[how].format(value)} AS {feature_name(keys, value, how)}" for value, how in specs]
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec], forms: dict[str, str]) -> DataFrame:
-    columns = [f"{forms[how].format(value)} AS {feature_name(keys, value, how)}" for value, how in specs]
+    columns = _named(keys, specs, forms)
     return rows.groupBy(*keys).agg(*exprs(*columns)) if columns else rows.select(*keys).distinct()
 
 
-def _aggregate_hot(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
+def aggregate_hot(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
+    """The result of ``aggregate`` for rows whose keys are all hot."""
     others = [(value, how) for value, how in specs if how != "median"]
     result = _grouped(rows, keys, others, _COMBINABLE | {"unique": "count(DISTINCT {})"})
     for value in (value for value, how in specs if how == "median"):

@@ -4,20 +4,22 @@ The input is a table of *positions*: one row per key and ``pos``, with a column
 model's length. Every per-key group in this module is therefore bounded by that length.
 
 A shuffled lookup scatters a key's tokens over all partitions, where combining them early would only inflate them,
-so they are sent back by key as they are. After a broadcast lookup they are still together and Spark skips that.
+so they are sent back by key as they are. The size check is made per channel: the tokens of a channel whose vectors
+can be broadcast never leave their key's partition.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import array_of, exprs, listed, literal, stack
 from clicktraits.functions.tokens import zeros
-from clicktraits.operators.joins import lookup, widen
+from clicktraits.operators.joins import lookup, lookup_by_group, widen
 from clicktraits.operators.sequences import gather
-from clicktraits.operators.skew import HotKeys
+from clicktraits.operators.skew import HotKeys, Sample
 from clicktraits.operators.vocabulary import UNKNOWN_ID, channel_of, feature_of
 
 POOLINGS = ("mean", "max")
@@ -32,57 +34,73 @@ def _with_text_tokens(cells: DataFrame) -> DataFrame:
     return cells.withColumn("token", F.expr("string(token)"))
 
 
+def _own_width(widths: Sequence[int]) -> str:
+    return f"get(CAST({literal(widths)} AS ARRAY<INT>), channel)"
+
+
 @dataclass(frozen=True)
 class Channels:
-    """The features that a model reads, in order, with their lookup table ``channel, token, vector``.
+    """The features that a model reads, in order, with their ``widths`` and lookup table ``channel, token, vector``.
 
     ``hot`` may give the hot values of ``channel, token``. Otherwise a lookup that needs them finds them itself.
     """
 
     features: tuple[str, ...]
     table: DataFrame
-    width: int
+    widths: tuple[int, ...]
     unknown: str
     hot: HotKeys | None = None
 
     @classmethod
-    def of_vectors(cls, vectors: DataFrame, features: Sequence[str], width: int) -> "Channels":
-        """Channels over a ``feature, token, vector`` table. Unknown tokens get zeros; a wrong width is an error."""
-        used = vectors.selectExpr("*", f"{channel_of(features)} AS channel").where("channel >= 0")
-        misfit = used.selectExpr("feature", "token", "size(vector) AS width").where(f"width != {width}").first()
-        if misfit:
-            raise ValueError(f"the vector of {misfit.feature} {misfit.token!r} has {misfit.width} values, not {width}")
-        return cls(tuple(features), used.select("channel", "token", "vector"), width, zeros(width))
+    def of_vectors(cls, vectors: DataFrame, features: Sequence[str], width: int | Sequence[int]) -> "Channels":
+        """Channels over a ``feature, token, vector`` table, of one ``width`` or of one for each feature.
+
+        Unknown tokens get zeros. A vector of another width is an error.
+        """
+        widths = (width,) * len(features) if isinstance(width, int) else tuple(width)
+        if len(widths) != len(set(features)):
+            raise ValueError(f"need distinct features and a width for each, got {features} and {widths}")
+        used = vectors.selectExpr("*", f"{channel_of(features) if features else -1} AS channel").where("channel >= 0")
+        if misfit := used.where(f"size(vector) != {_own_width(widths)}").first():
+            sizes = f"{len(misfit.vector)} values, not {widths[misfit.channel]}"
+            raise ValueError(f"the vector of {misfit.feature} {misfit.token!r} has {sizes}")
+        return cls(tuple(features), used.select("channel", "token", "vector"), widths, zeros(_own_width(widths)))
 
     @classmethod
     def of_ids(cls, vocabulary: DataFrame, features: Sequence[str]) -> "Channels":
         """Channels of width 1 that give each token its ``token_id``."""
         table = vocabulary.selectExpr(f"{channel_of(features)} AS channel", "token", "array(token_id) AS vector")
-        return cls(tuple(features), table, 1, f"array({UNKNOWN_ID}L)")
+        return cls(tuple(features), table, (1,) * len(features), f"array({UNKNOWN_ID}L)")
 
     @property
     def total_width(self) -> int:
-        return len(self.features) * self.width
+        return sum(self.widths)
 
     def cells(self, positions: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per position and channel, so that a single join serves every feature."""
+        """One row per position and channel, so that a single join serves many features."""
         tokens = stack({"channel": str(channel), "token": name} for channel, name in enumerate(self.features))
         return positions.selectExpr(*keep, tokens)
 
-    def skewed_like(self, events: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> "Channels":
-        """These channels, with hot tokens taken from a sample of ``events`` that ``enrich`` gives all features."""
+    def skewed_like(self, events: Sample, enrich: Callable[[DataFrame], DataFrame]) -> "Channels":
+        """These channels, with hot tokens taken from sampled ``events`` that ``enrich`` gives all features."""
         hot = HotKeys(events, _CELL, enrich=lambda sample: _with_text_tokens(self.cells(enrich(sample), [])))
         return replace(self, hot=hot)
 
+    def _filled(self, found: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return found.selectExpr(*columns, "vector IS NOT NULL AS known", f"coalesce(vector, {self.unknown}) AS vector")
+
     def embed(self, cells: DataFrame, key: str) -> DataFrame:
         """Add ``known`` and ``vector`` to rows with a ``channel`` and a ``token``."""
-        found = lookup(_with_text_tokens(cells), self.table, _CELL, [key], self.hot)
-        vector = f"coalesce(vector, {self.unknown}) AS vector"
-        return found.selectExpr(*cells.columns, "vector IS NOT NULL AS known", vector)
+        return self._filled(lookup(_with_text_tokens(cells), self.table, _CELL, [key], self.hot), cells.columns)
+
+    def embed_by_key(self, cells: DataFrame, key: str) -> DataFrame:
+        """Like ``embed``, with the result partitioned by ``key``."""
+        parts = lookup_by_group(_with_text_tokens(cells), self.table, _CELL, key, self.hot)
+        return self._filled(reduce(DataFrame.union, parts), cells.columns)
 
     def embed_distinct(self, positions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like ``embed``, once for each token of a key, with its number of positions in ``count``."""
-        return self.embed(self.cells(positions, keys).groupBy(*keys, "channel", "token").count(), keys[0])
+        """Like ``embed_by_key``, once for each token of a key, with its number of positions in ``count``."""
+        return self.embed_by_key(self.cells(positions, keys).groupBy(*keys, "channel", "token").count(), keys[0])
 
 
 def pool(positions: DataFrame, key: str, channels: Channels, poolings: Sequence[str] = POOLINGS) -> DataFrame:
@@ -91,17 +109,18 @@ def pool(positions: DataFrame, key: str, channels: Channels, poolings: Sequence[
     The zeros of unknown tokens take part in both.
     """
     forms = {"mean": "sum(count * double({})) / sum(count)", "max": "double(max({}))"}
-    names, step = [f"pooled_{pooling}" for pooling in poolings], min(channels.width, _DIMENSIONS_PER_ROW)
+    names, step = [f"pooled_{pooling}" for pooling in poolings], min(max(channels.widths), _DIMENSIONS_PER_ROW)
     values = [f"get(vector, first_dim + {offset})" for offset in range(step)]
+    first_dims = literal(range(0, width, step) for width in channels.widths)
     parts = (
         channels.embed_distinct(positions, [key])
-        .repartition(key)
-        .selectExpr("*", f"explode({literal(range(0, channels.width, step))}) AS first_dim")
+        .selectExpr("*", f"explode({first_dims}[channel]) AS first_dim")
         .groupBy(key, "channel", "first_dim")
         .agg(*exprs(*(f"{array_of(map(forms[pooling].format, values))} AS pooled_{pooling}" for pooling in poolings)))
     )
     # The last part of a vector may run past its end, which leaves nulls.
-    joined = "array_compact(flatten({0})) AS {0}" if channels.width % step else "flatten({0}) AS {0}"
+    ragged = any(width % step for width in channels.widths)
+    joined = "array_compact(flatten({0})) AS {0}" if ragged else "flatten({0}) AS {0}"
     return gather(parts, [key], names, ["channel", "first_dim"]).selectExpr(key, *map(joined.format, names))
 
 
@@ -116,13 +135,13 @@ def with_pooled(
 
 def matrices(positions: DataFrame, key: str, channels: Channels, raw: Sequence[str] = ()) -> DataFrame:
     """One row per key with an unpadded ``matrix``: per position, the channels' vectors and then the ``raw`` values."""
-    cells = channels.embed(channels.cells(positions, [key, "pos", *raw]), key)
+    cells = channels.embed_by_key(channels.cells(positions, [key, "pos", *raw]), key)
     if raw:
         extended = f"concat(vector, CAST(array({listed(raw)}) AS ARRAY<FLOAT>))"
         cells = cells.withColumn("vector", F.expr(f"IF(channel = {len(channels.features) - 1}, {extended}, vector)"))
     count = len(channels.features)
     row = f"flatten(slice(vector, start, {count}))"
-    ordered = gather(cells.repartition(key), [key], ["vector"], ["pos", "channel"])
+    ordered = gather(cells, [key], ["vector"], ["pos", "channel"])
     return ordered.selectExpr(key, f"transform(sequence(1, size(vector), {count}), start -> {row}) AS matrix")
 
 

@@ -6,11 +6,12 @@ unlabelled users: it gives no evidence and sees all of it. Events with a null fo
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from clicktraits.functions.sql import array_of, exprs, literal, stack
-from clicktraits.operators.joins import lookup, widen
+from clicktraits.operators.joins import lookup, lookup_by_group, widen
 from clicktraits.operators.sizing import reusable
 from clicktraits.operators.skew import HotKeys
 from clicktraits.schema import CLASS_COLUMNS, CLASSES, MISSING, TARGETS
@@ -79,6 +80,19 @@ def _visits(
     return visits.unionByName(lookup(counted(heavy, [key]), members, [key], ["pivot_value"], hot, how))
 
 
+def _evidence(visits: DataFrame, folds: int) -> DataFrame:
+    """For each visited pivot value and fold that sees evidence: its ``evidence_count`` and the count of each class.
+
+    Most values are visited from one or two folds, so this is far smaller than the full table of shares.
+    """
+    names = ["evidence_count", *CLASS_COLUMNS]
+    per_class = (f"sum(IF({target} = {index}, weight, 0)) AS {target}_{index}" for target, index in CLASSES)
+    weighted = visits.selectExpr("*", f"IF(fold <=> {folds}, 0, count) AS weight")
+    own = weighted.groupBy(*CELL).agg(*exprs("sum(weight) AS evidence_count", *per_class))
+    others = (f"sum({name}) OVER (PARTITION BY pivot, pivot_value) - {name} AS {name}" for name in names)
+    return own.selectExpr(*CELL, *others).where("evidence_count > 0 AND fold IS NOT NULL")
+
+
 def encode_keys(
     events: DataFrame,
     members: DataFrame,
@@ -96,14 +110,11 @@ def encode_keys(
     """
     hot = HotKeys(events, [key]) if hot is None else hot
     visits = reusable(_visits(events, members, key, pivots, count_unknown, hot))
-    shares = materialize(out_of_fold_shares(class_counts(visits, folds, "count"), folds).drop("evidence_count"))
+    evidence = materialize(_evidence(visits, folds))
+    seen = reduce(DataFrame.union, lookup_by_group(visits, evidence, CELL, key, HotKeys(visits, CELL), "inner"))
 
-    means = array_of(f"sum(count * {column}) / sum(count)" for column in CLASS_COLUMNS)
-    per_pivot = (
-        lookup(visits, shares, CELL, [key], HotKeys(visits, CELL), how="inner")
-        .groupBy(key, "pivot")
-        .agg(*exprs(f"{means} AS means"))
-    )
+    means = array_of(f"sum(count / evidence_count * {column}) / sum(count)" for column in CLASS_COLUMNS)
+    per_pivot = seen.groupBy(key, "pivot").agg(*exprs(f"{means} AS means"))
     per_key = per_pivot.groupBy(key).agg(*exprs("map_from_entries(collect_list(struct(pivot, means))) AS _means"))
     undefined = literal([float(MISSING)] * len(CLASSES))
     return widen(members, per_key, key).selectExpr(

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.operators.sizing import fits_broadcast, reusable
+from clicktraits.functions.sql import listed
+from clicktraits.operators.sizing import fits_broadcast, groups_within_broadcast, reusable
 from clicktraits.operators.skew import HotKeys
 
 
@@ -35,9 +36,35 @@ def lookup(
 
     # Equal numbers of different types have different hashes, so the dimension takes the facts' key types.
     typed_keys = {key: F.expr(f"try_cast({key} AS {facts.schema[key].dataType.simpleString()})") for key in on}
-    copies = dimension.withColumns(typed_keys).selectExpr("*", f"explode(sequence(0, {hot.parts} - 1)) AS _salt")
-    salted = facts.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    every_part, own_part = "explode(sequence(0, _parts - 1))", f"int(pmod(xxhash64({listed(spread_by)}), _parts))"
+    copies = hot.with_parts(dimension.withColumns(typed_keys), on).selectExpr("*", f"{every_part} AS _salt")
+    salted = hot.with_parts(facts, spread_by).selectExpr("*", f"{own_part} AS _salt")
+    return salted.drop("_parts").join(copies.drop("_parts"), [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_by_group(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    key: str,
+    hot: HotKeys | None = None,
+    how: str = "left",
+) -> list[DataFrame]:
+    """``lookup`` in a dimension that stacks several tables, numbered in ``on[0]``, in parts partitioned by ``key``.
+
+    The tables that pass the size check are broadcast, so their facts stay where they are if they already lie by
+    ``key``. Only the facts of the others are shuffled to their rows and back.
+    """
+    small = groups_within_broadcast(dimension, on[0])
+    if small is None:
+        return [facts.repartition(key).join(F.broadcast(dimension), list(on), how)]
+    if not small:
+        return [lookup(facts, dimension, on, [key], hot, how).repartition(key)]
+    near = f"{on[0]} IN ({listed(map(str, small))})"
+    return [
+        facts.where(near).repartition(key).join(F.broadcast(dimension.where(near)), list(on), how),
+        lookup(facts.where(f"NOT {near}"), dimension.where(f"NOT {near}"), on, [key], hot, how).repartition(key),
+    ]
 
 
 def widen(members: DataFrame, features: DataFrame, key: str) -> DataFrame:

@@ -1,23 +1,35 @@
 """Z-scores."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from clicktraits.functions.sql import literal
 
+# Each column's mean and population deviation. The deviation of a constant column is 0.
+Scaling = Mapping[str, Sequence[float]]
 
-def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each of ``columns`` mean 0 and population deviation 1. A constant column becomes 0.
 
-    The moments are fitted now, in one pass, and enter the plan as constants; ``rows`` is read again for the result.
-    """
-    moments = (f"struct(avg(double({name})), stddev_pop({name}), min({name}) < max({name}))" for name in columns)
-    fitted = rows.selectExpr(*moments).first()
-    scaled = {}
+def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> Scaling:
+    """The moments of ``columns``, from one pass."""
+    moments = [f"struct(avg(double({name})), stddev_pop({name}), min({name}) < max({name}))" for name in columns]
+    fitted, scaling = rows.selectExpr(*moments).first() if columns else (), {}
     for column, (mean, deviation, varies) in zip(columns, fitted, strict=True):
         if varies and not math.isfinite(deviation):
             raise ValueError(f"cannot standardize {column}: it holds NaN or infinite values")
-        scaled[column] = f"({column} - ({literal(mean)})) / {literal(deviation)}" if varies and deviation else "0D"
+        scaling[column] = [mean or 0.0, deviation if varies else 0.0]
+    return scaling
+
+
+def z_score(column: str, scaling: Scaling) -> str:
+    """SQL for ``column`` in deviations from its mean, with the moments as constants. A constant column becomes 0."""
+    mean, deviation = scaling[column]
+    return f"({column} - ({literal(mean)})) / {literal(deviation)}" if deviation else "0D"
+
+
+def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each of ``columns`` mean 0 and population deviation 1. ``rows`` is read now, and again for the result."""
+    scaling = fit_scaling(rows, columns)
+    scaled = {column: z_score(column, scaling) for column in columns}
     return rows.selectExpr(*(f"{scaled.get(column, column)} AS {column}" for column in rows.columns))

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
 from clicktraits.functions.tokens import as_tokens
 from clicktraits.operators.ordering import with_ordinal
-from clicktraits.operators.skew import HotKeys, hot_key_rows
+from clicktraits.operators.skew import HotKeys
 
 # A Spark row ends at 2 GiB, and a value takes eight bytes or more.
 _MOST_VALUES_IN_A_ROW = 2**31 // 8
@@ -41,17 +41,25 @@ def whole_sequences(
     The result still has to fit in one row; ``sequence_segments`` has no such limit.
     """
     hot = HotKeys(rows, keys) if hot is None else hot
-    if hot.most_rows * len(values) > _MOST_VALUES_IN_A_ROW:
-        raise ValueError(f"a key with about {hot.most_rows:,.0f} rows does not fit in one row; use sequence_segments")
     ordinary, heavy = hot.split(rows)
     whole = gather(ordinary.repartition(*keys), keys, values, order_by)
     if heavy is None:
         return whole
+    # The estimate only says whether an exact count is worth taking.
+    if 2 * hot.most_rows * len(values) > _MOST_VALUES_IN_A_ROW:
+        longest = heavy.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0]
+        if longest * len(values) > _MOST_VALUES_IN_A_ROW:
+            raise ValueError(f"a key with {longest:,} rows does not fit in one row; use sequence_segments")
     ranges = heavy.select(*dict.fromkeys([*keys, *order_by, *values])).repartitionByRange(hot.tasks, *keys, *order_by)
     stretches = gather(ranges.selectExpr("*", "spark_partition_id() AS _range"), [*keys, "_range"], values, order_by)
     return whole.unionByName(concatenate(stretches, keys, values, "_range"))
 
 
+def beginnings(values: Sequence[str], order_by: Sequence[str], length: int) -> str:
+    """An aggregate for the first ``length`` rows by ``order_by``, as structs. For groups of bounded size."""
+    return f"slice(sort_array(collect_list(struct({listed(dict.fromkeys([*order_by, *values]))}))), 1, {length})"
+
+
 def concatenate(segments: DataFrame, keys: Sequence[str], values: Sequence[str], order: str) -> DataFrame:
     """One row per key, with the arrays of its ``segments`` put end to end by the column ``order``."""
     gathered = gather(segments, keys, values, [order])
@@ -86,28 +94,6 @@ def sequence_segments(
     return segments if heavy is None else segments.unionByName(_hot_segments(heavy, keys, values, order_by, length))
 
 
-def sequences_with_overflow(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order_by: Sequence[str], hot: HotKeys
-) -> tuple[DataFrame, DataFrame]:
-    """One row of sequences per key, and further rows for whatever a hot key has beyond what one row should hold.
-
-    An overflow row gives the position of its first value in ``start``.
-    """
-    ordinary, heavy = hot.split(rows)
-    whole = gather(ordinary.repartition(*keys), keys, values, order_by)
-    if heavy is None:
-        return whole, whole.selectExpr("*", "0L AS start").limit(0)
-    length = row_capacity(rows.sparkSession)
-    segments = _hot_segments(heavy, keys, values, order_by, length)
-    overflow = segments.where("segment > 0").selectExpr(*keys, *values, f"segment * {length} AS start")
-    return whole.unionByName(segments.where("segment = 0").drop("segment").repartition(*keys)), overflow
-
-
-def row_capacity(spark: SparkSession) -> int:
-    """How many positions a stored row holds: enough for the whole history of any key that is not hot."""
-    return 2 * hot_key_rows(spark)
-
-
 def token_columns(key: str, values: Sequence[str]) -> list[str]:
     """Projections that turn collected arrays into text tokens named ``sequence_text_{key}_{value}``."""
     return [f"{as_tokens(value)} AS {sequence_name(key, value)}" for value in values]

@@ -1,5 +1,7 @@
 """Plan choices that depend on how large a table is. None of them changes a result."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
 from clicktraits.session import shuffle_partitions
@@ -19,6 +21,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= _sql_options(rows).autoBroadcastJoinThreshold()
 
 
+def groups_within_broadcast(rows: DataFrame, group: str) -> list[int] | None:
+    """The smallest of the few values of ``group`` whose rows together fit a broadcast, or None if all do."""
+    size, limit = _size(rows._jdf.queryExecution().optimizedPlan()), _sql_options(rows).autoBroadcastJoinThreshold()
+    if size <= limit:
+        return None
+    counts = sorted(rows.groupBy(group).count().collect(), key=lambda row: row[::-1]) if limit > 0 else []
+    totals = list(accumulate(count for _, count in counts))
+    return [value for (value, _), total in zip(counts, totals, strict=True) if size * total <= limit * totals[-1]]
+
+
 def _has_small_inputs(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are a fraction of what one task may scan."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktraits.functions.sql import listed
+from clicktraits.functions.sql import listed, quoted
 from clicktraits.session import shuffle_partitions
 from clicktraits.sources.scratch import materialize
 
@@ -27,6 +27,22 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+class Sample:
+    """The share of ``rows`` that hot keys are estimated from. ``keep`` may store it, to serve several estimates."""
+
+    def __init__(self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None):
+        self._all_rows, self._keep = rows, keep or (lambda sample: sample)
+        self.spark = rows.sparkSession
+
+    @cached_property
+    def fraction(self) -> float:
+        return min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(self.spark))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._keep(self._all_rows.sample(self.fraction, seed=0))
+
+
 class HotKeys:
     """The values of ``keys`` with more rows than ``spark.clicktraits.hotKeyRows``, estimated from a sample.
 
@@ -37,30 +53,28 @@ class HotKeys:
     Keys are remembered by their hash, which covers composite and null keys alike.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self, rows: DataFrame | Sample, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame] | None = None
+    ):
         """If ``rows`` get their ``keys`` from a join, pass it as ``enrich``, so that only the sample is joined."""
-        self._rows = rows if enrich else rows.select(*keys)
+        self._sample = rows if isinstance(rows, Sample) else Sample(rows if enrich else rows.select(*keys))
         self._enrich = enrich or (lambda sample: sample)
-        self._spark = rows.sparkSession
+        self._spark = self._sample.spark
         self._keys = tuple(keys)
         self._hash = f"xxhash64({listed(keys)})"
 
-    @cached_property
-    def _fraction(self) -> float:
-        return min(1.0, _HITS_AT_THRESHOLD / hot_key_rows(self._spark))
-
     def _sampled_counts(self) -> DataFrame:
-        sample = self._enrich(self._rows.sample(self._fraction, seed=0))
-        counts = sample.groupBy(F.expr(f"{self._hash} AS _hot_hash")).count()
-        return counts.where(f"count >= {hot_key_rows(self._spark) * self._fraction}")
+        counts = self._enrich(self._sample.rows).groupBy(F.expr(f"{self._hash} AS _hot_hash")).count()
+        return counts.where(f"count >= {hot_key_rows(self._spark) * self._sample.fraction}")
 
     @cached_property
     def _hits(self) -> dict[int, int]:
         return dict(self._sampled_counts().orderBy(F.expr("-count")).limit(_NAMED_KEYS).collect())
 
     @cached_property
-    def _unnamed(self) -> DataFrame | None:
-        return materialize(self._sampled_counts().select("_hot_hash")) if len(self._hits) == _NAMED_KEYS else None
+    def _unnamed(self) -> DataFrame:
+        named = listed(f"{value}L" for value in self._hits)
+        return materialize(self._sampled_counts().where(f"_hot_hash NOT IN ({named})").select("_hot_hash"))
 
     def _among(self, hashes: Iterable[int]) -> str:
         return f"{self._hash} IN ({listed(f'{value}L' for value in hashes)})"
@@ -68,40 +82,53 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self._hits)
 
+    @property
+    def all_named(self) -> bool:
+        """Whether the hot keys are few enough for a plan to name them all."""
+        return len(self._hits) < _NAMED_KEYS
+
     @property
     def most_rows(self) -> float:
         """The estimated rows of the hottest key, or 0 if none is hot."""
-        return max(self._hits.values(), default=0) / self._fraction
+        return max(self._hits.values(), default=0) / self._sample.fraction
 
     @property
     def tasks(self) -> int:
         """How many tasks the hot rows need for each to stay at about half the threshold."""
-        return 1 + 2 * sum(self._hits.values()) // _HITS_AT_THRESHOLD
+        named = 1 + 2 * sum(self._hits.values()) // _HITS_AT_THRESHOLD
+        return named if self.all_named else named + shuffle_partitions(self._spark)
 
     @cached_property
-    def parts(self) -> str:
-        """SQL for the number of parts that a row's key is split into: 1 unless it is hot, more the hotter it is."""
-        most = 4 * shuffle_partitions(self._spark)
-        tiers = defaultdict(list)
+    def _tiers(self) -> dict[int, list[int]]:
+        """The named keys by the number of parts that they are split into: the hotter, the more."""
+        most, tiers = 4 * shuffle_partitions(self._spark), defaultdict(list)
         for value, hits in self._hits.items():
             tiers[min(1 << hits.bit_length(), most)].append(value)
-        branches = " ".join(f"WHEN {self._among(values)} THEN {parts}" for parts, values in tiers.items())
-        return f"CASE {branches} ELSE 1 END" if tiers else "1"
+        return tiers
+
+    def with_parts(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """``rows`` with ``_parts``, the number of parts that their key is split into: 1 unless it is hot.
 
-    def salt(self, spread_by: Sequence[str]) -> str:
-        """SQL for the part that a row falls into. It depends on the row alone, so a retried task repeats it."""
-        return f"CAST(pmod(xxhash64({listed(spread_by)}), {self.parts}) AS INT)"
+        Hot keys that the plan does not name are looked up in a table. That join is itself salted by ``spread_by``.
+        """
+        tiers = " ".join(f"WHEN {self._among(values)} THEN {parts}" for parts, values in self._tiers.items())
+        named = rows.selectExpr("*", f"CASE {tiers} ELSE 1 END AS _parts" if tiers else "1 AS _parts")
+        if self.all_named:
+            return named
+        parts = min(self._tiers)
+        table = self._unnamed.selectExpr("*", f"explode(sequence(0L, {parts - 1})) AS _hot_part")
+        probes = named.selectExpr("*", f"pmod(xxhash64({listed(spread_by)}), greatest(_parts, {parts})) AS _probe")
+        found = probes.join(table, F.expr(f"{self._hash} = _hot_hash AND _probe = _hot_part"), "left")
+        return found.selectExpr(*map(quoted, rows.columns), f"IF(_hot_hash IS NULL, _parts, {parts}) AS _parts")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if not self:
             return rows, None
-        is_named = self._among(self._hits)
-        others, heavy = rows.where(f"NOT {is_named}"), rows.where(is_named)
-        if self._unnamed is None:
-            return others, heavy
-        same = F.expr(f"{self._hash} = _hot_hash")
-        return others.join(self._unnamed, same, "left_anti"), heavy.union(others.join(self._unnamed, same, "left_semi"))
+        if self.all_named:
+            return rows.where(f"NOT {self._among(self._hits)}"), rows.where(self._among(self._hits))
+        marked = self.with_parts(rows.selectExpr("*", "spark_partition_id() AS _task"), ["_task"]).drop("_task")
+        return marked.where("_parts = 1").drop("_parts"), marked.where("_parts > 1").drop("_parts")
 
     def reduce(self, rows: DataFrame, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a ``grouping`` by the keys, or by the keys and more, in the way that shuffles least for each key.
@@ -114,7 +141,7 @@ class HotKeys:
         return reduced if heavy is None else reduced.unionByName(grouping(heavy))
 
     def drop_unmatched(self, rows: DataFrame, members: DataFrame) -> DataFrame:
-        """Filter out the hottest keys that ``members`` lacks, ahead of work whose result will be joined to it."""
+        """Filter out the named hot keys that ``members`` lacks, ahead of work whose result will be joined to it."""
         if not self:
             return rows
         found = members.where(self._among(self._hits)).selectExpr(self._hash).distinct().collect()

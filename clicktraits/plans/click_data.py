@@ -4,15 +4,18 @@ from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktraits.functions.cleaning import cleaned_columns, integer_column, or_missing
 from clicktraits.functions.labels import zero_based_label
-from clicktraits.operators.aggregates import aggregate, feature_names
+from clicktraits.functions.sql import exprs
+from clicktraits.operators.aggregates import aggregate, aggregate_hot, feature_names, in_one_place
 from clicktraits.operators.folds import round_robin
 from clicktraits.operators.joins import lookup, widen
 from clicktraits.operators.ordering import earliest, first_per_key, with_position
+from clicktraits.operators.sequences import beginnings
 from clicktraits.operators.sizing import reusable
-from clicktraits.operators.skew import HotKeys
+from clicktraits.operators.skew import HotKeys, Sample
 from clicktraits.schema import AD_ATTRIBUTES, CHANNELS, CLICK_FIELDS, CLICK_ORDER, PROFILE, TARGETS, TRAIN
 from clicktraits.settings import ENCODING_FOLDS, MAX_LEN
 from clicktraits.sources.tables import read_table
@@ -104,17 +107,18 @@ class ClickData:
         return with_ads(self.clicks, self.ads, self.hot_creatives)
 
     @cached_property
-    def clicks_to_sample(self) -> DataFrame:
-        """The clicks from which hot keys are estimated."""
-        return self.clicks
+    def sample(self) -> Sample:
+        """One sample of the clicks, from which every kind of hot key is estimated."""
+        # Event ids are most of the log's bytes, and serve here only to spread hot keys.
+        return Sample(self.clicks.withColumn("event_id", F.xxhash64(*CLICK_FIELDS)), keep=reusable)
 
     @cached_property
     def hot_users(self) -> HotKeys:
-        return HotKeys(self.clicks_to_sample, USER)
+        return HotKeys(self.sample, USER)
 
     @cached_property
     def hot_creatives(self) -> HotKeys:
-        return HotKeys(self.clicks_to_sample, ["creative_id"])
+        return HotKeys(self.sample, ["creative_id"])
 
     def having(self, clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
         """``clicks``, joined to the ads only if one of ``columns`` has to come from there."""
@@ -132,7 +136,8 @@ class ClickData:
         the others with ``listed`` once the clicks have been brought together by user.
         """
         columns = dict.fromkeys([*USER, *CLICK_ORDER, *features])
-        return self.hot_users.drop_unmatched(self.having(self.clicks, features).selectExpr(*columns), self.users)
+        clicks, hot = self.having(self.clicks, features).selectExpr(*columns), self.hot_users
+        return hot.drop_unmatched(clicks, self.users) if hot.all_named else of_users(clicks, self.users, hot)
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """The listed users' part of a table that has few rows per user."""
@@ -151,6 +156,20 @@ class ClickData:
         """The users with their ten dense features."""
         return with_missing_filled(self.users, aggregate(self.log, USER, PROFILE, self.hot_users))
 
+    def profiles_and_beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
+        """``profiles`` with an array of the earliest values of each of ``features``, from one shuffle of the log."""
+        first = f"{beginnings(features, CLICK_ORDER, max_len)} AS _first"
+        ordinary, heavy = self.hot_users.split(self.log)
+        per_user = ordinary.repartition(*USER).groupBy(*USER).agg(*exprs(*in_one_place(USER, PROFILE), first))
+        if heavy is not None:
+            cut = earliest(heavy, USER, CLICK_ORDER, max_len, self.hot_users).groupBy(*USER).agg(*exprs(first))
+            per_user = per_user.unionByName(widen(aggregate_hot(heavy, USER, PROFILE), cut, "user_id"))
+        return widen(self.users, per_user, "user_id").selectExpr(
+            *self.users.columns,
+            *(f"{or_missing(name)} AS {name}" for name in PROFILE_COLUMNS),
+            *(f"_first.{name} AS {name}" for name in features),
+        )
+
     def all_positions(self, features: Sequence[str]) -> DataFrame:
         """``user_id``, ``pos``, ``features`` and the history's ``length``, for every click of a listed user."""
         placed = with_position(self.listed_events(features), USER, CLICK_ORDER, self.hot_users)

@@ -21,7 +21,7 @@ CANDIDATE_MIN_COUNTS = (1, 5, 10, 20, 50, 100)
 
 def for_clicks(channels: Channels, data: ClickData) -> Channels:
     """Tell ``channels`` where to find out cheaply which tokens are hot."""
-    return channels.skewed_like(data.clicks_to_sample, lambda sample: data.having(sample, channels.features))
+    return channels.skewed_like(data.sample, lambda sample: data.having(sample, channels.features))
 
 
 def supplied_channels(data: ClickData, features: Sequence[str] = CHANNELS) -> Channels:
@@ -127,11 +127,11 @@ def pooled_user_vectors(spark: SparkSession, data_dir: str, max_len: int = MAX_L
     pooled = with_pooled(data.users.select("user_id"), data.positions(CHANNELS, max_len), "user_id", channels)
     return (
         pooled.selectExpr("user_id", "pooled_max", "posexplode(pooled_mean) AS (slot, mean_value)")
-        .selectExpr("*", f"int(slot DIV {channels.width}) AS channel")
+        .selectExpr("*", f"int(slot DIV {SUPPLIED_WIDTH}) AS channel")
         .selectExpr(
             "user_id",
             f"{feature_of(CHANNELS)} AS feature",
-            f"slot % {channels.width} AS dim",
+            f"slot % {SUPPLIED_WIDTH} AS dim",
             "mean_value",
             "pooled_max[slot] AS max_value",
         )

@@ -21,7 +21,7 @@ SIZE = ("", "size")
 
 def aggregate_log(data: ClickData, keys: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
     """Any aggregates of the enriched log, by any of its columns."""
-    hot = HotKeys(data.clicks_to_sample, keys, enrich=lambda sample: data.having(sample, keys))
+    hot = HotKeys(data.sample, keys, enrich=lambda sample: data.having(sample, keys))
     return aggregate(data.log, keys, specs, hot)
 
 

@@ -40,6 +40,7 @@ TABLE_SCHEMAS = {
         "event_id BIGINT, time BIGINT, user_id BIGINT, creative_id BIGINT, click_times BIGINT, "
         "split STRING, delivery INT"
     ),
+    "journey_log": "event_id BIGINT, time BIGINT, user_id BIGINT, creative_id BIGINT, click_times BIGINT, split STRING",
     "ads": (
         "line_no BIGINT, creative_id BIGINT, ad_id BIGINT, product_id STRING, product_category BIGINT, "
         "advertiser_id BIGINT, industry STRING, split STRING"

@@ -45,6 +45,7 @@ class EmbeddingSettings:
 class TrainingSettings:
     """How labelled users are split and how classifiers are trained on them.
 
+    ``batch_size`` is that of one shard. Eight or more shards step side by side, and are averaged after each epoch.
     Without a ``learning_rate``, each network starts from one that suits its shape.
     """
 
@@ -52,7 +53,7 @@ class TrainingSettings:
     fold_index: int = 0
     epochs: int = 10
     max_len: int = MAX_LEN
-    batch_size: int = 512
+    batch_size: int = 16
     learning_rate: float | None = None
     weight_decay: float = 1e-4
     max_gradient_norm: float = 1.0

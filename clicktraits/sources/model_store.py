@@ -1,5 +1,6 @@
 """Saved models, in one folder per fold index. A model's size depends on its shape, never on the data."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -10,6 +11,16 @@ from clicktraits.learning.trainer import Model
 from clicktraits.sources import files
 
 
+def _record(model: Model) -> dict:
+    shape, parameters = asdict(model.network), model.parameters.tolist()
+    return {"network": shape, "held_out": model.held_out, "epoch": model.epoch, "parameters": parameters}
+
+
+def _model(record: dict) -> Model:
+    shape = {key: tuple(value) if isinstance(value, list) else value for key, value in record["network"].items()}
+    return Model(Network(**shape), np.array(record["parameters"]), record["held_out"], record["epoch"])
+
+
 class ModelStore:
     """Models under ``root``, each in one JSON file with its shape, its parameters and notes on how it was made."""
 
@@ -20,24 +31,28 @@ class ModelStore:
     def path(self, fold_index: int, name: str) -> str:
         return files.join(self._root, "saved_models", f"index_{fold_index}", f"{name}.json")
 
+    def _epoch_path(self, run: str, epoch: int) -> str:
+        return files.join(self._root, "finished_epochs", run, f"{epoch}.json")
+
+    def save_epoch(self, run: str, models: Sequence[Model]) -> None:
+        """Keep all the models of a training ``run`` as they are after an epoch."""
+        record = {"models": [_record(model) for model in models]}
+        files.write_json(self._spark, self._epoch_path(run, models[0].epoch), record)
+
+    def load_epochs(self, run: str) -> list[list[Model]]:
+        """The models after each epoch that ``run`` has finished and saved completely."""
+        epochs = []
+        while record := files.read_json(self._spark, self._epoch_path(run, len(epochs) + 1)):
+            epochs.append([_model(model) for model in record["models"]])
+        return epochs
+
     def save(self, fold_index: int, name: str, model: Model, notes: dict) -> None:
-        record = {
-            "notes": notes,
-            "network": asdict(model.network),
-            "held_out": model.held_out,
-            "epoch": model.epoch,
-            "parameters": model.parameters.tolist(),
-        }
-        files.write_json(self._spark, self.path(fold_index, name), record)
+        files.write_json(self._spark, self.path(fold_index, name), {"notes": notes} | _record(model))
 
     def load(self, fold_index: int, name: str) -> tuple[Model, dict] | None:
         """The model and its notes, or None if it was never saved completely."""
         record = files.read_json(self._spark, self.path(fold_index, name))
-        if record is None:
-            return None
-        shape = {key: tuple(value) if isinstance(value, list) else value for key, value in record["network"].items()}
-        model = Model(Network(**shape), np.array(record["parameters"]), record["held_out"], record["epoch"])
-        return model, record["notes"]
+        return record and (_model(record), record["notes"])
 
     def require(self, fold_index: int, name: str) -> tuple[Model, dict]:
         saved = self.load(fold_index, name)

@@ -2,7 +2,8 @@
 
 Exact distinct counts have to remember every value that a user has had. A set per user would put all of a robot's
 values in one state row, and streaming deduplication would send all repeats of a value to one task. The values are
-therefore kept as rows of a table, and each micro-batch is reduced to its distinct ones before it is compared with it.
+therefore kept as rows of a table. Each micro-batch is reduced to its distinct ones, and compared with the stored rows
+of just its own users.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktraits.functions.sql import exprs, stack
 from clicktraits.incremental.users import user_table
 from clicktraits.operators.aggregates import feature_name
-from clicktraits.plans.click_data import USER, ClickData
+from clicktraits.operators.joins import widen
+from clicktraits.plans.click_data import USER
 from clicktraits.schema import DISTINCT_COUNTED, MISSING
 from clicktraits.sources import files
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
@@ -23,14 +25,14 @@ _SUM, _MEAN, _STD = (feature_name(USER, "click_times", how) for how in ("sum", "
 _DISTINCTS = [feature_name(USER, column, "unique") for column in DISTINCT_COUNTED]
 
 
-def _unseen_values(seen: KeyedTable, batch: ClickData) -> DataFrame:
+def _unseen_values(seen: KeyedTable, batch: MicroBatch) -> DataFrame:
     values = stack({"column_no": str(number), "value": name} for number, name in enumerate(DISTINCT_COUNTED))
     clicks = batch.listed_events(DISTINCT_COUNTED)
     distinct = batch.hot_users.reduce(clicks, lambda rows: rows.selectExpr("user_id", values).distinct())
-    return distinct.join(seen.read(), _SIGHTING, "left_anti") if seen.exists() else distinct
+    return distinct.join(seen.rows_of(batch.active_users), _SIGHTING, "left_anti") if seen.exists() else distinct
 
 
-def _updated_profiles(profiles: KeyedTable, batch: ClickData, unseen: DataFrame) -> DataFrame:
+def _updated_profiles(profiles: KeyedTable, batch: MicroBatch, unseen: DataFrame) -> DataFrame:
     """The profiles of the users in ``batch``. All totals are integers, so batch boundaries leave no trace."""
     volumes = exprs(
         f"count(1) AS {_SIZE}",
@@ -42,7 +44,8 @@ def _updated_profiles(profiles: KeyedTable, batch: ClickData, unseen: DataFrame)
     added = added.join(unseen.groupBy("user_id").agg(*varieties), "user_id", "left")
     terms = {name: f"coalesce({name}, 0)" for name in added.columns[1:]}
     if profiles.exists():
-        added = added.join(profiles.read().selectExpr("user_id", "struct(*) AS stored"), "user_id", "left")
+        stored = profiles.rows_of(batch.active_users).selectExpr("user_id", "struct(*) AS stored")
+        added = widen(added, stored, "user_id")
         terms = {name: f"{term} + coalesce(stored.{name}, 0)" for name, term in terms.items()}
 
     variance = f"double({_SIZE} * _squares - CAST({_SUM} AS DECIMAL(19, 0)) * {_SUM}) / {_SIZE} / ({_SIZE} - 1)"
@@ -64,7 +67,7 @@ def start_user_profiles(stream: ClickStream, folder: str, interval: str | None =
         # Values carry the number of the batch that brought them, so a stop between the two commits is harmless.
         if not seen.has(batch_id):
             seen.append(_unseen_values(seen, batch).selectExpr("*", f"{batch_id.number}L AS batch_no"), batch_id)
-        unseen = seen.read().where(f"batch_no = {batch_id.number}")
+        unseen = seen.rows_of(batch.active_users).where(f"batch_no = {batch_id.number}")
         profiles.upsert(_updated_profiles(profiles, batch, unseen), batch_id)
 
     return start(stream.clicks, profiles, write, folder, interval)

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktraits.plans.click_data import ClickData, ad_dimension, clean_clicks
 from clicktraits.schema import TABLE_SCHEMAS
-from clicktraits.session import session_options
+from clicktraits.session import cached, session_options
 from clicktraits.sources import files
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
-from clicktraits.sources.scratch import materialize, scratch_scope
+from clicktraits.sources.scratch import materialize, materialize_summary, scratch_scope
 from clicktraits.sources.tables import read_table, table_path
 
 # State grows with the number of keys, so unless the session chooses otherwise it is kept on disk, not on the heap.
@@ -51,22 +51,34 @@ class ClickStream(ClickData):
         return Context().run(materialize, ad_dimension(self.raw("ads")))
 
     @cached_property
-    def clicks_to_sample(self) -> DataFrame:
-        """A stream cannot be sampled, so the clicks that are there at the start stand in for it."""
-        return clean_clicks(self.spark.read.schema(TABLE_SCHEMAS["click_log"]).parquet(self._inbox))
+    def folded_users(self) -> DataFrame:
+        return Context().run(ClickData.folded_users.func, self)
 
 
 class MicroBatch(ClickData):
-    """The batch views over some of a stream's clicks. The stream's static tables are shared, not built again."""
+    """The batch views over some of a stream's clicks. The stream's static tables are shared, not built again.
+
+    Hot keys are those of the micro-batch itself, so a key is split from the moment that it turns hot.
+    """
 
     def __init__(self, stream: ClickStream, clicks: DataFrame):
-        super().__init__(lambda name: clicks if name == "click_log" else stream.raw(name))
+        super().__init__(stream.raw)
+        self.clicks = clicks
         self._stream = stream
 
     @cached_property
     def ads(self) -> DataFrame:
         return self._stream.ads
 
+    @cached_property
+    def folded_users(self) -> DataFrame:
+        return self._stream.folded_users
+
+    @cached_property
+    def active_users(self) -> DataFrame:
+        """The distinct ``user_id`` values, by which the stored rows that the batch needs are picked out."""
+        return materialize_summary(self.clicks.select("user_id").distinct())
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -116,7 +128,7 @@ def start(
             # The table is up to date, but a stateful query saves its state only if the batch is computed.
             changes.write.format("noop").mode("append").save()
         else:
-            with scratch_scope():
+            with scratch_scope(), cached(changes):
                 write(changes, batch)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(on_batch)

@@ -1,41 +1,59 @@
-"""Streams whose running totals live in Spark's state store. Each micro-batch upserts only the rows that changed."""
+"""Streams of running totals. Each micro-batch upserts only the rows that changed.
 
-from collections.abc import Sequence
+Totals over the bare clicks live in Spark's state store. Those that need a join live in their output table instead:
+a stream's plan is fixed when it starts, whereas each micro-batch can split the keys that are hot in it.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.cleaning import week_of
 from clicktraits.functions.sql import exprs
 from clicktraits.operators.encoding import by_pivot, class_counts, with_pivot_names
+from clicktraits.plans.click_data import ClickData
 from clicktraits.plans.encodings import with_folds
 from clicktraits.plans.preparation import first_clicks
 from clicktraits.schema import PIVOTS, TARGETS
 from clicktraits.settings import ENCODING_FOLDS
-from clicktraits.sources.keyed_table import KeyedTable
-from clicktraits.sources.scratch import scratch_folder
-from clicktraits.streaming.clicks import ClickStream, RunningJob, start
+from clicktraits.sources.keyed_table import BatchId, KeyedTable
+from clicktraits.sources.scratch import materialize_summary, scratch_folder
+from clicktraits.streaming.clicks import ClickStream, MicroBatch, RunningJob, start
 
 
-def _keep_current(totals: DataFrame, key: Sequence[str], folder: str, interval: str | None) -> RunningJob:
-    table = KeyedTable(totals.sparkSession, folder, key)
-    return start(totals, table, table.upsert, folder, interval)
+def _keep_totals(
+    stream: ClickStream,
+    count: Callable[[ClickData], DataFrame],
+    key: Sequence[str],
+    folder: str,
+    interval: str | None,
+    maxima: Sequence[str] = (),
+) -> RunningJob:
+    """Add the ``count`` of each micro-batch to the stored rows, which are looked up by the first ``key`` column."""
+    table = KeyedTable(stream.spark, folder, key)
 
+    def combined(name: str) -> str:
+        return f"greatest({name}, stored.{name})" if name in maxima else f"{name} + coalesce(stored.{name}, 0)"
 
-def start_first_clicks(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
-    """Start the job behind ``stream_first_clicks``, with its table and progress in ``folder``."""
-    return _keep_current(first_clicks(stream.clicks.drop("delivery")), ["user_id", "creative_id"], folder, interval)
+    def write(clicks: DataFrame, batch_id: BatchId) -> None:
+        totals = count(MicroBatch(stream, clicks))
+        if table.exists():
+            added = materialize_summary(totals)
+            stored = table.rows_of(added.select(key[0]).distinct()).selectExpr(*key, "struct(*) AS stored")
+            columns = (name if name in key else f"{combined(name)} AS {name}" for name in added.columns)
+            totals = added.join(stored, list(key), "left").selectExpr(*columns)
+        table.upsert(totals, batch_id)
 
+    return start(stream.clicks, table, write, folder, interval)
 
-def start_class_counts(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
-    """Start the job behind ``stream_class_counts``, with its table and progress in ``folder``."""
-    visits = by_pivot(with_folds(stream.log, stream, "inner"), PIVOTS, ["fold", *TARGETS])
-    counts = with_pivot_names(class_counts(visits, ENCODING_FOLDS), PIVOTS)
-    return _keep_current(counts, ["pivot_name", "pivot_value", "fold"], folder, interval)
 
+def _class_counts(batch: ClickData) -> DataFrame:
+    visits = by_pivot(with_folds(batch.log, batch, "inner"), PIVOTS, ["fold", *TARGETS])
+    return with_pivot_names(class_counts(visits, ENCODING_FOLDS), PIVOTS)
 
-def start_daily_counts(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
-    """Start the job behind ``stream_daily_counts``, with its table and progress in ``folder``."""
-    counts = stream.log.groupBy("time", "industry").agg(
+
+def _daily_counts(batch: ClickData) -> DataFrame:
+    return batch.log.groupBy("time", "industry").agg(
         *exprs(
             "count(1) AS click_count",
             "sum(click_times) AS click_times_sum",
@@ -43,7 +61,22 @@ def start_daily_counts(stream: ClickStream, folder: str, interval: str | None =
             "max(delivery) AS last_delivery",
         )
     )
-    return _keep_current(counts, ["time", "industry"], folder, interval)
+
+
+def start_first_clicks(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_first_clicks``, with its table and progress in ``folder``."""
+    table = KeyedTable(stream.spark, folder, ["user_id", "creative_id"])
+    return start(first_clicks(stream.clicks.drop("delivery")), table, table.upsert, folder, interval)
+
+
+def start_class_counts(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_class_counts``, with its table and progress in ``folder``."""
+    return _keep_totals(stream, _class_counts, ["pivot_value", "pivot_name", "fold"], folder, interval)
+
+
+def start_daily_counts(stream: ClickStream, folder: str, interval: str | None = None) -> RunningJob:
+    """Start the job behind ``stream_daily_counts``, with its table and progress in ``folder``."""
+    return _keep_totals(stream, _daily_counts, ["time", "industry"], folder, interval, maxima=["last_delivery"])
 
 
 def stream_first_clicks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

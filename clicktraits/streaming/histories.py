@@ -13,27 +13,28 @@ from clicktraits.functions.tokens import as_tokens
 from clicktraits.incremental.log import log_table
 from clicktraits.incremental.users import user_table
 from clicktraits.learning.heads import apply_heads, load_heads
-from clicktraits.operators.embedding import pool
+from clicktraits.operators.embedding import Channels, pool
+from clicktraits.operators.joins import widen
 from clicktraits.operators.ordering import earliest
 from clicktraits.operators.sequences import unnest
-from clicktraits.plans.click_data import USER, ClickData, with_labels
-from clicktraits.plans.model_inputs import supplied_channels
+from clicktraits.plans.click_data import USER, with_labels
 from clicktraits.schema import CHANNELS, CLICK_ORDER
-from clicktraits.settings import MAX_LEN, TrainingSettings
+from clicktraits.settings import MAX_LEN, SUPPLIED_WIDTH, TrainingSettings
 from clicktraits.sources.keyed_table import BatchId, KeyedTable
 from clicktraits.sources.scratch import materialize, scratch_folder
 from clicktraits.streaming.clicks import ClickStream, MicroBatch, RunningJob, start
 
 
-def _merged_histories(table: KeyedTable, batch: ClickData, features: Sequence[str], max_len: int) -> DataFrame:
+def _merged_histories(table: KeyedTable, batch: MicroBatch, features: Sequence[str], max_len: int) -> DataFrame:
     """For each listed user in ``batch``: their number of ``_clicks`` so far, and the ``_earliest`` of them."""
     click = f"struct({listed([*CLICK_ORDER, *features])})"
     heads = batch.listed(earliest(batch.events(features), USER, CLICK_ORDER, max_len, batch.hot_users))
     arrived = heads.groupBy("user_id").agg(*exprs(f"sort_array(collect_list({click})) AS arrived"))
-    arrived = arrived.join(batch.clicks.groupBy("user_id").count(), "user_id")
+    arrived = widen(arrived, batch.clicks.groupBy("user_id").count(), "user_id")
     if not table.exists():
         return arrived.selectExpr("user_id", "count AS _clicks", "arrived AS _earliest")
-    return arrived.join(table.read().select("user_id", "_clicks", "_earliest"), "user_id", "left").selectExpr(
+    stored = table.rows_of(batch.active_users).select("user_id", "_clicks", "_earliest")
+    return widen(arrived, stored, "user_id").selectExpr(
         "user_id",
         "count + coalesce(_clicks, 0) AS _clicks",
         f"slice(sort_array(concat(coalesce(_earliest, array()), arrived)), 1, {max_len}) AS _earliest",
@@ -69,13 +70,14 @@ def start_scoring(
     stream: ClickStream, folder: str, interval: str | None = None, settings: TrainingSettings = TrainingSettings()
 ) -> RunningJob:
     """Start the job behind ``stream_score_users``, with its table and progress in ``folder``."""
-    table, channels = user_table(stream.spark, folder), supplied_channels(stream)
+    table = user_table(stream.spark, folder)
+    channels = Channels.of_vectors(stream.raw("token_vectors"), CHANNELS, SUPPLIED_WIDTH)
     heads = load_heads(stream.raw("head_weights"), settings.fold_index, channels.total_width)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
         merged = materialize(_merged_histories(table, MicroBatch(stream, clicks), CHANNELS, settings.max_len))
         positions = unnest(merged.repartition("user_id"), USER, {name: f"_earliest.{name}" for name in CHANNELS})
-        pooled = merged.join(pool(positions, "user_id", channels, ["mean"]), "user_id")
+        pooled = widen(merged, pool(positions, "user_id", channels, ["mean"]), "user_id")
         table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)

@@ -21,7 +21,7 @@ from clicktraits.sources.exports import list_exports, read_exports
 from clicktraits.sources.model_store import ModelStore
 from clicktraits.sources.scratch import local_table
 from clicktraits.sources.tables import read_table
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_of, run_sql
 from tests.learning_checks import assert_roles, assert_well_formed, lead_over_commonest, true_labels
 
 EXAMPLE = "user_id BIGINT, split STRING, age SMALLINT, gender SMALLINT, cv_fold INT, inputs ARRAY<FLOAT>"
@@ -97,7 +97,7 @@ def test_convolutions_learn_what_only_the_order_tells(spark):
     ]
     examples = local_table(spark, rows, f"{EXAMPLE}, matrix ARRAY<ARRAY<FLOAT>>")
     network = Network(("gender",), (0, 1), filter_widths=(2,), filters=8, click_width=2)
-    assert training.fit(examples, [network], replace(BRIEF, epochs=3))[-1].accuracy == 1
+    assert training.fit(examples, [network], replace(BRIEF, epochs=3, batch_size=2))[-1].accuracy == 1
 
 
 def test_a_model_owes_nothing_to_partitioning_or_to_held_out_labels(tiny_examples):
@@ -157,8 +157,8 @@ def test_classifiers_beat_the_commonest_label_on_held_out_users(spark, small_dir
 def test_exports_hold_the_test_users_and_name_the_dev_accuracy(spark, tiny_examples, tmp_path):
     history = training.train_best(tiny_examples, training.per_target(tiny_examples.span()), str(tmp_path), BRIEF)
     with pytest.raises(ValueError, match="other settings"):
-        training.export(tiny_examples.rows, str(tmp_path), replace(BRIEF, max_len=4))
-    predictions = training.export(tiny_examples.rows, str(tmp_path), BRIEF).where("split = 'test'")
+        training.export(tiny_examples, str(tmp_path), replace(BRIEF, max_len=4))
+    predictions = training.export(tiny_examples, str(tmp_path), BRIEF).where("split = 'test'")
     folder = str(tmp_path / training.EXPORTS)
     assert list_exports(spark, folder) == [(0, kept.target, round(kept.accuracy, 5)) for kept in training.best(history)]
     assert_rows(
@@ -188,11 +188,11 @@ def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, mon
     expected = cross_validate(tiny_examples, tmp_path / "whole")
     fit, fitted = training.fit, []
 
-    def fit_but_stop_the_second_time(examples, networks, settings, folds):
+    def fit_but_stop_the_second_time(examples, networks, settings, folds, store):
         fitted.append(folds)
         if len(fitted) == 2:
             raise InterruptedError
-        return fit(examples, networks, settings, folds)
+        return fit(examples, networks, settings, folds, store)
 
     monkeypatch.setattr(training, "fit", fit_but_stop_the_second_time)
     with pytest.raises(InterruptedError):
@@ -201,6 +201,45 @@ def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, mon
     assert fitted == [[0], [1], [1, 2]]
 
 
+@pytest.mark.parametrize(("users", "batch_size"), [(30, 16), (30, 512), (1000, 512)])
+def test_the_batch_size_is_honoured_at_any_size(monkeypatch, users, batch_size):
+    network, sizes = Network(("gender",), (0, 1)), []
+    data = Examples(np.ones((users, 1)), {}, np.zeros((0, 0)), np.zeros(users), np.zeros(users))
+    monkeypatch.setattr(Network, "gradient", lambda _, at, batch, random: sizes.append(len(batch.inputs)) or at + 1)
+    settings = TrainingSettings(batch_size=batch_size)
+    trainer._run_epoch(Model.untrained(network, 0, 1), data, np.arange(users), settings, np.random.default_rng(0))
+    assert sum(sizes) == users and max(sizes) <= batch_size and len(sizes) == -(-users // batch_size)
+
+
+@pytest.mark.parametrize(
+    "query", [experiments.cross_validate_all_folds, experiments.train_fold_models], ids=lambda query: query.__name__
+)
+def test_a_query_stopped_during_training_repeats_no_finished_epoch(spark, tiny_dir, tmp_path, monkeypatch, query):
+    settings, begun, shard_trainer = replace(BRIEF, epochs=4), [], trainer._shard_trainer
+    expected = rows_of(query(spark, tiny_dir, settings=settings))
+
+    def stop_in_the_third(models, settings):
+        begun.append(models[0].epoch + 1)
+        if begun == [1, 2, 3]:
+            raise InterruptedError
+        return shard_trainer(models, settings)
+
+    monkeypatch.setattr(trainer, "_shard_trainer", stop_in_the_third)
+    with pytest.raises(InterruptedError):
+        query(spark, tiny_dir, str(tmp_path), settings)
+    assert_rows(query(spark, tiny_dir, str(tmp_path), settings), expected)
+    assert begun == [1, 2, 3, 3, 4]
+
+
+def test_saved_epochs_are_not_used_for_other_examples(spark, tiny_examples, tmp_path):
+    def trained(rows) -> np.ndarray:
+        runs = [Model.untrained(Network(("age",), tiny_examples.span()), 0, 1)]
+        return training.train_resumably(rows, runs, BRIEF, ModelStore(spark, str(tmp_path)))[-1].parameters
+
+    doubled = tiny_examples.rows.selectExpr("* EXCEPT (inputs)", "transform(inputs, x -> x + x) AS inputs")
+    assert not np.allclose(trained(tiny_examples.rows), trained(doubled))
+
+
 def test_dev_and_test_labels_reach_no_input(spark, tiny_dir):
     data = ClickData.load(spark, tiny_dir)
     channels = supplied_channels(data)

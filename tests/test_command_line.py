@@ -58,6 +58,16 @@ def test_the_stages_one_by_one(spark, tmp_path):
     assert read_table(spark, str(folder / "cross_validation"), "predictions").count() == 9
 
 
+def test_chosen_features_and_a_final_fit(spark, tmp_path):
+    chosen = f"--folder {tmp_path} {SMALL_MODELS} --channels time=2 industry --dense user_id__size"
+    run(f"chain --raw {raw_files.write(tmp_path / 'raw').path} {chosen}")
+    run(f"examples {chosen} --max-len 3")
+    run(f"fit-final {chosen}")
+    shapes = read_table(spark, str(tmp_path), "examples").selectExpr("size(dense)", "size(matrix)", "size(matrix[1])")
+    assert shapes.distinct().collect() == [(1, 3, 6)]
+    assert [export.target for export in list_exports(spark, str(tmp_path / "final" / "exports"))] == ["age", "gender"]
+
+
 def test_deliveries(spark, odd_dir, tmp_path):
     run(f"merge-ads --delivery {odd_dir} --number 1 --folder {tmp_path}")
     run(f"load-clicks --delivery {odd_dir} --data {odd_dir} --number 1 --folder {tmp_path}")

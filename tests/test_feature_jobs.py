@@ -3,18 +3,21 @@
 import logging
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
+from clicktraits.jobs import features
 from clicktraits.jobs.chain import build_features, feature_stages
 from clicktraits.jobs.features import StoredFeatures, extract, store_features
-from clicktraits.jobs.prepare import PreparedData, prepare
+from clicktraits.jobs.prepare import PreparedData, prepare, store_prepared
 from clicktraits.jobs.stages import Stage, run_stages
 from clicktraits.operators.encoding import encoding_names
-from clicktraits.operators.sequences import row_capacity
 from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
+from clicktraits.plans.sequences_sql import ID_SEQUENCES
 from clicktraits.schema import CHANNELS, CLASS_COLUMNS
 from tests import raw_files
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, run_sql
+from tests.odd_tables import ROBOT
 
 
 class Stopped(Exception):
@@ -109,11 +112,31 @@ def test_bad_text_is_reported_and_stops_a_strict_run(spark, tmp_path, caplog):
     assert_rows(log.where("creative_id = 14").select("product_id", "industry"), [(-1, -1)])
 
 
-def test_a_long_history_overflows_its_row_and_loses_nothing(spark, odd_dir, tmp_path, as_if_large):
-    data = ClickData.load(spark, odd_dir)
+def test_a_robots_lists_are_whole_for_any_parquet_reader(spark, odd_dir, tmp_path):
+    odd = ClickData.load(spark, odd_dir)
+    columns = ("id AS event_id", "-id DIV 2000 + 70 AS time", f"{ROBOT}L AS user_id", "id AS creative_id")
+    clicks = spark.range(130_000).selectExpr(*columns, "1L AS click_times")
+    store_features(ClickData.of(click_log=clicks, ads=odd.raw("ads"), users=odd.raw("users")), str(tmp_path), ["dense"])
+    (row,) = pq.read_table(tmp_path / "user_features.parquet", filters=[("user_id", "=", ROBOT)]).to_pylist()
+    in_order = sorted(range(130_000), key=lambda click: -(click // 2000))
+    assert row["user_id__size"] == 130_000 and row["sequence_text_user_id_creative_id"] == list(map(str, in_order))
+
+
+def test_the_hot_key_threshold_changes_no_stored_row(spark, odd_dir, tmp_path, both_plans):
+    stored = store_features(ClickData.load(spark, odd_dir), str(tmp_path), groups=[])
+    assert_rows(stored.table.drop("split", "age", "gender"), run_sql(odd_dir, ID_SEQUENCES))
+    assert stored.long_histories.isEmpty()
+
+
+def test_a_history_beyond_a_row_is_marked_and_loses_nothing(spark, odd_dir, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(features, "MOST_CLICKS_IN_A_ROW", 150)
+    monkeypatch.setattr(features, "SEGMENT_LENGTH", 80)
+    data = store_prepared(ClickData.load(spark, odd_dir), str(tmp_path))
     stored = store_features(data, str(tmp_path), groups=[])
-    longest = stored.segments().selectExpr("max(size(sequence_text_user_id_ad_id))").first()[0]
-    assert stored.overflow.count() > 1 and longest == row_capacity(spark)
+    assert stored.table.where(f"user_id = {ROBOT}").first()[-6:] == ([features.SEE_LONG_HISTORIES],) * 6
+    assert stored.long_histories.where(f"user_id = {ROBOT}").count() > 2
+    sizes = features.table_sizes(spark, str(tmp_path)).where("table_name LIKE '%_user'")
+    assert sizes.selectExpr("sum(click_count)").first()[0] == data.listed_events([]).count()
 
     as_text = [f"string({name})" for name in CHANNELS]
     assert_rows(stored.positions(CHANNELS), data.positions(CHANNELS).selectExpr("user_id", "pos", *as_text))

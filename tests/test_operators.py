@@ -17,6 +17,8 @@ from clicktraits.operators.ordering import earliest, first_per_key, numbered, wi
 from clicktraits.operators.scaling import standardize
 from clicktraits.operators.sequences import sequence_segments, whole_sequences
 from clicktraits.operators.skew import HotKeys
+from clicktraits.plans.click_data import ClickData
+from clicktraits.schema import TABLE_SCHEMAS
 from clicktraits.sources.scratch import local_table
 from tests.comparing import assert_rows, rows_of
 
@@ -129,6 +131,18 @@ def test_lookup_shares_a_hot_key_among_tasks(spark, table, as_if_large):
     assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_lookup_also_shares_the_hot_keys_that_no_plan_names(spark, table, as_if_large, monkeypatch):
+    monkeypatch.setattr("clicktraits.operators.skew._NAMED_KEYS", 1)
+    names = local_table(spark, [(0, "hot"), (98, "less hot"), (99, "cold")], "key BIGINT, name STRING")
+    joined, hot = lookup(table, names, ["key"], ["id"]), HotKeys(table, ["key"])
+    assert_rows(joined, table.join(names, "key", "left"))
+    for step in (hot.with_parts(table, ["id"]), joined):
+        placed = rows_of(step.selectExpr("key", "spark_partition_id()"))
+        for hot_key in (0, None, 98):
+            tasks = Counter(task for key, task in placed if key == hot_key)
+            assert max(tasks.values()) < tasks.total() / 2
+
+
 def test_attaching_again_replaces_the_columns(table):
     sizes = aggregate(table, ["key"], [("", "size")])
     once = attach(table, sizes, ["key"], ["id"])
@@ -179,6 +193,19 @@ def test_a_history_too_long_for_a_row_is_refused_at_once(table, as_if_large, mon
         whole_sequences(table, ["key"], ["id"], ["id"])
 
 
+@pytest.mark.parametrize("named_keys", [1, 100])
+def test_rows_that_were_dropped_cannot_make_a_history_too_long(spark, as_if_large, monkeypatch, named_keys):
+    monkeypatch.setattr("clicktraits.operators.sequences._MOST_VALUES_IN_A_ROW", 100)
+    monkeypatch.setattr("clicktraits.operators.skew._NAMED_KEYS", named_keys)
+    clicks = [(event, 1, user, 5, 1, "train", 1) for event, user in enumerate([None] * 300 + [77] * 200 + [1])]
+    data = ClickData.of(
+        click_log=local_table(spark, clicks, TABLE_SCHEMAS["click_log"]),
+        users=local_table(spark, [(1, 1, 1, "train", 1)], TABLE_SCHEMAS["users"]),
+    )
+    events = data.events(["creative_id"])
+    assert_rows(whole_sequences(events, ["user_id"], ["creative_id"], ["event_id"], data.hot_users), [(1, [5])])
+
+
 def test_segments(table, facts, both_plans):
     expected = [
         (key, start // 5, [row[0] for row in rows[start : start + 5]])
@@ -228,6 +255,16 @@ def test_pooling_counts_unknown_tokens_as_zeros_and_ignores_padding(spark, width
     assert_rows(matrices(positions, "user", channels), [(1, [zeros, vector, vector]), (2, [vector])])
 
 
+def test_each_channel_has_its_own_width(spark):
+    wide = [float(dim) for dim in range(20)]
+    vectors = local_table(spark, [("item", "1", wide), ("kind", "1", [-2.0])], VECTORS)
+    positions = local_table(spark, [(1, 0, 1, 2), (1, 1, 2, 1)], "user INT, pos INT, item INT, kind INT")
+    channels = Channels.of_vectors(vectors, ["kind", "item"], [1, 20])
+    assert_rows(matrices(positions, "user", channels), [(1, [[0, *wide], [-2] + [0] * 20])])
+    pooled = with_pooled(positions.select("user").distinct(), positions, "user", channels)
+    assert_rows(pooled, [(1, [-1, *(value / 2 for value in wide)], [0, *wide])])
+
+
 def test_a_vector_of_another_width_is_an_error(spark):
     vectors = local_table(spark, [("item", "1", [1.0, 2.0])], VECTORS)
     with pytest.raises(ValueError, match="has 2 values, not 3"):
