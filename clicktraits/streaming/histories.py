@@ -46,7 +46,7 @@ def start_enrichment(stream: ClickStream, folder: str, interval: str | None = No
     table = log_table(stream.spark, folder)
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
-        batch = MicroBatch(stream, clicks)
+        batch = MicroBatch(stream, clicks.drop("delivery"))
         table.append(with_labels(batch.log, batch.users, batch.hot_users), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)
