@@ -50,11 +50,19 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and allocators would keep the peaks of all of them."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``column``, which bounds the arrays made from them."""
     for batch in batches:
+        release_memory()
         for first, stop in spans(raw_bytes(batch[column])[1], size):
             yield batch.slice(first, stop - first)
+    release_memory()
 
 
 def split_words(texts: pa.Array, punctuation: bool = False) -> tuple[pa.Array, np.ndarray]:

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import as_list, scramble, slices, split_words
+from clicktraits.llm.batches import as_list, release_memory, scramble, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text, keep_by_text, labelled_texts
 
+# Features take some thirty times the memory of their text while they are made.
+_SLICE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -81,23 +85,49 @@ def _proximal_weights(z: np.ndarray, root_n: np.ndarray, settings: FtrlSettings)
     return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + root_n) / settings.alpha + settings.l2)
 
 
+def _can_gain_weight(examples: list[np.ndarray], settings: FtrlSettings) -> np.ndarray:
+    """Which coordinates occur often enough to pass the L1 penalty: no gradient is larger than its feature's value."""
+    most = np.iinfo(np.uint8).max
+    counts = np.zeros(settings.bias + 1, np.uint8)
+    for coordinates in examples:
+        counts[coordinates] = np.minimum(counts[coordinates], most - 1) + 1
+    for first in range(0, len(counts), 1 << settings.hash_bits):
+        too_few = int(settings.l1 / (settings.epochs * _values(first, settings)))
+        own = counts[first : first + (1 << settings.hash_bits)]
+        own[:] = own > min(too_few, most - 1)
+    return counts.view(bool)
+
+
 def follow_the_leader(examples: list[np.ndarray], labels: list[int], settings: FtrlSettings) -> dict[str, np.ndarray]:
-    """Update after every example, and return ``z`` and ``root_n`` of each ``coordinate`` whose weight is not 0."""
-    state = np.zeros(settings.bias + 1, [("z", np.float32), ("root_n", np.float32)])
-    cells = state.view(np.uint64)
+    """Update after every example, and return ``z`` and ``root_n`` of each ``coordinate`` whose weight is not 0.
+
+    Most coordinates are too rare for their weight ever to leave 0. They change nothing, so they get no state.
+    """
+    possible = _can_gain_weight(examples, settings)
+    coordinates = np.flatnonzero(possible).astype(np.int32)
+    places = [np.searchsorted(coordinates, example[possible[example]]).astype(np.int32) for example in examples]
+    all_values, (z, root_n) = _values(coordinates, settings), np.zeros((2, len(coordinates)), np.float32)
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.epochs):
         for index in random.permutation(len(examples)):
-            coordinates = examples[index].astype(np.intp)
-            own, values = cells[coordinates].view(state.dtype), _values(coordinates, settings)
-            weights = _proximal_weights(own["z"], own["root_n"], settings)
+            own = places[index].astype(np.intp)
+            values, old_z, old_root_n = all_values[own], z[own], root_n[own]
+            weights = _proximal_weights(old_z, old_root_n, settings)
             gradient = (_sigmoid(weights @ values) - labels[index]) * values
-            root_n = np.sqrt(own["root_n"] ** 2 + gradient**2)
-            own["z"] += gradient - (root_n - own["root_n"]) / settings.alpha * weights
-            own["root_n"] = root_n
-            cells[coordinates] = own.view(np.uint64)
-    active = np.flatnonzero((state["z"] > settings.l1) | (state["z"] < -settings.l1))
-    return {"coordinate": active, "z": state["z"][active], "root_n": state["root_n"][active]}
+            root_n[own] = new_root_n = np.sqrt(old_root_n**2 + gradient**2)
+            z[own] = old_z + gradient - (new_root_n - old_root_n) / settings.alpha * weights
+    active = np.abs(z) > settings.l1
+    return {"coordinate": coordinates[active], "z": z[active], "root_n": root_n[active]}
+
+
+def _learn_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
+    order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    features = []
+    for batch in slices(shard.to_batches(), "text", _SLICE_BYTES):
+        row, coordinates = hashed_features(batch["text"], settings)
+        features += np.split(coordinates, np.searchsorted(row, np.arange(1, len(batch))))
+    labels = shard["label"].to_numpy()[order].tolist()
+    return pa.table(follow_the_leader([features[index] for index in order], labels, settings))
 
 
 @dataclass(frozen=True)
@@ -142,15 +172,13 @@ def fit_toxicity(
     shards = math.ceil((examples.agg(F.expr("sum(1 + octet_length(text))")).first()[0] or 1) / settings.shard_bytes)
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        features = []
-        for batch in slices(shard.to_batches(), "text"):
-            row, coordinates = hashed_features(batch["text"], settings)
-            features += np.split(coordinates, np.searchsorted(row, np.arange(1, len(batch))))
-        return pa.table(follow_the_leader(features, shard["label"].to_pylist(), settings))
-
-    sharded = examples.distinct().selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard").groupBy("shard")
-    learned = sharded.applyInArrow(learn, "coordinate BIGINT, z FLOAT, root_n FLOAT")
+        accumulators = _learn_shard(shard, settings)
+        release_memory()
+        return accumulators
+
+    sharded = examples.distinct().selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard")
+    by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
+    learned = by_shard.applyInArrow(learn, "coordinate INT, z FLOAT, root_n FLOAT")
     merged = learned.groupBy("coordinate").agg((F.sum("z") / shards).alias("z"), F.avg("root_n").alias("root_n"))
     kept = merged.where(F.abs("z") > settings.l1).toArrow().sort_by("coordinate")
     coordinates, z, root_n = (column.to_numpy() for column in kept.columns)
