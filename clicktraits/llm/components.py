@@ -1,10 +1,50 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clicktraits.operators.joins import lookup
 from clicktraits.sources.scratch import materialize
 
+LINKS = "high BIGINT, low BIGINT"
+
+_LINKS_IN_MEMORY = 1 << 20
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Every node of the columns of ``links`` with the least node that they connect it to."""
+    nodes, ends = np.unique(links.astype(np.int64), return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, onward := root[root]):
+            root = onward
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    leaves = nodes != nodes[root]
+    return pa.record_batch({"high": nodes[leaves], "low": nodes[root][leaves]})
+
+
+def contract(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Within one task and in bounded memory, fewer ``LINKS`` that connect the same nodes as these pairs of columns."""
+    pending, count = [], 0
+    for some in links:
+        pending.append(some)
+        count += some.shape[1]
+        if count >= _LINKS_IN_MEMORY:
+            yield _stars(np.hstack(pending))
+            pending, count = [], 0
+    if pending:
+        yield _stars(np.hstack(pending))
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return contract(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("high").agg({"low": "min"}).toDF("node", "lowest"))
@@ -13,11 +53,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it is connected to, for every node of ``links`` that is not a root.
 
-    ``links`` has two BIGINT columns. The steps needed grow with the logarithm of a component's size. Each is a
-    minimum, which tasks combine early, and a lookup that splits hot nodes, so no task sees a whole neighbourhood.
+    ``links`` has two BIGINT columns. Each task first contracts a bounded share of them. The steps that follow grow
+    with the logarithm of a component's size. Each is a minimum, which tasks combine early, and a lookup that splits
+    hot nodes, so no task has to hold a whole neighbourhood.
     """
-    pairs = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(pairs.distinct())
+    stored = materialize(links)
+    shares = stored.coalesce(max(1, math.ceil(stored.count() / _LINKS_IN_MEMORY)))
+    edges = materialize(shares.mapInArrow(_contract_batches, LINKS))
     while True:
         lowest = _lowest_neighbours(edges)
         # Small star: a node keeps its lowest neighbour, and hands its other lower neighbours over to that one.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import array_of, exprs, listed
-from clicktraits.llm.components import connected_components
+from clicktraits.llm.components import LINKS, connected_components, contract
 from clicktraits.llm.documents import computed_once, key_and_text, keyed_rows
 from clicktraits.operators.joins import lookup
 from clicktraits.operators.skew import HotKeys
@@ -31,7 +31,7 @@ COVERING_RADIUS = 1
 
 # Crowded anchors are found from the fingerprints in one of this many hash classes. That only shapes the plan.
 _ESTIMATE_ONE_IN = 32
-_PENDING_LINKS = 1 << 20
+_FINGERPRINTS_PER_TASK = 40_000
 
 
 def _distinct_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -113,10 +113,11 @@ def _cells(fingerprints: DataFrame, segments: list[Segment], cell_size: int) ->
     hot = HotKeys(fingerprints, ["anchor"], lambda some: replicate(some, segments))
     visits = lookup(replicate(fingerprints, segments), crowded, ["anchor"], ["fingerprint"], hot)
     visits = visits.fillna(1, ["host_parts", "guest_parts"])
+    # A visit is a guest in each row of its column of the grid. At home it is also a host in each column of its row.
+    turns = visits.selectExpr("*", "explode(sequence(-host_parts, if(home, guest_parts, 0) - 1)) AS turn")
     own_row, own_column = (f"int(pmod(xxhash64(fingerprint), {side}_parts))" for side in ("host", "guest"))
-    as_guest = f"transform(sequence(0, host_parts - 1), part -> (xxhash64(anchor, part, {own_column}), false))"
-    as_host = f"transform(sequence(0, guest_parts - 1), part -> (xxhash64(anchor, {own_row}, part), true))"
-    return visits.selectExpr(f"inline(concat({as_guest}, if(home, {as_host}, array()))) AS (cell, host)", "fingerprint")
+    cell = f"if(turn >= 0, xxhash64(anchor, {own_row}, turn), xxhash64(anchor, -1 - turn, {own_column}))"
+    return turns.selectExpr(f"{cell} AS cell", "turn >= 0 AS host", "fingerprint")
 
 
 def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,43 +138,25 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     yield from complete(*rest)
 
 
-def _spanning_links(links: np.ndarray) -> np.ndarray:
-    """Fewer links than nodes that connect the same nodes as the columns of ``links``."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, onward := root[root]):
-            root = onward
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+def _close_pairs(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
+    for guests, hosts in _whole_cells(batches):
+        distances = np.bitwise_count(hosts[:, None] ^ guests)
+        # Each of a linked pair visits the other's home, so one direction is enough.
+        host, guest = np.nonzero((distances <= max_distance) & (hosts[:, None] < guests))
+        if len(host):
+            yield np.stack([hosts[host], guests[guest]])
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, segments: int = 3, cell_size: int = 1024) -> DataFrame:
-    """Pairs ``a``, ``b`` with the same connected components as all pairs of ``fingerprints`` within the distance."""
+    """Pairs with the same connected components as all pairs of the stored ``fingerprints`` within the distance."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def reduced(links: list[np.ndarray]) -> pa.RecordBatch:
-            a, b = _spanning_links(np.hstack(links)).astype(np.int64)
-            return pa.record_batch({"a": a, "b": b})
-
-        pending, count = [], 0
-        for guests, hosts in _whole_cells(batches):
-            distances = np.bitwise_count(hosts[:, None] ^ guests)
-            # Each of a linked pair visits the other's home, so one direction is enough.
-            host, guest = np.nonzero((distances <= max_distance) & (hosts[:, None] < guests))
-            if len(host):
-                pending.append(np.stack([hosts[host], guests[guest]]))
-                count += len(host)
-            if count > _PENDING_LINKS:
-                yield reduced(pending)
-                pending, count = [], 0
-        if pending:
-            yield reduced(pending)
-
-    cells = _cells(fingerprints, cut_segments(segments, max_distance), cell_size)
-    return cells.repartition("cell").sortWithinPartitions("cell", "host").mapInArrow(compare, "a BIGINT, b BIGINT")
+        return contract(_close_pairs(batches, max_distance))
+
+    # A fingerprint is eight bytes in a file but dozens of rows once copied, so tasks are sized by count.
+    spread = fingerprints.repartition(1 + fingerprints.count() // _FINGERPRINTS_PER_TASK, "fingerprint")
+    cells = _cells(spread, cut_segments(segments, max_distance), cell_size)
+    return cells.repartition("cell").sortWithinPartitions("cell", "host").mapInArrow(compare, LINKS)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int, cell_size: int) -> DataFrame:
