@@ -18,8 +18,8 @@ from clicktraits.sources.scratch import materialize
 
 UNKNOWN = 0
 
-_COUNTED_BYTES = 8 << 20
-_SCORED_PLACES = 1 << 13
+_COUNTED_BYTES = 32 << 20
+_SCORED_PLACES = 16_000
 _PARAMETERS_PER_BLOCK = 1 << 13
 _SUMMED_TOGETHER = 256
 
@@ -115,10 +115,10 @@ def _train_round(shards: DataFrame, count: int, model: LanguageModel, settings:
         change = network.descend(start.value, stream, batches, settings.learning_rate) - start.value
         weighted = np.append(change, np.float32(1)) * len(masked)
         blocks = binary_runs(weighted, np.r_[0 : len(weighted) : _PARAMETERS_PER_BLOCK, len(weighted)])
-        return pa.table({"block": np.arange(len(blocks)), "shard": pa.repeat(key[0], len(blocks)), "change": blocks})
+        return pa.table({"block": np.arange(len(blocks)), "shard": [key[0].as_py()] * len(blocks), "change": blocks})
 
     schema = "block BIGINT, shard BIGINT, change BINARY"
-    sums = shards.repartition(count, "shard").groupBy("shard").applyInArrow(learn, schema)
+    sums = shards.repartitionById(count, "shard").groupBy("shard").applyInArrow(learn, schema)
     while count > 1:
         sums = sums.groupBy("block", F.expr(f"shard DIV {_SUMMED_TOGETHER}")).applyInArrow(_sum_blocks, schema)
         count = math.ceil(count / _SUMMED_TOGETHER)
@@ -145,7 +145,7 @@ def train_language_model(docs: DataFrame, settings: LanguageModelSettings | None
     stored = materialize(encoded.selectExpr("*", f"pmod(shiftright(hash, 32), {settings.rounds}) AS part"), ["part"])
     count = max(1, math.ceil(total / settings.rounds / settings.shard_tokens))
     for part in range(settings.rounds):
-        shards = stored.where(f"part = {part}").distinct().selectExpr(f"pmod(hash, {count}) AS shard", "ids")
+        shards = stored.where(f"part = {part}").distinct().selectExpr(f"int(pmod(hash, {count})) AS shard", "ids")
         model = _train_round(shards, count, model, settings)
     return model
 

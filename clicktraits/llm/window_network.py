@@ -13,13 +13,19 @@ import numpy as np
 _STEP_FLOOR = 1e-3
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Turn each column of ``logits`` into probabilities, in place, and return the log-probabilities of ``targets``."""
+def _log_softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The log-probability of each column's row ``targets``. Overwrites ``logits``."""
     logits -= logits.max(axis=0)
-    chosen = logits[targets, np.arange(len(targets))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    return chosen - np.log(totals)
+    chosen = logits.take(targets.astype(np.intp) * len(targets) + np.arange(len(targets)))
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _softmax_errors(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The gradient of minus ``_log_softmax``, in place of ``logits``."""
+    logits -= logits.max(axis=0)
+    logits *= 1 / np.exp(logits, out=logits).sum(axis=0)
+    logits[targets, np.arange(len(targets))] -= 1
+    return logits
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,11 @@ class WindowNetwork:
 
     def _encode(self, layers: list[np.ndarray], stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """The neighbours of ``places``, their embeddings, and the hidden units followed by a constant 1."""
-        neighbours = stream.take(places[:, None] + np.r_[-self.radius : 0, 1 : self.radius + 1])
+        steps = (step for step in range(-self.radius, self.radius + 1) if step)
+        neighbours = np.stack([stream.take(places + step) for step in steps], axis=1)
         inputs = layers[0].take(neighbours, axis=0).reshape(len(places), -1)
-        units = np.ones((len(places), self.hidden + 1), np.float32)
-        np.maximum(inputs @ layers[1], 0, out=units[:, :-1])
+        units = np.maximum(inputs @ np.pad(layers[1], [(0, 0), (0, 1)]), 0)
+        units[:, -1] = 1
         return neighbours, inputs, units
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
@@ -88,7 +95,7 @@ class WindowNetwork:
         _, _, units = self._encode(layers, stream, places[order])
         totals, result = np.zeros(len(places)), np.empty(len(places))
         for layer, rows, examples, right in self._choices(stream[places[order]]):
-            totals[examples] += _softmax(layers[layer][rows] @ units[examples].T, right)
+            totals[examples] += _log_softmax(layers[layer][rows] @ units[examples].T, right)
         result[order] = totals
         return result
 
@@ -100,9 +107,7 @@ class WindowNetwork:
         neighbours, inputs, units = self._encode(layers, stream, places)
         back = np.zeros_like(units)
         for layer, rows, examples, right in self._choices(stream[places]):
-            errors = layers[layer][rows] @ units[examples].T
-            _softmax(errors, right)
-            errors[right, np.arange(len(right))] -= 1
+            errors = _softmax_errors(layers[layer][rows] @ units[examples].T, right)
             slopes[layer][rows] = errors @ units[examples]
             back[examples] += errors.T @ layers[layer][rows]
         back = (back * (units > 0))[:, :-1]
