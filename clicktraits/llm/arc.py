@@ -14,12 +14,14 @@ _MIDDLE_FIELDS = {
     1: rb"(?P<ip>\S+) (?P<date>\d{4,17}) (?P<mime>.+)",
     2: rb"(?P<ip>\S+) (?P<date>\d{4,17}) (?P<mime>.+) (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) \S+ \S+",
 }
+# Old crawlers left spaces in URLs, so the URL takes all that the other fields do not need.
 _HEADER_LINES = {
-    version: re.compile(rb"(?P<url>.+?) " + fields + rb" (?P<length>\d{1,10})\r?\n")
+    version: re.compile(rb"(?P<url>.+) " + fields + rb" (?P<length>\d{1,10})\r?\n")
     for version, fields in _MIDDLE_FIELDS.items()
 }
 _DESCRIPTION = b"filedesc:"
 _LONGEST_LINE = 1 << 20
+_BYTES_PER_READ = 8 << 20
 _HEADERS_END = re.compile(rb"\r?\n\r?\n")
 
 
@@ -56,6 +58,15 @@ def uncompressed(source: BinaryIO) -> BinaryIO:
     return gzip.GzipFile(fileobj=buffered) if buffered.peek(2).startswith(b"\x1f\x8b") else buffered
 
 
+def read_declared(stream: BinaryIO, length: int) -> bytes:
+    """``length`` bytes, or all that are left. They are read in parts, so that a damaged length reserves no memory."""
+    parts = []
+    while length and (part := stream.read(min(length, _BYTES_PER_READ))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _iso_date(digits: str) -> str:
     """Old crawlers wrote more or fewer than 14 digits. Missing ones mean the start of the period."""
     full = digits + "00000101000000"[len(digits) :]
@@ -74,7 +85,7 @@ def _parse(stream: BinaryIO, line: bytes, offset: int, version: int | None) -> A
     declared = line.rsplit(b" ", 1)[-1].strip()
     if not declared.isdigit() or len(declared) > 10:
         raise ValueError("the header line declares no length")
-    content = stream.read(int(declared))
+    content = read_declared(stream, int(declared))
     if len(content) < int(declared):
         raise ValueError(f"{int(declared)} bytes are declared, but {len(content)} are left")
     if line.startswith(_DESCRIPTION):

@@ -10,6 +10,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktraits.functions.sql import listed
-from clicktraits.llm.arc import ArcRecord, DamagedArchive, read_records, split_http, uncompressed
+from clicktraits.llm.arc import ArcRecord, DamagedArchive, read_declared, read_records, split_http, uncompressed
 from clicktraits.llm.task_files import create_file, list_files, new_output_folder, open_file
 from clicktraits.operators.joins import lookup
 from clicktraits.sources import files
@@ -35,6 +36,7 @@ _RECORD = (
 )
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
+_MANDATORY_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
 _BLANKS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -191,6 +193,18 @@ def convert_arc(
     return write_table(written, warc_folder, MANIFEST, overwrite=False)
 
 
+def _named_fields(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the next blank line, by lower-case name. An indented line continues the field before it."""
+    fields, name = {}, None
+    while line := stream.readline().decode(errors="replace").rstrip():
+        if name and line[0] in " \t":
+            fields[name] = f"{fields[name]} {line.lstrip()}".lstrip()
+        else:
+            spelling, _, value = line.partition(":")
+            fields[name := spelling.lower()] = value.lstrip()
+    return fields
+
+
 def _warc_rows(uri: str) -> Iterator[dict]:
     with open_file(uri) as source:
         stream = uncompressed(source)
@@ -199,11 +213,10 @@ def _warc_rows(uri: str) -> Iterator[dict]:
                 continue
             if not line.startswith(b"WARC/"):
                 raise DamagedArchive(f"{uri} holds something other than a WARC record")
-            fields = {}
-            while field := stream.readline().decode(errors="replace").strip():
-                name, _, value = field.partition(":")
-                fields[name.lower()] = value.strip()
-            block = stream.read(length := int(fields["content-length"]))
+            fields = _named_fields(stream)
+            if not (fields.keys() >= _MANDATORY_FIELDS and fields["content-length"].isdecimal()):
+                raise DamagedArchive(f"{uri} has a record without an id, type, date or valid length")
+            block = read_declared(stream, length := int(fields["content-length"]))
             if len(block) < length:
                 raise DamagedArchive(f"{uri} ends within a record")
             is_http = fields.get("content-type", "").startswith("application/http")

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -77,6 +78,43 @@ def test_damage_is_named(data, reason):
         list(read_records(io.BytesIO(data)))
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_number_between_spaces_in_a_url_is_not_the_date(version):
+    url = "http://a.example/annual report 1996 final.html"
+    _, page = read_records(io.BytesIO(description(version) + record(url.encode(), b"x", version)))
+    assert (page.url, page.ip, page.date, page.mime) == (url, "192.0.2.1", "1997-01-02T03:04:05Z", "text/html; x=y")
+
+
+def test_a_damaged_length_reserves_no_memory():
+    data = description(1) + b"http://a.example/ 192.0.2.1 19970102030405 text/html 3000000000\nx\n"
+    tracemalloc.start()
+    try:
+        with pytest.raises(DamagedArchive, match="3000000000 bytes are declared, but 2"):
+            list(read_records(io.BytesIO(data)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+
+
+def warc_file(folder, fields: bytes) -> str:
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2001-01-01T00:00:00Z\r\n"
+    (folder / "other.warc").write_bytes(head + fields + b"\r\nabc\r\n\r\n")
+    return (folder / "other.warc").as_uri()
+
+
+def test_a_warc_field_may_continue_on_the_next_line(tmp_path):
+    fields = b"WARC-Target-URI:\r\n http://a.example/\r\nContent-Length: 3\r\nX-Note: not the\r\n\tContent-Length: 9\r\n"
+    (row,) = warc._warc_rows(warc_file(tmp_path, fields))
+    assert (row["url"], row["payload"]) == ("http://a.example/", b"abc")
+
+
+@pytest.mark.parametrize("fields", [b"", b"Content-Length: -1\r\n", b"Content-Length: many\r\n"])
+def test_a_warc_record_without_a_valid_length_is_damage(tmp_path, fields):
+    with pytest.raises(DamagedArchive, match="other.warc has a record without"):
+        list(warc._warc_rows(warc_file(tmp_path, fields)))
+
+
 def test_the_payload_starts_after_the_first_blank_line():
     assert split_http(b"HTTP/1.0 200 OK\n\n\n\nx") == (b"HTTP/1.0 200 OK\n\n", b"\n\nx")
     assert split_http(b"<html>\n\nx") == (b"", b"<html>\n\nx")
