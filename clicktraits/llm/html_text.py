@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import zip_longest
+from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ _BLOCK_DISPLAYS = {"block", "flex", "grid", "list-item", "table", "table-row"}
 _INDENTED = {"blockquote": "  ", "dd": "  "}
 _KEPT_SPACE = {"pre": "pre", "textarea": "pre", "xmp": "pre"}
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
+_GROUP_ORDER = {"thead": -1, "tfoot": 1}
 _COLUMN_GAP = 2
 
 # Cells that are wider, or start further right, are written whole but do not push the cells of other rows aside.
@@ -122,6 +124,8 @@ def _lay_out(node: Element | str, flow: _Flow, outer: _Inherited) -> None:
         children = _elements(node, {"summary"})[:1]
     elif node.tag in _KEPT_SPACE and children and isinstance(children[0], str):
         children = [children[0].removeprefix("\n"), *children[1:]]
+    if node.style.get("display") == "table-cell":
+        children = [" ", *children, " "]
     for child in _elements(node, {"caption"}) if node.tag == "table" else children:
         _lay_out(child, flow, inherited)
     if node.tag == "table":
@@ -145,7 +149,8 @@ class _Cell:
 def _rows(group: Element, inherited: _Inherited) -> Iterator[list[_Cell]]:
     """The cells of each row of a table, placed in the columns that no cell from a row above still spans."""
     taken_until: dict[int, int] = {}
-    for index, row in enumerate(_elements(group, ROW_GROUPS | {"tr"})):
+    top_down = sorted(_elements(group, ROW_GROUPS | {"tr"}), key=lambda part: _GROUP_ORDER.get(part.tag, 0))
+    for index, row in enumerate(top_down):
         within = _inherit(row, inherited)
         if row.tag in ROW_GROUPS:
             yield from _rows(row, within)
@@ -164,19 +169,28 @@ def _rows(group: Element, inherited: _Inherited) -> Iterator[list[_Cell]]:
         yield cells
 
 
+def _width(text: str) -> int:
+    """The columns that a line short enough to be aligned fills: two per wide character, none per combining mark."""
+    if text.isascii() or len(text) > _WIDEST_COLUMN:
+        return len(text)
+    return sum(2 if east_asian_width(char) in ("W", "F") else 1 for char in text if not combining(char))
+
+
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
     widths = [0] * _ALIGNED_COLUMNS
     for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.stop - cell.first):
-        needed = max(map(len, cell.lines), default=0)
+        needed = max(map(_width, cell.lines), default=0)
         if 0 < needed <= _WIDEST_COLUMN and cell.stop <= _ALIGNED_COLUMNS:
             widths[cell.stop - 1] += max(0, needed + _COLUMN_GAP - sum(widths[cell.first : cell.stop]))
     for row in rows:
         for texts in zip_longest(*(cell.lines for cell in row)):
-            line = ""
+            line, surplus = "", 0
             for cell, text in zip(row, texts, strict=True):
                 if text:
-                    room = max(sum(widths[cell.first : cell.stop]) - _COLUMN_GAP, 1)
-                    line = line.ljust(sum(widths[: cell.first])) + f"{text:{cell.align}{room}}" + " " * _COLUMN_GAP
+                    start, own_surplus = sum(widths[: cell.first]) - surplus, _width(text) - len(text)
+                    room = max(sum(widths[cell.first : cell.stop]) - _COLUMN_GAP - own_surplus, 1)
+                    line = line.ljust(start) + f"{text:{cell.align}{room}}" + " " * _COLUMN_GAP
+                    surplus += own_surplus
             yield line.rstrip()
 
 

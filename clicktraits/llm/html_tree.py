@@ -66,16 +66,24 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("body")]
 
-    def _end(self, tags: frozenset[str] | set[str], limits: frozenset[str], outermost: bool = False) -> bool:
+    def _end(self, tags: frozenset[str] | set[str], limits: frozenset[str], outermost: bool = False) -> list[Element]:
+        """End an open element of ``tags``, and return it with those that were open inside it."""
         found = 0
         for depth in range(len(self.open) - 1, 0, -1):
             if (tag := self.open[depth].tag) in tags:
                 found = depth
             if tag in limits or (found and not outermost):
                 break
-        if found:
-            del self.open[found:]
-        return bool(found)
+        if not found:
+            return []
+        self.open, ended = self.open[:found], self.open[found:]
+        return ended
+
+    def _end_inline(self, tag: str) -> None:
+        """Blocks that were opened inside an inline element stay open, unless that element would go on hiding them."""
+        ended = self._end({tag}, _SCOPES)
+        if len(ended) > 1 and ended[0].displayed and "visibility" not in ended[0].style:
+            self.open += [element for element in ended if element.tag in BLOCKS]
 
     def _attach(self, node: Element | str) -> None:
         """Content that stands in a table but in none of its cells is moved in front of the table."""
@@ -93,10 +101,10 @@ class _TreeBuilder(HTMLParser):
         stray = tag in _TABLE_PARTS and not any(element.tag == "table" for element in self.open)
         if stray or (too_deep and tag == "table"):
             tag = "div"
-        if tag == "table" and self.open[-1].tag in _BETWEEN_CELLS:
-            self.handle_endtag(tag)
         if tag in BLOCKS:
             self._end({"p"}, _SCOPES)
+        if tag == "table" and self.open[-1].tag in _BETWEEN_CELLS:
+            self.handle_endtag(tag)
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag], outermost=True)
         if tag in CELLS and self.open[-1].tag != "tr":
@@ -113,6 +121,8 @@ class _TreeBuilder(HTMLParser):
             self.handle_starttag(tag, [])
         elif tag == "table" or tag in _TABLE_PARTS:
             self._end({tag}, _tags("table"))
+        elif tag not in BLOCKS and tag not in _SCOPES:
+            self._end_inline(tag)
         elif not self._end(HEADINGS if tag in HEADINGS else {tag}, _SCOPES) and tag == "p":
             self._attach(Element("p"))
 

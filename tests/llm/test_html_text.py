@@ -31,12 +31,21 @@ LAYOUTS = {
     ),
     "nested_table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
     "stray_table_text": ("<table>x<tr><td>a</td>y</table><td>b", "xy\n\na\n\nb"),
+    "table_in_stray_paragraph": ("<table><p>a<table>b", "a\n\nb"),
     "head": ("<head><title>t</title><style>p{}</style><script>var p='</p>'</script><body>a<!-- b --><![if x]>", "a"),
     "unclosed_head": ("<html><head><meta charset=x><p>a", "a"),
     "hidden": ("a<p hidden>b<p>c<i style='color:red; DISPLAY: none'>d<b>e</b></i><template>f</template>", "a\n\nc"),
     "visibility": ("a<span style='visibility:hidden'>b<b style='visibility:visible'>c</b></span>", "a c"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
+    "misnested_inline": ("<b><p>un</b>broken</p>a<font><ul><li>b</font><li>c</ul>", "unbroken\n\na\n\n* b\n* c"),
+    "misnested_hidden": ("a<span><div hidden>b</span>c</div>d", "ad"),
+    "footer_before_body": ("<table><tfoot><td>sum<tbody><td>a<tr><td>b<thead><td>name</table>", "name\na\nb\nsum"),
+    "wide_and_combining": (
+        "<table><tr><td>東京<td>a<td>x<tr><td>Ze\u0301<td align=right>京<td>y<tr><td>Paris<td>bcd<td>z</table>",
+        "東京   a    x\nZe\u0301      京  y\nParis  bcd  z",
+    ),
+    "styled_cells": ("<div style='display:table-cell'>a</div><div style='display:table-cell'>b</div>c", "a b c"),
     "not_markup": ("1 < 2 & 3 > 2</b></table>", "1 < 2 & 3 > 2"),
 }
 
