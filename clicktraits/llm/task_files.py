@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -39,6 +39,12 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     file_system.create_dir(folder)
     draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
