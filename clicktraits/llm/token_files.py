@@ -50,9 +50,14 @@ class TokenFile:
         index_bytes, table_bytes = 8 * (blocks + 1), documents * _DOCUMENT.itemsize
         self.block_starts = np.frombuffer(source.read_at(index_bytes, end - table_bytes - index_bytes), "<i8")
         self.documents = np.frombuffer(source.read_at(table_bytes, end - table_bytes), _DOCUMENT)
+        self.n_tokens = int(self.documents["n_tokens"].sum())
 
     def ids(self, start: int, stop: int) -> np.ndarray:
-        """The ids at positions ``start`` up to ``stop`` of this file, of which there must be at least one."""
+        """The ids at positions ``start`` up to ``stop`` of this file. What fills up the last block is no id."""
+        if not 0 <= start <= stop <= self.n_tokens:
+            raise IndexError(f"{start} to {stop} is not a range of the file's {self.n_tokens} ids")
+        if start == stop:
+            return np.empty(0, np.uint32)
         first = start // BLOCK
         bounds = self.block_starts[first : (stop - 1) // BLOCK + 2]
         data = np.frombuffer(self._source.read_at(bounds[-1] - bounds[0], bounds[0]), np.uint8)

@@ -107,6 +107,9 @@ def test_a_full_file_is_followed_by_another_and_each_can_be_read_anywhere(spark,
         with pa.OSFile(str(tmp_path / entry.file)) as source:
             assert source.size() == entry.n_bytes
             assert TokenFile(source).ids(250, 700).tolist() == stream[entry.start + 250 : entry.start + 700]
+            assert TokenFile(source).ids(BLOCK, BLOCK).tolist() == []
+            with pytest.raises(IndexError, match=f"{entry.n_tokens} ids"):
+                TokenFile(source).ids(0, entry.n_tokens + 1)
     with pytest.raises(ValueError, match="not a complete"):
         TokenFile(pa.BufferReader(Path(tmp_path / manifest[0].file).read_bytes()[:-3]))
     with pytest.raises(FileExistsError):
