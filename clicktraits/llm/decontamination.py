@@ -8,6 +8,7 @@ document has one name twice.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,15 +94,26 @@ def _windows(templates: DataFrame, length: str, lengths: Iterable[int]) -> DataF
     return placed.selectExpr("*", f"CASE length {' '.join(hashes)} ELSE 0L END AS hash")
 
 
-def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The usable windows of every distinct item, with what fills their ``slots``.
+def _readings(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The templates that a copy of an item can have, since what counts as a name depends on case.
 
-    Each item has a second ``reading`` with its names as plain words, which finds copies whose case has been changed.
+    Beside the item as written, one ``reading`` has its names as plain words. An item so short that all of it must
+    match has a third with the other case of its first word, which changes when it is quoted within a sentence.
     """
+    written, plain = (_templates(texts, "item", names) for names in (True, False))
+    first = "CASE WHEN token = '<name>' THEN words[0] WHEN startswith(token, '<') THEN token ELSE '<name>' END"
+    short = written.where(f"size(template) <= {max(settings.window, settings.min_covered)}")
+    quoted = short.withColumn("template", F.expr(f"transform(template, (token, at) -> if(at = 0, {first}, token))"))
+    numbered = (rows.withColumn("reading", F.lit(number)) for number, rows in enumerate((written, plain, quoted)))
+    return reduce(DataFrame.union, numbered)
+
+
+def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The usable windows of every ``reading`` of every distinct item, with what fills their ``slots``."""
     item = f"struct(CAST(item_id AS BIGINT) AS item_id, xxhash64({TEXT})) AS item"
     texts = items.selectExpr(item, f"{TEXT} AS text").distinct()
-    named, plain = (_templates(texts, "item", names).withColumn("reading", F.lit(names)) for names in (True, False))
-    windows = _windows(named.union(plain), f"least(size(template), {settings.window})", range(1, settings.window + 1))
+    readings = _readings(texts, settings)
+    windows = _windows(readings, f"least(size(template), {settings.window})", range(1, settings.window + 1))
     slot = "if(startswith(template[at], '<'), template[at] || words[at], NULL)"
     slots = f"transform(sequence(place, place + length - 1), at -> {slot}) AS slots"
     kept = windows.selectExpr("item", "reading", "hash", "place AS item_place", "size(template) AS item_tokens", slots)
