@@ -104,7 +104,7 @@ def warc_file(folder, fields: bytes) -> str:
 
 
 def test_a_warc_field_may_continue_on_the_next_line(tmp_path):
-    fields = b"WARC-Target-URI:\r\n http://a.example/\r\nContent-Length: 3\r\nX-Note: not the\r\n\tContent-Length: 9\r\n"
+    fields = b"WARC-Target-URI:\r\n http://a.example/\r\nContent-Length: 3\r\nX-Note: no\r\n\tContent-Length: 9\r\n"
     (row,) = warc._warc_rows(warc_file(tmp_path, fields))
     assert (row["url"], row["payload"]) == ("http://a.example/", b"abc")
 
