@@ -1,6 +1,7 @@
 """Finding benchmark items in documents, even with other numbers, names or units. Only built-in functions are used.
 
 Both sides become *templates*: lower-case words, with a typed placeholder for every number, unit and capitalised name.
+Neighbouring placeholders of one type are one *slot*, so "Tom has 3" and "Mary Jane has twenty-five" read the same.
 Windows of the templates are joined by hash. The hits at one shift between a document and an item form an *alignment*,
 which counts if it covers enough of the item and fills its slots consistently: where the item has "Tom" twice, the
 document has one name twice.
@@ -44,14 +45,19 @@ _CAPITALISED, _NOT_LOWER = r"^\p{Lu}\p{M}*\p{Ll}", r"^\P{Ll}"
 # This many tokens in a row without a lower-case word are text in title case, not names.
 _TITLE_RUN = 6
 
+_PLACEHOLDERS = ("<unit>", "<number>", "<name>")
+
+# The words of a window, as one array for each of its slots and plain words.
+_RUNS = "transform(sequence(1, length), n -> slice(words, bounds[n - 1] - bounds[0] + 1, bounds[n] - bounds[n - 1]))"
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
     """When an alignment counts.
 
-    ``window`` tokens are hashed together; a shorter item is one window. A window needs ``min_literals`` words that
-    are not placeholders. An alignment must cover ``min_covered`` tokens, or all that the item's windows cover. Its
-    consistency is the share of distinct slot fillings that a one-to-one renaming can explain.
+    ``window`` slots and plain words are hashed together; a shorter item is one window. A window needs
+    ``min_literals`` plain words. An alignment must cover ``min_covered`` of the item's tokens, or all that its windows
+    cover. Its consistency is the share of distinct slot fillings that a one-to-one renaming can explain.
     """
 
     window: int = 8
@@ -87,11 +93,25 @@ def _templates(rows: DataFrame, key: str, names: bool = True) -> DataFrame:
 
 
 def _windows(templates: DataFrame, length: str, lengths: Iterable[int]) -> DataFrame:
-    """A row for the ``place`` and ``hash`` of every window, for each of ``lengths`` that the SQL ``length`` gives."""
-    sized = templates.selectExpr("*", f"{length} AS length").where("length BETWEEN 1 AND size(template)")
-    placed = sized.selectExpr("*", "explode(sequence(0, size(template) - length)) AS place")
-    hashes = (f"WHEN {n} THEN xxhash64({listed(f'template[place + {step}]' for step in range(n))})" for n in lengths)
-    return placed.selectExpr("*", f"CASE length {' '.join(hashes)} ELSE 0L END AS hash")
+    """A row for the ``place`` and ``hash`` of every window, for each of ``lengths`` that the SQL ``length`` gives.
+
+    Places count slots and plain words. ``bounds`` has the token at which each of the window's begins, and then its
+    end. ``words`` and ``template`` are cut down to the window.
+    """
+    continues = "startswith(get(template, at), '<') AND get(template, at) = get(template, at - 1)"
+    starts = f"filter(sequence(0, size(template)), at -> ({continues}) IS NOT TRUE)"
+    merged = computed_once(templates, templates.columns, starts=starts).selectExpr("*", "size(starts) - 1 AS places")
+    sized = merged.selectExpr("*", f"{length} AS length").where("length BETWEEN 1 AND places")
+    hashes = (
+        f"WHEN {n} THEN xxhash64({listed(f'template[starts[place + {step}]]' for step in range(n))})" for n in lengths
+    )
+    own_tokens = "starts[place] + 1, starts[place + length] - starts[place]"
+    return sized.selectExpr("*", "explode(sequence(0, places - length)) AS place").selectExpr(
+        "* EXCEPT (words, template, starts, places)",
+        f"CASE length {' '.join(hashes)} ELSE 0L END AS hash",
+        "slice(starts, place + 1, length + 1) AS bounds",
+        *(f"slice({name}, {own_tokens}) AS {name}" for name in ("words", "template")),
+    )
 
 
 def _readings(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -108,24 +128,38 @@ def _readings(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
     return reduce(DataFrame.union, numbered)
 
 
-def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The usable windows of every ``reading`` of every distinct item, with what fills their ``slots``."""
-    item = f"struct(CAST(item_id AS BIGINT) AS item_id, xxhash64({TEXT})) AS item"
-    texts = items.selectExpr(item, f"{TEXT} AS text").distinct()
-    readings = _readings(texts, settings)
-    windows = _windows(readings, f"least(size(template), {settings.window})", range(1, settings.window + 1))
-    slot = "if(startswith(template[at], '<'), template[at] || words[at], NULL)"
-    slots = f"transform(sequence(place, place + length - 1), at -> {slot}) AS slots"
-    kept = windows.selectExpr("item", "reading", "hash", "place AS item_place", "size(template) AS item_tokens", slots)
-    usable = kept.where(f"size(filter(slots, slot -> slot IS NULL)) >= {settings.min_literals}")
-    places = "collect_set(item_place) OVER (PARTITION BY item, reading) AS places"
-    return usable.selectExpr("*", places).selectExpr(*usable.columns, f"{_covered('size(slots)')} AS coverable")
+def _distinct_items(items: DataFrame) -> DataFrame:
+    rows = items.selectExpr("CAST(item_id AS BIGINT) AS item_id", f"{TEXT} AS text").distinct()
+    return rows.selectExpr("*", "xxhash64(text) AS text_hash")
 
 
-def _covered(length: str) -> str:
-    """SQL for the number of tokens under the windows that start at ``places``."""
-    step = f"(seen, place) -> (seen.tokens + least(place - seen.place, {length}) AS tokens, place AS place)"
-    return f"aggregate(sort_array(places), (0 AS tokens, -{length} AS place), {step}, seen -> seen.tokens)"
+def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The usable windows of every ``reading`` of every distinct text of ``items``, with what fills their ``slots``.
+
+    A slot at an end of the item has an ``edge``: where its own words lie, as an index for ``slice``, in a filling
+    that runs on into the text around a copy.
+    """
+    copies = _distinct_items(items).groupBy("text_hash", "text").count()
+    texts = copies.selectExpr("struct(text_hash, count AS copies) AS item", "text")
+    readings = _readings(texts, settings).selectExpr("*", "size(template) AS item_tokens")
+    windows = _windows(readings, f"least(places, {settings.window})", range(1, settings.window + 1))
+    literals = reduce(lambda rest, kind: f"array_remove({rest}, {literal(kind)})", _PLACEHOLDERS, "template")
+    usable = windows.where(f"size({literals}) >= {settings.min_literals}")
+
+    stop_before = "lag(bounds[length]) OVER (PARTITION BY item, reading ORDER BY place)"
+    edge = "CASE WHEN bounds[n] = 0 THEN -size(run) WHEN bounds[n + 1] = item_tokens THEN 1 END"
+    kind = "template[bounds[n] - bounds[0]]"
+    slot = f"if(startswith({kind}, '<'), ({kind} AS kind, run AS words, {edge} AS edge), NULL)"
+    return usable.selectExpr("*", f"bounds[length] - greatest(bounds[0], {stop_before}) AS added").selectExpr(
+        "item",
+        "reading",
+        "hash",
+        "item_tokens",
+        "place AS item_place",
+        "(bounds[0] AS start, bounds[length] AS stop) AS span",
+        "sum(added) OVER (PARTITION BY item, reading) AS coverable",
+        f"transform({_RUNS}, (run, n) -> {slot}) AS slots",
+    )
 
 
 def _hits(docs: DataFrame, wanted: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -134,53 +168,77 @@ def _hits(docs: DataFrame, wanted: DataFrame, settings: TemplateSettings) -> Dat
     lengths = sorted(counts) or [settings.window]
 
     def windows_of(texts: DataFrame) -> DataFrame:
-        windows = _windows(_templates(texts, "row_key"), f"explode({array_of(map(str, lengths))})", lengths)
-        return windows.selectExpr("row_key", "hash", "place", "length", "slice(words, place + 1, length) AS fillings")
+        templates = _templates(texts, "row_key")
+        return _windows(templates, f"explode({array_of(map(str, lengths))})", lengths).drop("template")
 
     texts = key_and_text(docs)
     if sum(counts.values()) <= settings.broadcast_windows:
         return windows_of(texts).join(F.broadcast(wanted), "hash")
-    windows = F.collect_list(F.struct(*wanted.drop("hash").columns))
-    by_hash = materialize(wanted.groupBy("hash").agg(windows.alias("of")))
-    hot = HotKeys(texts, ["hash"], windows_of)
-    return lookup(windows_of(texts), by_hash, ["hash"], ["row_key"], hot, "inner").selectExpr("*", "inline(of)")
+    return lookup(windows_of(texts), wanted, ["hash"], ["row_key"], HotKeys(texts, ["hash"], windows_of), "inner")
+
+
+def _pairs() -> str:
+    """SQL for each ``slot`` of a hit with its ``filling``: word by word, or as wholes where their lengths differ.
+
+    A longer filling at an edge may include words from around the copy, so it is cut to size and is not ``sure``.
+    """
+
+    def zipped(own: str, found: str, sure: bool = True) -> str:
+        pair = f"(slot.kind || word AS slot, filling AS filling, {sure} AS sure)"
+        return f"zip_with({own}, {found}, (word, filling) -> {pair})"
+
+    of_slot = f"""CASE
+        WHEN slot IS NULL THEN NULL
+        WHEN size(run) = size(slot.words) THEN {zipped("slot.words", "run")}
+        WHEN size(run) > size(slot.words) AND slot.edge IS NOT NULL
+            THEN {zipped("slot.words", "slice(run, slot.edge, size(slot.words))", sure=False)}
+        ELSE {zipped("array(concat_ws(' ', slot.words))", "array(concat_ws(' ', run))")} END"""
+    return f"flatten(array_compact(zip_with(slots, {_RUNS}, (slot, run) -> {of_slot})))"
 
 
 def _matches(docs: DataFrame, items: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The best alignment that counts, per ``row_key`` and ``item_id``."""
-    pair = "(slot, filling) -> if(slot IS NULL, NULL, (slot AS slot, filling AS filling))"
-    hits = _hits(docs, materialize(item_windows(items, settings)), settings).withColumns(
-        {"shift": F.expr("place - item_place"), "pairs": F.expr(f"array_compact(zip_with(slots, fillings, {pair}))")}
+    """The best alignment that counts, per ``row_key`` and item text: its ``text_hash``, held by ``copies`` items."""
+    hits = _hits(docs, materialize(item_windows(items, settings)), settings).selectExpr(
+        "*",
+        "place - item_place AS shift",
+        f"{_pairs()} AS pairs",
+        "if(slots[0].edge < 0, greatest(bounds[0], bounds[1] + slots[0].edge), bounds[0]) AS first_token",
     )
-    alignments = hits.groupBy("row_key", "item", "reading", "shift", "length", "item_tokens", "coverable").agg(
-        *exprs("collect_set(item_place) AS places", "array_distinct(flatten(collect_set(pairs))) AS pairs")
+    alignments = hits.groupBy("row_key", "item", "reading", "shift", "item_tokens", "coverable").agg(
+        F.expr("sort_array(collect_set(span)) AS spans"),
+        F.expr("array_distinct(flatten(collect_set(pairs))) AS pairs"),
+        F.expr("min(first_token) AS first_token"),
     )
-    one_to_one = "least(size(array_distinct(pairs.slot)), size(array_distinct(pairs.filling)))"
-    measured = alignments.selectExpr(
+    cover = "(seen, span) -> (seen.tokens + span.stop - greatest(span.start, seen.stop) AS tokens, span.stop AS stop)"
+    one_to_one = "least(size(array_distinct(sure.slot)), size(array_distinct(sure.filling)))"
+    changed = "filter(pairs, pair -> NOT endswith(pair.slot, '>' || pair.filling))"
+    measured = alignments.selectExpr("*", "filter(pairs, pair -> pair.sure) AS sure").selectExpr(
         "*",
-        f"{_covered('length')} AS covered_tokens",
-        f"coalesce(try_divide({one_to_one}, size(pairs)), 1D) AS consistency",
-        "size(filter(pairs, pair -> NOT endswith(pair.slot, '>' || pair.filling))) AS changed_slots",
-        "shift + array_min(places) AS first_token",
+        f"aggregate(spans, (0 AS tokens, 0 AS stop), {cover}, seen -> seen.tokens) AS covered_tokens",
+        f"coalesce(try_divide({one_to_one}, size(sure)), 1D) AS consistency",
+        f"size(array_distinct({changed}.slot)) AS changed_slots",
     )
     enough = f"covered_tokens >= least({settings.min_covered}, coverable)"
     counted = measured.where(f"{enough} AND consistency >= {literal(float(settings.min_consistency))}")
     best = "min(struct(-covered_tokens AS rank, changed_slots, first_token, covered_tokens, item_tokens, consistency))"
-    per_item = counted.groupBy("row_key", "item.item_id").agg(F.expr(f"{best} AS best"))
-    return per_item.select("row_key", "item_id", "best.*").drop("rank")
+    per_item = counted.groupBy("row_key", "item").agg(F.expr(f"{best} AS best"))
+    return per_item.select("row_key", "item.*", "best.*").drop("rank")
 
 
 def find_items(docs: DataFrame, items: DataFrame, settings: TemplateSettings | None = None) -> DataFrame:
-    """One row for each distinct document and each of ``items`` (``item_id``, ``text``) that it holds.
+    """One row for each distinct document and each distinct row of ``items`` (``item_id``, ``text``) that it holds.
 
     Beside ``doc_id`` and ``item_id`` there are the alignment's ``first_token`` in the document, ``covered_tokens`` of
     the ``item_tokens``, ``consistency`` and ``changed_slots``, which is 0 for a plain copy. The widest alignment is
     reported; ties go to the least changed, then the earliest. Null and empty texts match nothing, on either side.
 
-    The items' windows are broadcast if they number at most ``broadcast_windows``, and only hits are then shuffled.
+    A text is searched for once, however many items have it. The items' windows are broadcast if they number at most
+    ``broadcast_windows``, and only hits are then shuffled.
     """
     matches = _matches(docs, items, settings or TemplateSettings())
-    return matches.select("row_key.doc_id", *matches.columns[1:])
+    ids = materialize(_distinct_items(items).drop("text"))
+    named = lookup(matches, ids, ["text_hash"], ["row_key"], how="inner")
+    return named.select("row_key.doc_id", "item_id", *matches.drop("row_key", "text_hash", "copies").columns)
 
 
 def _with_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
@@ -190,7 +248,7 @@ def _with_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, settings: TemplateSettings | None = None) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, whether it is ``contaminated``, and ``n_items`` and their ``covered_tokens``."""
-    totals = exprs("count(1) AS n_items", "sum(covered_tokens) AS covered_tokens")
+    totals = exprs("sum(copies) AS n_items", "sum(copies * covered_tokens) AS covered_tokens")
     findings = _matches(docs, items, settings or TemplateSettings()).groupBy("row_key").agg(*totals)
     flagged = _with_findings(materialize(key_and_text(docs).select("row_key")), findings, "left").fillna(0)
     return flagged.selectExpr("row_key.doc_id", "n_items > 0 AS contaminated", "n_items", "covered_tokens")
