@@ -34,18 +34,19 @@ _ESTIMATE_ONE_IN = 32
 _FINGERPRINTS_PER_TASK = 40_000
 
 
-def _distinct_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``row_key``, ``fingerprint`` and the number of equal rows, ``copies``."""
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``row_key``, ``fingerprint`` and ``copies``, the number of equal rows that lie in one partition."""
     folded = f"translate(text, '{ascii_uppercase}\\t\\n\\u000B\\u000C\\r', '{ascii_lowercase}     ')"
     words = computed_once(key_and_text(docs), ["row_key"], words=f"array_remove(split({folded}, ' '), '')")
     places = words.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) AS place")
     shingle = f"concat_ws(' ', {listed(f'get(words, place + {step})' for step in range(shingle_words))})"
     hashes = places.selectExpr("row_key", "place", f"if(size(words) = 0, 0L, xxhash64({shingle})) AS hash")
 
-    # One sum counts two bits, one in each half of a long.
+    # One sum counts two bits, one in each half of a long. The repeats of a row in all partitions could overflow that.
     half = BITS // 2
     sums = [f"sum(shiftrightunsigned(hash, {bit}) & {1 << half | 1}L) AS ones_{bit}" for bit in range(half)]
-    counts = hashes.groupBy("row_key").agg(*exprs("count(1) AS shingles", "count_if(place = 0) AS copies", *sums))
+    by_row = hashes.groupBy("row_key", F.spark_partition_id())
+    counts = by_row.agg(*exprs("count(1) AS shingles", "count_if(place = 0) AS copies", *sums))
     ones = (f"shiftright(ones_{bit % half}, {bit // half * half}) & {(1 << half) - 1}L" for bit in range(BITS))
     bits = f"transform({array_of(ones)}, (ones, bit) -> if(2 * ones > shingles, shiftleft(1L, bit), 0L))"
     return counts.selectExpr("row_key", f"aggregate({bits}, 0L, (a, b) -> a | b) AS fingerprint", "copies")
@@ -160,10 +161,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, segments: int = 3
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int, cell_size: int) -> DataFrame:
-    """``_distinct_fingerprints`` with ``root``, a fingerprint that stands for the row's group."""
+    """``_fingerprints`` with ``root``, a fingerprint that stands for the row's group."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    rows = materialize(_distinct_fingerprints(docs, shingle_words))
+    rows = materialize(_fingerprints(docs, shingle_words))
     distinct = materialize(rows.select("fingerprint").distinct())
     roots = connected_components(spanning_links(distinct, max_distance, segments, cell_size))
     rooted = lookup(rows, roots.toDF("fingerprint", "root"), ["fingerprint"], ["row_key"])

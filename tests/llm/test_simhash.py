@@ -105,6 +105,12 @@ def test_groups_of_odd_documents_and_near_copies(spark, both_plans):
     assert_rows(simhash.near_duplicate_groups(documents(spark, rows)), expected)
 
 
+def test_the_repeats_of_a_row_are_counted_per_partition(spark):
+    repeats = spark.range(0, 12, numPartitions=3).selectExpr("1 AS doc_id", "'one text in every row' AS text")
+    counted = rows_of(simhash._fingerprints(repeats, 4).select("fingerprint", "copies"))
+    assert counted == [(counted[0][0], 4)] * 3
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     dropped = [(7, prose(1, 80)), (None, None), (12, ""), (13, " \t\n\x0b\x0c\r ")]
     kept = [row for row in ODD_DOCUMENTS if row not in dropped]
