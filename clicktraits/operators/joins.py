@@ -18,7 +18,7 @@ def lookup(
     hot: HotKeys | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Join ``dimension``, which has one row per key, to ``facts``.
+    """Join ``dimension`` to ``facts``. A fact is repeated only if its key has several rows in ``dimension``.
 
     A dimension within the broadcast threshold is broadcast. Beyond it both sides are shuffled: the facts of each
     hot key are dealt into parts by the hash of ``spread_by``, and the key's dimension row is copied to every part.
