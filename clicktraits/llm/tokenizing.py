@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clicktraits.llm.batches import as_list, binary_runs, offsets_of, raw_bytes, slices
+from clicktraits.llm.batches import as_list, binary_runs, offsets_of, raw_bytes, release_memory, slices
 from clicktraits.llm.broadcasts import broadcast
 
 _CACHED_WORDS = 2_000_000
@@ -132,19 +132,27 @@ class Encoder:
             lengths += map(len, tokens)
         return binary_runs(np.concatenate(ids), offsets_of(lengths))
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        letters = "".join(map(chr, self._spellings)).strip()
+        plain = np.asarray(pc.match_substring_regex(words, f"^ ?[{letters}]+$" if letters else "^$"))
+        ids = pa.concat_arrays([self._tokenized(words.filter(plain == kind), kind) for kind in (False, True)])
+        return ids.take(np.argsort(np.argsort(plain, kind="stable"), kind="stable"))
+
     def _remember(self, words: list[pa.Array]) -> list[np.ndarray]:
         """Add those of ``words`` that are new to the cache, and return the place of each in it."""
         if len(self._words) > _CACHED_WORDS or self._words.nbytes + self._ids.nbytes > _CACHED_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
-        merged = pa.concat_arrays([self._words, *words]).dictionary_encode()
-        places = np.split(merged.indices.to_numpy(), np.cumsum([len(part) for part in (self._words, *words)]))[1:-1]
-        new = merged.dictionary[len(self._words) :].cast(pa.string())
-        letters = "".join(map(chr, self._spellings)).strip()
-        plain = np.asarray(pc.match_substring_regex(new, f"^ ?[{letters}]+$" if letters else "^$"))
-        ids = pa.concat_arrays([self._tokenized(new.filter(plain == kind), kind) for kind in (False, True)])
-        self._ids = pa.concat_arrays([self._ids, ids.take(np.argsort(np.argsort(plain, kind="stable"), kind="stable"))])
-        self._words = merged.dictionary
-        return places
+        merged = pa.concat_arrays(words).dictionary_encode()
+        release_memory()
+        # The cache is searched for the words at hand, and not the reverse, so that no hash table is of its size.
+        found, places = pc.index_in(self._words, merged.dictionary), np.full(len(merged.dictionary), -1, np.int32)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = merged.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        release_memory()
+        self._ids = pa.concat_arrays([self._ids, self._ids_of(new.cast(pa.string()))])
+        self._words = pa.concat_arrays([self._words, new])
+        return np.split(places[merged.indices.to_numpy()], np.cumsum([len(part) for part in words]))[:-1]
 
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, offsets = raw_bytes(texts)
