@@ -14,9 +14,14 @@ from clicktraits.llm.batches import binary_runs, raw_bytes, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text
 from clicktraits.llm.window_network import WindowNetwork
+from clicktraits.operators.joins import lookup
+from clicktraits.operators.skew import HotKeys
 from clicktraits.sources.scratch import materialize
 
-UNKNOWN = 0
+RARE = 0
+
+# A token that the corpus lacks is scored as if it had this count, which puts it below every token that was seen.
+UNSEEN_COUNT = 0.5
 
 _COUNTED_BYTES = 32 << 20
 _SCORED_PLACES = 16_000
@@ -26,13 +31,15 @@ _SUMMED_TOGETHER = 256
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """The ``vocabulary`` commonest tokens are known; the network sees ``radius`` tokens on each side.
+    """The network has an id for every token seen ``min_count`` times, and sees ``radius`` tokens on each side.
+
+    The default asks for about one occurrence for each parameter that a token has of its own.
 
     Training is one pass over every document, in which ``mask_rate`` of the tokens are masked and predicted. The pass
     has ``rounds`` parts. In each, shards of about ``shard_tokens`` learn side by side, and are then averaged.
     """
 
-    vocabulary: int = 8191
+    min_count: int = 30
     classes: int = 48
     radius: int = 2
     width: int = 12
@@ -44,37 +51,52 @@ class LanguageModelSettings:
     learning_rate: float = 0.05
     seed: int = 0
 
-    def __post_init__(self):
-        if not 0 <= self.vocabulary < (1 << 16) - 1:
-            raise ValueError("token ids have 16 bits, so vocabulary must be below 65535")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size follows from the settings alone. The ``unknown_types`` tokens outside ``tokens`` share one id."""
+    """A network over ``tokens``, and the table ``rare_counts`` of all others, whose counts sum to ``rare_total``.
+
+    The rare tokens share one id in the network, and divide its probability among them by their counts. Their table
+    is a scratch table, so the model lasts as long as that does.
+    """
 
     tokens: pa.Array
-    unknown_types: int
+    rare_counts: DataFrame | None
+    rare_total: int
     network: WindowNetwork
     parameters: np.ndarray
 
-    def stream(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``texts``, each text between edges, and the offset at which each text's leading edges start."""
-        words, offsets = split_words(texts, punctuation=True)
-        ids = (pc.index_in(words, self.tokens).fill_null(UNKNOWN - 1).to_numpy() + 1).astype(np.uint16)
+    def _with_edges(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = (pc.index_in(words, self.tokens).fill_null(RARE - 1).to_numpy() + 1).astype(np.uint32)
         ends = np.repeat(np.concatenate([offsets[:-1], offsets[1:]]), self.network.radius)
         return np.insert(ids, ends, self.network.edge), offsets + 2 * self.network.radius * np.arange(len(offsets))
 
-    def totals(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Per text, its tokens and their summed log-probabilities. An unknown token gets an even share of its id's."""
-        stream, offsets = self.stream(texts)
-        places = np.flatnonzero(stream != self.network.edge)
-        scores = np.where(stream == UNKNOWN, -math.log(self.unknown_types + 1), 0.0)
+    def stream(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``texts``, each text between edges, and the offset at which each text's leading edges start."""
+        return self._with_edges(*split_words(texts, punctuation=True))
+
+    def totals(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """Per text, its number of tokens, the summed log-probabilities of their ids, and its ``rare`` tokens."""
+        words, firsts = split_words(texts, punctuation=True)
+        stream, offsets = self._with_edges(words, firsts)
+        places, scores = np.flatnonzero(stream != self.network.edge), np.zeros(len(stream))
         for first in range(0, len(places), _SCORED_PLACES):
             some = places[first : first + _SCORED_PLACES]
-            scores[some] += self.network.log_probabilities(self.parameters, stream, some)
-        n_tokens = np.diff(offsets) - 2 * self.network.radius
-        return {"n_tokens": n_tokens, "log_likelihood": np.add.reduceat(scores, offsets[:-1])}
+            scores[some] = self.network.log_probabilities(self.parameters, stream, some)
+        rare = np.flatnonzero(stream[places] == RARE)
+        return {
+            "n_tokens": np.diff(firsts),
+            "of_ids": np.add.reduceat(scores, offsets[:-1]),
+            "rare": _tallies(words.take(rare), np.searchsorted(rare, firsts)),
+        }
+
+
+def _tallies(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """For each run of ``words``, a list of every distinct ``token`` and the ``times`` that it occurs."""
+    words, runs = words.dictionary_encode(), np.arange(len(offsets)) << 32
+    pairs, times = np.unique(np.repeat(runs[:-1], np.diff(offsets)) | words.indices.to_numpy(), return_counts=True)
+    tallies = pa.StructArray.from_arrays([words.dictionary.take(pairs.astype(np.int32)), times], ["token", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs, runs).astype(np.int32), tallies)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +109,14 @@ def _untrained(texts: DataFrame, settings: LanguageModelSettings) -> tuple[Langu
     """A model of the exact token frequencies of all ``texts``, and the number of tokens. Ties go by token."""
     partial = texts.select("text").mapInArrow(_count_tokens, "token BINARY, count BIGINT")
     counted = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
-    types, total = counted.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    known = counted.orderBy(F.desc("count"), "token").limit(settings.vocabulary).collect()
-    counts = np.array([total + 1 - sum(count for _, count in known), *(count for _, count in known)], np.float64)
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    common = F.col("count") >= settings.min_count
+    known = counted.where(common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    rare_total = total - int(known["count"].to_numpy().sum())
+    counts = np.append(rare_total + UNSEEN_COUNT, known["count"].to_numpy())
     network = WindowNetwork.for_counts(counts, settings.classes, settings.radius, settings.width, settings.hidden)
-    tokens = pa.array([token for token, _ in known], pa.binary())
-    return LanguageModel(tokens, types - len(known), network, network.initial_parameters(counts, settings.seed)), total
+    tokens, parameters = known["token"].combine_chunks(), network.initial_parameters(counts, settings.seed)
+    return LanguageModel(tokens.cast(pa.binary()), counted.where(~common), rare_total, network, parameters), total
 
 
 def _sum_blocks(parts: pa.Table) -> pa.Table:
@@ -107,7 +131,8 @@ def _train_round(shards: DataFrame, count: int, model: LanguageModel, settings:
     network, start = model.network, shards.sparkSession.sparkContext.broadcast(model.parameters)
 
     def learn(key: tuple, shard: pa.Table) -> pa.Table:
-        stream = raw_bytes(shard["ids"].combine_chunks().sort())[0].view(np.uint16)
+        distinct = shard.group_by(["hash", "ids"], use_threads=False).aggregate([])
+        stream = raw_bytes(distinct["ids"].combine_chunks().sort())[0].view(np.uint32)
         random = np.random.default_rng([settings.seed, key[0].as_py()])
         drawn = random.random(len(stream)) < settings.mask_rate
         masked = random.permutation(np.flatnonzero(drawn & (stream != network.edge)))
@@ -135,7 +160,7 @@ def train_language_model(docs: DataFrame, settings: LanguageModelSettings | None
     settings = settings or LanguageModelSettings()
     texts = id_and_text(docs)
     model, total = _untrained(texts, settings)
-    shared = broadcast(docs.sparkSession, model)
+    shared = broadcast(docs.sparkSession, replace(model, rare_counts=None, parameters=np.empty(0)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -145,22 +170,31 @@ def train_language_model(docs: DataFrame, settings: LanguageModelSettings | None
     stored = materialize(encoded.selectExpr("*", f"pmod(shiftright(hash, 32), {settings.rounds}) AS part"), ["part"])
     count = max(1, math.ceil(total / settings.rounds / settings.shard_tokens))
     for part in range(settings.rounds):
-        shards = stored.where(f"part = {part}").distinct().selectExpr(f"int(pmod(hash, {count})) AS shard", "ids")
+        shards = stored.where(f"part = {part}").selectExpr(f"int(pmod(hash, {count})) AS shard", "hash", "ids")
         model = _train_round(shards, count, model, settings)
     return model
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``, without a shuffle.
+    """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``. No text is shuffled, only rare tokens.
 
     Every token is masked in turn, and the natural logarithms of the probabilities are summed. The perplexity is per
     token, so lower means more like the corpus. A text without tokens has the sum 0 and a null perplexity.
     """
-    shared = broadcast(docs.sparkSession, model)
+    shared = broadcast(docs.sparkSession, replace(model, rare_counts=None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield pa.record_batch({"doc_id": batch["doc_id"], **shared.value.totals(batch["text"])})
 
-    totals = id_and_text(docs).mapInArrow(score, "doc_id BIGINT, n_tokens BIGINT, log_likelihood DOUBLE")
+    schema = "doc_id BIGINT, n_tokens BIGINT, of_ids DOUBLE, rare ARRAY<STRUCT<token: BINARY, times: BIGINT>>"
+    rows = materialize(id_and_text(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    rare = rows.selectExpr("row", "inline(rare)")
+    counted = lookup(rare, model.rare_counts, ["token"], ["row"], HotKeys(rare, ["token"]))
+    share = F.coalesce("count", F.lit(UNSEEN_COUNT)) / (model.rare_total + UNSEEN_COUNT)
+    # Decimals have the same sum in any order.
+    shares = counted.groupBy("row").agg(F.sum((F.log(share) * F.col("times")).cast("DECIMAL(26, 12)")).alias("of_rare"))
+    totals = rows.join(shares, "row", "left").selectExpr(
+        "doc_id", "n_tokens", "of_ids + coalesce(double(of_rare), 0) AS log_likelihood"
+    )
     return totals.selectExpr("*", "exp(try_divide(-log_likelihood, n_tokens)) AS perplexity")

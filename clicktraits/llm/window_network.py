@@ -1,16 +1,27 @@
 """A small network that predicts a token from the tokens on both sides of it.
 
 The neighbours' embeddings, side by side, feed one hidden layer. The output is a softmax over classes of tokens and
-another within the class (Goodman, 2001): exact probabilities at the cost of about the root of the vocabulary's size.
+another within the class (Goodman, 2001). In a wide class the second picks a run of tokens, which binary *forks* halve
+down to one (Morin and Bengio, 2005): exact probabilities at a cost that grows with the logarithm of the vocabulary.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 _STEP_FLOOR = 1e-3
+_WIDEST_SOFTMAX = 128
+
+
+def _add_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add ``values`` to ``rows`` of ``layer``, which may repeat, and return the distinct rows."""
+    cells = rows.astype(np.intp).reshape(-1, 1) * layer.shape[1] + np.arange(layer.shape[1])
+    np.add.at(layer.reshape(-1), cells.ravel(), values.ravel())
+    rows = np.sort(rows, axis=None).astype(np.intp)
+    return rows[np.diff(rows, prepend=-1) != 0]
 
 
 def _log_softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -52,6 +63,14 @@ class WindowNetwork:
     def edge(self) -> int:
         return self.class_starts[-1]
 
+    @cached_property
+    def depths(self) -> list[int]:
+        """For each class, the number of forks below its softmax.
+
+        A run's output is the row of its first token, and a fork's is that of the first token of its upper half.
+        """
+        return [((size - 1) // _WIDEST_SOFTMAX).bit_length() for size in np.diff(self.class_starts).tolist()]
+
     @property
     def shapes(self) -> list[tuple[int, int]]:
         """Embeddings, hidden layer, class outputs and token outputs. An output's last column is its bias."""
@@ -69,7 +88,12 @@ class WindowNetwork:
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, math.sqrt(2 / len(mixing)), mixing.shape)
         class_outputs[:, -1] = np.log(np.add.reduceat(counts, self.class_starts[:-1]))
-        token_outputs[:, -1] = np.log(counts)
+        for start, stop, depth in zip(self.class_starts, self.class_starts[1:], self.depths):
+            mass, biases = counts[start:stop], token_outputs[start:stop, -1]
+            for _ in range(depth):
+                biases[1::2] = np.log(mass[1::2] / mass[:-1:2])
+                mass, biases = np.add.reduceat(mass, np.arange(0, len(mass), 2)), biases[::2]
+            biases[:] = np.log(mass)
         return parameters
 
     def _encode(self, layers: list[np.ndarray], stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -85,42 +109,72 @@ class WindowNetwork:
         """Each softmax that sorted ``targets`` pass: its layer, its rows there, its examples and their right rows."""
         starts, firsts = self.class_starts, np.searchsorted(targets, self.class_starts).tolist()
         yield 2, slice(None), slice(None), np.repeat(np.arange(len(starts) - 1), np.diff(firsts))
-        for start, stop, first, end in zip(starts, starts[1:], firsts, firsts[1:]):
+        for start, stop, first, end, depth in zip(starts, starts[1:], firsts, firsts[1:], self.depths):
             if end > first and stop - start > 1:
-                yield 3, slice(start, stop), slice(first, end), targets[first:end] - start
+                yield 3, slice(start, stop, 1 << depth), slice(first, end), (targets[first:end] - start) >> depth
+
+    def _forks(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each level of forks that sorted ``targets`` pass: the rows, their examples, and 1 for the upper half."""
+        starts = np.array(self.class_starts)
+        sizes = np.diff(np.searchsorted(targets, starts))
+        start, stop, depth = (np.repeat(values, sizes) for values in (starts[:-1], starts[1:], self.depths))
+        for level in range(max(self.depths)):
+            halves = (targets - start) >> level
+            rows = start + ((halves | 1) << level)
+            examples = np.flatnonzero((depth > level) & (rows < stop))
+            yield rows[examples], examples, (halves[examples] & 1).astype(np.float32)
 
     def log_probabilities(self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each of ``places``, given its neighbours but never itself."""
-        layers, order = self.layers(parameters), np.argsort(stream[places], kind="stable")
+        layers, order = self.layers(parameters), np.argsort(stream[places])
         _, _, units = self._encode(layers, stream, places[order])
-        totals, result = np.zeros(len(places)), np.empty(len(places))
-        for layer, rows, examples, right in self._choices(stream[places[order]]):
+        targets, totals, result = stream[places[order]], np.zeros(len(places)), np.empty(len(places))
+        for layer, rows, examples, right in self._choices(targets):
             totals[examples] += _log_softmax(layers[layer][rows] @ units[examples].T, right)
+        for rows, examples, upper in self._forks(targets):
+            logits = np.einsum("ij,ij->i", layers[3].take(rows, axis=0), units.take(examples, axis=0))
+            totals[examples] += upper * logits - np.maximum(logits, 0) - np.log1p(np.exp(-np.abs(logits)))
         result[order] = totals
         return result
 
-    def gradient(self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The gradient of minus the summed ``log_probabilities``."""
-        places = places[np.argsort(stream[places], kind="stable")]
-        result = np.zeros_like(parameters)
-        layers, slopes = self.layers(parameters), self.layers(result)
+    def _fill_slopes(
+        self, layers: list[np.ndarray], slopes: list[np.ndarray], stream: np.ndarray, places: np.ndarray
+    ) -> list[np.ndarray]:
+        """Write the gradient into ``slopes``, which must be 0, and return the rows that it touches in each layer."""
+        places = places[np.argsort(stream[places])]
         neighbours, inputs, units = self._encode(layers, stream, places)
-        back = np.zeros_like(units)
-        for layer, rows, examples, right in self._choices(stream[places]):
+        targets, back, outputs = stream[places], np.zeros_like(units), [np.empty(0, np.intp)]
+        for layer, rows, examples, right in self._choices(targets):
             errors = _softmax_errors(layers[layer][rows] @ units[examples].T, right)
             slopes[layer][rows] = errors @ units[examples]
             back[examples] += errors.T @ layers[layer][rows]
+            if layer == 3:
+                outputs.append(np.arange(rows.start, rows.stop, rows.step))
+        for rows, examples, upper in self._forks(targets):
+            weights, own = layers[3].take(rows, axis=0), units.take(examples, axis=0)
+            errors = (0.5 + 0.5 * np.tanh(0.5 * np.einsum("ij,ij->i", weights, own)) - upper)[:, None]
+            outputs.append(_add_rows(slopes[3], rows, errors * own))
+            back[examples] += errors * weights
         back = (back * (units > 0))[:, :-1]
         slopes[1][:] = inputs.T @ back
-        cells = neighbours.astype(np.intp).reshape(-1, 1) * self.width + np.arange(self.width)
-        np.add.at(slopes[0].reshape(-1), cells.ravel(), (back @ layers[1].T).ravel())
+        embedded = _add_rows(slopes[0], neighbours, back @ layers[1].T)
+        return [embedded, np.arange(len(layers[1])), np.arange(len(layers[2])), np.concatenate(outputs)]
+
+    def gradient(self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The gradient of minus the summed ``log_probabilities``."""
+        result = np.zeros_like(parameters)
+        self._fill_slopes(self.layers(parameters), self.layers(result), stream, places)
         return result
 
     def descend(self, parameters: np.ndarray, stream: np.ndarray, batches: list[np.ndarray], rate: float) -> np.ndarray:
-        """New parameters after one AdaGrad step for each batch of places."""
-        parameters, squares = parameters.copy(), np.full_like(parameters, _STEP_FLOOR)
+        """New parameters after one AdaGrad step for each batch of places. A step visits only the rows it changes."""
+        parameters = parameters.copy()
+        layers, slopes = self.layers(parameters), self.layers(np.zeros_like(parameters))
+        squares = self.layers(np.full_like(parameters, _STEP_FLOOR))
         for places in batches:
-            slope = self.gradient(parameters, stream, places)
-            squares += slope * slope
-            parameters -= rate * slope / np.sqrt(squares)
+            for layer, rows in enumerate(self._fill_slopes(layers, slopes, stream, places)):
+                slope = slopes[layer].take(rows, axis=0)
+                squares[layer][rows] = summed = squares[layer].take(rows, axis=0) + slope * slope
+                layers[layer][rows] = layers[layer].take(rows, axis=0) - rate * slope / np.sqrt(summed)
+                slopes[layer][rows] = 0
         return parameters

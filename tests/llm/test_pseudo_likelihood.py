@@ -2,13 +2,15 @@
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicktraits.llm import pseudo_likelihood, queries
+from clicktraits.llm import pseudo_likelihood, queries, window_network
+from clicktraits.llm.batches import split_words
 from clicktraits.llm.pseudo_likelihood import LanguageModelSettings, score_pseudo_likelihood, train_language_model
 from clicktraits.llm.window_network import WindowNetwork
 from tests.comparing import rows_of, run_sql
@@ -16,7 +18,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents
 
 COUNTS = np.array([90.0, 40, 9, 7, 5, 3, 2, 1, 1])
 NETWORK = WindowNetwork.for_counts(COUNTS, classes=3, radius=2, width=3, hidden=4)
-SMALL = LanguageModelSettings(vocabulary=20, classes=4, rounds=2, shard_tokens=12_000, batch_size=32, learning_rate=0.2)
+SMALL = LanguageModelSettings(classes=4, rounds=2, shard_tokens=12_000, batch_size=32, learning_rate=0.2)
 
 
 def counting(seed: int) -> list[str]:
@@ -69,6 +71,44 @@ def test_the_gradient_matches_finite_differences(parameters):
     np.testing.assert_allclose(NETWORK.gradient(parameters, stream, places), slopes, atol=0.02)
 
 
+def test_forks_keep_probabilities_gradients_and_steps_exact(monkeypatch):
+    monkeypatch.setattr(window_network, "_WIDEST_SOFTMAX", 2)
+    network = WindowNetwork((0, 2, 9), radius=2, width=3, hidden=4)
+    assert network.depths == [0, 2]
+    stream = np.array([[9, 1, token, 8, 3] for token in range(9)], np.uint32).ravel()
+    places, start = np.arange(2, len(stream), 5), network.initial_parameters(COUNTS, 0)
+
+    def logs(at: np.ndarray) -> np.ndarray:
+        return network.log_probabilities(at, stream, places)
+
+    np.testing.assert_allclose(np.exp(logs(start)), COUNTS / COUNTS.sum(), rtol=1e-5)
+    at = np.random.default_rng(0).normal(size=len(start))
+    assert np.exp(logs(at)).sum() == pytest.approx(1)
+    slopes = [(logs(at - nudge) - logs(at + nudge)).sum() / 2e-6 for nudge in 1e-6 * np.eye(len(at))]
+    np.testing.assert_allclose(network.gradient(at, stream, places), slopes, atol=1e-5)
+
+    batches, expected, squares = [places, places[:2], places[5:]], at, 1e-3
+    for batch in batches:
+        slope = network.gradient(expected, stream, batch)
+        squares = squares + slope**2
+        expected = expected - 0.1 * slope / np.sqrt(squares)
+    np.testing.assert_allclose(network.descend(at, stream, batches, 0.1), expected)
+
+
+def test_rare_words_are_as_likely_as_their_counts(spark, both_plans):
+    corpus = documents(spark, [(1, "the " * 40 + "often " * 8 + "once")])
+    docs = documents(spark, enumerate(["the often", "the once", "the never"]))
+    scores = score_pseudo_likelihood(docs, train_language_model(corpus, replace(SMALL, rounds=1)))
+    often, once, never = (row.log_likelihood for row in sorted(scores.collect()))
+    assert (often - once, once - never) == pytest.approx((math.log(8), math.log(2)), abs=1e-5)
+
+
+def test_every_common_word_has_its_own_id_however_many_there_are(spark):
+    text = " ".join(f"w{number}" for number in range(70_000))
+    model = train_language_model(documents(spark, [(1, text)] * 30), LanguageModelSettings(rounds=1))
+    assert sorted(model.stream(pa.array([text]))[0][2:-2]) == list(range(1, 70_001))
+
+
 def test_unseen_text_in_order_is_far_likelier_than_shuffled(spark, model):
     words = counting(200)
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, len(words))))]
@@ -87,12 +127,15 @@ def test_odd_documents_sum_the_scores_of_their_own_tokens(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     model = train_language_model(docs, replace(SMALL, rounds=1, batch_size=512))
     scores = sorted(rows_of(score_pseudo_likelihood(docs, model)), key=lambda row: repr(row[:2]))
-    expected = []
+    words = {text: split_words(pa.array([text or ""]), punctuation=True)[0].to_pylist() for _, text in ODD_DOCUMENTS}
+    counts = Counter(word for _, text in ODD_DOCUMENTS for word in words[text])
+    rare = {word: count for word, count in counts.items() if count < SMALL.min_count}
+    expected, mass = [], sum(rare.values()) + 0.5
     for doc_id, text in ODD_DOCUMENTS:
         stream, _ = model.stream(pa.array([text or ""]))
         places = np.arange(2, len(stream) - 2)
         known = model.network.log_probabilities(model.parameters, stream, places).sum() if len(places) else 0
-        total = known - np.count_nonzero(stream == 0) * math.log(model.unknown_types + 1)
+        total = known + sum(math.log(rare[word] / mass) for word in words[text] if word in rare)
         expected.append((doc_id, len(places), total, math.exp(-total / len(places)) if len(places) else None))
     assert scores == [pytest.approx(row) for row in sorted(expected, key=lambda row: repr(row[:2]))]
     assert {row[:2] for row in scores} >= {(11, 0), (12, 0), (13, 0), (14, 2), (15, 40_000 + 4_445), (16, 1)}
