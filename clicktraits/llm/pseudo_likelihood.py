@@ -35,7 +35,7 @@ class LanguageModelSettings:
 
     The default asks for about one occurrence for each parameter that a token has of its own.
 
-    Training is one pass over every document, in which ``mask_rate`` of the tokens are masked and predicted. The pass
+    Training is one pass over every document, in which every token is masked and predicted in turn. The pass
     has ``rounds`` parts. In each, shards of about ``shard_tokens`` learn side by side, and are then averaged.
     """
 
@@ -44,7 +44,6 @@ class LanguageModelSettings:
     radius: int = 2
     width: int = 12
     hidden: int = 15
-    mask_rate: float = 0.15
     rounds: int = 4
     shard_tokens: int = 3_000_000
     batch_size: int = 4096
@@ -134,8 +133,7 @@ def _train_round(shards: DataFrame, count: int, model: LanguageModel, settings:
         distinct = shard.group_by(["hash", "ids"], use_threads=False).aggregate([])
         stream = raw_bytes(distinct["ids"].combine_chunks().sort())[0].view(np.uint32)
         random = np.random.default_rng([settings.seed, key[0].as_py()])
-        drawn = random.random(len(stream)) < settings.mask_rate
-        masked = random.permutation(np.flatnonzero(drawn & (stream != network.edge)))
+        masked = random.permutation(np.flatnonzero(stream != network.edge))
         batches = [masked[first : first + settings.batch_size] for first in range(0, len(masked), settings.batch_size)]
         change = network.descend(start.value, stream, batches, settings.learning_rate) - start.value
         weighted = np.append(change, np.float32(1)) * len(masked)

@@ -109,6 +109,15 @@ def test_every_common_word_has_its_own_id_however_many_there_are(spark):
     assert sorted(model.stream(pa.array([text]))[0][2:-2]) == list(range(1, 70_001))
 
 
+def test_every_place_is_a_training_target(spark):
+    text, settings = " ".join(counting(0)), replace(SMALL, min_count=1, rounds=1, batch_size=512)
+    model = train_language_model(documents(spark, [(1, text)]), settings)
+    start = model.network.initial_parameters(np.array([0.5, *[25] * 12]), settings.seed)
+    stream, _ = model.stream(pa.array([text]))
+    expected = model.network.descend(start, stream, [np.arange(2, 302)], settings.learning_rate)
+    np.testing.assert_allclose(model.parameters, expected, atol=1e-3)
+
+
 def test_unseen_text_in_order_is_far_likelier_than_shuffled(spark, model):
     words = counting(200)
     rows = [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, len(words))))]
