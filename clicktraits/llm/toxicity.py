@@ -2,22 +2,28 @@
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import as_list, release_memory, scramble, slices, split_words
+from clicktraits.llm.batches import as_list, binary_runs, raw_bytes, scramble, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text, keep_by_text, labelled_texts
+from clicktraits.sources.scratch import materialize, scratch_scope
 
 # Features take some thirty times the memory of their text while they are made.
 _SLICE_BYTES = 1 << 19
 
+# About how many features an example has, which sizes the row groups that they are stored in.
+_USUAL_FEATURES = 1000
+
+# The coordinates of some examples, and their labels.
+Shard = tuple[list[np.ndarray], list[int]]
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
@@ -85,49 +91,46 @@ def _proximal_weights(z: np.ndarray, root_n: np.ndarray, settings: FtrlSettings)
     return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + root_n) / settings.alpha + settings.l2)
 
 
-def _can_gain_weight(examples: list[np.ndarray], settings: FtrlSettings) -> np.ndarray:
-    """Which coordinates occur often enough to pass the L1 penalty: no gradient is larger than its feature's value."""
-    most = np.iinfo(np.uint8).max
-    counts = np.zeros(settings.bias + 1, np.uint8)
-    for coordinates in examples:
-        counts[coordinates] = np.minimum(counts[coordinates], most - 1) + 1
-    for first in range(0, len(counts), 1 << settings.hash_bits):
-        too_few = int(settings.l1 / (settings.epochs * _values(first, settings)))
-        own = counts[first : first + (1 << settings.hash_bits)]
-        own[:] = own > min(too_few, most - 1)
-    return counts.view(bool)
+def _follow_shards(shards: Callable[[], Iterable[Shard]], settings: FtrlSettings) -> dict[str, np.ndarray]:
+    """``follow_the_leader`` with one state for all ``shards``, which are read anew, one at a time, in every epoch."""
+    z, root_n = np.zeros((2, settings.bias + 1), np.float32)
+    random = np.random.default_rng(settings.seed)
+    for _ in range(settings.epochs):
+        for examples, labels in shards():
+            for index in random.permutation(len(examples)):
+                own = examples[index].astype(np.intp)
+                values, old_z, old_root_n = _values(own, settings), z[own], root_n[own]
+                weights = _proximal_weights(old_z, old_root_n, settings)
+                gradient = (_sigmoid(weights @ values) - labels[index]) * values
+                root_n[own] = new_root_n = np.sqrt(old_root_n**2 + gradient**2)
+                z[own] = old_z + gradient - (new_root_n - old_root_n) / settings.alpha * weights
+    active = np.flatnonzero((z > settings.l1) | (z < -settings.l1))
+    return {"coordinate": active.astype(np.int32), "z": z[active], "root_n": root_n[active]}
 
 
 def follow_the_leader(examples: list[np.ndarray], labels: list[int], settings: FtrlSettings) -> dict[str, np.ndarray]:
-    """Update after every example, and return ``z`` and ``root_n`` of each ``coordinate`` whose weight is not 0.
+    """Update after every example, and return ``z`` and ``root_n`` of each ``coordinate`` whose weight is not 0."""
+    return _follow_shards(lambda: [(examples, labels)], settings)
 
-    Most coordinates are too rare for their weight ever to leave 0. They change nothing, so they get no state.
-    """
-    possible = _can_gain_weight(examples, settings)
-    coordinates = np.flatnonzero(possible).astype(np.int32)
-    places = [np.searchsorted(coordinates, example[possible[example]]).astype(np.int32) for example in examples]
-    all_values, (z, root_n) = _values(coordinates, settings), np.zeros((2, len(coordinates)), np.float32)
-    random = np.random.default_rng(settings.seed)
-    for _ in range(settings.epochs):
-        for index in random.permutation(len(examples)):
-            own = places[index].astype(np.intp)
-            values, old_z, old_root_n = all_values[own], z[own], root_n[own]
-            weights = _proximal_weights(old_z, old_root_n, settings)
-            gradient = (_sigmoid(weights @ values) - labels[index]) * values
-            root_n[own] = new_root_n = np.sqrt(old_root_n**2 + gradient**2)
-            z[own] = old_z + gradient - (new_root_n - old_root_n) / settings.alpha * weights
-    active = np.abs(z) > settings.l1
-    return {"coordinate": coordinates[active], "z": z[active], "root_n": root_n[active]}
-
-
-def _learn_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
-    order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
-    features = []
+
+def _hash_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
+    """Each distinct example's ``coordinates`` and ``label``, with a ``place`` that depends on the data alone."""
+    shard = shard.group_by(shard.column_names, use_threads=False).aggregate([])
+    shard, features = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), []
     for batch in slices(shard.to_batches(), "text", _SLICE_BYTES):
         row, coordinates = hashed_features(batch["text"], settings)
-        features += np.split(coordinates, np.searchsorted(row, np.arange(1, len(batch))))
-    labels = shard["label"].to_numpy()[order].tolist()
-    return pa.table(follow_the_leader([features[index] for index in order], labels, settings))
+        features.append(binary_runs(coordinates, np.searchsorted(row, np.arange(len(batch) + 1))))
+    columns = [shard["shard"], np.arange(len(shard)), shard["label"], pa.chunked_array(features)]
+    return pa.table(columns, names=["shard", "place", "label", "coordinates"])
+
+
+def _read_shard(hashed: DataFrame, number: int) -> Shard:
+    shard, examples = hashed.where(f"shard = {number}").toArrow(), []
+    for chunk in shard["coordinates"].chunks:
+        data, offsets = raw_bytes(chunk)
+        examples += [data[start:stop].view(np.int32) for start, stop in zip(offsets, offsets[1:])]
+    order = np.argsort(shard["place"].to_numpy())
+    return [examples[index] for index in order], shard["label"].to_numpy()[order].tolist()
 
 
 @dataclass(frozen=True)
@@ -163,25 +166,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of ``labelled_texts``. Equal rows count once.
 
-    Every shard learns on its own. The accumulators are averaged and pass the L1 threshold again, which removes what
-    only a few shards believed. Shards depend on the data alone, so any cluster gives the same model. Without labels,
-    every score is one half.
+    Tasks hash the shards side by side. One learner then takes them in turn, so a term's evidence adds up wherever
+    its examples lie. It holds a shard and two numbers per coordinate, and ``max_examples`` bounds its work. Shards
+    depend on the data alone, so any cluster gives the same model. Without labels, every score is one half.
     """
     settings = settings or FtrlSettings()
     examples = labelled_texts(docs, labels, label_column, settings.max_examples)
     shards = math.ceil((examples.agg(F.expr("sum(1 + octet_length(text))")).first()[0] or 1) / settings.shard_bytes)
 
-    def learn(shard: pa.Table) -> pa.Table:
-        accumulators = _learn_shard(shard, settings)
-        release_memory()
-        return accumulators
-
-    sharded = examples.distinct().selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard")
+    sharded = examples.selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard")
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
-    learned = by_shard.applyInArrow(learn, "coordinate INT, z FLOAT, root_n FLOAT")
-    merged = learned.groupBy("coordinate").agg((F.sum("z") / shards).alias("z"), F.avg("root_n").alias("root_n"))
-    kept = merged.where(F.abs("z") > settings.l1).toArrow().sort_by("coordinate")
-    coordinates, z, root_n = (column.to_numpy() for column in kept.columns)
+    schema = "shard INT, place BIGINT, label INT, coordinates BINARY"
+    with scratch_scope():
+        hashed = by_shard.applyInArrow(lambda shard: _hash_shard(shard, settings), schema)
+        stored = materialize(hashed, values_per_row=_USUAL_FEATURES)
+        learned = _follow_shards(lambda: (_read_shard(stored, number) for number in range(shards)), settings)
+    coordinates, z, root_n = learned["coordinate"], learned["z"].astype(float), learned["root_n"].astype(float)
     return ToxicityModel(coordinates, _proximal_weights(z, root_n, settings), settings)
 
 
