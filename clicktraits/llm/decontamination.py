@@ -5,6 +5,9 @@ Neighbouring placeholders of one type are one *slot*, so "Tom has 3" and "Mary J
 Windows of the templates are joined by hash. The hits at one shift between a document and an item form an *alignment*,
 which counts if it covers enough of the item and fills its slots consistently: where the item has "Tom" twice, the
 document has one name twice.
+
+An item with too few plain words for that, such as "What is 17 * 23?", is searched for *verbatim*: by its lower-case
+words, with its own numbers, units and names.
 """
 
 from collections.abc import Iterable
@@ -47,6 +50,9 @@ _TITLE_RUN = 6
 
 _PLACEHOLDERS = ("<unit>", "<number>", "<name>")
 
+# The number of the reading that has no placeholders.
+_VERBATIM = 3
+
 # The words of a window, as one array for each of its slots and plain words.
 _RUNS = "transform(sequence(1, length), n -> slice(words, bounds[n - 1] - bounds[0] + 1, bounds[n] - bounds[n - 1]))"
 
@@ -58,6 +64,8 @@ class TemplateSettings:
     ``window`` slots and plain words are hashed together; a shorter item is one window. A window needs
     ``min_literals`` plain words. An alignment must cover ``min_covered`` of the item's tokens, or all that its windows
     cover. Its consistency is the share of distinct slot fillings that a one-to-one renaming can explain.
+
+    An item of fewer than ``min_literals`` tokens in all, such as "the", matches only documents that hold no others.
     """
 
     window: int = 8
@@ -80,10 +88,19 @@ def _is_name(at: str) -> str:
     return f"tokens[{at}] RLIKE {literal(_CAPITALISED)} AND ({' OR '.join(runs)}) IS NOT TRUE"
 
 
+def _words(rows: DataFrame, key: str) -> DataFrame:
+    tokens = computed_once(rows, [key], tokens=f"regexp_extract_all(text, {literal(_TOKEN)}, 0)")
+    return computed_once(tokens, [key, "tokens"], words="transform(tokens, token -> lower(token))")
+
+
+def _verbatim(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``_templates``, but every word is plain. A mark keeps its windows from matching those of templates."""
+    return computed_once(_words(rows, key), [key, "words"], template="transform(words, word -> '=' || word)")
+
+
 def _templates(rows: DataFrame, key: str, names: bool = True) -> DataFrame:
     """``key``, the lower-case ``words`` of ``text``, and its ``template`` of the same length."""
-    tokens = computed_once(rows, [key], tokens=f"regexp_extract_all(text, {literal(_TOKEN)}, 0)")
-    words = computed_once(tokens, [key, "tokens"], words="transform(tokens, token -> lower(token))")
+    words = _words(rows, key)
     canonical = f"""CASE
         WHEN word IN ({listed(map(literal, UNITS))}) THEN '<unit>'
         WHEN word < 'A' OR word IN ({listed(map(literal, NUMBER_WORDS))}) THEN '<number>'
@@ -137,14 +154,19 @@ def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The usable windows of every ``reading`` of every distinct text of ``items``, with what fills their ``slots``.
 
     A slot at an end of the item has an ``edge``: where its own words lie, as an index for ``slice``, in a filling
-    that runs on into the text around a copy.
+    that runs on into the text around a copy. An item with no usable window as it is written has a verbatim reading.
     """
     copies = _distinct_items(items).groupBy("text_hash", "text").count()
     texts = copies.selectExpr("struct(text_hash, count AS copies) AS item", "text")
-    readings = _readings(texts, settings).selectExpr("*", "size(template) AS item_tokens")
-    windows = _windows(readings, f"least(places, {settings.window})", range(1, settings.window + 1))
+
+    def windows_of(readings: DataFrame) -> DataFrame:
+        sized = readings.selectExpr("*", "size(template) AS item_tokens")
+        return _windows(sized, f"least(places, {settings.window})", range(1, settings.window + 1))
+
     literals = reduce(lambda rest, kind: f"array_remove({rest}, {literal(kind)})", _PLACEHOLDERS, "template")
-    usable = windows.where(f"size({literals}) >= {settings.min_literals}")
+    usable = materialize(windows_of(_readings(texts, settings)).where(f"size({literals}) >= {settings.min_literals}"))
+    others = texts.join(usable.where("reading = 0").select("item").distinct(), "item", "left_anti")
+    usable = usable.unionByName(windows_of(_verbatim(others, "item").withColumn("reading", F.lit(_VERBATIM))))
 
     stop_before = "lag(bounds[length]) OVER (PARTITION BY item, reading ORDER BY place)"
     edge = "CASE WHEN bounds[n] = 0 THEN -size(run) WHEN bounds[n + 1] = item_tokens THEN 1 END"
@@ -164,15 +186,19 @@ def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 def _hits(docs: DataFrame, wanted: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The windows of documents joined to the ``wanted`` windows of items."""
-    counts = dict(wanted.groupBy(F.size("slots")).count().collect())
-    lengths = sorted(counts) or [settings.window]
+    counts = wanted.groupBy(F.col("reading") == _VERBATIM, F.size("slots")).count().collect()
+    lengths = sorted(length for verbatim, length, _ in counts if not verbatim) or [settings.window]
+    verbatim_lengths = sorted(length for verbatim, length, _ in counts if verbatim)
 
     def windows_of(texts: DataFrame) -> DataFrame:
-        templates = _templates(texts, "row_key")
-        return _windows(templates, f"explode({array_of(map(str, lengths))})", lengths).drop("template")
+        windows = _windows(_templates(texts, "row_key"), f"explode({array_of(map(str, lengths))})", lengths)
+        if verbatim_lengths:
+            fit = f"filter({array_of(map(str, verbatim_lengths))}, n -> n >= {settings.min_literals} OR n = places)"
+            windows = windows.unionByName(_windows(_verbatim(texts, "row_key"), f"explode({fit})", verbatim_lengths))
+        return windows.drop("template")
 
     texts = key_and_text(docs)
-    if sum(counts.values()) <= settings.broadcast_windows:
+    if sum(count for *_, count in counts) <= settings.broadcast_windows:
         return windows_of(texts).join(F.broadcast(wanted), "hash")
     return lookup(windows_of(texts), wanted, ["hash"], ["row_key"], HotKeys(texts, ["hash"], windows_of), "inner")
 
