@@ -2,15 +2,18 @@
 
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import as_list, binary_runs, raw_bytes, scramble, slices, split_words
+from clicktraits.llm.batches import as_list, binary_runs, raw_bytes, release_memory, scramble, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text, keep_by_text, labelled_texts
 from clicktraits.sources.scratch import materialize, scratch_scope
@@ -91,26 +94,25 @@ def _proximal_weights(z: np.ndarray, root_n: np.ndarray, settings: FtrlSettings)
     return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + root_n) / settings.alpha + settings.l2)
 
 
-def _follow_shards(shards: Callable[[], Iterable[Shard]], settings: FtrlSettings) -> dict[str, np.ndarray]:
-    """``follow_the_leader`` with one state for all ``shards``, which are read anew, one at a time, in every epoch."""
+def _follow_shards(shards: Iterable[Shard], settings: FtrlSettings) -> dict[str, np.ndarray]:
+    """``follow_the_leader`` with one state for the ``shards`` of all epochs, which are read one at a time."""
     z, root_n = np.zeros((2, settings.bias + 1), np.float32)
     random = np.random.default_rng(settings.seed)
-    for _ in range(settings.epochs):
-        for examples, labels in shards():
-            for index in random.permutation(len(examples)):
-                own = examples[index].astype(np.intp)
-                values, old_z, old_root_n = _values(own, settings), z[own], root_n[own]
-                weights = _proximal_weights(old_z, old_root_n, settings)
-                gradient = (_sigmoid(weights @ values) - labels[index]) * values
-                root_n[own] = new_root_n = np.sqrt(old_root_n**2 + gradient**2)
-                z[own] = old_z + gradient - (new_root_n - old_root_n) / settings.alpha * weights
+    for examples, labels in shards:
+        for index in random.permutation(len(examples)):
+            own = examples[index].astype(np.intp)
+            values, old_z, old_root_n = _values(own, settings), z[own], root_n[own]
+            weights = _proximal_weights(old_z, old_root_n, settings)
+            gradient = (_sigmoid(weights @ values) - labels[index]) * values
+            root_n[own] = new_root_n = np.sqrt(old_root_n**2 + gradient**2)
+            z[own] = old_z + gradient - (new_root_n - old_root_n) / settings.alpha * weights
     active = np.flatnonzero((z > settings.l1) | (z < -settings.l1))
     return {"coordinate": active.astype(np.int32), "z": z[active], "root_n": root_n[active]}
 
 
 def follow_the_leader(examples: list[np.ndarray], labels: list[int], settings: FtrlSettings) -> dict[str, np.ndarray]:
     """Update after every example, and return ``z`` and ``root_n`` of each ``coordinate`` whose weight is not 0."""
-    return _follow_shards(lambda: [(examples, labels)], settings)
+    return _follow_shards([(examples, labels)] * settings.epochs, settings)
 
 
 def _hash_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
@@ -124,8 +126,8 @@ def _hash_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
     return pa.table(columns, names=["shard", "place", "label", "coordinates"])
 
 
-def _read_shard(hashed: DataFrame, number: int) -> Shard:
-    shard, examples = hashed.where(f"shard = {number}").toArrow(), []
+def _read_shard(batches: Iterable[pa.RecordBatch]) -> Shard:
+    shard, examples = pa.Table.from_batches(batches), []
     for chunk in shard["coordinates"].chunks:
         data, offsets = raw_bytes(chunk)
         examples += [data[start:stop].view(np.int32) for start, stop in zip(offsets, offsets[1:])]
@@ -174,14 +176,23 @@ def fit_toxicity(
     examples = labelled_texts(docs, labels, label_column, settings.max_examples)
     shards = math.ceil((examples.agg(F.expr("sum(1 + octet_length(text))")).first()[0] or 1) / settings.shard_bytes)
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.filter(pc.equal(batch["turn"], turn)) for batch in batches for turn in batch["turn"].unique())
+        turns = groupby(parts, lambda part: part["turn"][0].as_py())
+        yield pa.record_batch(_follow_shards((_read_shard(own) for _, own in turns), settings))
+        release_memory()
+
     sharded = examples.selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard")
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
     schema = "shard INT, place BIGINT, label INT, coordinates BINARY"
     with scratch_scope():
         hashed = by_shard.applyInArrow(lambda shard: _hash_shard(shard, settings), schema)
         stored = materialize(hashed, values_per_row=_USUAL_FEATURES)
-        learned = _follow_shards(lambda: (_read_shard(stored, number) for number in range(shards)), settings)
-    coordinates, z, root_n = learned["coordinate"], learned["z"].astype(float), learned["root_n"].astype(float)
+        numbers = enumerate([*range(shards)] * settings.epochs)
+        turns = (stored.where(f"shard = {number}").withColumn("turn", F.lit(turn)) for turn, number in numbers)
+        learned = reduce(DataFrame.union, turns).coalesce(1).mapInArrow(learn, "coordinate INT, z FLOAT, root_n FLOAT")
+        kept = learned.selectExpr("coordinate", "double(z)", "double(root_n)").toArrow()
+    coordinates, z, root_n = (column.to_numpy() for column in kept.columns)
     return ToxicityModel(coordinates, _proximal_weights(z, root_n, settings), settings)
 
 
