@@ -1,19 +1,28 @@
-"""Named queries over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of one folder."""
+"""Named queries over the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` of a folder."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktraits.llm import (
+    collocations,
     decontamination,
     html_text,
     packing,
+    personal_data,
     pseudo_likelihood,
     quality,
     simhash,
     token_files,
     toxicity,
+    vector_codes,
 )
+from clicktraits.llm.span_candidates import BASE_KINDS
 from clicktraits.llm.tokenizing import tokenizer_file
-from clicktraits.sources.scratch import scratch_folder
+from clicktraits.operators.joins import lookup
+from clicktraits.operators.skew import HotKeys
+from clicktraits.sources.scratch import materialize, scratch_folder
 from clicktraits.sources.tables import read_table
 
 END_ID = 2
@@ -84,3 +93,35 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash ``fingerprint`` in hexadecimal, and the least id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases among those of two to five words that occur 100 times."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans' number by kind and their checksum, and all ``spans`` as ``kind:start:end,...``."""
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("*", "filter(spans, span -> span.base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listing('base')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte ``code`` in hexadecimal, its ``error`` and its label's, and the codebooks' checksum."""
+    codebooks, codes = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), carry=["label"])
+    # Inside a struct, a null label joins like any other.
+    stored = materialize(codes.selectExpr("vec_id", "code", "error", "struct(label) AS label"))
+    totals = materialize(stored.groupBy("label").agg(F.sum("error").alias("label_error")))
+    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return lookup(stored, totals, ["label"], ["vec_id"], HotKeys(stored, ["label"])).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{checksum}' AS codebooks_sha256"
+    )
