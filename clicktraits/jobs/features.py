@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.sql import array_of, exprs, literal
 from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_prepared
-from clicktraits.operators.encoding import encoding_columns, encoding_names
-from clicktraits.operators.joins import lookup, widen
-from clicktraits.operators.sequences import sequence_name, sequence_segments, token_columns, unnest, whole_sequences
-from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData, of_users
-from clicktraits.plans.encodings import encode_users
-from clicktraits.schema import CHANNELS, CLICK_ORDER, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
-from clicktraits.settings import MAX_LEN
-from clicktraits.sources.scratch import materialize_summary, scratch_folder
-from clicktraits.sources.tables import read_split, read_table, write_table
+from clicktraits.jobs.user_log import UserLog
+from clicktraits.operators.encoding import encode_arranged, encoding_columns, encoding_names
+from clicktraits.operators.joins import widen
+from clicktraits.operators.sequences import sequence_name, token_columns, unnest
+from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData
+from clicktraits.schema import CHANNELS, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
+from clicktraits.settings import ENCODING_FOLDS, MAX_LEN
+from clicktraits.sources.scratch import scratch_folder
+from clicktraits.sources.tables import ROWS_BY_SPLIT, read_split, read_table, stored_size, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -89,41 +89,41 @@ class StoredFeatures:
 Histories = ClickData | StoredFeatures
 
 
-def _sequences(data: ClickData) -> tuple[DataFrame, DataFrame]:
-    """The token lists of each user with clicks, and the segments of those whose exact count is beyond a row."""
-    tokens, clicks, hot = token_columns("user_id", SEQUENCE_FEATURES), data.events(SEQUENCE_FEATURES), data.hot_users
-    lengths = data.history_lengths(data.users.select("user_id", "split"))
-    too_long = materialize_summary(lengths.where(f"length > {MOST_CLICKS_IN_A_ROW}"))
-    marks = (f"array({literal(SEE_LONG_HISTORIES)}) AS {name}" for name in _SEQUENCES.values())
-    marked = too_long.selectExpr("*", "0L AS start", *marks)
-
-    def in_rows(some: DataFrame) -> DataFrame:
-        return whole_sequences(some, USER, SEQUENCE_FEATURES, CLICK_ORDER, hot).selectExpr("user_id", *tokens)
-
-    if too_long.isEmpty():
-        return in_rows(clicks), marked
-    others = in_rows(lookup(clicks, too_long, USER, ["event_id"], hot, "left_anti"))
-    own = of_users(clicks, too_long, hot)
-    segments = sequence_segments(own, USER, SEQUENCE_FEATURES, CLICK_ORDER, SEGMENT_LENGTH, hot)
-    placed = lookup(segments, too_long, USER, ["segment"], hot).selectExpr(
-        *too_long.columns, f"segment * {SEGMENT_LENGTH} AS start", *tokens
+def _with_sequences(users: DataFrame, log: UserLog) -> tuple[DataFrame, DataFrame]:
+    """``users`` with their token lists, and the segments of the histories whose exact length is beyond a row."""
+    tokens, listed = token_columns("user_id", SEQUENCE_FEATURES), log.where("user_split IS NOT NULL")
+    any_long = log.longest > MOST_CLICKS_IN_A_ROW
+    too_long = listed.where(f"{any_long} AND history_length > {MOST_CLICKS_IN_A_ROW}")
+    segments = too_long.segments(SEQUENCE_FEATURES, SEGMENT_LENGTH, ["user_split", "history_length"]).selectExpr(
+        "user_id", "user_split AS split", "history_length AS length", f"segment * {SEGMENT_LENGTH} AS start", *tokens
     )
-    return others.union(marked.select(*others.columns)), placed
+    fitting = listed.where(f"history_length <= {MOST_CLICKS_IN_A_ROW}")
+    table = fitting.sequences(users, SEQUENCE_FEATURES).selectExpr(*users.columns, *tokens)
+    if any_long:
+        marks = too_long.clicks.where("pos = 0").selectExpr("user_id", f"array({literal(SEE_LONG_HISTORIES)}) AS mark")
+        marked = (f"coalesce(mark, {name}) AS {name}" for name in _SEQUENCES.values())
+        table = widen(table, marks, "user_id").selectExpr(*users.columns, *marked)
+    return table, segments
 
 
-def store_features(data: ClickData, folder: str, groups: Sequence[str] = FEATURE_GROUPS) -> StoredFeatures:
-    """Write each user's id sequences and the feature ``groups``, by split. With all groups there are 80 columns."""
+def store_features(
+    data: ClickData, folder: str, groups: Sequence[str] = FEATURE_GROUPS, log: UserLog | None = None
+) -> StoredFeatures:
+    """Write each user's id sequences and the feature ``groups``, by split. With all groups there are 80 columns.
+
+    All of them read one arrangement of the clicks by user. Given a stored ``log``, even that shuffle is spared.
+    """
     if unknown := set(groups) - set(FEATURE_GROUPS):
         raise ValueError(f"unknown feature groups {sorted(unknown)}; choose from {FEATURE_GROUPS}")
-    sequences, long_histories = _sequences(data)
-    table = widen((data.profiles() if "dense" in groups else data.users).drop("line_no"), sequences, "user_id")
+    users, log = data.users.drop("line_no"), log or UserLog.store(data, scratch_folder(data.users.sparkSession))
+    table, long_histories = _with_sequences(log.profiles(users) if "dense" in groups else users, log)
     if "encodings" in groups:
-        encoded = encode_users(data, data.folded_users).selectExpr("user_id", "fold", *encoding_columns(PIVOTS))
-        table = widen(table, encoded, "user_id")
+        encoded = encode_arranged(log.ordinary, log.hot, data.folded_users, "user_id", PIVOTS, ENCODING_FOLDS)
+        table = widen(table, encoded.selectExpr("user_id", "fold", *encoding_columns(PIVOTS)), "user_id")
     logger.info("features: %s", ", ".join(table.columns[len(_USER_COLUMNS) :]))
     return StoredFeatures(
-        write_table(table, folder, FEATURE_TABLE, partition_by=["split"]),
-        write_table(long_histories, folder, LONG_HISTORY_TABLE, ["split"], values_per_row=SEGMENT_LENGTH),
+        write_table(table, folder, FEATURE_TABLE, ["split"], measures=ROWS_BY_SPLIT),
+        write_table(long_histories, folder, LONG_HISTORY_TABLE, ["split"], values_per_row=SEGMENT_LENGTH, measures=()),
     )
 
 
@@ -147,11 +147,9 @@ def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract(spark: SparkSession, folder: str) -> StoredFeatures:
     """Read the prepared tables in ``folder`` and store the full feature table beside them."""
-    data = PreparedData.load(spark, folder)
-    inputs = {LOG_TABLE: data.labelled_log} | {split: read_split(spark, folder, USER_TABLE, split) for split in SPLITS}
-    for name, table in inputs.items():
-        logger.info("%s: %d rows, %d columns", name, table.count(), len(table.columns))
-    return store_features(data, folder)
+    for name in (LOG_TABLE, USER_TABLE):
+        logger.info("reading %s: %s", name, stored_size(spark, folder, name))
+    return store_features(PreparedData.load(spark, folder), folder)
 
 
 def extract_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clicktraits.functions.sql import exprs
+from clicktraits.operators.bitmaps import by_column, count_members, to_bitmaps
 from clicktraits.operators.ordering import with_running_total
 from clicktraits.operators.skew import HotKeys
 
@@ -51,7 +53,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec], hot:
     Nulls and NaNs are skipped. ``std`` is the sample deviation, and ``sum`` is 0 without values.
 
     Several distinct counts would each put their own copy of the log through a shuffle. Ordinary keys avoid that:
-    their rows are shuffled once and aggregated in one place. Hot keys are reduced by key and value first.
+    their rows are shuffled once and aggregated in one place. Hot keys are reduced to bitmaps where they are read.
     """
     unknown = [how for _, how in specs if how not in AGGREGATES]
     if unknown or not specs:
@@ -79,8 +81,13 @@ def _grouped(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec], forms:
 
 def aggregate_hot(rows: DataFrame, keys: Sequence[str], specs: Sequence[Spec]) -> DataFrame:
     """The result of ``aggregate`` for rows whose keys are all hot."""
-    others = [(value, how) for value, how in specs if how != "median"]
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    sets = {value: feature_name(keys, value, how) for value, how in specs if how == "unique" and value in integers}
+    others = [(value, how) for value, how in specs if how != "median" and not (how == "unique" and value in sets)]
     result = _grouped(rows, keys, others, _COMBINABLE | {"unique": "count(DISTINCT {})"})
+    if sets:
+        sizes = count_members(to_bitmaps(by_column(rows, keys, list(sets)), keys), keys, list(sets.values()))
+        result = result.join(sizes, list(keys), "left").fillna(0, list(sets.values()))
     for value in (value for value, how in specs if how == "median"):
         result = result.join(_median_by_ranges(rows, keys, value), list(keys), "left")
     return result

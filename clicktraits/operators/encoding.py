@@ -65,7 +65,13 @@ def share_table(events: DataFrame, pivots: Sequence[str], folds: int) -> DataFra
 
 
 def _visits(
-    events: DataFrame, members: DataFrame, key: str, pivots: Sequence[str], count_unknown: bool, hot: HotKeys
+    ordinary: DataFrame,
+    heavy: DataFrame | None,
+    members: DataFrame,
+    key: str,
+    pivots: Sequence[str],
+    count_unknown: bool,
+    hot: HotKeys | None,
 ) -> DataFrame:
     """The ``count`` of each key's events with each pivot value, beside the key's fold and labels."""
     members, how = members.select(key, "fold", *TARGETS), "left" if count_unknown else "inner"
@@ -73,8 +79,7 @@ def _visits(
     def counted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return by_pivot(rows, pivots, keep).groupBy(*keep, "pivot", "pivot_value").count()
 
-    ordinary, heavy = hot.split(events.select(key, *pivots))
-    visits = counted(ordinary.repartition(key).join(members, key, how), members.columns)
+    visits = counted(ordinary.select(key, *pivots).join(members, key, how), members.columns)
     if heavy is None:
         return visits
     return visits.unionByName(lookup(counted(heavy, [key]), members, [key], ["pivot_value"], hot, how))
@@ -109,7 +114,22 @@ def encode_keys(
     as evidence of no class, which dilutes the shares.
     """
     hot = HotKeys(events, [key]) if hot is None else hot
-    visits = reusable(_visits(events, members, key, pivots, count_unknown, hot))
+    ordinary, heavy = hot.split(events.select(key, *pivots))
+    return encode_arranged(ordinary.repartition(key), heavy, members, key, pivots, folds, count_unknown, hot)
+
+
+def encode_arranged(
+    ordinary: DataFrame,
+    heavy: DataFrame | None,
+    members: DataFrame,
+    key: str,
+    pivots: Sequence[str],
+    folds: int,
+    count_unknown: bool = False,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """``encode_keys`` for ``ordinary`` events that are already partitioned by ``key``, and those of the hot keys."""
+    visits = reusable(_visits(ordinary, heavy, members, key, pivots, count_unknown, hot))
     evidence = materialize(_evidence(visits, folds))
     seen = reduce(DataFrame.union, lookup_by_group(visits, evidence, CELL, key, HotKeys(visits, CELL), "inner"))
 

@@ -112,15 +112,27 @@ def with_running_total(rows: DataFrame, weight: str, order_by: Sequence[str], wi
         return materialize(slices.selectExpr(*rows.columns, running, "_total AS total"))
 
 
+def positions_in_place(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``with_position`` for keys that are not hot: one task sorts all rows of a key."""
+    group = f"PARTITION BY {listed(keys)}"
+    position = f"row_number() OVER ({group} ORDER BY {listed(order_by)}) - 1L AS pos"
+    return rows.selectExpr("*", position, f"count(1) OVER ({group}) AS length")
+
+
+@contextmanager
+def positioned_in_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Iterator[DataFrame]:
+    """``with_position`` for hot keys, for writing inside the block. No task sees more than a range of a key."""
+    with _sorted_slices(rows, order_by, keys, "1") as slices:
+        yield slices.selectExpr(*rows.columns, f"{_RANK} AS pos", "_total AS length")
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
     """``rows`` with their 0-based ``pos`` by ``order_by`` within their key, and that key's ``length``."""
     ordinary, heavy = (HotKeys(rows, keys) if hot is None else hot).split(rows)
-    group = f"PARTITION BY {listed(keys)}"
-    position = f"row_number() OVER ({group} ORDER BY {listed(order_by)}) - 1L AS pos"
-    placed = ordinary.selectExpr("*", position, f"count(1) OVER ({group}) AS length")
+    placed = positions_in_place(ordinary, keys, order_by)
     if heavy is None:
         return placed
-    with _sorted_slices(heavy, order_by, keys, "1") as slices:
-        return placed.union(materialize(slices.selectExpr(*rows.columns, f"{_RANK} AS pos", "_total AS length")))
+    with positioned_in_ranges(heavy, keys, order_by) as ranked:
+        return placed.union(materialize(ranked))

@@ -22,16 +22,15 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def default_scratch_uri(spark: SparkSession) -> str:
-    """The folder ``hadoop.tmp.dir`` on the session's default file system."""
-    file_system, location = _locate(spark, spark._jsparkSession.sessionState().newHadoopConf().get("hadoop.tmp.dir"))
+def qualified(spark: SparkSession, path: str) -> str:
+    """Like ``uri``, but without escapes, as Spark's own options take it."""
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files below ``folder``."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def default_scratch_uri(spark: SparkSession) -> str:
+    """The folder ``hadoop.tmp.dir`` on the session's default file system."""
+    return qualified(spark, spark._jsparkSession.sessionState().newHadoopConf().get("hadoop.tmp.dir"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -73,6 +72,12 @@ class TransientFolder:
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = True) -> None:
     file_system, location = _locate(spark, path)

@@ -1,19 +1,36 @@
 """Parquet tables in a folder, each named ``<table>.parquet``."""
 
-from collections.abc import Sequence
+import logging
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from clicktraits.functions.sql import literal, quoted
-from clicktraits.schema import TABLE_SCHEMAS
+from clicktraits.functions.sql import exprs, listed, literal, quoted
+from clicktraits.schema import SPLITS, TABLE_SCHEMAS
 from clicktraits.sources import files
 
-# Kept beside the data, because a partitioned table without rows has no Parquet footer to take a schema from.
+logger = logging.getLogger(__name__)
+
+# Kept beside the data, because a partitioned table without rows has no Parquet footer to take a schema from. It also
+# holds a table's buckets and its measured size.
 _SCHEMA_FILE = "_schema.json"
 
 _VALUES_PER_ROW_GROUP = 2_000_000
 
+ROWS_BY_SPLIT = tuple(f"count_if(split = '{split}') AS {split}_rows" for split in SPLITS)
+
+
+class Buckets(NamedTuple):
+    """A table's rows lie in ``count`` files by the hash of ``key``, each sorted by the columns ``order``."""
+
+    count: int
+    key: str
+    order: Sequence[str]
+
 
 def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
@@ -30,7 +47,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in TABLE_SCHEMAS:
         return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     stored = files.read_json(spark, files.join(path, _SCHEMA_FILE))
-    return _read(spark, path, StructType.fromJson(stored)) if stored else spark.read.parquet(path)
+    return _read(spark, path, stored) if stored else spark.read.parquet(path)
+
+
+def stored_size(spark: SparkSession, folder: str, name: str) -> dict[str, int] | None:
+    """The ``rows``, ``columns`` and other measures of a table as it was written, or None if none were taken."""
+    return (files.read_json(spark, files.join(table_path(folder, name), _SCHEMA_FILE)) or {}).get("size")
 
 
 def read_split(spark: SparkSession, folder: str, name: str, split: str) -> DataFrame:
@@ -45,20 +67,59 @@ def write_table(
     partition_by: Sequence[str] = (),
     overwrite: bool = True,
     values_per_row: int = 0,
+    buckets: Buckets | None = None,
+    measures: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store ``rows``, by default in place of any earlier table of that name, and return the stored rows.
 
     Give ``values_per_row`` if rows hold long arrays. Readers and writers buffer thousands of rows at a time, and
     only a limit on the size of a row group keeps that within memory.
+
+    With ``buckets``, any later session groups and joins the table by their key without a shuffle. ``rows`` should be
+    partitioned alike, or every task writes a file to every bucket.
+
+    With ``measures``, which may be empty, the rows are counted and those named aggregates taken as they are written.
+    The results are logged and kept for ``stored_size``. A task that is repeated counts once.
     """
-    spark, path = rows.sparkSession, table_path(folder, name)
+    spark, path, record = rows.sparkSession, table_path(folder, name), rows.schema.jsonValue()
+    if measures is not None:
+        rows = rows.observe(observation := Observation(), *exprs("count(1) AS rows", *measures))
     writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite" if overwrite else "errorifexists")
     if values_per_row:
         writer = writer.option("parquet.block.row.count.limit", max(1, _VALUES_PER_ROW_GROUP // values_per_row))
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    files.write_json(spark, files.join(path, _SCHEMA_FILE), rows.schema.jsonValue())
-    return _read(spark, path, rows.schema)
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+    if buckets:
+        if partition_by:
+            raise ValueError("a table is either bucketed or partitioned")
+        record["buckets"], writer = buckets, writer.bucketBy(buckets.count, buckets.key).sortBy(*buckets.order)
+        with _catalog_entry(spark) as entry:
+            writer.saveAsTable(entry, "parquet", path=files.qualified(spark, path))
+    else:
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+    if measures is not None:
+        record["size"] = observation.get | {"columns": len(rows.columns)}
+        logger.info("wrote %s: %s", name, record["size"])
+    files.write_json(spark, files.join(path, _SCHEMA_FILE), record)
+    return _read(spark, path, record)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table. Spark knows buckets only by its catalog; the files outlast the entry."""
+    entry = f"clicktraits_{uuid.uuid4().hex}"
+    try:
+        yield entry
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+
+def _read(spark: SparkSession, path: str, record: dict) -> DataFrame:
+    schema = StructType.fromJson(record)
+    if "buckets" not in record:
+        return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+    count, key, order = record["buckets"]
+    with _catalog_entry(spark) as entry:
+        spark.sql(
+            f"CREATE TABLE {entry} ({schema.toNullable().toDDL()}) USING parquet CLUSTERED BY ({key}) "
+            f"SORTED BY ({listed(order)}) INTO {count} BUCKETS LOCATION {literal(files.qualified(spark, path))}"
+        )
+        return spark.table(entry)

@@ -14,6 +14,21 @@ class EventLog:
     def __init__(self):
         self.events: list[dict] = []
 
+    @property
+    def _plan_trees(self) -> list[dict]:
+        return [event["sparkPlanInfo"] for event in self.events if event["Event"].endswith("SQLExecutionStart")]
+
+    def exchanges_after(self, table: str) -> list[list[str]]:
+        """For each scan whose path has ``table`` in it, the exchanges that its rows go on to pass, in order."""
+
+        def scans(node: dict, above: list[str]) -> Iterator[list[str]]:
+            if node["nodeName"].startswith("Scan") and table in node["simpleString"]:
+                yield above
+            for child in node["children"]:
+                yield from scans(child, [node["simpleString"]] * node["nodeName"].endswith("Exchange") + above)
+
+        return [exchanges for tree in self._plan_trees for exchanges in scans(tree, [])]
+
     @property
     def plans(self) -> list[str]:
         """The physical plan with which each query started, one operator per line."""
@@ -23,8 +38,7 @@ class EventLog:
             for child in node["children"]:
                 yield from lines(child)
 
-        starts = (event for event in self.events if event["Event"].endswith("SQLExecutionStart"))
-        return ["\n".join(lines(event["sparkPlanInfo"])) for event in starts]
+        return ["\n".join(lines(tree)) for tree in self._plan_trees]
 
     @property
     def shuffled_rows(self) -> int:
