@@ -26,7 +26,7 @@ from clicktraits.session import concurrently
 from clicktraits.settings import MAX_LEN, TrainingSettings
 from clicktraits.sources import files
 from clicktraits.sources.scratch import materialize, scratch_folder
-from clicktraits.sources.tables import write_table
+from clicktraits.sources.tables import ROWS_BY_SPLIT, write_table
 
 EXAMPLE_LAYOUTS = {
     "mixed": Layout(
@@ -94,7 +94,7 @@ class ExampleTable:
         return spans[names[0]][0], spans[names[-1]][1]
 
 
-def _summaries(histories: Histories, features: Sequence[str], max_len: int) -> DataFrame:
+def user_summaries(histories: Histories, features: Sequence[str], max_len: int) -> DataFrame:
     """All that a model needs from the log, in one stored row of bounded size per user."""
     return materialize(histories.profiles_and_beginnings(features, max_len), values_per_row=max_len * len(features))
 
@@ -107,7 +107,7 @@ def _users_and_positions(
         histories.users.sparkSession,
         [
             lambda: validation_folds(histories.users, settings).select("user_id", "cv_fold"),
-            lambda: _summaries(histories, channels.features, settings.max_len),
+            lambda: user_summaries(histories, channels.features, settings.max_len),
         ],
     )
     users = summaries.select(*_USER, *PROFILE_COLUMNS).join(folds, "user_id", "left")
@@ -144,6 +144,14 @@ def pooled_examples(
     return ExampleTable(stored, layout, fit_scaling(stored, [*dense, *encodings]), poolings, encodings)
 
 
+def supplied_examples(
+    spark: SparkSession, folder: str, settings: TrainingSettings, encoded: bool = False
+) -> ExampleTable:
+    """The ``pooled_examples`` of the input tables in ``folder``, with their supplied vectors."""
+    data = ClickData.load(spark, folder)
+    return pooled_examples(data, supplied_channels(data), settings, encode_from=data if encoded else None)
+
+
 def sequence_examples(
     histories: Histories, channels: Channels, settings: TrainingSettings, dense: Sequence[str] = PROFILE_COLUMNS
 ) -> ExampleTable:
@@ -166,7 +174,8 @@ def _write_examples(
         rows, matrix = widen(summaries, embedded, "user_id"), padded("matrix", max_len, zeros(channels.total_width))
     vector = _z_scores(_layout(channels, dense).dense, fit_scaling(summaries, dense))
     examples = rows.selectExpr(*_USER, f"{vector} AS dense", f"{matrix} AS matrix")
-    return write_table(examples, folder, "examples", ["split"], values_per_row=max_len * channels.total_width)
+    size = max_len * channels.total_width
+    return write_table(examples, folder, "examples", ["split"], values_per_row=size, measures=ROWS_BY_SPLIT)
 
 
 def assemble(
@@ -177,7 +186,7 @@ def assemble(
     max_len: int = MAX_LEN,
 ) -> DataFrame:
     """Store ``examples`` for an outside network: labels, dense vector and matrix. An empty group is an empty array."""
-    return _write_examples(_summaries(histories, channels.features, max_len), folder, channels, dense, max_len)
+    return _write_examples(user_summaries(histories, channels.features, max_len), folder, channels, dense, max_len)
 
 
 def assemble_training_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -196,7 +205,7 @@ def assemble_chosen_examples(
     """
     data, folder = ClickData.load(spark, data_dir), output_dir or scratch_folder(spark)
     layouts = layouts or EXAMPLE_LAYOUTS
-    summaries = _summaries(data, sorted({name for layout in layouts.values() for name in layout.channels}), MAX_LEN)
+    summaries = user_summaries(data, sorted({name for layout in layouts.values() for name in layout.channels}), MAX_LEN)
 
     def examples(name: str, layout: Layout) -> DataFrame:
         width = f"get({literal(layout.widths)}, {channel_of(layout.features)})" if layout.channels else 0

@@ -14,7 +14,8 @@ from clicktraits.functions.probabilities import cross_entropy
 from clicktraits.functions.sql import exprs
 from clicktraits.jobs.features import Histories
 from clicktraits.learning.heads import Heads, apply_heads, fit_head, head_classes, load_heads
-from clicktraits.learning.trainer import Model, score, train
+from clicktraits.learning.network import Model
+from clicktraits.learning.trainer import score, train
 from clicktraits.operators import metrics
 from clicktraits.operators.embedding import Channels, with_pooled
 from clicktraits.plans.click_data import ClickData

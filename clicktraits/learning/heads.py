@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import array_of, literal
-from clicktraits.learning.network import Network
-from clicktraits.learning.trainer import Model
+from clicktraits.learning.network import Model, Network
 from clicktraits.operators.metrics import predictions
 from clicktraits.schema import TARGETS
 

@@ -11,6 +11,9 @@ from numpy.random import Generator
 
 from clicktraits.schema import TARGETS
 
+# The ``held_out`` of a model that is fitted on every example.
+NO_FOLD = -1
+
 
 class Examples(NamedTuple):
     """Some users' dense ``inputs`` and ``labels``. User ``i``'s clicks are ``lengths[i]`` rows from ``starts[i]``."""
@@ -103,15 +106,19 @@ class Network:
         """The raw class scores. Dropout is applied only if there is a ``random`` to draw its masks."""
         return self._forward(parameters, examples, random)[0]
 
-    def gradient(self, parameters: np.ndarray, examples: Examples, random: Generator | None) -> np.ndarray:
-        """The gradient of the targets' summed mean cross-entropies."""
+    def losses_and_gradient(
+        self, parameters: np.ndarray, examples: Examples, random: Generator | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's mean cross-entropy, and the gradient of their sum."""
         logits, backward = self._forward(parameters, examples, random)
-        error = np.empty_like(logits)
+        error, users, losses = np.empty_like(logits), np.arange(len(logits)), []
         for target, classes in self.outputs.items():
-            odds = np.exp(logits[:, classes] - logits[:, classes].max(axis=1, keepdims=True))
-            error[:, classes] = odds / odds.sum(axis=1, keepdims=True)
-            error[np.arange(len(error)), classes.start + examples.labels[target]] -= 1
-        return backward(error / len(error))
+            shifted = logits[:, classes] - logits[:, classes].max(axis=1, keepdims=True)
+            totals = (odds := np.exp(shifted)).sum(axis=1)
+            losses.append(np.mean(np.log(totals) - shifted[users, examples.labels[target]]))
+            error[:, classes] = odds / totals[:, None]
+            error[users, classes.start + examples.labels[target]] -= 1
+        return np.array(losses, np.float64), backward(error / len(error))
 
     def _forward(
         self, parameters: np.ndarray, examples: Examples, random: Generator | None
@@ -142,6 +149,27 @@ class Network:
         return signal, backward
 
 
+@dataclass(frozen=True, eq=False)
+class Model:
+    """A network with the parameters it had after ``epoch`` epochs on all folds but ``held_out``.
+
+    With a ``step``, that epoch had come only so far. A ``learning_rate`` and ``weight_decay`` of its own let it share
+    its passes with models that are trained differently.
+    """
+
+    network: Network
+    parameters: np.ndarray
+    held_out: int = NO_FOLD
+    epoch: int = 0
+    step: int | None = None
+    learning_rate: float | None = None
+    weight_decay: float | None = None
+
+    @classmethod
+    def untrained(cls, network: Network, held_out: int, seed: int) -> "Model":
+        return cls(network, network.initial(seed), held_out)
+
+
 def _convolve(
     layer: np.ndarray, windows: np.ndarray, spans: np.ndarray
 ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:

@@ -10,8 +10,8 @@ epoch to the next. Results are therefore the same on any cluster, and after a re
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.learning.network import Examples, Network
+from clicktraits.learning.adam import Adam, at_rest
+from clicktraits.learning.network import Examples, Model
 from clicktraits.learning.shards import list_column, shard_count
 from clicktraits.schema import TARGETS
 from clicktraits.session import cached
@@ -27,9 +28,6 @@ from clicktraits.settings import TrainingSettings
 
 logger = logging.getLogger(__name__)
 
-# The ``held_out`` of a model that is fitted on every example.
-NO_FOLD = -1
-
 VALUES_PER_SHARD = 32_000_000
 
 _SCORED_AT_ONCE = 256
@@ -37,37 +35,29 @@ _SCORED_AT_ONCE = 256
 # Shards' results are added up in a tree that has this many branches at each node.
 _FAN_IN = 32
 
-_ADAM_DECAYS = (0.9, 0.999)
-_SHARD_RESULT = "shard INT, totals BINARY"
+SHARD_RESULT = "shard INT, totals BINARY"
 _CARRIED = ("user_id", "split", *TARGETS, "cv_fold")
 
 
-@dataclass(frozen=True, eq=False)
-class Model:
-    """A network with the parameters it had after ``epoch`` epochs on all folds but ``held_out``."""
-
-    network: Network
-    parameters: np.ndarray
-    held_out: int = NO_FOLD
-    epoch: int = 0
-
-    @classmethod
-    def untrained(cls, network: Network, held_out: int, seed: int) -> "Model":
-        return cls(network, network.initial(seed), held_out)
+def count_values(examples: DataFrame) -> int:
+    """How many numbers the inputs of all ``examples`` hold, by which shards are sized."""
+    values = "size(inputs)" + (" + size(flatten(matrix))" if "matrix" in examples.columns else "")
+    return examples.selectExpr(f"coalesce(sum({values}), 0)").first()[0]
 
 
 def train(examples: DataFrame, models: Sequence[Model], settings: TrainingSettings) -> Iterator[list[Model]]:
-    """Continue ``models``, which are at the same epoch, up to ``settings.epochs``. Yields them after every epoch."""
+    """Continue ``models``, which are at the same epoch, up to ``settings.epochs``. Yields them after every epoch.
+
+    Each epoch's training losses are logged as it ends: the users' mean cross-entropy, each just before their batch.
+    """
     if not models or models[0].epoch >= settings.epochs:
         return
     fitted = examples.where("cv_fold IS NOT NULL")
-    values = "size(inputs)" + (" + size(flatten(matrix))" if "matrix" in examples.columns else "")
-    count = shard_count(fitted.selectExpr(f"coalesce(sum({values}), 0)").first()[0], VALUES_PER_SHARD)
+    count = shard_count(count_values(fitted), VALUES_PER_SHARD)
     with cached(fitted.repartition(count, "user_id")) as shards:
-        for epoch in range(models[0].epoch + 1, settings.epochs + 1):
-            totals = _add_up(shards.mapInArrow(_shard_trainer(models, settings), _SHARD_RESULT), count)
-            models = [replace(model, epoch=epoch) for model in _averaged(models, totals)]
-            logger.info("finished epoch %d of %d on %d shards", epoch, settings.epochs, count)
+        for _ in range(models[0].epoch, settings.epochs):
+            totals = add_up(shards.mapInArrow(_shard_trainer(models, settings), SHARD_RESULT), count)
+            models = list(_averaged(models, totals))
             yield models
 
 
@@ -79,7 +69,7 @@ def score(examples: DataFrame, models: Sequence[Model], unseen_only: bool = Fals
 
     def score_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            data, folds = _unpack(chunk)
+            data, folds = unpack(chunk)
             for number, model in enumerate(models):
                 rows = np.flatnonzero((folds == model.held_out) | np.isnan(folds) | (not unseen_only))
                 if len(rows) == 0:
@@ -96,7 +86,7 @@ def score(examples: DataFrame, models: Sequence[Model], unseen_only: bool = Fals
     return examples.mapInArrow(score_chunks, f"{carried}, model INT, target STRING, logits ARRAY<DOUBLE>")
 
 
-def _unpack(chunk: pa.RecordBatch) -> tuple[Examples, np.ndarray]:
+def unpack(chunk: pa.RecordBatch) -> tuple[Examples, np.ndarray]:
     """The examples as arrays, and their folds with NaN for none."""
     inputs = chunk["inputs"].flatten().to_numpy().reshape(chunk.num_rows, -1)
     labels = {target: chunk[target].to_numpy() for target in TARGETS}
@@ -110,47 +100,36 @@ def _unpack(chunk: pa.RecordBatch) -> tuple[Examples, np.ndarray]:
 
 def _shard_trainer(models: Sequence[Model], settings: TrainingSettings):
     def train_shard(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row: for each model in turn, its number of examples here and its new parameters times that number."""
+        """One row: for each model in turn, its examples here, its new parameters times their number, its losses."""
         chunks = list(chunks)
         if not chunks:
             return
         shard = pa.concat_batches(chunks).sort_by("user_id")
-        data, folds = _unpack(shard)
+        data, folds = unpack(shard)
         totals = []
         for model in models:
             rows = np.flatnonzero(folds != model.held_out)
             random = np.random.default_rng([settings.seed, model.epoch, TaskContext.get().partitionId()])
-            totals += [[len(rows)], len(rows) * _run_epoch(model, data, rows, settings, random).astype(np.float64)]
-        yield _shard_result(TaskContext.get().partitionId(), np.concatenate(totals))
+            parameters, losses = _run_epoch(model, data, rows, settings, random)
+            totals += [[len(rows)], len(rows) * parameters.astype(np.float64), losses]
+        yield shard_result(TaskContext.get().partitionId(), np.concatenate(totals))
 
     return train_shard
 
 
 def _run_epoch(
     model: Model, data: Examples, rows: np.ndarray, settings: TrainingSettings, random: np.random.Generator
-) -> np.ndarray:
-    """The parameters after one pass of Adam (Kingma and Ba, 2015) whose rate falls to 0 over all epochs."""
-    parameters = model.parameters.astype(data.inputs.dtype)
-    if len(rows) == 0:
-        return parameters
-    steps = math.ceil(len(rows) / settings.batch_size)
-    first_rate = settings.learning_rate or model.network.learning_rate
-    decay = model.network.weight_mask() * parameters.dtype.type(settings.weight_decay)
-    (fast, slow), mean, square = _ADAM_DECAYS, np.zeros_like(parameters), np.zeros_like(parameters)
-    for step, batch in enumerate(np.array_split(random.permutation(rows), steps), 1):
-        gradient = model.network.gradient(parameters, data.take(batch), random)
-        gradient /= max(1.0, np.linalg.norm(gradient) / settings.max_gradient_norm)
-        gradient += decay * parameters
-        mean += (1 - fast) * (gradient - mean)
-        square += (1 - slow) * (gradient**2 - square)
-        rate = first_rate * (1 - (model.epoch + (step - 1) / steps) / settings.epochs)
-        # The moments are young in every epoch. A shared floor keeps classes not yet seen from taking full steps.
-        spread = np.sqrt((square + square.mean()) / (1 - slow**step))
-        parameters -= rate / (1 - fast**step) * mean / (spread + 1e-8)
-    return parameters
-
-
-def _shard_result(shard: int, totals: np.ndarray) -> pa.RecordBatch:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The parameters after one pass over ``rows``, and each target's summed cross-entropy on the way."""
+    adam = Adam(model, settings, at_rest(model).astype(data.inputs.dtype))
+    steps, losses = math.ceil(len(rows) / settings.batch_size), np.zeros(len(model.network.targets))
+    for done, batch in enumerate(np.array_split(random.permutation(rows), steps) if steps else ()):
+        progress = (model.epoch + done / steps) / settings.epochs
+        losses += len(batch) * adam.step(data.take(batch), done + 1, progress, random)
+    return adam.state[0], losses
+
+
+def shard_result(shard: int, totals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), "totals": [totals.tobytes()]})
 
 
@@ -160,22 +139,21 @@ def _total(results: pa.Table) -> np.ndarray | None:
     return sum(parts) if parts else None
 
 
-def _add_up(results: DataFrame, count: int) -> np.ndarray | None:
+def add_up(results: DataFrame, count: int) -> np.ndarray | None:
     def add_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_shard_result(group["parent"][0].as_py(), _total(group))])
+        return pa.Table.from_batches([shard_result(group["parent"][0].as_py(), _total(group))])
 
     while count > _FAN_IN:
         grouped = results.withColumn("parent", F.expr(f"int(shard DIV {_FAN_IN})")).groupBy("parent")
-        results, count = grouped.applyInArrow(add_group, _SHARD_RESULT), math.ceil(count / _FAN_IN)
+        results, count = grouped.applyInArrow(add_group, SHARD_RESULT), math.ceil(count / _FAN_IN)
     return _total(results.toArrow())
 
 
-def _averaged(models: Sequence[Model], totals: np.ndarray | None) -> Iterable[Model]:
-    """Each model with the mean of its shards' parameters. One that had no examples stays as it was."""
-    if totals is None:
-        return models
-    parts = np.split(totals, np.cumsum([1 + model.network.size for model in models])[:-1])
-    return (
-        replace(model, parameters=part[1:] / part[0]) if part[0] else model
-        for model, part in zip(models, parts, strict=True)
-    )
+def _averaged(models: Sequence[Model], totals: np.ndarray | None) -> Iterator[Model]:
+    """Each model an epoch on, with the mean of its shards' parameters. One that had no examples keeps its own."""
+    ends = np.cumsum([1 + model.network.size + len(model.network.targets) for model in models])
+    for model, part in zip(models, np.split(np.zeros(ends[-1]) if totals is None else totals, ends[:-1]), strict=True):
+        (users,), parameters, losses = np.split(part, [1, 1 + model.network.size])
+        for target, loss in zip(model.network.targets, losses / max(users, 1), strict=True):
+            logger.info("fold %d, epoch %d, %s: training loss %.4f", model.held_out, model.epoch + 1, target, loss)
+        yield replace(model, epoch=model.epoch + 1, parameters=parameters / users if users else model.parameters)

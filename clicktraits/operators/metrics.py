@@ -53,16 +53,16 @@ def evaluate(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def mark_best(history: DataFrame, run: Sequence[str]) -> DataFrame:
-    """Add ``is_best`` and ``times_saved`` to a table with one ``accuracy`` per run and ``step``.
+def mark_best(history: DataFrame, run: Sequence[str], step: str = "step") -> DataFrame:
+    """Add ``is_best`` and ``times_saved`` to a table with one ``accuracy`` per run and value of the SQL ``step``.
 
     A checkpoint is saved when it beats 0 and every earlier one of its run, and the last one saved is the best.
     """
     of_run = f"PARTITION BY {listed(run)}"
-    earlier = f"max(accuracy) OVER ({of_run} ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return history.selectExpr("*", f"IF(accuracy > coalesce({earlier}, 0), step, NULL) AS _saved").selectExpr(
+    earlier = f"max(accuracy) OVER ({of_run} ORDER BY {step} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return history.selectExpr("*", f"IF(accuracy > coalesce({earlier}, 0), {step}, NULL) AS _saved").selectExpr(
         *history.columns,
-        f"step <=> max(_saved) OVER ({of_run}) AS is_best",
+        f"{step} <=> max(_saved) OVER ({of_run}) AS is_best",
         f"count(_saved) OVER ({of_run}) AS times_saved",
     )
 

@@ -1,6 +1,6 @@
 """Default sizes and hyperparameters."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 SEED = 2020
 
@@ -10,13 +10,20 @@ MAX_LEN = 128
 # Width of the vectors in a supplied ``token_vectors`` table.
 SUPPLIED_WIDTH = 8
 
+# Skip-gram's negatives follow a token's frequency to this power.
+NOISE_POWER = 0.75
+
 # Train users are dealt into this many folds for target encoding; everyone else gets the next number.
 ENCODING_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """What to learn token vectors with, and where in the embedding store they belong."""
+    """What to learn token vectors with, and where in the embedding store they belong.
+
+    With ``noise`` "batch", negatives are the tokens of a training batch, reweighted to the corpus's frequencies. With
+    "corpus" they are drawn from the whole vocabulary, which costs about twice the arithmetic.
+    """
 
     dataset: str = "data"
     dimensions: int = 128
@@ -25,11 +32,14 @@ class EmbeddingSettings:
     shuffles: int = 2
     epochs: int = 10
     negatives: int = 5
+    noise: str = "batch"
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if min(self.dimensions, self.window, self.min_count, self.epochs, self.negatives) < 1 or self.shuffles < 0:
             raise ValueError(f"embedding settings out of range: {self}")
+        if self.noise not in ("batch", "corpus"):
+            raise ValueError(f"noise must be 'batch' or 'corpus', got {self.noise!r}")
 
     @property
     def copies(self) -> int:
@@ -38,7 +48,8 @@ class EmbeddingSettings:
 
     @property
     def folder_name(self) -> str:
-        return f"embeddings_{self.dataset}_win{self.window}_mincount{self.min_count}_shuffle{self.shuffles}"
+        name = f"embeddings_{self.dataset}_win{self.window}_mincount{self.min_count}_shuffle{self.shuffles}"
+        return name if self.noise == "batch" else f"{name}_{self.noise}noise"
 
 
 @dataclass(frozen=True)
@@ -64,3 +75,22 @@ class TrainingSettings:
             raise ValueError(f"need two or more folds and an index among them, got {self.fold_index} of {self.folds}")
         if min(self.epochs, self.max_len, self.batch_size) < 1:
             raise ValueError(f"training settings out of range: {self}")
+
+
+@dataclass(frozen=True)
+class StepSettings:
+    """How an epoch is cut into steps, and every how many of them the shards are merged and the loss is reported.
+
+    Validation follows the last step and every ``validation_steps``, or more often for ``fewest_validations`` to fit.
+    Each merge is a Spark job, so raise ``users_per_step`` with the data to keep them in the hundreds per epoch.
+    """
+
+    users_per_step: int = 512
+    validation_steps: int = 1000
+    fewest_validations: int = 4
+    merge_steps: int = 100
+    report_steps: int = 100
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 1:
+            raise ValueError(f"step settings must be positive: {self}")

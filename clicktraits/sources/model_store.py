@@ -1,24 +1,24 @@
 """Saved models, in one folder per fold index. A model's size depends on its shape, never on the data."""
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, fields
+from itertools import count, takewhile
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from clicktraits.learning.network import Network
-from clicktraits.learning.trainer import Model
+from clicktraits.learning.network import Model, Network
 from clicktraits.sources import files
 
 
 def _record(model: Model) -> dict:
-    shape, parameters = asdict(model.network), model.parameters.tolist()
-    return {"network": shape, "held_out": model.held_out, "epoch": model.epoch, "parameters": parameters}
+    return asdict(model) | {"parameters": model.parameters.tolist()}
 
 
 def _model(record: dict) -> Model:
     shape = {key: tuple(value) if isinstance(value, list) else value for key, value in record["network"].items()}
-    return Model(Network(**shape), np.array(record["parameters"]), record["held_out"], record["epoch"])
+    values = {field.name: record.get(field.name) for field in fields(Model)}
+    return Model(**values | {"network": Network(**shape), "parameters": np.array(record["parameters"])})
 
 
 class ModelStore:
@@ -46,6 +46,17 @@ class ModelStore:
             epochs.append([_model(model) for model in record["models"]])
         return epochs
 
+    def _checkpoint_path(self, run: str, number: int) -> str:
+        return files.join(self._root, "checkpoints", run, f"{number}.json")
+
+    def save_checkpoint(self, run: str, number: int, record: dict) -> None:
+        """Keep a state from inside an epoch of ``run``. They are numbered from 1."""
+        files.write_json(self._spark, self._checkpoint_path(run, number), record)
+
+    def load_checkpoints(self, run: str) -> Iterator[dict]:
+        """The records of ``save_checkpoint`` in order, up to the first that is absent or incomplete."""
+        return takewhile(bool, (files.read_json(self._spark, self._checkpoint_path(run, n)) for n in count(1)))
+
     def save(self, fold_index: int, name: str, model: Model, notes: dict) -> None:
         files.write_json(self._spark, self.path(fold_index, name), {"notes": notes} | _record(model))
 

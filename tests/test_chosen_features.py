@@ -10,7 +10,7 @@ import pytest
 from clicktraits.jobs import experiments, training
 from clicktraits.jobs.examples import assemble_chosen_examples, pooled_examples
 from clicktraits.jobs.layout import Layout
-from clicktraits.learning.trainer import NO_FOLD
+from clicktraits.learning.network import NO_FOLD
 from clicktraits.plans.click_data import ClickData
 from clicktraits.plans.click_data_sql import VIEWS
 from clicktraits.plans.evaluation import Checkpoints

@@ -10,8 +10,8 @@ from clicktraits.jobs import experiments, scoring, training
 from clicktraits.jobs.examples import pooled_examples
 from clicktraits.learning import trainer
 from clicktraits.learning.heads import fit_head, load_heads
-from clicktraits.learning.network import Examples, Network
-from clicktraits.learning.trainer import Model, score, train
+from clicktraits.learning.network import Examples, Model, Network
+from clicktraits.learning.trainer import score, train
 from clicktraits.plans.click_data import ClickData
 from clicktraits.plans.click_data_sql import VIEWS
 from clicktraits.plans.model_inputs import supplied_channels
@@ -80,7 +80,8 @@ def test_gradients_match_finite_differences(network):
         return sum(cross_entropy(logits[:, classes], labels[target]) for target, classes in network.outputs.items())
 
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(network.size)]
-    np.testing.assert_allclose(network.gradient(parameters, examples, np.random.default_rng(7)), slopes, atol=1e-5)
+    _, gradient = network.losses_and_gradient(parameters, examples, np.random.default_rng(7))
+    np.testing.assert_allclose(gradient, slopes, atol=1e-5)
 
 
 def test_windows_are_those_of_the_padded_matrix():
@@ -205,7 +206,9 @@ def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, mon
 def test_the_batch_size_is_honoured_at_any_size(monkeypatch, users, batch_size):
     network, sizes = Network(("gender",), (0, 1)), []
     data = Examples(np.ones((users, 1)), {}, np.zeros((0, 0)), np.zeros(users), np.zeros(users))
-    monkeypatch.setattr(Network, "gradient", lambda _, at, batch, random: sizes.append(len(batch.inputs)) or at + 1)
+    monkeypatch.setattr(
+        Network, "losses_and_gradient", lambda _, at, batch, random: sizes.append(len(batch.inputs)) or (0, at + 1)
+    )
     settings = TrainingSettings(batch_size=batch_size)
     trainer._run_epoch(Model.untrained(network, 0, 1), data, np.arange(users), settings, np.random.default_rng(0))
     assert sum(sizes) == users and max(sizes) <= batch_size and len(sizes) == -(-users // batch_size)
