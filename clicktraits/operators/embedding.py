@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import array_of, exprs, listed, literal, stack
 from clicktraits.functions.tokens import zeros
+from clicktraits.operators.bloom import BYTES_PER_WORD, probable_partners
 from clicktraits.operators.joins import lookup, lookup_by_group, widen
 from clicktraits.operators.sequences import gather
+from clicktraits.operators.sizing import broadcast_limit, fits_broadcast
 from clicktraits.operators.skew import HotKeys, Sample
 from clicktraits.operators.vocabulary import UNKNOWN_ID, channel_of, feature_of
+from clicktraits.sources.scratch import materialize
 
 POOLINGS = ("mean", "max")
 
@@ -86,6 +89,18 @@ class Channels:
         hot = HotKeys(events, _CELL, enrich=lambda sample: _with_text_tokens(self.cells(enrich(sample), [])))
         return replace(self, hot=hot)
 
+    def used_by(self, events: DataFrame) -> "Channels":
+        """These channels for looking up only tokens of ``events``, which have a column for each feature.
+
+        A table too large to broadcast is thinned by a Bloom filter that is not. Vectors that no event uses then
+        mostly stay out of the shuffle, and what is left is checked for its size anew.
+        """
+        words = broadcast_limit(self.table) // BYTES_PER_WORD
+        if words < 1 or not self.features or fits_broadcast(self.table):
+            return self
+        tokens = _with_text_tokens(self.cells(events, []))
+        return replace(self, table=materialize(probable_partners(self.table, tokens, _CELL, words)))
+
     def _filled(self, found: DataFrame, columns: Sequence[str]) -> DataFrame:
         return found.selectExpr(*columns, "vector IS NOT NULL AS known", f"coalesce(vector, {self.unknown}) AS vector")
 
@@ -103,34 +118,46 @@ class Channels:
         return self.embed_by_key(self.cells(positions, keys).groupBy(*keys, "channel", "token").count(), keys[0])
 
 
-def pool(positions: DataFrame, key: str, channels: Channels, poolings: Sequence[str] = POOLINGS) -> DataFrame:
+def pool(
+    positions: DataFrame, key: str, channels: Channels, poolings: Sequence[str] = POOLINGS, count_unknown: bool = False
+) -> DataFrame:
     """One row per key with ``pooled_mean`` and ``pooled_max``: each channel's pooled vector, side by side.
 
-    The zeros of unknown tokens take part in both.
+    The zeros of unknown tokens take part in both. With ``count_unknown``, their number is in ``unknown_tokens``.
     """
     forms = {"mean": "sum(count * double({})) / sum(count)", "max": "double(max({}))"}
     names, step = [f"pooled_{pooling}" for pooling in poolings], min(max(channels.widths), _DIMENSIONS_PER_ROW)
     values = [f"get(vector, first_dim + {offset})" for offset in range(step)]
     first_dims = literal(range(0, width, step) for width in channels.widths)
+    pooled = (f"{array_of(map(forms[pooling].format, values))} AS pooled_{pooling}" for pooling in poolings)
     parts = (
         channels.embed_distinct(positions, [key])
         .selectExpr("*", f"explode({first_dims}[channel]) AS first_dim")
         .groupBy(key, "channel", "first_dim")
-        .agg(*exprs(*(f"{array_of(map(forms[pooling].format, values))} AS pooled_{pooling}" for pooling in poolings)))
+        .agg(*exprs(*pooled, "sum(IF(known OR first_dim > 0, 0, count)) AS lacking"))
     )
     # The last part of a vector may run past its end, which leaves nulls.
     ragged = any(width % step for width in channels.widths)
     joined = "array_compact(flatten({0})) AS {0}" if ragged else "flatten({0}) AS {0}"
-    return gather(parts, [key], names, ["channel", "first_dim"]).selectExpr(key, *map(joined.format, names))
+    results = {name: joined.format(name) for name in names}
+    if count_unknown:
+        results["lacking"] = "aggregate(lacking, 0L, (total, own) -> total + own) AS unknown_tokens"
+    return gather(parts, [key], list(results), ["channel", "first_dim"]).selectExpr(key, *results.values())
 
 
 def with_pooled(
-    members: DataFrame, positions: DataFrame, key: str, channels: Channels, poolings: Sequence[str] = POOLINGS
+    members: DataFrame,
+    positions: DataFrame,
+    key: str,
+    channels: Channels,
+    poolings: Sequence[str] = POOLINGS,
+    count_unknown: bool = False,
 ) -> DataFrame:
     """``members`` with the columns of ``pool``. Members without positions get zeros."""
-    nothing = zeros(channels.total_width, "DOUBLE")
-    filled = (f"coalesce(pooled_{pooling}, {nothing}) AS pooled_{pooling}" for pooling in poolings)
-    return widen(members, pool(positions, key, channels, poolings), key).selectExpr(*members.columns, *filled)
+    pooled, nothing = pool(positions, key, channels, poolings, count_unknown), zeros(channels.total_width, "DOUBLE")
+    defaults = {name: 0 if name == "unknown_tokens" else nothing for name in pooled.columns[1:]}
+    filled = (f"coalesce({name}, {default}) AS {name}" for name, default in defaults.items())
+    return widen(members, pooled, key).selectExpr(*members.columns, *filled)
 
 
 def matrices(positions: DataFrame, key: str, channels: Channels, raw: Sequence[str] = ()) -> DataFrame:

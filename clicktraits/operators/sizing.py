@@ -16,14 +16,23 @@ def _sql_options(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for ``rows``. It is good for scans of stored tables, and far too high after a join."""
+    return _size(rows._jdf.queryExecution().optimizedPlan())
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return _sql_options(rows).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _sql_options(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def groups_within_broadcast(rows: DataFrame, group: str) -> list[int] | None:
     """The smallest of the few values of ``group`` whose rows together fit a broadcast, or None if all do."""
-    size, limit = _size(rows._jdf.queryExecution().optimizedPlan()), _sql_options(rows).autoBroadcastJoinThreshold()
+    size, limit = estimated_bytes(rows), broadcast_limit(rows)
     if size <= limit:
         return None
     counts = sorted(rows.groupBy(group).count().collect(), key=lambda row: row[::-1]) if limit > 0 else []

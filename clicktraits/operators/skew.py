@@ -63,6 +63,13 @@ class HotKeys:
         self._keys = tuple(keys)
         self._hash = f"xxhash64({listed(keys)})"
 
+    @classmethod
+    def none(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """For ``keys`` that are known to be spread evenly. No sample is taken."""
+        known = cls(rows, keys)
+        known._hits = {}
+        return known
+
     def _sampled_counts(self) -> DataFrame:
         counts = self._enrich(self._sample.rows).groupBy(F.expr(f"{self._hash} AS _hot_hash")).count()
         return counts.where(f"count >= {hot_key_rows(self._spark) * self._sample.fraction}")

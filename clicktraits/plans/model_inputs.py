@@ -8,16 +8,21 @@ from clicktraits.functions.sql import exprs, literal
 from clicktraits.functions.tokens import length_of, padded, position_mask, zeros
 from clicktraits.operators.embedding import Channels, coverage, matrices, with_pooled
 from clicktraits.operators.joins import widen
+from clicktraits.operators.sampling import TokenSampler
+from clicktraits.operators.sizing import estimated_bytes, fits_broadcast
 from clicktraits.operators.vocabulary import PADDING_ID, feature_of, index_tokens, number_tokens, token_counts
 from clicktraits.plans.click_data import ClickData
 from clicktraits.schema import CHANNELS, NUMERIC_FEATURES
-from clicktraits.settings import MAX_LEN, SUPPLIED_WIDTH, EmbeddingSettings
+from clicktraits.settings import MAX_LEN, NOISE_POWER, SUPPLIED_WIDTH, EmbeddingSettings
 from clicktraits.sources.embedding_store import EmbeddingStore
 from clicktraits.sources.scratch import scratch_folder
 from clicktraits.sources.tables import write_table
 
 CANDIDATE_MIN_COUNTS = (1, 5, 10, 20, 50, 100)
 
+# Beside a log this many times its size, shuffling a whole vector table costs less than finding out what is used.
+_LOG_TO_VECTORS = 50
+
 
 def for_clicks(channels: Channels, data: ClickData) -> Channels:
     """Tell ``channels`` where to find out cheaply which tokens are hot."""
@@ -25,8 +30,13 @@ def for_clicks(channels: Channels, data: ClickData) -> Channels:
 
 
 def supplied_channels(data: ClickData, features: Sequence[str] = CHANNELS) -> Channels:
-    """Channels over the data set's own ``token_vectors`` table."""
-    return for_clicks(Channels.of_vectors(data.raw("token_vectors"), features, SUPPLIED_WIDTH), data)
+    """Channels over the data set's own ``token_vectors`` table, which may hold many vectors that no click uses."""
+    vectors = data.raw("token_vectors")
+    channels = for_clicks(Channels.of_vectors(vectors, features, SUPPLIED_WIDTH), data)
+    if fits_broadcast(vectors) or estimated_bytes(data.clicks) > _LOG_TO_VECTORS * estimated_bytes(vectors):
+        return channels
+    clicked = data.clicks.select("creative_id", *(name for name in NUMERIC_FEATURES if name in features)).distinct()
+    return channels.used_by(data.having(clicked.selectExpr("*", "creative_id AS event_id"), features))
 
 
 def _corpus_counts(data: ClickData, settings: EmbeddingSettings) -> DataFrame:
@@ -40,6 +50,19 @@ def token_vocabulary(
     return index_tokens(_corpus_counts(ClickData.load(spark, data_dir), settings), settings.min_count)
 
 
+def draw_negative_tokens(
+    spark: SparkSession, data_dir: str, settings: EmbeddingSettings = EmbeddingSettings(), power: float = NOISE_POWER
+) -> DataFrame:
+    """For each click of a listed user and each id column, skip-gram's negatives from the whole ``token_vocabulary``.
+
+    Each is a token's ``idx``, drawn independently by its frequency to the ``power``.
+    """
+    data = ClickData.load(spark, data_dir)
+    sampler = TokenSampler.of(index_tokens(_corpus_counts(data, settings), settings.min_count), CHANNELS, power)
+    clicks = data.listed_events([]).select("event_id", "user_id")
+    return sampler.with_negatives(clicks, "event_id", settings.negatives, settings.seed)
+
+
 def min_count_report(
     spark: SparkSession,
     data_dir: str,

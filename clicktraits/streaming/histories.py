@@ -77,7 +77,7 @@ def start_scoring(
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
         merged = materialize(_merged_histories(table, MicroBatch(stream, clicks), CHANNELS, settings.max_len))
         positions = unnest(merged.repartition("user_id"), USER, {name: f"_earliest.{name}" for name in CHANNELS})
-        pooled = widen(merged, pool(positions, "user_id", channels, ["mean"]), "user_id")
+        pooled = widen(merged, pool(positions, "user_id", channels.used_by(positions), ["mean"]), "user_id")
         table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)
 
     return start(stream.clicks, table, write, folder, interval)
