@@ -89,6 +89,12 @@ class ClickData:
         """This data set with only some rows of the named input tables."""
         return ClickData(lambda name: self.raw(name).where(conditions.get(name, "true")))
 
+    def restricted_to(self, users: DataFrame) -> "ClickData":
+        """This data set with only the given users and their clicks."""
+        kept = self.raw("users").join(users, "user_id", "left_semi")
+        own = {"users": kept, "click_log": of_users(self.raw("click_log"), users, self.hot_users)}
+        return ClickData(lambda name: own[name] if name in own else self.raw(name))
+
     @cached_property
     def clicks(self) -> DataFrame:
         return clean_clicks(self.raw("click_log"))
