@@ -11,7 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.incremental import replays
 from clicktraits.incremental.project import StoredTables
-from clicktraits.jobs import chain, embeddings, examples, experiments, features, prepare, scoring, training
+from clicktraits.jobs import (
+    chain,
+    embeddings,
+    examples,
+    experiments,
+    features,
+    monitoring,
+    prepare,
+    scoring,
+    serving,
+    training,
+    tuning,
+    user_log,
+    weekly,
+)
 from clicktraits.jobs.layout import Layout
 from clicktraits.plans import (
     audits,
@@ -24,21 +38,22 @@ from clicktraits.plans import (
     profiles,
     sequences,
 )
-from clicktraits.plans.click_data import PROFILE_COLUMNS
+from clicktraits.plans.click_data import PROFILE_COLUMNS, ClickData
 from clicktraits.schema import CHANNELS
 from clicktraits.session import build_session
-from clicktraits.settings import EmbeddingSettings, TrainingSettings
+from clicktraits.settings import EmbeddingSettings, StepSettings, TrainingSettings
 from clicktraits.sources import files
 from clicktraits.sources.raw_csv import RawFolder
 from clicktraits.sources.tables import read_table, write_table
 from clicktraits.streaming import activity, counts, histories
 from clicktraits.streaming.clicks import ClickStream
 
-Settings = TypeVar("Settings", EmbeddingSettings, TrainingSettings)
+Settings = TypeVar("Settings", EmbeddingSettings, TrainingSettings, StepSettings)
 
 _QUERY_MODULES = (
     preparation, audits, profiles, folds, encodings, sequences, model_inputs, estimates, evaluation,
-    features, embeddings, examples, experiments, scoring, replays, activity, counts, histories,
+    features, embeddings, examples, experiments, scoring, monitoring, tuning, serving, user_log, weekly,
+    replays, activity, counts, histories,
 )
 
 STREAMS = {
@@ -52,7 +67,7 @@ STREAMS = {
 }
 
 # Embedding options carry a prefix, because training has epochs and a seed of its own.
-_PREFIXES = {EmbeddingSettings: "embedding_", TrainingSettings: ""}
+_PREFIXES = {EmbeddingSettings: "embedding_", TrainingSettings: "", StepSettings: ""}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -108,6 +123,26 @@ def _run_features(spark: SparkSession, options: argparse.Namespace) -> None:
     features.extract(spark, options.folder)
 
 
+def _run_store_by_user(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the prepared log by user, and write the users' profiles and sequence segments from it."""
+    data = prepare.PreparedData.load(spark, options.folder)
+    log = user_log.UserLog.store(data, options.folder, options.buckets)
+    user_log.write_user_tables(log, data.users, options.folder)
+
+
+def _run_histories(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the clicks of some users from the log that is stored by user into the table chosen_histories."""
+    clicks = user_log.UserLog.load(spark, options.folder).histories(options.users)
+    write_table(clicks, options.folder, "chosen_histories", measures=())
+
+
+def _run_week_profiles(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the profiles of a span of weeks, from the summaries that weekly_profile_snapshots has stored."""
+    summaries = read_table(spark, options.folder, weekly.SUMMARY_TABLE)
+    combined = weekly.profiles_between(summaries, options.first, options.last)
+    write_table(combined, options.folder, f"profiles_of_weeks_{options.first}_to_{options.last}", measures=())
+
+
 def _run_embed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn token vectors from the stored sequences."""
     _model_inputs(spark, options).embed()
@@ -123,6 +158,31 @@ def _run_train(spark: SparkSession, options: argparse.Namespace) -> None:
     training.train_best(*_stored_examples(spark, options), options.folder, _settings(TrainingSettings, options))
 
 
+def _run_train_steps(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Like train, with running losses and validation inside each epoch. The validations are stored as a table."""
+    settings = _settings(TrainingSettings, options), _settings(StepSettings, options)
+    history = monitoring.train_watched(*_stored_examples(spark, options), options.folder, *settings)
+    write_table(history, options.folder, f"step_validations_{options.fold_index}")
+
+
+def _run_tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train one fold under a grid of rates and decays. The results and each target's winner go below ``tuning``."""
+    settings, folder = _settings(TrainingSettings, options), files.join(options.folder, "tuning")
+    results = tuning.tune(*_stored_examples(spark, options), folder, settings, options.rates, options.decays)
+    write_table(results, folder, "candidates")
+
+
+def _run_fit_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn vectors, scaling and classifiers from the input tables, and save them as one model."""
+    settings = _settings(EmbeddingSettings, options), _settings(TrainingSettings, options), _layout(options)
+    serving.TraitModel.fit(ClickData.load(spark, options.data), options.folder, *settings).save(spark, options.model)
+
+
+def _run_score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score the users of the input tables with a saved model, into a table and one CSV file per target."""
+    serving.score_users(ClickData.load(spark, options.data), options.model, options.folder)
+
+
 def _run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score all users with one fold's saved models, and export the test users' predictions."""
     training.export(_stored_examples(spark, options)[0], options.folder, _settings(TrainingSettings, options))
@@ -202,14 +262,25 @@ def _parser() -> argparse.ArgumentParser:
         reads_raw.add_argument("--strict", action="store_true", help="stop on text that is not a number")
         reads_raw.add_argument("--quoted-newlines", action="store_true", help="allow line breaks in quoted fields")
     command("features", _run_features)
+    command("store-by-user", _run_store_by_user).add_argument("--buckets", type=int, help="default: shuffle partitions")
+    command("histories", _run_histories).add_argument("users", nargs="+", type=int)
+    weeks = command("week-profiles", _run_week_profiles)
+    for end in ("--first", "--last"):
+        weeks.add_argument(end, type=int, required=True, help="a week, from 1; clicks without a day are in week -1")
     command("embed", _run_embed, EmbeddingSettings)
     command("examples", _run_examples, *both)
     every_fold = command("cross-validate", _run_cross_validate, *both)
     every_fold.add_argument("--folds-at-once", type=int, help="default: all")
     single = {"train": _run_train, "export": _run_export, "fit-final": _run_fit_final}
-    for trains in (whole, every_fold, *(command(name, run, *both) for name, run in single.items())):
+    steps, grid = command("train-steps", _run_train_steps, *both, StepSettings), command("tune", _run_tune, *both)
+    grid.add_argument("--rates", nargs="+", type=float, default=tuning.LEARNING_RATES, help="default: %(default)s")
+    grid.add_argument("--decays", nargs="+", type=float, default=tuning.DECAYS, help="default: %(default)s")
+    for trains in (whole, every_fold, steps, grid, *(command(name, run, *both) for name, run in single.items())):
         trains.add_argument("--classifier", choices=chain.CLASSIFIERS, default=chain.CLASSIFIERS[0])
     command("ensemble", _run_ensemble)
+    with_model = command("fit-model", _run_fit_model, *both), command("score", _run_score)
+    for uses_model in with_model:
+        uses_model.add_argument("--model", required=True, help="the folder of the self-contained model")
 
     load_clicks = command("load-clicks", _run_load_clicks)
     for loads in (command("merge-ads", _run_merge_ads), load_clicks):
@@ -221,7 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute'; default: stop when all files are read")
     query = command("query", _run_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    for reads_tables in (load_clicks, stream, query):
+    for reads_tables in (*with_model, load_clicks, stream, query):
         reads_tables.add_argument("--data", required=True, help="the folder of the input tables")
     return parser
 

@@ -40,10 +40,19 @@ def test_another_classifier_reuses_the_stored_features_and_vectors(spark, chaine
     assert [export.target for export in list_exports(spark, str(folder / "exports"))] == ["age", "gender"]
 
 
+def test_watched_training_and_tuning_start_from_the_stored_stages(spark, chained):
+    folder = str(chained[0])
+    run(f"train-steps --folder {folder} {SMALL_MODELS} --fold-index 1 --classifier convolutional")
+    assert read_table(spark, folder, "step_validations_1").count() == 4
+    run(f"tune --folder {folder} {SMALL_MODELS} --rates 0.1 0.2 --decays 0")
+    assert read_table(spark, f"{folder}/tuning", "candidates").count() == 4
+
+
 def test_the_stages_one_by_one(spark, tmp_path):
     folder = tmp_path / "project"
     run(f"prepare --raw {raw_files.write(tmp_path / 'raw').path} --folder {folder} --strict")
     run(f"features --folder {folder}")
+    run(f"store-by-user --folder {folder} --buckets 2")
     run(f"embed --folder {folder} {SMALL_VECTORS}")
     run(f"examples --folder {folder} {SMALL_VECTORS} --max-len 2")
     run(f"train --folder {folder} {SMALL_MODELS} --fold-index 1")
