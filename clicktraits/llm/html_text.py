@@ -1,9 +1,9 @@
 """The visible text of web pages, laid out as a text browser would: blocks, lists and aligned tables."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import zip_longest
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -22,18 +22,53 @@ _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _GROUP_ORDER = {"thead": -1, "tfoot": 1}
 _COLUMN_GAP = 2
 
-# Cells that are wider, or start further right, are written whole but do not push the cells of other rows aside.
-_WIDEST_COLUMN = 80
-_ALIGNED_COLUMNS = 64
+# A cell with another to its right wraps its text at this many characters.
+_CELL_WIDTH = 80
+_CELL_LINE = re.compile(rf"[^ ](?:.{{0,{_CELL_WIDTH - 2}}}[^ ])?(?= |$)|[^ ]{{{_CELL_WIDTH}}}")
+
+# No indent or padding is longer, or a small hostile page could ask for gigabytes of spaces. No text is affected.
+_LONGEST_PADDING = 1000
+
+
+@dataclass(slots=True)
+class _Box:
+    """A block of lines: texts and smaller boxes, each with its line and column, from left to right."""
+
+    width: int
+    height: int
+    parts: list[tuple[int, int, "str | _Box"]]
+
+    @classmethod
+    def of(cls, line: "str | _Box") -> "_Box":
+        return cls(_width(line), 1, [(0, 0, line)]) if isinstance(line, str) else line
+
+    def draw(self) -> str:
+        lines, ends, pending = [[] for _ in range(self.height)], [0] * self.height, [(0, 0, self)]
+        while pending:
+            top, left, part = pending.pop()
+            if isinstance(part, _Box):
+                pending += [(top + down, left + across, inner) for down, across, inner in reversed(part.parts)]
+            elif part:
+                lines[top] += " " * min(left - ends[top], _LONGEST_PADDING), part
+                ends[top] = left + _width(part)
+        return "\n".join("".join(line).rstrip() for line in lines)
 
 
 class _Flow:
     """Lines of text in the making. Line breaks between blocks are held back until text follows, so margins merge."""
 
     def __init__(self):
-        self._lines: list[list[str]] = []
+        self._lines: list[list[str] | _Box] = []
         self._breaks, self._space = 1, False
-        self.indents: list[str] = []
+        # A list marker is shown once, and then becomes part of the margin of the item's further lines.
+        self._margins, self._unshown = [0], []
+
+    def indent(self, marker: str) -> None:
+        self._margins.append(self._margins[-1] + len(marker))
+        self._unshown.append(marker)
+
+    def dedent(self) -> None:
+        del self._margins[-1], self._unshown[-1:]
 
     def separate(self, breaks: int) -> None:
         self._breaks = max(self._breaks, breaks)
@@ -41,14 +76,16 @@ class _Flow:
     def line_break(self) -> None:
         self._breaks += 1
 
+    def _start_line(self) -> None:
+        margin = " " * min(self._margins[-1 - len(self._unshown)], _LONGEST_PADDING)
+        self._lines += [[] for _ in range(self._breaks - 1 if self._lines else 0)] + [[margin, *self._unshown]]
+        self._breaks, self._space, self._unshown = 0, False, []
+
     def write_exactly(self, text: str) -> None:
         for index, line in enumerate(text.split("\n")):
             self._breaks += bool(index)
             if line and self._breaks:
-                self._lines += [[] for _ in range(self._breaks - 1 if self._lines else 0)] + [list(self.indents)]
-                # A list marker is shown once, and then becomes the indent of the item's further lines.
-                self.indents = [" " * len(indent) for indent in self.indents]
-                self._breaks, self._space = 0, False
+                self._start_line()
             if line:
                 self._lines[-1].append(" " * self._space + line)
                 self._space = False
@@ -59,8 +96,19 @@ class _Flow:
         self.write_exactly(text.strip(" "))
         self._space |= text.endswith(" ")
 
-    def lines(self) -> list[str]:
-        return ["".join(parts).replace("\xa0", " ").replace("\xad", "").rstrip() for parts in self._lines]
+    def place(self, table: _Box) -> None:
+        if table.height:
+            self._start_line()
+            indent, self._breaks = "".join(self._lines.pop()), 1
+            self._lines.append(_Box(len(indent) + table.width, table.height, [(0, 0, indent), (0, len(indent), table)]))
+
+    def lines(self, wrap: bool = False) -> Iterator[str | _Box]:
+        for line in self._lines:
+            if isinstance(line, _Box):
+                yield line
+            else:
+                text = "".join(line).replace("\xa0", " ").replace("\xad", "").rstrip()
+                yield from _CELL_LINE.findall(text) if wrap and len(text) > _CELL_WIDTH else [text]
 
 
 @dataclass(slots=True)
@@ -106,18 +154,11 @@ def _marker(item: Element, counter: list[int] | None) -> str:
     return f"{number}. "
 
 
-def _lay_out(node: Element | str, flow: _Flow, outer: _Inherited) -> None:
-    if isinstance(node, str):
-        if outer.visible and outer.exact:
-            flow.write_exactly(node)
-        else:
-            flow.write(node if outer.visible else " ")
-        return
-    if not node.displayed:
-        return
+def _lay_out(node: Element, flow: _Flow, outer: _Inherited) -> Iterator[Iterator]:
+    """Write a displayed element to ``flow``. Yields the layouts of inner ones, each to be run before it goes on."""
     inherited, breaks, children = _inherit(node, outer), _breaks_around(node, outer), node.children
     flow.separate(breaks)
-    flow.indents.append(_marker(node, outer.counter) if node.tag == "li" and breaks else _INDENTED.get(node.tag, ""))
+    flow.indent(_marker(node, outer.counter) if node.tag == "li" and breaks else _INDENTED.get(node.tag, ""))
     if node.tag == "br":
         flow.line_break()
     elif node.tag == "details" and "open" not in node.attributes:
@@ -127,10 +168,17 @@ def _lay_out(node: Element | str, flow: _Flow, outer: _Inherited) -> None:
     if node.style.get("display") == "table-cell":
         children = [" ", *children, " "]
     for child in _elements(node, {"caption"}) if node.tag == "table" else children:
-        _lay_out(child, flow, inherited)
+        if isinstance(child, Element):
+            if child.displayed:
+                yield _lay_out(child, flow, inherited)
+        elif inherited.visible and inherited.exact:
+            flow.write_exactly(child)
+        else:
+            flow.write(child if inherited.visible else " ")
     if node.tag == "table":
-        flow.write_exactly("\n".join(_aligned(list(_rows(node, inherited)))))
-    flow.indents.pop()
+        yield _lay_out_rows(node, rows := [], inherited)
+        flow.place(_aligned(rows))
+    flow.dedent()
     flow.separate(breaks)
 
 
@@ -142,62 +190,78 @@ def _elements(parent: Element, tags: set[str] | frozenset[str]) -> list[Element]
 class _Cell:
     first: int
     stop: int
-    lines: list[str]
-    align: str
+    lines: list[_Box]
+    # The share of a line's spare room that goes before it: 0, a half or all.
+    lead: float
 
 
-def _rows(group: Element, inherited: _Inherited) -> Iterator[list[_Cell]]:
-    """The cells of each row of a table, placed in the columns that no cell from a row above still spans."""
-    taken_until: dict[int, int] = {}
+def _lay_out_rows(group: Element, rows: list[list[_Cell]], inherited: _Inherited) -> Iterator[Iterator]:
+    """Add a table's cells to ``rows``, placed in the columns that no cell from a row above still spans."""
+    reaching_down: dict[int, tuple[int, int]] = {}
     top_down = sorted(_elements(group, ROW_GROUPS | {"tr"}), key=lambda part: _GROUP_ORDER.get(part.tag, 0))
     for index, row in enumerate(top_down):
         within = _inherit(row, inherited)
         if row.tag in ROW_GROUPS:
-            yield from _rows(row, within)
+            yield _lay_out_rows(row, rows, within)
             continue
-        cells, column = [], 0
-        for cell in _elements(row, CELLS):
-            while taken_until.get(column, 0) > index:
-                column += 1
-            stop = column + min(max(_integer(cell, "colspan", 1), 1), _ALIGNED_COLUMNS)
-            spanned = range(column, min(stop, _ALIGNED_COLUMNS))
-            taken_until.update(dict.fromkeys(spanned, index + _integer(cell, "rowspan", 1)))
-            _lay_out(cell, flow := _Flow(), within)
+        rows.append([])
+        cells, column = _elements(row, CELLS), 0
+        for cell in cells:
+            while (above := reaching_down.get(column)) and above[0] > index:
+                column = above[1]
+            stop = column + max(_integer(cell, "colspan", 1), 1)
+            reaching_down[column] = index + _integer(cell, "rowspan", 1), stop
+            yield _lay_out(cell, flow := _Flow(), within)
             align = cell.style.get("text-align") or (cell.attributes.get("align") or "").lower()
-            cells.append(_Cell(column, stop, flow.lines(), {"right": ">", "center": "^"}.get(align, "<")))
+            lines = list(map(_Box.of, flow.lines(wrap=cell is not cells[-1])))
+            rows[-1].append(_Cell(column, stop, lines, {"right": 1, "center": 0.5}.get(align, 0)))
             column = stop
-        yield cells
 
 
 def _width(text: str) -> int:
-    """The columns that a line short enough to be aligned fills: two per wide character, none per combining mark."""
-    if text.isascii() or len(text) > _WIDEST_COLUMN:
+    """The columns that a line fills: two per wide character, none per combining mark."""
+    if text.isascii():
         return len(text)
     return sum(2 if east_asian_width(char) in ("W", "F") else 1 for char in text if not combining(char))
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    widths = [0] * _ALIGNED_COLUMNS
-    for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.stop - cell.first):
-        needed = max(map(_width, cell.lines), default=0)
-        if 0 < needed <= _WIDEST_COLUMN and cell.stop <= _ALIGNED_COLUMNS:
-            widths[cell.stop - 1] += max(0, needed + _COLUMN_GAP - sum(widths[cell.first : cell.stop]))
+def _column_starts(rows: list[list[_Cell]]) -> dict[int, int]:
+    """Where each column begins at which a cell starts or stops. A row's last cell may run on past its column."""
+    needs, starts, reached = defaultdict(list), {}, 0
     for row in rows:
-        for texts in zip_longest(*(cell.lines for cell in row)):
-            line, surplus = "", 0
-            for cell, text in zip(row, texts, strict=True):
-                if text:
-                    start, own_surplus = sum(widths[: cell.first]) - surplus, _width(text) - len(text)
-                    room = max(sum(widths[cell.first : cell.stop]) - _COLUMN_GAP - own_surplus, 1)
-                    line = line.ljust(start) + f"{text:{cell.align}{room}}" + " " * _COLUMN_GAP
-                    surplus += own_surplus
-            yield line.rstrip()
+        for cell in row:
+            width = max((line.width for line in cell.lines), default=0)
+            width = min(width, _CELL_WIDTH) if cell is row[-1] else width
+            needs[cell.stop].append((cell.first, width and width + _COLUMN_GAP))
+    for column in (0, *sorted(needs)):
+        starts[column] = reached = max([reached, *(starts[first] + room for first, room in needs[column])])
+    return starts
+
+
+def _aligned(rows: list[list[_Cell]]) -> _Box:
+    starts, table = _column_starts(rows), _Box(0, 0, [])
+    for row in rows:
+        top = table.height
+        for cell in row:
+            down, room = top, starts[cell.stop] - starts[cell.first] - _COLUMN_GAP
+            for line in cell.lines:
+                left = starts[cell.first] + int(cell.lead * max(room - line.width, 0))
+                table.parts.append((down, left, line))
+                down += line.height
+                table.width, table.height = max(table.width, left + line.width), max(table.height, down)
+    return table
 
 
 def render(html: str) -> str:
     """All text that a browser would show, judging by tags, attributes and inline styles. Style sheets are not read."""
-    _lay_out(parse(html), flow := _Flow(), _Inherited())
-    return "\n".join(flow.lines()).strip("\n")
+    root, flow = parse(html), _Flow()
+    layouts = [_lay_out(root, flow, _Inherited())] if root.displayed else []
+    while layouts:
+        if inner := next(layouts[-1], None):
+            layouts.append(inner)
+        else:
+            layouts.pop()
+    return "\n".join(line if isinstance(line, str) else line.draw() for line in flow.lines()).strip("\n")
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", carry: tuple[str, ...] = ("page_id",)) -> DataFrame:

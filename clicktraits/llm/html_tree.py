@@ -1,6 +1,9 @@
 """An element tree from HTML as it is written in practice, with the tags that authors may leave out implied."""
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -22,7 +25,11 @@ _VOID = _tags("area base br col embed frame hr img input link meta param source
 _NEVER_SHOWN = _tags("audio canvas datalist iframe noembed noframes noscript rp script style svg template title video")
 _TABLE_PARTS = CELLS | ROW_GROUPS | _tags("tr caption colgroup col")
 _BETWEEN_CELLS = ROW_GROUPS | _tags("table tr")
-_SCOPES = CELLS | _tags("table caption template button object")
+_SCOPES = CELLS | _tags("table caption template button object foreignobject")
+
+# Only inside SVG and MathML does a tag close itself. These HTML tags end them, unless in one of the hosts.
+_FOREIGN, _HTML_HOSTS = _tags("svg math"), _tags("foreignobject desc title mtext")
+_ENDS_FOREIGN = BLOCKS | _tags("b big br code em embed i img nobr ruby s small span strike strong sub sup tt u var")
 
 # A start tag ends the open elements of the first set, but looks no further up than an element of the second.
 _IMPLIED_ENDS = {
@@ -38,11 +45,11 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, (HEADINGS, (BLOCKS | _SCOPES) - HEADINGS)),
 }
 
-# As in browsers, elements beyond some depth become siblings, which keeps their text and bounds every walk.
-MAX_DEPTH = 128
-
 _DECLARATION = re.compile(r"(?:^|;)\s*([\w-]+)\s*:\s*([\w-]+)")
 
+# Eight significant digits are already beyond Unicode, and Python refuses to read thousands of them as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Element:
@@ -51,6 +58,12 @@ class Element:
     style: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
+    def add_attributes(self, pairs: list[tuple[str, str | None]]) -> "Element":
+        """Of several values for one name, the first counts."""
+        self.attributes = dict(reversed(pairs)) | self.attributes
+        self.style = dict(_DECLARATION.findall((self.attributes.get("style") or "").lower()))
+        return self
+
     @property
     def displayed(self) -> bool:
         """Whether the element and its content take part in the layout, by its tag, attributes and inline style."""
@@ -60,76 +73,102 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
-    """``html``, ``head`` and ``body`` need no element: all that belongs in the head is invisible wherever it is."""
+    """The ``head`` needs no element: all that belongs in it is invisible wherever it is.
+
+    Open elements are indexed by tag, so no step searches the stack, however deep it is. An inline element that ends
+    below open blocks leaves None in its place.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("body")]
-
-    def _end(self, tags: frozenset[str] | set[str], limits: frozenset[str], outermost: bool = False) -> list[Element]:
-        """End an open element of ``tags``, and return it with those that were open inside it."""
-        found = 0
-        for depth in range(len(self.open) - 1, 0, -1):
-            if (tag := self.open[depth].tag) in tags:
-                found = depth
-            if tag in limits or (found and not outermost):
-                break
-        if not found:
-            return []
-        self.open, ended = self.open[:found], self.open[found:]
-        return ended
-
-    def _end_inline(self, tag: str) -> None:
-        """Blocks that were opened inside an inline element stay open, unless that element would go on hiding them."""
-        ended = self._end({tag}, _SCOPES)
-        if len(ended) > 1 and ended[0].displayed and "visibility" not in ended[0].style:
-            self.open += [element for element in ended if element.tag in BLOCKS]
+        self._open: list[Element | None] = [Element("body")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
+        self._table_parents: dict[int, Element] = {}
+        self.root = Element("html", children=[self._open[0]])
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element of ``tags``, or 0."""
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+
+    def _find(self, tags: Collection[str], limits: Collection[str], outermost: bool = False) -> int:
+        """The depth of an open element of ``tags`` that has none of ``limits`` open inside it, or 0."""
+        if self._open[-1].tag in tags and not outermost:
+            return len(self._open) - 1
+        if not (found := self._innermost(tags)) or found < (limit := self._innermost(limits)):
+            return 0
+        within = (depths for tag in tags if (depths := self._depths.get(tag)) and depths[-1] >= limit)
+        return min(depths[bisect_left(depths, limit)] for depths in within) if outermost else found
+
+    def _end(self, depth: int, keep_blocks: bool = False) -> bool:
+        """End the element at ``depth`` and those inside it. Depth 0 stands for none, and gives False."""
+        while depth and self._inline_depths and self._inline_depths[-1] >= depth:
+            own = self._inline_depths.pop()
+            self._depths[self._open[own].tag].pop()
+            self._open[own] = None
+        while self._open[-1] is None or (0 < depth < len(self._open) and not keep_blocks):
+            if element := self._open.pop():
+                self._depths[element.tag].pop()
+        return depth > 0
 
     def _attach(self, node: Element | str) -> None:
         """Content that stands in a table but in none of its cells is moved in front of the table."""
-        parent = self.open[-1]
+        parent = self._open[-1]
         if parent.tag in _BETWEEN_CELLS and getattr(node, "tag", None) not in _TABLE_PARTS:
-            table = max(depth for depth, element in enumerate(self.open) if element.tag == "table")
-            self.open[table - 1].children.insert(-1, node)
+            self._table_parents[self._depths["table"][-1]].children.insert(-1, node)
         else:
             parent.children.append(node)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body", "colgroup"):
-            return
-        too_deep = len(self.open) >= MAX_DEPTH
-        stray = tag in _TABLE_PARTS and not any(element.tag == "table" for element in self.open)
-        if stray or (too_deep and tag == "table"):
-            tag = "div"
+    def _imply_tags(self, tag: str) -> None:
+        """End and start the elements that have to be before ``tag`` can start."""
+        if tag in _ENDS_FOREIGN:
+            self._end(self._find(_FOREIGN, _HTML_HOSTS, outermost=True))
         if tag in BLOCKS:
-            self._end({"p"}, _SCOPES)
-        if tag == "table" and self.open[-1].tag in _BETWEEN_CELLS:
+            self._end(self._find(("p",), _SCOPES))
+        if tag == "table" and self._open[-1].tag in _BETWEEN_CELLS:
             self.handle_endtag(tag)
         if tag in _IMPLIED_ENDS:
-            self._end(*_IMPLIED_ENDS[tag], outermost=True)
-        if tag in CELLS and self.open[-1].tag != "tr":
+            self._end(self._find(*_IMPLIED_ENDS[tag], outermost=True))
+        if tag in _TABLE_PARTS:
+            self._end(self._innermost(_BETWEEN_CELLS) + 1)
+        if tag in CELLS and self._open[-1].tag != "tr":
             self.handle_starttag("tr", [])
-        attributes = dict(reversed(attrs))
-        element = Element(tag, attributes, dict(_DECLARATION.findall((attributes.get("style") or "").lower())))
-        self._attach(element)
-        hides = not element.displayed and self.open[-1].displayed and len(self.open) < 2 * MAX_DEPTH
-        if tag not in _VOID and (not too_deep or hides or tag in _TABLE_PARTS):
-            self.open.append(element)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "body"):
+            (self.root if tag == "html" else self._open[0]).add_attributes(attrs)
+        if tag in ("html", "head", "body", "colgroup"):
+            return
+        if tag in _TABLE_PARTS and not self._depths["table"]:
+            tag = "div"
+        self._imply_tags(tag)
+        self._attach(element := Element(tag).add_attributes(attrs))
+        if tag == "table":
+            self._table_parents[len(self._open)] = self._open[-1]
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
+            if tag not in BLOCKS:
+                self._inline_depths.append(len(self._open))
+            self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag(tag, [])
         elif tag == "table" or tag in _TABLE_PARTS:
-            self._end({tag}, _tags("table"))
+            self._end(self._find((tag,), ("table",)))
         elif tag not in BLOCKS and tag not in _SCOPES:
-            self._end_inline(tag)
-        elif not self._end(HEADINGS if tag in HEADINGS else {tag}, _SCOPES) and tag == "p":
+            # Blocks that were opened inside an inline element stay open, unless it would go on hiding them.
+            inline = self._open[depth := self._find((tag,), _SCOPES)]
+            self._end(depth, keep_blocks=inline.displayed and "visibility" not in inline.style)
+        elif not self._end(self._find(HEADINGS if tag in HEADINGS else (tag,), _SCOPES)) and tag == "p":
             self._attach(Element("p"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
+        if self._innermost(_FOREIGN) and tag not in _VOID:
             self.handle_endtag(tag)
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_data(self, data: str) -> None:
         self._attach(data)
@@ -141,7 +180,7 @@ class _TreeBuilder(HTMLParser):
 
 def parse(html: str) -> Element:
     """The tree of any text, however malformed."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    builder, html = _TreeBuilder(), _OVERLONG_REFERENCE.sub(r"&#\1", html.replace("\0", ""))
+    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
     builder.close()
-    return builder.open[0]
+    return builder.root

@@ -1,6 +1,9 @@
 """Rendered text of well-formed, sloppy and hostile pages, all made up for the tests."""
 
+import random
 import re
+import time
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -46,6 +49,11 @@ LAYOUTS = {
         "東京   a    x\nZe\u0301      京  y\nParis  bcd  z",
     ),
     "styled_cells": ("<div style='display:table-cell'>a</div><div style='display:table-cell'>b</div>c", "a b c"),
+    "overlong_references": (f"a&#{'9' * 5000};b&#{'0' * 5000}33;<p title='&#{'1' * 5000}'>c", "a\ufffdb!\n\nc"),
+    "unclosed_drawing": ("<svg><title/><path/><text>x</text></svg>a<svg><path><p>after</p>", "a\n\nafter"),
+    "ignored_slashes": ('a<div hidden/>secret</div><script src="a"/>var x="<p>";</script><br/>b', "a\nb"),
+    "hidden_body": ('<body style="display:none"><p>a', ""),
+    "form_between_rows": ("<table><tr><td>a</tr><form><tr><td>b<td>c</tr></form><tr><td>d</table>", "a\nb  c\nd"),
     "not_markup": ("1 < 2 & 3 > 2</b></table>", "1 < 2 & 3 > 2"),
 }
 
@@ -71,9 +79,61 @@ def test_any_depth_keeps_its_text_and_hides_its_scripts(nesting):
     assert text.count("x") == 3000 and "hidden" not in text
 
 
-def test_a_huge_cell_does_not_pad_other_rows():
-    html = f"<table><tr><td>{'x' * 50_000}<td colspan=999999999>y" + "<tr><td>a<td>b" * 2000
-    assert render(html).splitlines() == ["x" * 50_000 + "  y", *["a  b"] * 2000]
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>", "<table><td>"])
+def test_a_fragment_renders_alike_at_any_depth(wrapper):
+    fragment = "".join(LAYOUTS[name][0] for name in ("lists", "preformatted", "table", "visibility", "details"))
+    assert render(wrapper * 3000 + fragment) == render(wrapper * 10 + fragment) == render(fragment)
+
+
+def test_cells_of_any_width_and_number_stay_aligned():
+    sizes = [79, 80, 81, 500, *range(1, 100)]
+    html = "<table><tr>" + "".join(f"<td>{'x' * size}" for size in sizes) + "<td>y<tr>" + "<td>a" * len(sizes) + "<td>y"
+    first, *wrapped, last = render(html).splitlines()
+    assert [word.start() for word in re.finditer(r"\w+", first)] == [word.start() for word in re.finditer(r"\w+", last)]
+    assert "".join([first, *wrapped]).count("x") == sum(sizes) and len(wrapped) == 6
+
+
+def test_a_huge_cell_wraps_between_words_and_a_last_one_runs_on():
+    words = " ".join(["word"] * 16)
+    html = f"<table><tr><td>{f'{words} ' * 600}<td colspan=999999999>y<tr><td>a<td>{words} {words}"
+    assert render(html).splitlines() == [f"{words}  y", *[words] * 599, f"{'a':81}{words} {words}"]
+
+
+@pytest.mark.parametrize(
+    "units", [("x<br>", "<td>y"), ("<td>y", "x<br>"), ("<b>", "<div>", "</b>"), ("<i>", "<p></q>")], ids="".join
+)
+def test_long_rows_and_deep_misnesting_take_linear_time(units):
+    def seconds(repeats: int) -> float:
+        start = time.process_time()
+        render("<table><td>" + "".join(unit * repeats for unit in units))
+        return time.process_time() - start
+
+    assert seconds(16_000) < 30 * seconds(2000) + 1
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"<>/&#;!-[]='\" x1\0", "svg", "script", "table", "td", "body", "p", "<![CDATA["])))
+def test_no_string_raises(pieces):
+    render("".join(pieces))
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_a_random_page_shows_exactly_its_visible_words_in_order(seed):
+    rng, numbers, expected = random.Random(seed), count(), []
+    wrappers = ["<div {}>|</div>", "<i {}>|</i>", "<ul><li {}>|</ul>", "<dl><dd {}>|</dl>", "<table><td {}>|</table>"]
+    marks = ["", "", "", "hidden", "style=display:none", "style=visibility:hidden", "style=visibility:visible"]
+
+    def page(depth: int, displayed: bool, visible: bool) -> str:
+        if not depth or rng.random() < 0.2:
+            word = f"w{next(numbers)}"
+            expected.extend([word] * (displayed and visible))
+            return f" {word} "
+        (opening, closing), mark = rng.choice(wrappers).split("|"), rng.choice(marks)
+        displayed &= mark not in ("hidden", "style=display:none")
+        visible = mark.endswith("visible") if "visibility" in mark else visible
+        return opening.format(mark) + "".join(page(depth - 1, displayed, visible) for _ in range(3)) + closing
+
+    assert re.findall(r"w\d+", render(page(5, True, True) + page(5, True, True))) == expected
 
 
 def test_odd_pages(spark):
