@@ -8,6 +8,10 @@ document has one name twice.
 
 An item with too few plain words for that, such as "What is 17 * 23?", is searched for *verbatim*: by its lower-case
 words, with its own numbers, units and names.
+
+Only what is *particular* to an item is evidence for it. A window that many items share, such as an instruction, is
+kept once with their number, and a passage that an item repeats is searched for once. A window of a document so meets
+a few rows, however many items hold it.
 """
 
 from collections.abc import Iterable
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from clicktraits.functions.sql import array_of, exprs, listed, literal
 from clicktraits.llm.documents import TEXT, computed_once, key_and_text, keyed_rows
 from clicktraits.operators.joins import lookup
+from clicktraits.operators.sizing import estimated_bytes
 from clicktraits.operators.skew import HotKeys
 from clicktraits.sources.scratch import materialize
 
@@ -41,8 +46,12 @@ UNITS = """
     percent degree degrees
 """.split()
 
-# A word, a number with its separators, or a currency sign in front of one.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}{1,99}){0,9}|[$€£¥](?=\p{N})"
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{323AF}"
+
+# A word, one letter of an unspaced script, a number with its separators, or a currency sign in front of one.
+_WORD = rf"[a-z[\p{{L}}&&[^{_UNSPACED}]]][a-z[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]]*"
+_TOKEN = _WORD + r"|\p{L}\p{M}*|\p{N}+(?:[.,]\p{N}{1,99}){0,9}|[$€£¥](?=\p{N})"
 _CAPITALISED, _NOT_LOWER = r"^\p{Lu}\p{M}*\p{Ll}", r"^\P{Ll}"
 
 # This many tokens in a row without a lower-case word are text in title case, not names.
@@ -53,6 +62,8 @@ _PLACEHOLDERS = ("<unit>", "<number>", "<name>")
 # The number of the reading that has no placeholders.
 _VERBATIM = 3
 
+_BYTES_PER_WINDOW = 64
+
 # The words of a window, as one array for each of its slots and plain words.
 _RUNS = "transform(sequence(1, length), n -> slice(words, bounds[n - 1] - bounds[0] + 1, bounds[n] - bounds[n - 1]))"
 
@@ -66,12 +77,16 @@ class TemplateSettings:
     cover. Its consistency is the share of distinct slot fillings that a one-to-one renaming can explain.
 
     An item of fewer than ``min_literals`` tokens in all, such as "the", matches only documents that hold no others.
+
+    A window is particular to its items if they number at most ``max_sharing``. An item without such a window is
+    searched for by its least shared ones.
     """
 
     window: int = 8
     min_literals: int = 3
     min_covered: int = 13
     min_consistency: float = 0.8
+    max_sharing: int = 4
     broadcast_windows: int = 1_000_000
 
     def __post_init__(self):
@@ -150,11 +165,19 @@ def _distinct_items(items: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "xxhash64(text) AS text_hash")
 
 
-def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The usable windows of every ``reading`` of every distinct text of ``items``, with what fills their ``slots``.
+def _without_variants(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """``texts`` with one standing for each large family that differs only by a renaming of its slots' words."""
+    repeats = "transform(words, (word, at) -> IF(startswith(template[at], '<'), array_position(words, word), 0))"
+    sized = _templates(texts, "item").selectExpr("*", "count(1) OVER (PARTITION BY xxhash64(template)) AS family")
+    rank = f"row_number() OVER (PARTITION BY xxhash64(template), {repeats} ORDER BY item) AS rank"
+    variants = sized.where(f"family > {settings.max_sharing}").selectExpr("item", rank).where("rank > 1")
+    return texts.join(materialize(variants), "item", "left_anti")
 
-    A slot at an end of the item has an ``edge``: where its own words lie, as an index for ``slice``, in a filling
-    that runs on into the text around a copy. An item with no usable window as it is written has a verbatim reading.
+
+def _all_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The usable windows of every ``reading`` of every distinct text of ``items``, with the number ``sharing`` them.
+
+    A variant, or an item with no usable window as it is written, has a verbatim reading.
     """
     copies = _distinct_items(items).groupBy("text_hash", "text").count()
     texts = copies.selectExpr("struct(text_hash, count AS copies) AS item", "text")
@@ -164,10 +187,29 @@ def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
         return _windows(sized, f"least(places, {settings.window})", range(1, settings.window + 1))
 
     literals = reduce(lambda rest, kind: f"array_remove({rest}, {literal(kind)})", _PLACEHOLDERS, "template")
-    usable = materialize(windows_of(_readings(texts, settings)).where(f"size({literals}) >= {settings.min_literals}"))
+    templated = windows_of(_readings(_without_variants(texts, settings), settings))
+    usable = materialize(templated.where(f"size({literals}) >= {settings.min_literals}"))
     others = texts.join(usable.where("reading = 0").select("item").distinct(), "item", "left_anti")
     usable = usable.unionByName(windows_of(_verbatim(others, "item").withColumn("reading", F.lit(_VERBATIM))))
+    return usable.join(usable.groupBy("hash").agg(F.expr("count(DISTINCT item) AS sharing")), "hash")
+
 
+def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The windows that are evidence for each ``reading`` of each item, with what fills their ``slots``.
+
+    A slot at an end of the item has an ``edge``: where its own words lie, as an index for ``slice``, in a filling
+    that runs on into the text around a copy. A repeated window is left out only if all that lies near enough to count
+    with it repeats too, so every passage that could count keeps its first occurrence whole.
+    """
+    own, near = "PARTITION BY item, reading", max(settings.min_covered - settings.window, 0)
+    frames = (f"{near} PRECEDING AND CURRENT ROW", f"CURRENT ROW AND {near} FOLLOWING")
+    around = listed(f"collect_list(hash) OVER ({own} ORDER BY place RANGE BETWEEN {frame})" for frame in frames)
+    usable = (
+        _all_windows(items, settings)
+        .selectExpr("*", f"xxhash64({around}) AS context", f"min(sharing) OVER ({own}) AS least_sharing")
+        .selectExpr("*", f"min(place) OVER ({own}, hash, context) AS first_place")
+        .where(f"sharing <= greatest({settings.max_sharing}, least_sharing) AND place = first_place")
+    )
     stop_before = "lag(bounds[length]) OVER (PARTITION BY item, reading ORDER BY place)"
     edge = "CASE WHEN bounds[n] = 0 THEN -size(run) WHEN bounds[n + 1] = item_tokens THEN 1 END"
     kind = "template[bounds[n] - bounds[0]]"
@@ -178,6 +220,7 @@ def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
         "hash",
         "item_tokens",
         "place AS item_place",
+        "length AS item_length",
         "(bounds[0] AS start, bounds[length] AS stop) AS span",
         "sum(added) OVER (PARTITION BY item, reading) AS coverable",
         f"transform({_RUNS}, (run, n) -> {slot}) AS slots",
@@ -186,7 +229,7 @@ def item_windows(items: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 def _hits(docs: DataFrame, wanted: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The windows of documents joined to the ``wanted`` windows of items."""
-    counts = wanted.groupBy(F.col("reading") == _VERBATIM, F.size("slots")).count().collect()
+    counts = wanted.groupBy(F.col("reading") == _VERBATIM, "item_length").count().collect()
     lengths = sorted(length for verbatim, length, _ in counts if not verbatim) or [settings.window]
     verbatim_lengths = sorted(length for verbatim, length, _ in counts if verbatim)
 
@@ -198,7 +241,8 @@ def _hits(docs: DataFrame, wanted: DataFrame, settings: TemplateSettings) -> Dat
         return windows.drop("template")
 
     texts = key_and_text(docs)
-    if sum(count for *_, count in counts) <= settings.broadcast_windows:
+    size = max(sum(count for *_, count in counts), estimated_bytes(wanted) / _BYTES_PER_WINDOW)
+    if size <= settings.broadcast_windows:
         return windows_of(texts).join(F.broadcast(wanted), "hash")
     return lookup(windows_of(texts), wanted, ["hash"], ["row_key"], HotKeys(texts, ["hash"], windows_of), "inner")
 
@@ -259,7 +303,7 @@ def find_items(docs: DataFrame, items: DataFrame, settings: TemplateSettings | N
     reported; ties go to the least changed, then the earliest. Null and empty texts match nothing, on either side.
 
     A text is searched for once, however many items have it. The items' windows are broadcast if they number at most
-    ``broadcast_windows``, and only hits are then shuffled.
+    ``broadcast_windows``, and are no longer than usual. Only hits are then shuffled.
     """
     matches = _matches(docs, items, settings or TemplateSettings())
     ids = materialize(_distinct_items(items).drop("text"))
@@ -267,6 +311,25 @@ def find_items(docs: DataFrame, items: DataFrame, settings: TemplateSettings | N
     return named.select("row_key.doc_id", "item_id", *matches.drop("row_key", "text_hash", "copies").columns)
 
 
+def find_shared_passages(docs: DataFrame, items: DataFrame, settings: TemplateSettings | None = None) -> DataFrame:
+    """The distinct documents that hold text common to many items, which is evidence for no single one.
+
+    Each has its ``doc_id``, its number of ``shared_windows``, and the ``most_items`` that share one of those.
+    """
+    settings = settings or TemplateSettings()
+    shared = _all_windows(items, settings).where(f"sharing > {settings.max_sharing}")
+    classes = shared.groupBy("hash", "sharing").agg(*exprs("max(reading) AS reading", "max(length) AS item_length"))
+    totals = exprs("count(DISTINCT place) AS shared_windows", "max(sharing) AS most_items")
+    found = _hits(docs, materialize(classes), settings).groupBy("row_key").agg(*totals)
+    return found.selectExpr("row_key.doc_id", "* EXCEPT (row_key)")
+
+
+def unsearched_items(items: DataFrame, settings: TemplateSettings | None = None) -> DataFrame:
+    """``item_id`` and number of ``tokens`` of the distinct items too short to be looked for inside documents."""
+    sizes = _words(_distinct_items(items), "item_id").selectExpr("item_id", "size(words) AS tokens")
+    return sizes.where(f"tokens < {(settings or TemplateSettings()).min_literals}")
+
+
 def _with_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     # Equal rows differ in nothing but where they lie.
     return lookup(rows, materialize(findings), ["row_key"], ["spark_partition_id()"], HotKeys(rows, ["row_key"]), how)
