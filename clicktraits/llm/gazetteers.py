@@ -11,8 +11,8 @@ GIVEN_NAMES = """
 # Common family names in the same languages.
 SURNAMES = """
     anderson becker bernard brown davis dubois durand fernández fischer garcia garcía gonzález hoffmann jackson
-    johnson jones laurent lefebvre leroy lópez martin martínez meyer miller moore moreau müller pérez petit rodríguez
-    sánchez schmidt schneider schulz smith taylor thompson wagner weber williams wilson
+    johnson jones laurent lefebvre leroy lópez martin martínez meyer miller moore moreau müller pérez petit
+    rodríguez sánchez schmidt schneider schulz smith taylor thompson wagner weber williams wilson
 """.split()
 
 # Words that make a capitalised phrase the name of a place, an organisation or a document.
@@ -46,7 +46,9 @@ CUES = {
 }
 
 # Words that announce a number or code which belongs to no person.
-IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn order part revision serial sha sku total version".split()
+IMPERSONAL_CUES = """
+    build checksum commit digest hash invoice isbn order part revision serial sha sku total version
+""".split()
 
 # Verbs that tend to follow a person's name.
 PERSON_VERBS = "asked born died explained lives replied said says told wrote".split()

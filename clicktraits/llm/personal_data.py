@@ -89,6 +89,7 @@ def _described(found: DataFrame, labelers: Sequence[Labeler]) -> DataFrame:
         f"slice({words('after')}, 1, 2) AS words_after",
     )
     shape = r"regexp_replace(regexp_replace(regexp_replace(value, r'\p{Ll}+', 'a'), r'\p{Lu}+', 'A'), '[0-9]', '9')"
+    on_format = ((n, labeler) for n, labeler in enumerate(labelers) if labeler.family == REGEX)
     own = array_of([
         "'any'",
         f"'shape=' || {shape}",
@@ -97,7 +98,7 @@ def _described(found: DataFrame, labelers: Sequence[Labeler]) -> DataFrame:
         "'last=' || try_element_at(words, -1)",
         "'previous=' || get(words_before, 0)",
         r"'marks=' || regexp_extract(before, r'[\p{Punct}\s]{0,4}$', 0)",
-        *(f"'{labeler.name}=' || nullif(votes[{n}], 0)" for n, labeler in enumerate(labelers) if labeler.family == REGEX),
+        *(f"'{labeler.name}=' || nullif(votes[{n}], 0)" for n, labeler in on_format),
     ])
     around = ", ".join(f"transform(words_{side}, word -> '{side}=' || word)" for side in ("before", "after"))
     voted = spans.selectExpr("*", f"{array_of(labeler.vote for labeler in labelers)} AS votes")
@@ -142,7 +143,7 @@ def fit_span_model(found: DataFrame, settings: SpanSettings | None = None) -> Sp
 
 
 def accept_spans(found: DataFrame, model: SpanModel) -> DataFrame:
-    """Per row of ``find_candidates``: ``doc_id``, and as ``spans`` the base ones and the proposals that ``model`` accepts.
+    """Per row of ``find_candidates``: ``doc_id``, and as ``spans`` the base ones and the accepted proposals.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, whether it is ``base``, and its
     ``probability``, which is 1 if it is. Spans are listed by the order of ``KINDS``, then by start.

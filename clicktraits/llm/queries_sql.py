@@ -26,7 +26,8 @@ cuts AS (
 inner_phrases AS (
     SELECT lang, f, array_to_string(words[i : j], ' ') AS phrase
     FROM frequent, range(1, 6) firsts(i), range(1, 6) lasts(j) WHERE i < j AND j <= size AND j - i + 1 < size)
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM cuts WHERE NOT EXISTS (FROM inner_phrases own WHERE own.lang = cuts.lang AND own.phrase = cuts.phrase AND f >= a)
 QUALIFY rank <= 2000
 """
@@ -47,7 +48,8 @@ codebooks{1} AS (
 EMBEDDING_CODES = f"""
 WITH kept AS (FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 components AS (
-    SELECT vec_id, i // (len(embedding) // 16) AS part, i AS place, floor(256 * embedding[i + 1]::DOUBLE)::BIGINT AS value
+    SELECT vec_id, i // (len(embedding) // 16) AS part, i AS place,
+           floor(256 * embedding[i + 1]::DOUBLE)::BIGINT AS value
     FROM (SELECT *, unnest(range(len(embedding))) AS i FROM kept)),
 codebooks0 AS (
     SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, value AS centre

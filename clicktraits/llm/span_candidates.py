@@ -33,7 +33,8 @@ _SHAPES = {
     "address": rf"[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}",
     "name": rf"(?=[A-ZÀ-Þ])(?!(?:{_NO_NAME}) ){_CAPITALISED}(?: [A-Z]\.)?(?: {_CAPITALISED}){{1,2}}",
 }
-_PROPOSAL = re.compile(rf"(?<![\w+-])(?:{'|'.join(f'(?P<{kind}>{shape})' for kind, shape in _SHAPES.items())})(?![\w-])")
+_ANY_SHAPE = "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
+_PROPOSAL = re.compile(rf"(?<![\w+-])(?:{_ANY_SHAPE})(?![\w-])")
 
 
 class Candidate(NamedTuple):

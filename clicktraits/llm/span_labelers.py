@@ -77,7 +77,10 @@ LABELERS = (
     Labeler("cue", CONTEXT, 0.85, yes=f"arrays_overlap(words_before, CASE kind {_OWN_CUES} END)"),
     Labeler("impersonal_cue", CONTEXT, 0.9, no=f"arrays_overlap(words_before, {literal(gazetteers.IMPERSONAL_CUES)})"),
     Labeler("assignment", CONTEXT, 0.7, yes=_like("secret", r"""[=:] *["']?$""", "before")),
-    Labeler("person_verb", CONTEXT, 0.75, yes=f"kind = 'name' AND arrays_overlap(words_after, {literal(gazetteers.PERSON_VERBS)})"),
+    Labeler(
+        "person_verb", CONTEXT, 0.75,
+        yes=f"kind = 'name' AND arrays_overlap(words_after, {literal(gazetteers.PERSON_VERBS)})",
+    ),
 )
 
 

@@ -169,12 +169,13 @@ def compress_vectors(
     vectors than ``entries`` the codebooks are that much smaller, and an entry that no part chooses stays as it is.
     """
     settings = settings or CodeSettings()
-    rows = vectors.select(F.struct("vec_id", *carry).alias("carried"), F.col(column).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.struct("vec_id", *carry), F.col(column).cast("array<double>")).toDF("carried", "vector")
     kept = rows.where("forall(vector, x -> (abs(x) < double('Infinity')) IS TRUE)")
-    first = kept.orderBy(F.asc_nulls_last("carried.vec_id"), "vector").limit(settings.entries).select("vector").toArrow()
-    codebooks = _integer_parts(first["vector"].combine_chunks(), _width(kept, settings), settings).swapaxes(0, 1)
+    least = kept.orderBy(F.asc_nulls_last("carried.vec_id"), "vector").limit(settings.entries)
+    first = least.select("vector").toArrow()["vector"].combine_chunks()
+    codebooks = _integer_parts(first, _width(kept, settings), settings).swapaxes(0, 1)
     results = "binary('') AS code", "0L AS error", "0L AS evaluated"
-    if not first.num_rows:
+    if not len(first):
         return CompressedVectors(codebooks, kept.selectExpr("carried.*", *results))
 
     pivots = np.stack([choose_pivots(entries, settings.pivots) for entries in codebooks])
@@ -185,8 +186,12 @@ def compress_vectors(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
             index, error, evaluated = _assign(batch, codebooks, pivots)[1]
-            totals = {"error": error.sum(axis=1), "evaluated": evaluated.sum(axis=1)}
-            yield pa.record_batch({"carried": batch["carried"], "code": binary_column(index.astype(np.uint8)), **totals})
+            yield pa.record_batch({
+                "carried": batch["carried"],
+                "code": binary_column(index.astype(np.uint8)),
+                "error": error.sum(axis=1),
+                "evaluated": evaluated.sum(axis=1),
+            })
 
     codes = stored.mapInArrow(encode, stored.selectExpr("carried", *results).schema)
     return CompressedVectors(codebooks, codes.selectExpr("carried.*", "* EXCEPT (carried)"))

@@ -15,7 +15,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clicktraits.llm import gazetteers, queries
-from clicktraits.llm.personal_data import SpanSettings, accept_spans, find_candidates, find_personal_data, fit_span_model
+from clicktraits.llm.personal_data import (
+    SpanSettings,
+    accept_spans,
+    find_candidates,
+    find_personal_data,
+    fit_span_model,
+)
 from clicktraits.llm.span_candidates import BASE_KINDS, base_spans, candidates
 from clicktraits.llm.span_labelers import CONTEXT, LABELERS, Labeler, estimate_reliabilities
 from tests.comparing import assert_rows, run_sql
@@ -36,7 +42,7 @@ def plain_base_spans(text):
         luhn = sum(digits[-1::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        return {"card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}.get(kind, True)
 
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
@@ -64,7 +70,7 @@ def sentences(seed, count):
         (None, "We sailed to {} in May.", lambda: f"{word()} {rng.choice([word(), 'City'])}"),
         ("secret", 'Set password = "{}" there.', lambda: rng.randbytes(20).hex()),
         (None, "See the file {} for more.", lambda: f"{word()}_{word()}_draft_{rng.randint(1, 9)}".lower()),
-        ("phone", "Please call {} soon.", lambda: number(rng.choice(["(999) 999-9999", "999-999-9999", "099 9999 9999"]))),
+        ("phone", "Do call {} soon.", lambda: number(rng.choice(["(999) 999-9999", "999-999-9999", "099 9999 9999"]))),
         (None, "A total of {} was paid.", lambda: number("999 999 999")),
         ("national_id", "The ssn is {} now.", lambda: number("599-99-9999")),
         ("address", "She lives at {} alone.", lambda: f"{number('99')} {word()} {rng.choice(['Street', 'Road'])}"),
