@@ -17,15 +17,10 @@ from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import exprs
 from clicktraits.learning.shards import list_column
-from clicktraits.llm.phrase_counts import count_phrases
+from clicktraits.llm.phrase_counts import SAMPLED_PER_RANGE, count_phrases, range_bounds
 from clicktraits.operators.ordering import earliest
 from clicktraits.sources.scratch import materialize
 
-_SAMPLED_PER_RANGE = 20
-
-# Any text can bound a range, so the bounds are cut to a length that keeps their list small.
-_BOUND_BYTES = 200
-
 
 @dataclass(frozen=True)
 class CollocationSettings:
@@ -46,13 +41,6 @@ class CollocationSettings:
             raise ValueError(f"collocation settings out of range: {self}")
 
 
-def _range_bounds(keys: DataFrame, phrases_per_range: int) -> np.ndarray:
-    """Sorted keys that cut the stream into ranges of about equal size."""
-    step = min(_SAMPLED_PER_RANGE, phrases_per_range)
-    sample = keys.sample(step / phrases_per_range, seed=0).selectExpr(f"substring(key, 1, {_BOUND_BYTES})")
-    return np.array(sorted(key for (key,) in sample.collect())[step::step], object)
-
-
 def _lockstep(stream: pa.Table, longest: int) -> pa.Table:
     """Each candidate of a range with the counts of its ``parts`` by length, and of its commonest ``extension``."""
     stream = stream.sort_by("key")
@@ -62,11 +50,11 @@ def _lockstep(stream: pa.Table, longest: int) -> pa.Table:
         latest = np.maximum.accumulate(np.where(lengths == length, np.arange(len(counts)), 0))
         parts[:, length] = counts[latest] * (lengths > length)
         np.maximum.at(extension, latest, counts * (lengths == length + 1))
-    phrases = stream.select(["lang", "phrase", "length", "count"])
-    return phrases.append_column("extension", [extension]).append_column("parts", list_column(parts)).filter(lengths > 1)
+    phrases = stream.select(["lang", "phrase", "length", "count"]).append_column("extension", [extension])
+    return phrases.append_column("parts", list_column(parts)).filter(lengths > 1)
 
 
-def _walk(counts: DataFrame, words: str, settings: CollocationSettings) -> DataFrame:
+def _walk(counts: DataFrame, words: str, ranges: int, settings: CollocationSettings) -> DataFrame:
     """``_lockstep`` over the stream that is sorted by the SQL array ``words``.
 
     A phrase goes to every range that holds a longer one which starts with it. Each range so gains a few phrases at
@@ -79,14 +67,14 @@ def _walk(counts: DataFrame, words: str, settings: CollocationSettings) -> DataF
         "count",
         f"concat_ws(' ', url_encode(lang), {words}) AS stem",
     ).selectExpr("* EXCEPT (stem)", "binary(stem || ' ') AS key", "binary(stem || '!') AS after_extensions")
-    bounds = _range_bounds(stream, settings.range_phrases)
+    bounds = range_bounds(stream.sample(min(SAMPLED_PER_RANGE / settings.range_phrases, 1.0), seed=0), ranges)
 
     @F.arrow_udf("INT")
     def range_of(keys: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(bounds, keys.to_numpy(zero_copy_only=False)), pa.int32())
 
     placed = stream.withColumn("range", F.explode(F.sequence(range_of("key"), range_of("after_extensions"))))
-    by_range = placed.drop("after_extensions").repartitionById(len(bounds) + 1, "range").groupBy("range")
+    by_range = placed.drop("after_extensions").repartitionById(ranges, "range").groupBy("range")
     schema = "lang STRING, phrase STRING, length INT, count BIGINT, extension BIGINT, parts ARRAY<BIGINT>"
     return by_range.applyInArrow(lambda rows: _lockstep(rows, settings.longest), schema)
 
@@ -97,10 +85,10 @@ def with_part_counts(counts: DataFrame, settings: CollocationSettings) -> DataFr
     ``lefts[k]`` and ``rights[k]`` count its first and last k words, and ``extension`` the commonest of the frequent
     phrases that have one more word on either side.
     """
-    forward = _walk(counts, "words", settings).withColumnRenamed("parts", "lefts")
-    backward = _walk(counts, "reverse(words)", settings).withColumnRenamed("parts", "rights")
+    ranges = math.ceil((1 + counts.count()) / settings.range_phrases)
+    forward = _walk(counts, "words", ranges, settings).withColumnRenamed("parts", "lefts")
+    backward = _walk(counts, "reverse(words)", ranges, settings).withColumnRenamed("parts", "rights")
     both = forward.unionByName(backward, allowMissingColumns=True)
-    ranges = math.ceil(2 * (1 + counts.count()) / settings.range_phrases)
     merged = both.repartitionByRange(ranges, "lang", "phrase").groupBy("lang", "phrase", "length", "count")
     return merged.agg(*exprs(*(f"max({name}) AS {name}" for name in ("lefts", "rights", "extension"))))
 

@@ -3,6 +3,9 @@
 Every word begins a *run*: itself and the next few words of its piece of text. Once the runs are sorted, those that
 begin with one phrase lie together, so a single pass counts the phrases of every length. A run is written as a *key*:
 its language and its words, each followed by a space.
+
+A row for every run would cost many times its bytes to shuffle. Each slice of text is therefore sorted where it is read,
+and neighbouring runs travel together in *packs*, which the task of their range merges.
 """
 
 import math
@@ -14,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import binary_runs, offsets_of, raw_bytes, slices
+from clicktraits.llm.batches import SLICE_BYTES, binary_runs, offsets_of, raw_bytes, slices
 from clicktraits.llm.documents import TEXT
 from clicktraits.operators.sizing import partition_count, spread
 from clicktraits.sources.scratch import materialize
@@ -25,9 +28,19 @@ LANG = "make_valid_utf8(coalesce(CAST(lang AS STRING), 'und'))"
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _ENDS_WORD = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 
-# The runs of this much text are sorted in about 150 MB. Beyond the most ranges, each one's sort spills to disk.
-_TEXT_PER_RANGE = 10 << 20
-_MOST_RANGES = 200_000
+_TEXT_PER_RANGE = 4 << 20
+_MOST_RANGES = 100_000
+SAMPLED_PER_RANGE = 20
+
+# Any bytes can bound a range, so the bounds are cut to a length that keeps their list small.
+_BOUND_BYTES = 100
+
+# A merge has at most one unfinished pack per slice of text, and packs are sized for those to hold this many runs.
+_OPEN_RUNS = 1_000_000
+_MERGED_BYTES = 32 << 20
+_COUNTED_RUNS = 100_000
+
+_PACKS = "range INT, first BINARY, keys BINARY, counts BINARY"
 
 
 def _joined(words: pa.Array, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -52,6 +65,37 @@ def _runs(texts: pa.Array, langs: pa.Array, longest: int) -> pa.Array:
     return _joined(words, np.column_stack([own_lang, word[:, None] + np.arange(longest)]), lengths + 1)
 
 
+def range_bounds(sample: DataFrame, ranges: int) -> np.ndarray:
+    """Sorted values that cut a ``sample`` of binary keys into at most ``ranges`` equal parts."""
+    keys = sample.selectExpr(f"substring(key, 1, {_BOUND_BYTES})").toArrow()[0].sort()
+    return keys.take(np.arange(1, ranges if len(keys) else 1) * len(keys) // ranges).to_numpy()
+
+
+def _packs(runs: pa.Array, bounds: np.ndarray, size: int) -> pa.RecordBatch:
+    """The distinct ``runs`` in order with their counts, in packs of at most ``size`` that cross no bound."""
+    keys, counts = pa.RecordBatch.from_struct_array(runs.value_counts()).sort_by("values").columns
+    cuts = np.searchsorted(keys.to_numpy(zero_copy_only=False), bounds)
+    offsets = np.unique(np.r_[0 : len(keys) : size, cuts, len(keys)])
+    return pa.record_batch({
+        "range": np.searchsorted(cuts, offsets[:-1], "right").astype(np.int32),
+        "first": keys.take(offsets[:-1]),
+        "keys": pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), keys), b"\n"),
+        "counts": binary_runs(counts.to_numpy(), offsets),
+    })
+
+
+def _merged(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of ``packs`` in order. Packs come by their first run, so all runs up to the latest of those are in."""
+    held = pa.table({"key": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})
+    for batch in slices(packs, "keys", _MERGED_BYTES):
+        keys, counts = pc.split_pattern(batch["keys"], b"\n").flatten(), raw_bytes(batch["counts"])[0].view(np.int64)
+        held = pa.concat_tables([held, pa.table({"key": keys, "count": counts})]).combine_chunks().sort_by("key")
+        complete = pc.sum(pc.less_equal(held["key"], batch["first"][-1])).as_py()
+        yield from held[:complete].to_batches(_COUNTED_RUNS)
+        held = held[complete:]
+    yield from filter(len, held.to_batches(_COUNTED_RUNS))
+
+
 def _beginnings(runs: pa.RecordBatch, longest: int, min_count: int) -> Iterator[pa.RecordBatch]:
     """The counts of the phrases that sorted ``runs`` begin with, the empty phrase of each language included.
 
@@ -81,24 +125,32 @@ def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
     words. Overlapping occurrences all count, and so do repeated rows. The phrase without words has the number of all
     words of its language, and a null ``lang`` is "und".
 
-    Equal runs are combined where they are read. The sort is by ranges, which split even the commonest word among
-    many tasks, and nothing is broadcast.
+    Equal runs are combined where they are read, and the ranges split even the commonest word among many tasks. A
+    sample of the texts chooses the ranges, which changes no count.
     """
+    texts = docs.selectExpr(f"url_encode({LANG}) || ' ' AS lang", f"{TEXT} || '.' AS text")
+    size = texts.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0]
+    ranges = min(max(partition_count(texts), math.ceil(size / _TEXT_PER_RANGE)), _MOST_RANGES)
+    share, pack_size = min(0.01 + _TEXT_PER_RANGE / size, 1.0), math.ceil(_OPEN_RUNS / math.ceil(size / SLICE_BYTES))
 
-    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            tallies = _runs(batch["text"], batch["lang"], longest).value_counts()
-            yield pa.record_batch(tallies.flatten(), names=["key", "count"]).sort_by("key")
+            runs, own_size = _runs(batch["text"], batch["lang"], longest), batch["text"].nbytes
+            random = np.random.default_rng(own_size)
+            wanted = random.poisson(SAMPLED_PER_RANGE * ranges * own_size / (share * size))
+            yield pa.record_batch({"key": runs.take(random.permutation(len(runs))[:wanted])})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.concat_batches(list(_beginnings(batch, longest, min_count)))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield _packs(_runs(batch["text"], batch["lang"], longest), bounds, pack_size)
 
-    texts = docs.selectExpr(f"url_encode({LANG}) || ' ' AS lang", f"{TEXT} || '.' AS text")
-    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    ranges = max(partition_count(texts), min(math.ceil(size / _TEXT_PER_RANGE), _MOST_RANGES))
-    runs = spread(texts).mapInArrow(sorted_runs, "key BINARY, count BIGINT")
-    partial = runs.repartitionByRange(ranges, "key").sortWithinPartitions("key").mapInArrow(count, runs.schema)
+    def count(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _merged(packs):
+            yield pa.concat_batches(list(_beginnings(runs, longest, min_count)))
+
+    bounds = range_bounds(texts.sample(share, seed=0).mapInArrow(sample, "key BINARY"), ranges)
+    ordered = spread(texts).mapInArrow(pack, _PACKS).repartitionById(ranges, "range").sortWithinPartitions("first")
+    partial = ordered.mapInArrow(count, "key BINARY, count BIGINT")
     totals = partial.groupBy("key").agg(F.sum("count").alias("count")).where(f"count >= {min_count}")
     parts = totals.selectExpr("split(string(key), ' ') AS parts", "count")
     return materialize(

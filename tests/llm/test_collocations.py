@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from clicktraits.llm import queries
+from clicktraits.llm import phrase_counts, queries
 from clicktraits.llm.collocations import CollocationSettings, mine_collocations, weakest_cuts, with_part_counts
 from clicktraits.llm.phrase_counts import count_phrases
 from clicktraits.llm.queries_sql import TOP_COLLOCATIONS
@@ -71,7 +71,9 @@ def plain_collocations(rows, settings):
     return [(row[0], rank, *row[1:]) for own in by_lang for rank, row in enumerate(own, 1)]
 
 
-def test_counts_are_exact_wherever_batches_and_ranges_cut_a_phrase(spark, awkward_rows):
+def test_counts_are_exact_wherever_batches_and_ranges_cut_a_phrase(spark, awkward_rows, monkeypatch):
+    for name, value in {"_OPEN_RUNS": 7, "_MERGED_BYTES": 3000, "_COUNTED_RUNS": 50}.items():
+        monkeypatch.setattr(phrase_counts, name, value)
     with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         counted = count_phrases(corpus(spark, awkward_rows), 5, 3).collect()
     expected = {key: count for key, count in plain_counts(awkward_rows, 5).items() if count >= 3}
@@ -80,7 +82,11 @@ def test_counts_are_exact_wherever_batches_and_ranges_cut_a_phrase(spark, awkwar
 
 @pytest.mark.parametrize(
     "settings",
-    [SMALL, replace(SMALL, range_phrases=150, top=40), replace(SMALL, longest=3, absorbing_percent=40, range_phrases=400)],
+    [
+        SMALL,
+        replace(SMALL, range_phrases=150, top=40),
+        replace(SMALL, longest=3, absorbing_percent=40, range_phrases=400),
+    ],
     ids=["one_range", "many_ranges", "other_rules"],
 )
 def test_collocations_equal_brute_force(spark, awkward_rows, as_if_large, settings):
@@ -117,7 +123,8 @@ def test_a_word_pair_that_fills_the_corpus_is_counted_by_many_tasks(spark, tmp_p
     with recorded(spark, tmp_path / "log") as log:
         assert count_phrases(corpus(spark, rows), 5, 3).where("words = array('of', 'the')").first()["count"] == 20_000
     tasks = (event["Task Metrics"] for event in log.events if "Task Metrics" in event)
-    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 20_000
+    read = [task["Shuffle Read Metrics"]["Local Bytes Read"] for task in tasks if task["Peak Execution Memory"]]
+    assert max(read) < sum(read) / 3
 
 
 def test_the_query_matches_its_statement(spark, small_dir):
