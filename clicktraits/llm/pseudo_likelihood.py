@@ -1,6 +1,12 @@
-"""Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a network trained on the corpus."""
+"""Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a network trained on the corpus.
+
+Every token is hashed to a *bucket*. The network predicts the bucket, and the token's exact share of its bucket's
+occurrences completes the probability. The network so has one size for any corpus, while the counts, which grow with
+the corpus, stay in a table.
+"""
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -10,142 +16,160 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import binary_runs, raw_bytes, slices, split_words
+from clicktraits.llm.batches import as_list, binary_runs, raw_bytes, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text
+from clicktraits.llm.vector_sums import BLOCKS, as_blocks, sum_blocks
 from clicktraits.llm.window_network import WindowNetwork
 from clicktraits.operators.joins import lookup
 from clicktraits.operators.skew import HotKeys
 from clicktraits.sources.scratch import materialize
 
-RARE = 0
-
 # A token that the corpus lacks is scored as if it had this count, which puts it below every token that was seen.
 UNSEEN_COUNT = 0.5
 
 _COUNTED_BYTES = 32 << 20
-_SCORED_PLACES = 16_000
-_PARAMETERS_PER_BLOCK = 1 << 13
-_SUMMED_TOGETHER = 256
+_SCORED_PLACES = 8192
+_LONGEST_LEADER = 64
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """The network has an id for every token seen ``min_count`` times, and sees ``radius`` tokens on each side.
-
-    The default asks for about one occurrence for each parameter that a token has of its own.
+    """The network has an id for each of the ``buckets``, and sees ``radius`` tokens on each side.
 
     Training is one pass over every document, in which every token is masked and predicted in turn. The pass
     has ``rounds`` parts. In each, shards of about ``shard_tokens`` learn side by side, and are then averaged.
     """
 
-    min_count: int = 30
+    buckets: int = 65_521
     classes: int = 48
     radius: int = 2
     width: int = 12
     hidden: int = 15
     rounds: int = 4
     shard_tokens: int = 3_000_000
-    batch_size: int = 4096
-    learning_rate: float = 0.05
+    batch_size: int = 8192
+    learning_rate: float = 0.2
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network over ``tokens``, and the table ``rare_counts`` of all others, whose counts sum to ``rare_total``.
+    """A network, each bucket's id in it and its ``sizes`` in tokens, and the scratch table of all tokens' ``counts``.
 
-    The rare tokens share one id in the network, and divide its probability among them by their counts. Their table
-    is a scratch table, so the model lasts as long as that does.
+    A bucket's *leader* is its commonest short token. The leaders' counts are copied here, which changes no score and
+    spares most positions the join to the table.
     """
 
-    tokens: pa.Array
-    rare_counts: DataFrame | None
-    rare_total: int
+    ids: np.ndarray
+    sizes: np.ndarray
+    leaders: pa.Array
+    leader_counts: np.ndarray
+    counts: DataFrame | None
     network: WindowNetwork
     parameters: np.ndarray
 
-    def _with_edges(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids = (pc.index_in(words, self.tokens).fill_null(RARE - 1).to_numpy() + 1).astype(np.uint32)
-        ends = np.repeat(np.concatenate([offsets[:-1], offsets[1:]]), self.network.radius)
-        return np.insert(ids, ends, self.network.edge), offsets + 2 * self.network.radius * np.arange(len(offsets))
-
-    def stream(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``texts``, each text between edges, and the offset at which each text's leading edges start."""
-        return self._with_edges(*split_words(texts, punctuation=True))
-
     def totals(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text, its number of tokens, the summed log-probabilities of their ids, and its ``rare`` tokens."""
-        words, firsts = split_words(texts, punctuation=True)
-        stream, offsets = self._with_edges(words, firsts)
+        """Per text: ``n_tokens``, the ``others`` that lead no bucket, and the log-likelihood but for their counts."""
+        tokens, sequence, firsts = _tokens(texts)
+        buckets = _buckets(tokens, len(self.ids))
+        leads = pc.equal(tokens, self.leaders.take(buckets)).fill_null(False).to_numpy(zero_copy_only=False)
+        stream, offsets = _with_edges(self.ids[buckets].take(sequence), firsts, self.network.radius, self.network.edge)
         places, scores = np.flatnonzero(stream != self.network.edge), np.zeros(len(stream))
+        scores[places] = np.log(np.where(leads, self.leader_counts[buckets], 1) / self.sizes[buckets]).take(sequence)
         for first in range(0, len(places), _SCORED_PLACES):
             some = places[first : first + _SCORED_PLACES]
-            scores[some] = self.network.log_probabilities(self.parameters, stream, some)
-        rare = np.flatnonzero(stream[places] == RARE)
+            scores[some] += self.network.log_probabilities(self.parameters, stream, some)
+        others = np.flatnonzero(~leads.take(sequence))
         return {
             "n_tokens": np.diff(firsts),
-            "of_ids": np.add.reduceat(scores, offsets[:-1]),
-            "rare": _tallies(words.take(rare), np.searchsorted(rare, firsts)),
+            "known": np.add.reduceat(scores, offsets[:-1]),
+            "others": _tallies(tokens, sequence[others], np.searchsorted(others, firsts)),
         }
 
 
-def _tallies(words: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """For each run of ``words``, a list of every distinct ``token`` and the ``times`` that it occurs."""
-    words, runs = words.dictionary_encode(), np.arange(len(offsets)) << 32
-    pairs, times = np.unique(np.repeat(runs[:-1], np.diff(offsets)) | words.indices.to_numpy(), return_counts=True)
-    tallies = pa.StructArray.from_arrays([words.dictionary.take(pairs.astype(np.int32)), times], ["token", "times"])
-    return pa.ListArray.from_arrays(np.searchsorted(pairs, runs).astype(np.int32), tallies)
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of ``texts``, all tokens as places in that list, and the offset of each text's first one."""
+    words, firsts = split_words(texts, punctuation=True)
+    words = words.dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), firsts
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", _COUNTED_BYTES):
-        parts = [split_words(part["text"], punctuation=True)[0] for part in slices([batch], "text")]
-        yield pa.record_batch(pa.chunked_array(parts).value_counts().flatten(), names=["token", "count"])
+def _buckets(tokens: pa.Array, count: int) -> np.ndarray:
+    return (np.fromiter(map(zlib.crc32, as_list(tokens)), np.int64) % count).astype(np.min_scalar_type(count))
 
 
-def _untrained(texts: DataFrame, settings: LanguageModelSettings) -> tuple[LanguageModel, int]:
-    """A model of the exact token frequencies of all ``texts``, and the number of tokens. Ties go by token."""
-    partial = texts.select("text").mapInArrow(_count_tokens, "token BINARY, count BIGINT")
-    counted = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    common = F.col("count") >= settings.min_count
-    known = counted.where(common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    rare_total = total - int(known["count"].to_numpy().sum())
-    counts = np.append(rare_total + UNSEEN_COUNT, known["count"].to_numpy())
-    network = WindowNetwork.for_counts(counts, settings.classes, settings.radius, settings.width, settings.hidden)
-    tokens, parameters = known["token"].combine_chunks(), network.initial_parameters(counts, settings.seed)
-    return LanguageModel(tokens.cast(pa.binary()), counted.where(~common), rare_total, network, parameters), total
+def _with_edges(values: np.ndarray, offsets: np.ndarray, radius: int, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of ``values`` between ``radius`` edges, and the offset at which each one's leading edges start."""
+    ends = np.repeat(np.concatenate([offsets[:-1], offsets[1:]]), radius)
+    return np.insert(values, ends, edge), offsets + 2 * radius * np.arange(len(offsets))
 
 
-def _sum_blocks(parts: pa.Table) -> pa.Table:
-    parts = parts.sort_by("shard")
-    total = raw_bytes(parts["change"].combine_chunks())[0].view(np.float32).reshape(len(parts), -1).sum(axis=0)
-    shard = parts["shard"][0].as_py() // _SUMMED_TOGETHER
-    return pa.table({"block": parts["block"][:1], "shard": [shard], "change": [total.tobytes()]})
+def _tallies(tokens: pa.Array, sequence: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each run of a ``sequence`` of ``tokens``, every distinct ``token`` and the ``times`` that it occurs."""
+    runs = np.arange(len(offsets)) << 32
+    pairs, times = np.unique(np.repeat(runs[:-1], np.diff(offsets)) | sequence, return_counts=True)
+    tallies = pa.StructArray.from_arrays([tokens.take(pairs.astype(np.int32)), times], ["token", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs, runs).astype(np.int32), tallies)
+
+
+def _read_corpus(docs: DataFrame, settings: LanguageModelSettings) -> tuple[DataFrame, DataFrame]:
+    """Two tables from one pass: each text's ``buckets`` by the ``part`` of training that takes it, and the counts."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(is_text: bool, numbers: pa.Array, values: pa.Array) -> pa.RecordBatch:
+            return pa.record_batch({"is_text": pa.repeat(is_text, len(values)), "number": numbers, "value": values})
+
+        for batch in slices(batches, "text", _COUNTED_BYTES):
+            counts = []
+            for part in slices([batch], "text"):
+                tokens, sequence, firsts = _tokens(part["text"])
+                counts.append(pa.table({"token": tokens, "count": np.bincount(sequence)}))
+                buckets = _buckets(tokens, settings.buckets).take(sequence)
+                stream = _with_edges(buckets, firsts, settings.radius, settings.buckets)
+                yield rows(True, part["hash"], binary_runs(*stream))
+            summed = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("count", "sum")])
+            yield rows(False, summed["count_sum"].combine_chunks(), summed["token"].combine_chunks())
+
+    texts = id_and_text(docs).selectExpr("xxhash64(doc_id, text) AS hash", "text")
+    both = texts.mapInArrow(read, "is_text BOOLEAN, number BIGINT, value BINARY")
+    part = f"IF(is_text, pmod(shiftright(number, 32), {settings.rounds}), -1) AS part"
+    stored = materialize(both.selectExpr("number", "value", part), ["part"])
+    counts = stored.where("part < 0").groupBy(F.expr("value AS token")).agg(F.expr("sum(number) AS count"))
+    return stored.where("part >= 0").selectExpr("part", "number AS hash", "value AS buckets"), materialize(counts)
+
+
+def _untrained(counted: DataFrame, settings: LanguageModelSettings) -> tuple[LanguageModel, int]:
+    """A model of the exact frequencies of the ``counted`` tokens, and their number. Ties go by bucket."""
+    leader = f"max(IF(length(token) <= {_LONGEST_LEADER}, struct(count, token), NULL)) AS leader"
+    by_bucket = counted.groupBy(F.expr(f"crc32(token) % {settings.buckets} AS bucket"))
+    filled = by_bucket.agg(F.expr("sum(count) AS size"), F.expr(leader)).select("bucket", "size", "leader.*").toArrow()
+    buckets = filled.take(pc.index_in(np.arange(settings.buckets), filled["bucket"]))
+    sizes, leader_counts = (buckets[name].fill_null(0).to_numpy() for name in ("size", "count"))
+    total, sizes = int(sizes.sum()), sizes + UNSEEN_COUNT
+
+    order = np.argsort(-sizes, kind="stable")
+    ids, leaders = np.argsort(order).astype(np.min_scalar_type(settings.buckets)), buckets["token"].combine_chunks()
+    network = WindowNetwork.for_counts(sizes[order], settings.classes, settings.radius, settings.width, settings.hidden)
+    parameters = network.initial_parameters(sizes[order], settings.seed)
+    return LanguageModel(ids, sizes, leaders.cast(pa.binary()), leader_counts, counted, network, parameters), total
 
 
 def _train_round(shards: DataFrame, count: int, model: LanguageModel, settings: LanguageModelSettings) -> LanguageModel:
-    """Average the shards' changes, weighted by their examples. They are summed in a tree, a block at a time."""
+    """Average the shards' changes, weighted by their examples."""
     network, start = model.network, shards.sparkSession.sparkContext.broadcast(model.parameters)
+    ids = np.insert(model.ids, network.edge, network.edge)
 
     def learn(key: tuple, shard: pa.Table) -> pa.Table:
-        distinct = shard.group_by(["hash", "ids"], use_threads=False).aggregate([])
-        stream = raw_bytes(distinct["ids"].combine_chunks().sort())[0].view(np.uint32)
+        distinct = shard.group_by(["hash", "buckets"], use_threads=False).aggregate([])
+        stream = ids.take(raw_bytes(distinct["buckets"].combine_chunks().sort())[0].view(ids.dtype))
         random = np.random.default_rng([settings.seed, key[0].as_py()])
         masked = random.permutation(np.flatnonzero(stream != network.edge))
         batches = [masked[first : first + settings.batch_size] for first in range(0, len(masked), settings.batch_size)]
         change = network.descend(start.value, stream, batches, settings.learning_rate) - start.value
-        weighted = np.append(change, np.float32(1)) * len(masked)
-        blocks = binary_runs(weighted, np.r_[0 : len(weighted) : _PARAMETERS_PER_BLOCK, len(weighted)])
-        return pa.table({"block": np.arange(len(blocks)), "shard": [key[0].as_py()] * len(blocks), "change": blocks})
-
-    schema = "block BIGINT, shard BIGINT, change BINARY"
-    sums = shards.repartitionById(count, "shard").groupBy("shard").applyInArrow(learn, schema)
-    while count > 1:
-        sums = sums.groupBy("block", F.expr(f"shard DIV {_SUMMED_TOGETHER}")).applyInArrow(_sum_blocks, schema)
-        count = math.ceil(count / _SUMMED_TOGETHER)
-    total = np.frombuffer(b"".join(change for _, _, change in sorted(sums.collect())), np.float32)
+        return as_blocks(np.append(change, np.float32(1)) * len(masked), key[0].as_py())
+
+    total = sum_blocks(shards.repartitionById(count, "shard").groupBy("shard").applyInArrow(learn, BLOCKS), count)
     start.destroy()
     return replace(model, parameters=model.parameters + total[:-1] / total[-1]) if total.any() else model
 
@@ -153,46 +177,37 @@ def _train_round(shards: DataFrame, count: int, model: LanguageModel, settings:
 def train_language_model(docs: DataFrame, settings: LanguageModelSettings | None = None) -> LanguageModel:
     """Count and learn from every row of ``docs``. Tokens are lower-case words and runs of punctuation.
 
-    A repeated row is counted each time, but trains once. Without any token, the model knows none.
+    A repeated row is counted each time, but trains once. Without any token, all buckets are equally likely.
     """
     settings = settings or LanguageModelSettings()
-    texts = id_and_text(docs)
-    model, total = _untrained(texts, settings)
-    shared = broadcast(docs.sparkSession, replace(model, rare_counts=None, parameters=np.empty(0)))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            yield pa.record_batch({"hash": batch["hash"], "ids": binary_runs(*shared.value.stream(batch["text"]))})
-
-    encoded = texts.selectExpr("xxhash64(doc_id, text) AS hash", "text").mapInArrow(encode, "hash BIGINT, ids BINARY")
-    stored = materialize(encoded.selectExpr("*", f"pmod(shiftright(hash, 32), {settings.rounds}) AS part"), ["part"])
+    stored, counted = _read_corpus(docs, settings)
+    model, total = _untrained(counted, settings)
     count = max(1, math.ceil(total / settings.rounds / settings.shard_tokens))
     for part in range(settings.rounds):
-        shards = stored.where(f"part = {part}").selectExpr(f"int(pmod(hash, {count})) AS shard", "hash", "ids")
+        shards = stored.where(f"part = {part}").selectExpr(f"int(pmod(hash, {count})) AS shard", "hash", "buckets")
         model = _train_round(shards, count, model, settings)
     return model
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``. No text is shuffled, only rare tokens.
+    """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``. Only the rarer tokens are shuffled.
 
     Every token is masked in turn, and the natural logarithms of the probabilities are summed. The perplexity is per
     token, so lower means more like the corpus. A text without tokens has the sum 0 and a null perplexity.
     """
-    shared = broadcast(docs.sparkSession, replace(model, rare_counts=None))
+    shared = broadcast(docs.sparkSession, replace(model, counts=None))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             yield pa.record_batch({"doc_id": batch["doc_id"], **shared.value.totals(batch["text"])})
 
-    schema = "doc_id BIGINT, n_tokens BIGINT, of_ids DOUBLE, rare ARRAY<STRUCT<token: BINARY, times: BIGINT>>"
+    schema = "doc_id BIGINT, n_tokens BIGINT, known DOUBLE, others ARRAY<STRUCT<token: BINARY, times: BIGINT>>"
     rows = materialize(id_and_text(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.selectExpr("row", "inline(rare)")
-    counted = lookup(rare, model.rare_counts, ["token"], ["row"], HotKeys(rare, ["token"]))
-    share = F.coalesce("count", F.lit(UNSEEN_COUNT)) / (model.rare_total + UNSEEN_COUNT)
+    others = rows.selectExpr("row", "inline(others)")
+    counted = lookup(others, model.counts, ["token"], ["row"], HotKeys(others, ["token"]))
     # Decimals have the same sum in any order.
-    shares = counted.groupBy("row").agg(F.sum((F.log(share) * F.col("times")).cast("DECIMAL(26, 12)")).alias("of_rare"))
-    totals = rows.join(shares, "row", "left").selectExpr(
-        "doc_id", "n_tokens", "of_ids + coalesce(double(of_rare), 0) AS log_likelihood"
+    log_counts = f"sum(CAST(times * ln(coalesce(count, {UNSEEN_COUNT}D)) AS DECIMAL(26, 12))) AS log_counts"
+    totals = rows.join(counted.groupBy("row").agg(F.expr(log_counts)), "row", "left").selectExpr(
+        "doc_id", "n_tokens", "known + coalesce(double(log_counts), 0) AS log_likelihood"
     )
     return totals.selectExpr("*", "exp(try_divide(-log_likelihood, n_tokens)) AS perplexity")

@@ -2,26 +2,38 @@
 
 The neighbours' embeddings, side by side, feed one hidden layer. The output is a softmax over classes of tokens and
 another within the class (Goodman, 2001). In a wide class the second picks a run of tokens, which binary *forks* halve
-down to one (Morin and Bengio, 2005): exact probabilities at a cost that grows with the logarithm of the vocabulary.
+down to one (Morin and Bengio, 2005). Classes are equally likely, so a common token has one to itself and needs only the
+first softmax, and only a rare one passes any fork.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 
-_STEP_FLOOR = 1e-3
+# AdaGrad's sums start here, so that a token's first few occurrences do not take full steps.
+_STEP_FLOOR = 3.0
 _WIDEST_SOFTMAX = 128
 
 
-def _add_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Add ``values`` to ``rows`` of ``layer``, which may repeat, and return the distinct rows."""
-    cells = rows.astype(np.intp).reshape(-1, 1) * layer.shape[1] + np.arange(layer.shape[1])
-    np.add.at(layer.reshape(-1), cells.ravel(), values.ravel())
-    rows = np.sort(rows, axis=None).astype(np.intp)
-    return rows[np.diff(rows, prepend=-1) != 0]
+def _add_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to ``rows`` of ``layer``, which may repeat."""
+    if layer.shape[1] % 2 == 0:
+        # Indexing is the cost, and a pair of values that is read as a complex number needs only one index.
+        layer, values = (array.view(np.result_type(layer, 1j)) for array in (layer, values))
+    rows = rows.ravel().astype(np.intp)
+    for column, own in zip(layer.T, values.reshape(-1, layer.shape[1]).T, strict=True):
+        np.add.at(column, rows, own)
+
+
+def _put_rows(layer: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``layer[rows] = values``, a whole row at a time."""
+    whole = np.dtype((np.void, layer.strides[0]))
+    layer.view(whole).put(rows, values.view(whole))
 
 
 def _log_softmax(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -54,10 +66,10 @@ class WindowNetwork:
 
     @classmethod
     def for_counts(cls, counts: np.ndarray, classes: int, radius: int, width: int, hidden: int) -> "WindowNetwork":
-        """Classes of equal summed root frequency, so that common tokens share theirs with few others."""
-        mass = np.cumsum(np.sqrt(counts))
-        starts = np.searchsorted(mass, mass[-1] * np.arange(classes) / classes, "right")
-        return cls((*np.unique(starts).tolist(), len(counts)), radius, width, hidden)
+        """Classes of about equal summed frequency."""
+        before = np.append(0, np.cumsum(counts))
+        starts = np.searchsorted(before, before[-1] * np.arange(classes) / classes)
+        return cls(tuple(np.union1d(starts, [len(counts)]).tolist()), radius, width, hidden)
 
     @property
     def edge(self) -> int:
@@ -65,11 +77,12 @@ class WindowNetwork:
 
     @cached_property
     def depths(self) -> list[int]:
-        """For each class, the number of forks below its softmax.
+        """For each class, the number of forks below its softmax. It never falls from one class to the next.
 
         A run's output is the row of its first token, and a fork's is that of the first token of its upper half.
         """
-        return [((size - 1) // _WIDEST_SOFTMAX).bit_length() for size in np.diff(self.class_starts).tolist()]
+        needed = (((size - 1) // _WIDEST_SOFTMAX).bit_length() for size in np.diff(self.class_starts).tolist())
+        return list(accumulate(needed, max))
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
@@ -113,27 +126,30 @@ class WindowNetwork:
             if end > first and stop - start > 1:
                 yield 3, slice(start, stop, 1 << depth), slice(first, end), (targets[first:end] - start) >> depth
 
-    def _forks(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each level of forks that sorted ``targets`` pass: the rows, their examples, and 1 for the upper half."""
-        starts = np.array(self.class_starts)
-        sizes = np.diff(np.searchsorted(targets, starts))
-        start, stop, depth = (np.repeat(values, sizes) for values in (starts[:-1], starts[1:], self.depths))
-        for level in range(max(self.depths)):
-            halves = (targets - start) >> level
-            rows = start + ((halves | 1) << level)
-            examples = np.flatnonzero((depth > level) & (rows < stop))
-            yield rows[examples], examples, (halves[examples] & 1).astype(np.float32)
+    def _forks(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each level of forks that sorted ``targets`` pass: the examples, their rows, and their sides.
+
+        A side is 1 for the upper half, -1 for the lower, and 0 where there is no upper half and so no choice.
+        """
+        firsts = np.searchsorted(targets, self.class_starts)
+        start, stop = (np.repeat(bounds, np.diff(firsts)) for bounds in (self.class_starts[:-1], self.class_starts[1:]))
+        for level in range(self.depths[-1]):
+            own = slice(firsts[bisect_right(self.depths, level)], None)
+            halves = (targets[own] - start[own]) >> level
+            rows = start[own] + ((halves | 1) << level)
+            is_choice = rows < stop[own]
+            yield own, rows * is_choice, ((2 * (halves & 1) - 1) * is_choice).astype(np.float32)
 
     def log_probabilities(self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the token at each of ``places``, given its neighbours but never itself."""
-        layers, order = self.layers(parameters), np.argsort(stream[places])
+        layers, order = self.layers(parameters), np.argsort(stream[places], kind="stable")
         _, _, units = self._encode(layers, stream, places[order])
         targets, totals, result = stream[places[order]], np.zeros(len(places)), np.empty(len(places))
         for layer, rows, examples, right in self._choices(targets):
             totals[examples] += _log_softmax(layers[layer][rows] @ units[examples].T, right)
-        for rows, examples, upper in self._forks(targets):
-            logits = np.einsum("ij,ij->i", layers[3].take(rows, axis=0), units.take(examples, axis=0))
-            totals[examples] += upper * logits - np.maximum(logits, 0) - np.log1p(np.exp(-np.abs(logits)))
+        for own, rows, sides in self._forks(targets):
+            margins = sides * np.einsum("ij,ij->i", layers[3].take(rows, axis=0), units[own])
+            totals[own] += np.minimum(margins, 0) - np.abs(sides) * np.log(1 + np.exp(-np.abs(margins)))
         result[order] = totals
         return result
 
@@ -141,24 +157,28 @@ class WindowNetwork:
         self, layers: list[np.ndarray], slopes: list[np.ndarray], stream: np.ndarray, places: np.ndarray
     ) -> list[np.ndarray]:
         """Write the gradient into ``slopes``, which must be 0, and return the rows that it touches in each layer."""
-        places = places[np.argsort(stream[places])]
+        places = places[np.argsort(stream[places], kind="stable")]
         neighbours, inputs, units = self._encode(layers, stream, places)
-        targets, back, outputs = stream[places], np.zeros_like(units), [np.empty(0, np.intp)]
+        targets, back, (embedded, outputs) = stream[places], np.zeros_like(units), np.zeros((2, self.edge + 1), bool)
         for layer, rows, examples, right in self._choices(targets):
-            errors = _softmax_errors(layers[layer][rows] @ units[examples].T, right)
+            weights = np.ascontiguousarray(layers[layer][rows])
+            errors = _softmax_errors(weights @ units[examples].T, right)
             slopes[layer][rows] = errors @ units[examples]
-            back[examples] += errors.T @ layers[layer][rows]
+            back[examples] += errors.T @ weights
             if layer == 3:
-                outputs.append(np.arange(rows.start, rows.stop, rows.step))
-        for rows, examples, upper in self._forks(targets):
-            weights, own = layers[3].take(rows, axis=0), units.take(examples, axis=0)
-            errors = (0.5 + 0.5 * np.tanh(0.5 * np.einsum("ij,ij->i", weights, own)) - upper)[:, None]
-            outputs.append(_add_rows(slopes[3], rows, errors * own))
-            back[examples] += errors * weights
+                outputs[rows] = True
+        for own, rows, sides in self._forks(targets):
+            weights = layers[3].take(rows, axis=0)
+            errors = 0.5 * sides * (np.tanh(0.5 * sides * np.einsum("ij,ij->i", weights, units[own])) - 1)
+            errors = np.repeat(errors, units.shape[1]).reshape(weights.shape)
+            back[own] += np.multiply(weights, errors, out=weights)
+            _add_rows(slopes[3], rows, np.multiply(errors, units[own], out=errors))
+            outputs[rows] = True
         back = (back * (units > 0))[:, :-1]
         slopes[1][:] = inputs.T @ back
-        embedded = _add_rows(slopes[0], neighbours, back @ layers[1].T)
-        return [embedded, np.arange(len(layers[1])), np.arange(len(layers[2])), np.concatenate(outputs)]
+        _add_rows(slopes[0], neighbours, back @ layers[1].T)
+        embedded[neighbours] = True
+        return [np.flatnonzero(embedded), np.arange(len(layers[1])), np.arange(len(layers[2])), np.flatnonzero(outputs)]
 
     def gradient(self, parameters: np.ndarray, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed ``log_probabilities``."""
@@ -174,7 +194,7 @@ class WindowNetwork:
         for places in batches:
             for layer, rows in enumerate(self._fill_slopes(layers, slopes, stream, places)):
                 slope = slopes[layer].take(rows, axis=0)
-                squares[layer][rows] = summed = squares[layer].take(rows, axis=0) + slope * slope
-                layers[layer][rows] = layers[layer].take(rows, axis=0) - rate * slope / np.sqrt(summed)
-                slopes[layer][rows] = 0
+                _put_rows(squares[layer], rows, summed := squares[layer].take(rows, axis=0) + slope * slope)
+                _put_rows(layers[layer], rows, layers[layer].take(rows, axis=0) - rate * slope / np.sqrt(summed))
+                _put_rows(slopes[layer], rows, np.zeros_like(slope))
         return parameters

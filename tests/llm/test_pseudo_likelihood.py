@@ -1,7 +1,10 @@
 """The window network's arithmetic, and what the trained model makes of unseen and odd documents."""
 
 import math
+import pickle
 import random
+import re
+import zlib
 from collections import Counter
 from dataclasses import replace
 
@@ -9,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicktraits.llm import pseudo_likelihood, queries, window_network
+from clicktraits.llm import queries, vector_sums, window_network
 from clicktraits.llm.batches import split_words
 from clicktraits.llm.pseudo_likelihood import LanguageModelSettings, score_pseudo_likelihood, train_language_model
 from clicktraits.llm.window_network import WindowNetwork
@@ -18,7 +21,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents
 
 COUNTS = np.array([90.0, 40, 9, 7, 5, 3, 2, 1, 1])
 NETWORK = WindowNetwork.for_counts(COUNTS, classes=3, radius=2, width=3, hidden=4)
-SMALL = LanguageModelSettings(classes=4, rounds=2, shard_tokens=12_000, batch_size=32, learning_rate=0.2)
+SMALL = LanguageModelSettings(buckets=251, classes=4, rounds=2, shard_tokens=12_000, batch_size=32)
 
 
 def counting(seed: int) -> list[str]:
@@ -26,6 +29,11 @@ def counting(seed: int) -> list[str]:
     return [f"w{(seed + step) % 12}" for step in range(300 + seed)]
 
 
+def stream_of(model, text: str) -> np.ndarray:
+    words, edges = split_words(pa.array([text]), punctuation=True)[0].to_pylist(), [model.network.edge] * 2
+    return np.array([*edges, *(model.ids[zlib.crc32(word) % len(model.ids)] for word in words), *edges])
+
+
 @pytest.fixture(scope="module")
 def parameters() -> np.ndarray:
     return np.random.default_rng(0).normal(size=len(NETWORK.initial_parameters(COUNTS, 0))).astype(np.float32)
@@ -87,7 +95,7 @@ def test_forks_keep_probabilities_gradients_and_steps_exact(monkeypatch):
     slopes = [(logs(at - nudge) - logs(at + nudge)).sum() / 2e-6 for nudge in 1e-6 * np.eye(len(at))]
     np.testing.assert_allclose(network.gradient(at, stream, places), slopes, atol=1e-5)
 
-    batches, expected, squares = [places, places[:2], places[5:]], at, 1e-3
+    batches, expected, squares = [places, places[:2], places[5:]], at, window_network._STEP_FLOOR
     for batch in batches:
         slope = network.gradient(expected, stream, batch)
         squares = squares + slope**2
@@ -95,25 +103,51 @@ def test_forks_keep_probabilities_gradients_and_steps_exact(monkeypatch):
     np.testing.assert_allclose(network.descend(at, stream, batches, 0.1), expected)
 
 
-def test_rare_words_are_as_likely_as_their_counts(spark, both_plans):
+def test_words_of_one_bucket_are_as_likely_as_their_counts(spark, both_plans):
     corpus = documents(spark, [(1, "the " * 40 + "often " * 8 + "once")])
     docs = documents(spark, enumerate(["the often", "the once", "the never"]))
-    scores = score_pseudo_likelihood(docs, train_language_model(corpus, replace(SMALL, rounds=1)))
+    scores = score_pseudo_likelihood(docs, train_language_model(corpus, replace(SMALL, buckets=1, rounds=1)))
     often, once, never = (row.log_likelihood for row in sorted(scores.collect()))
     assert (often - once, once - never) == pytest.approx((math.log(8), math.log(2)), abs=1e-5)
 
 
-def test_every_common_word_has_its_own_id_however_many_there_are(spark):
+def test_a_larger_vocabulary_grows_the_count_table_and_not_the_model(spark, model):
     text = " ".join(f"w{number}" for number in range(70_000))
-    model = train_language_model(documents(spark, [(1, text)] * 30), LanguageModelSettings(rounds=1))
-    assert sorted(model.stream(pa.array([text]))[0][2:-2]) == list(range(1, 70_001))
+    large = train_language_model(documents(spark, [(1, text)] * 3), replace(SMALL, rounds=1, batch_size=4096))
+    assert large.counts.where("count = 3").count() == 70_000
+    assert len(pickle.dumps(replace(large, counts=None))) < 1.1 * len(pickle.dumps(replace(model, counts=None)))
+
+
+def test_scores_equal_a_plain_evaluation_of_each_token(spark):
+    texts = [" ".join(random.Random(seed).choices([f"w{n}" for n in range(3000)], k=900)) for seed in range(4)]
+    model = train_language_model(documents(spark, enumerate(texts[:3])), replace(SMALL, buckets=1009, rounds=1))
+    embeddings, mixing, class_outputs, outputs = model.network.layers(model.parameters.astype(float))
+    counts, starts = Counter(re.findall(rb"\w+", " ".join(texts[:3]).encode())), model.network.class_starts
+    sizes = Counter(zlib.crc32(word) % 1009 for word in counts.elements())
+
+    def probability(word: bytes, window: np.ndarray) -> float:
+        units = np.append(np.maximum(embeddings[np.delete(window, 2)].ravel() @ mixing, 0), 1)
+        own = sum(start <= window[2] for start in starts) - 1
+        run, stop = 2 ** model.network.depths[own], starts[own + 1]
+        first = window[2] - (window[2] - starts[own]) % run
+        chance = math.exp(class_outputs[own] @ units) / np.exp(class_outputs @ units).sum()
+        chance *= math.exp(outputs[first] @ units) / np.exp(outputs[starts[own] : stop : run] @ units).sum()
+        while run := run // 2:
+            upper = 1 / (1 + math.exp(-outputs[first + run] @ units)) if first + run < stop else 0
+            chance, first = (chance * upper, first + run) if window[2] >= first + run else (chance * (1 - upper), first)
+        return chance * (counts[word] or 0.5) / (sizes[zlib.crc32(word) % 1009] + 0.5)
+
+    assert max(model.network.depths) > 0
+    for doc_id, _, total, _ in score_pseudo_likelihood(documents(spark, enumerate(texts)), model).collect():
+        stream, words = stream_of(model, texts[doc_id]), enumerate(texts[doc_id].encode().split())
+        assert total == pytest.approx(sum(math.log(probability(word, stream[at : at + 5])) for at, word in words))
 
 
 def test_every_place_is_a_training_target(spark):
-    text, settings = " ".join(counting(0)), replace(SMALL, min_count=1, rounds=1, batch_size=512)
+    text, settings = " ".join(counting(0)), replace(SMALL, rounds=1, batch_size=512)
     model = train_language_model(documents(spark, [(1, text)]), settings)
-    start = model.network.initial_parameters(np.array([0.5, *[25] * 12]), settings.seed)
-    stream, _ = model.stream(pa.array([text]))
+    start = model.network.initial_parameters(np.sort(model.sizes)[::-1], settings.seed)
+    stream = stream_of(model, text)
     expected = model.network.descend(start, stream, [np.arange(2, 302)], settings.learning_rate)
     np.testing.assert_allclose(model.parameters, expected, atol=1e-3)
 
@@ -126,8 +160,8 @@ def test_unseen_text_in_order_is_far_likelier_than_shuffled(spark, model):
 
 
 def test_the_model_owes_nothing_to_partitioning_or_to_the_shape_of_the_sum(cycles, model, monkeypatch):
-    monkeypatch.setattr(pseudo_likelihood, "_SUMMED_TOGETHER", 2)
-    monkeypatch.setattr(pseudo_likelihood, "_PARAMETERS_PER_BLOCK", 100)
+    monkeypatch.setattr(vector_sums, "_SUMMED_TOGETHER", 2)
+    monkeypatch.setattr(vector_sums, "_BLOCK_BYTES", 4000)
     again = train_language_model(cycles.repartition(5), SMALL)
     np.testing.assert_allclose(again.parameters, model.parameters, atol=1e-4)
 
@@ -138,15 +172,17 @@ def test_odd_documents_sum_the_scores_of_their_own_tokens(spark):
     scores = sorted(rows_of(score_pseudo_likelihood(docs, model)), key=lambda row: repr(row[:2]))
     words = {text: split_words(pa.array([text or ""]), punctuation=True)[0].to_pylist() for _, text in ODD_DOCUMENTS}
     counts = Counter(word for _, text in ODD_DOCUMENTS for word in words[text])
-    rare = {word: count for word, count in counts.items() if count < SMALL.min_count}
-    expected, mass = [], sum(rare.values()) + 0.5
+    expected, sizes = [], Counter(zlib.crc32(word) % SMALL.buckets for word in counts.elements())
     for doc_id, text in ODD_DOCUMENTS:
-        stream, _ = model.stream(pa.array([text or ""]))
+        stream = stream_of(model, text or "")
         places = np.arange(2, len(stream) - 2)
         known = model.network.log_probabilities(model.parameters, stream, places).sum() if len(places) else 0
-        total = known + sum(math.log(rare[word] / mass) for word in words[text] if word in rare)
-        expected.append((doc_id, len(places), total, math.exp(-total / len(places)) if len(places) else None))
-    assert scores == [pytest.approx(row) for row in sorted(expected, key=lambda row: repr(row[:2]))]
+        shares = (counts[word] / (sizes[zlib.crc32(word) % SMALL.buckets] + 0.5) for word in words[text])
+        total = known + sum(map(math.log, shares))
+        expected.append((doc_id, len(places), total))
+    expected.sort(key=lambda row: repr(row[:2]))
+    assert [row[:3] for row in scores] == [pytest.approx(row) for row in expected]
+    assert [row[3] for row in scores] == pytest.approx([math.exp(-own / n) if n else None for _, n, own, _ in scores])
     assert {row[:2] for row in scores} >= {(11, 0), (12, 0), (13, 0), (14, 2), (15, 40_000 + 4_445), (16, 1)}
 
 
