@@ -29,9 +29,12 @@ from clicktraits.sources.scratch import materialize
 UNSEEN_COUNT = 0.5
 
 _COUNTED_BYTES = 32 << 20
-_SCORED_PLACES = 8192
+_SCORED_PLACES = 32_000
 _LONGEST_LEADER = 64
 
+# Logarithms of counts are summed as multiples of one over this, since integers have the same sum in any order.
+_FIXED_POINT = 1 << 27
+
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
@@ -42,6 +45,7 @@ class LanguageModelSettings:
     """
 
     buckets: int = 65_521
+    slots_per_bucket: int = 8
     classes: int = 48
     radius: int = 2
     width: int = 12
@@ -57,8 +61,8 @@ class LanguageModelSettings:
 class LanguageModel:
     """A network, each bucket's id in it and its ``sizes`` in tokens, and the scratch table of all tokens' ``counts``.
 
-    A bucket's *leader* is its commonest short token. The leaders' counts are copied here, which changes no score and
-    spares most positions the join to the table.
+    The hash also divides each bucket into a few slots, whose *leader* is their commonest short token. The leaders'
+    counts are copied here, which changes no score and spares most positions the join to the table.
     """
 
     ids: np.ndarray
@@ -72,11 +76,12 @@ class LanguageModel:
     def totals(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """Per text: ``n_tokens``, the ``others`` that lead no bucket, and the log-likelihood but for their counts."""
         tokens, sequence, firsts = _tokens(texts)
-        buckets = _buckets(tokens, len(self.ids))
-        leads = pc.equal(tokens, self.leaders.take(buckets)).fill_null(False).to_numpy(zero_copy_only=False)
+        slots = _buckets(tokens, len(self.leaders))
+        buckets = slots % len(self.ids)
+        leads = pc.equal(tokens, self.leaders.take(slots)).fill_null(False).to_numpy(zero_copy_only=False)
         stream, offsets = _with_edges(self.ids[buckets].take(sequence), firsts, self.network.radius, self.network.edge)
         places, scores = np.flatnonzero(stream != self.network.edge), np.zeros(len(stream))
-        scores[places] = np.log(np.where(leads, self.leader_counts[buckets], 1) / self.sizes[buckets]).take(sequence)
+        scores[places] = np.log(np.where(leads, self.leader_counts[slots], 1) / self.sizes[buckets]).take(sequence)
         for first in range(0, len(places), _SCORED_PLACES):
             some = places[first : first + _SCORED_PLACES]
             scores[some] += self.network.log_probabilities(self.parameters, stream, some)
@@ -142,14 +147,15 @@ def _read_corpus(docs: DataFrame, settings: LanguageModelSettings) -> tuple[Data
 def _untrained(counted: DataFrame, settings: LanguageModelSettings) -> tuple[LanguageModel, int]:
     """A model of the exact frequencies of the ``counted`` tokens, and their number. Ties go by bucket."""
     leader = f"max(IF(length(token) <= {_LONGEST_LEADER}, struct(count, token), NULL)) AS leader"
-    by_bucket = counted.groupBy(F.expr(f"crc32(token) % {settings.buckets} AS bucket"))
-    filled = by_bucket.agg(F.expr("sum(count) AS size"), F.expr(leader)).select("bucket", "size", "leader.*").toArrow()
-    buckets = filled.take(pc.index_in(np.arange(settings.buckets), filled["bucket"]))
-    sizes, leader_counts = (buckets[name].fill_null(0).to_numpy() for name in ("size", "count"))
-    total, sizes = int(sizes.sum()), sizes + UNSEEN_COUNT
+    count = settings.buckets * settings.slots_per_bucket
+    by_slot = counted.groupBy(F.expr(f"crc32(token) % {count} AS slot"))
+    filled = by_slot.agg(F.expr("sum(count) AS size"), F.expr(leader)).select("slot", "size", "leader.*").toArrow()
+    slots = filled.take(pc.index_in(np.arange(count), filled["slot"]))
+    sizes, leader_counts = (slots[name].fill_null(0).to_numpy() for name in ("size", "count"))
+    total, sizes = int(sizes.sum()), sizes.reshape(-1, settings.buckets).sum(axis=0) + UNSEEN_COUNT
 
     order = np.argsort(-sizes, kind="stable")
-    ids, leaders = np.argsort(order).astype(np.min_scalar_type(settings.buckets)), buckets["token"].combine_chunks()
+    ids, leaders = np.argsort(order).astype(np.min_scalar_type(settings.buckets)), slots["token"].combine_chunks()
     network = WindowNetwork.for_counts(sizes[order], settings.classes, settings.radius, settings.width, settings.hidden)
     parameters = network.initial_parameters(sizes[order], settings.seed)
     return LanguageModel(ids, sizes, leaders.cast(pa.binary()), leader_counts, counted, network, parameters), total
@@ -205,9 +211,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = materialize(id_and_text(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     others = rows.selectExpr("row", "inline(others)")
     counted = lookup(others, model.counts, ["token"], ["row"], HotKeys(others, ["token"]))
-    # Decimals have the same sum in any order.
-    log_counts = f"sum(CAST(times * ln(coalesce(count, {UNSEEN_COUNT}D)) AS DECIMAL(26, 12))) AS log_counts"
+    log_counts = f"sum(times * bigint(rint({_FIXED_POINT} * ln(coalesce(count, {UNSEEN_COUNT}D))))) AS log_counts"
     totals = rows.join(counted.groupBy("row").agg(F.expr(log_counts)), "row", "left").selectExpr(
-        "doc_id", "n_tokens", "known + coalesce(double(log_counts), 0) AS log_likelihood"
+        "doc_id", "n_tokens", f"known + coalesce(log_counts, 0) / {_FIXED_POINT} AS log_likelihood"
     )
     return totals.selectExpr("*", "exp(try_divide(-log_likelihood, n_tokens)) AS perplexity")

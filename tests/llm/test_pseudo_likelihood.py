@@ -79,6 +79,14 @@ def test_the_gradient_matches_finite_differences(parameters):
     np.testing.assert_allclose(NETWORK.gradient(parameters, stream, places), slopes, atol=0.02)
 
 
+@pytest.mark.parametrize("shift", [-300, 300])
+def test_logits_far_from_zero_give_the_same_probabilities(parameters, shift):
+    stream, places, shifted = np.array([9, 9, *range(9), 9, 9], np.uint16), np.arange(2, 11), parameters.copy()
+    NETWORK.layers(shifted)[2][:, -1] += shift
+    for compute in NETWORK.log_probabilities, NETWORK.gradient:
+        np.testing.assert_allclose(compute(shifted, stream, places), compute(parameters, stream, places), atol=2e-3)
+
+
 def test_forks_keep_probabilities_gradients_and_steps_exact(monkeypatch):
     monkeypatch.setattr(window_network, "_WIDEST_SOFTMAX", 2)
     network = WindowNetwork((0, 2, 9), radius=2, width=3, hidden=4)
@@ -106,16 +114,20 @@ def test_forks_keep_probabilities_gradients_and_steps_exact(monkeypatch):
 def test_words_of_one_bucket_are_as_likely_as_their_counts(spark, both_plans):
     corpus = documents(spark, [(1, "the " * 40 + "often " * 8 + "once")])
     docs = documents(spark, enumerate(["the often", "the once", "the never"]))
-    scores = score_pseudo_likelihood(docs, train_language_model(corpus, replace(SMALL, buckets=1, rounds=1)))
+    settings = replace(SMALL, buckets=1, slots_per_bucket=1, rounds=1)
+    scores = score_pseudo_likelihood(docs, train_language_model(corpus, settings))
     often, once, never = (row.log_likelihood for row in sorted(scores.collect()))
     assert (often - once, once - never) == pytest.approx((math.log(8), math.log(2)), abs=1e-5)
 
 
-def test_a_larger_vocabulary_grows_the_count_table_and_not_the_model(spark, model):
-    text = " ".join(f"w{number}" for number in range(70_000))
-    large = train_language_model(documents(spark, [(1, text)] * 3), replace(SMALL, rounds=1, batch_size=4096))
-    assert large.counts.where("count = 3").count() == 70_000
-    assert len(pickle.dumps(replace(large, counts=None))) < 1.1 * len(pickle.dumps(replace(model, counts=None)))
+def test_a_larger_vocabulary_grows_the_count_table_and_not_the_model(spark):
+    def model_bytes(words: int) -> int:
+        text = " ".join(f"w{number:05}" for number in range(words))
+        model = train_language_model(documents(spark, [(1, text)] * 3), replace(SMALL, rounds=1, batch_size=4096))
+        assert model.counts.where("count = 3").count() == words
+        return len(pickle.dumps(replace(model, counts=None)))
+
+    assert model_bytes(70_000) < 1.01 * model_bytes(20_000)
 
 
 def test_scores_equal_a_plain_evaluation_of_each_token(spark):
