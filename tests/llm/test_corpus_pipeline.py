@@ -1,5 +1,6 @@
 """Every stage's decision takes effect, on the given documents and on odd ones."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, Document, prose
+from tests.comparing import rows_of
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, Document, documents, prose, whole_rows
 
 ITEM = prose(77, 30)
 
@@ -51,3 +53,10 @@ def test_a_stage_takes_empty_tables_and_a_filter_keeps_the_columns(spark, tmp_pa
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
     assert result.isEmpty() and (name == "packing" or result.dtypes == docs.dtypes)
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_each_filter_takes_odd_rows_directly_and_returns_some_of_them_unchanged(spark, tiny_dir, name):
+    docs = documents(spark, ODD_DOCUMENTS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir)
+    assert kept.dtypes == docs.dtypes and Counter() < Counter(rows_of(kept)) <= Counter(whole_rows(ODD_DOCUMENTS))
