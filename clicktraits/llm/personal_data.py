@@ -120,7 +120,10 @@ def _fit_classifier(examples: DataFrame, weights: np.ndarray, settings: SpanSett
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / count, standardization=False, fitIntercept=False, maxIter=50, tol=1e-4
     )
-    return Pipeline(stages=[hashing, regression]).fit(soft.selectExpr("terms", both))
+    fitted = Pipeline(stages=[hashing, regression]).fit(soft.selectExpr("terms", both))
+    # The training summary holds the session, which cannot be sent to tasks once it has been used for an Observation.
+    fitted.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return fitted
 
 
 def fit_span_model(found: DataFrame, settings: SpanSettings | None = None) -> SpanModel:

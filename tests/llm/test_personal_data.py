@@ -24,6 +24,7 @@ from clicktraits.llm.personal_data import (
 )
 from clicktraits.llm.span_candidates import BASE_KINDS, base_spans, candidates
 from clicktraits.llm.span_labelers import CONTEXT, LABELERS, Labeler, estimate_reliabilities
+from clicktraits.sources.tables import write_table
 from tests.comparing import assert_rows, run_sql
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
@@ -144,6 +145,13 @@ def test_a_corpus_without_candidates_has_no_spans(spark, rows):
     assert_rows(find_personal_data(documents(spark, rows)), [(doc_id, []) for doc_id, _ in rows])
 
 
+def test_spans_are_found_in_a_session_that_has_measured_a_write(spark, tmp_path):
+    examples = sentences(2, 200)
+    docs = write_table(table_of(spark, examples).select("doc_id", "text"), str(tmp_path), "documents", measures=())
+    found = dict(find_personal_data(docs).collect())
+    assert all(found[index] for index, (_, kind, _) in enumerate(examples) if kind == "secret")
+
+
 def test_the_query_reports_the_base_spans_and_adds_the_secrets(spark, small_dir):
     texts, secrets, added = dict(run_sql(small_dir, "SELECT doc_id, text FROM documents")), set(), set()
     report = queries.personal_data_spans(spark, small_dir).collect()
