@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
@@ -13,13 +13,26 @@ BYTES_PER_WORD = 16
 _BITS_PER_KEY = 4
 
 
+def _filter(others: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """The filter's table, and the condition under which a row meets a word that has all its bits."""
+    word, draw = f"pmod(xxhash64({listed(keys)}), {words}L)", f"hash({listed(keys)})"
+    mask = " | ".join(f"shiftleft(1L, shiftright({draw}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    return F.broadcast(bloom), F.expr(f"{word} = _word AND (({mask}) & ~_bits) = 0")
+
+
 def probable_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``others``, with the same types, and a few more. ``rows`` stay in place.
 
     The filter is a table of at most ``words`` rows, and a key's bits all lie in one of them (Putze et al., 2007). At
     eight distinct keys per word, 3% of the rows without a partner pass. With ever more keys, all do.
     """
-    word, draw = f"pmod(xxhash64({listed(keys)}), {words}L)", f"hash({listed(keys)})"
-    mask = " | ".join(f"shiftleft(1L, shiftright({draw}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
-    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({mask}) & ~_bits) = 0"), "left_semi")
+    return rows.join(*_filter(others, keys, words), "left_semi")
+
+
+def split_by_partners(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``probable_partners``, and all other ``rows``, which certainly have no partner. Each reads ``rows`` once."""
+    bloom = _filter(others, keys, words)
+    return rows.join(*bloom, "left_semi"), rows.join(*bloom, "left_anti")
