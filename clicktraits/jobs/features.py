@@ -11,7 +11,7 @@ from clicktraits.jobs.prepare import LOG_TABLE, USER_TABLE, PreparedData, store_
 from clicktraits.jobs.user_log import UserLog
 from clicktraits.operators.encoding import encode_arranged, encoding_columns, encoding_names
 from clicktraits.operators.joins import widen
-from clicktraits.operators.sequences import sequence_name, token_columns, unnest
+from clicktraits.operators.sequences import MOST_VALUES_IN_A_ROW, sequence_name, token_columns, unnest
 from clicktraits.plans.click_data import PROFILE_COLUMNS, USER, ClickData
 from clicktraits.schema import CHANNELS, PIVOTS, SEQUENCE_FEATURES, SPLITS, TARGETS
 from clicktraits.settings import ENCODING_FOLDS, MAX_LEN
@@ -23,8 +23,7 @@ logger = logging.getLogger(__name__)
 FEATURE_TABLE, LONG_HISTORY_TABLE = "user_features", "long_histories"
 FEATURE_GROUPS = ("dense", "encodings")
 
-# A Spark row ends at 2 GiB, and a click takes up to 32 bytes in each of the six lists.
-MOST_CLICKS_IN_A_ROW = 10_000_000
+MOST_CLICKS_IN_A_ROW = MOST_VALUES_IN_A_ROW // len(SEQUENCE_FEATURES)
 SEGMENT_LENGTH = 10_000
 
 # The only entry of each list of a user whose history cannot fit in a row.

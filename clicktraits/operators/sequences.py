@@ -10,8 +10,8 @@ from clicktraits.functions.tokens import as_tokens
 from clicktraits.operators.ordering import with_ordinal
 from clicktraits.operators.skew import HotKeys
 
-# A Spark row ends at 2 GiB, and a value takes eight bytes or more.
-_MOST_VALUES_IN_A_ROW = 2**31 // 8
+# A Spark row ends at 2 GiB, and a value takes up to 32 bytes once it is a text token.
+MOST_VALUES_IN_A_ROW = 60_000_000
 
 
 def sequence_name(key: str, value: str) -> str:
@@ -46,9 +46,9 @@ def whole_sequences(
     if heavy is None:
         return whole
     # The estimate only says whether an exact count is worth taking.
-    if 2 * hot.most_rows * len(values) > _MOST_VALUES_IN_A_ROW:
+    if 2 * hot.most_rows * len(values) > MOST_VALUES_IN_A_ROW:
         longest = heavy.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0]
-        if longest * len(values) > _MOST_VALUES_IN_A_ROW:
+        if longest * len(values) > MOST_VALUES_IN_A_ROW:
             raise ValueError(f"a key with {longest:,} rows does not fit in one row; use sequence_segments")
     ranges = heavy.select(*dict.fromkeys([*keys, *order_by, *values])).repartitionByRange(hot.tasks, *keys, *order_by)
     stretches = gather(ranges.selectExpr("*", "spark_partition_id() AS _range"), [*keys, "_range"], values, order_by)

@@ -188,14 +188,14 @@ def test_sequences_stay_aligned_around_nulls(table, facts, both_plans):
 
 
 def test_a_history_too_long_for_a_row_is_refused_at_once(table, as_if_large, monkeypatch):
-    monkeypatch.setattr("clicktraits.operators.sequences._MOST_VALUES_IN_A_ROW", 100)
+    monkeypatch.setattr("clicktraits.operators.sequences.MOST_VALUES_IN_A_ROW", 100)
     with pytest.raises(ValueError, match="sequence_segments"):
         whole_sequences(table, ["key"], ["id"], ["id"])
 
 
 @pytest.mark.parametrize("named_keys", [1, 100])
 def test_rows_that_were_dropped_cannot_make_a_history_too_long(spark, as_if_large, monkeypatch, named_keys):
-    monkeypatch.setattr("clicktraits.operators.sequences._MOST_VALUES_IN_A_ROW", 100)
+    monkeypatch.setattr("clicktraits.operators.sequences.MOST_VALUES_IN_A_ROW", 100)
     monkeypatch.setattr("clicktraits.operators.skew._NAMED_KEYS", named_keys)
     clicks = [(event, 1, user, 5, 1, "train", 1) for event, user in enumerate([None] * 300 + [77] * 200 + [1])]
     data = ClickData.of(
