@@ -6,18 +6,20 @@ from functools import cached_property
 from itertools import chain
 from operator import attrgetter
 from pathlib import Path
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from clicktraits.llm.batches import as_list, binary_runs, offsets_of, raw_bytes, release_memory, slices
 from clicktraits.llm.broadcasts import broadcast
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _CACHED_WORDS = 2_000_000
 _CACHED_BYTES = 128 << 20
 
@@ -42,7 +44,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _load(definition: str) -> Tokenizer:
+def _load(definition: str) -> "Tokenizer":
+    # Imported here, so that the operators which need no token ids work without the package.
+    from tokenizers import Tokenizer
+
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -66,7 +71,7 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray, uncut: Iterable[int] = (
     return np.flatnonzero(starts)
 
 
-def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+def _spellings(tokenizer: "Tokenizer") -> dict[int, str]:
     """How the model is handed a leading space, and each letter that the tokenizer leaves within its word."""
 
     def pieces(text: str) -> list[str]:
@@ -113,7 +118,7 @@ class Encoder:
         self._spellings = _spellings(tokenizer) if by_word else {}
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> "Tokenizer":
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _load(self._definition)
