@@ -3,25 +3,32 @@
 Every window of bytes has an entropy class, and classes are ranked by how rare they are in a corpus. Each run of
 consecutive windows votes for its rarest. Windows with enough votes are the features, and since the vote is local, a
 passage has the same features wherever it stands. They fill a chain of small Bloom filters, which is the digest.
+
+A handful of features can say nothing about likeness, so a text with too few makes up the number with its rarest
+*narrow* windows.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import binary_runs, offsets_of, raw_bytes, scramble, spans
+from clicktraits.llm.batches import SLICE_BYTES, binary_runs, offsets_of, raw_bytes, scramble, spans
 from clicktraits.llm.documents import id_and_text
 
 ENTROPY_CLASSES = 1001
 FILTER_BYTES = 256
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
+LEAST_FEATURES = 16
+NARROW_WINDOW = 8
 
 _FILTER_BITS = 8 * FILTER_BYTES
 _POSITION_BITS = _FILTER_BITS.bit_length() - 1
@@ -29,6 +36,10 @@ _POSITION_BITS = _FILTER_BITS.bit_length() - 1
 # An overlap counts from this share of the way between that of unrelated filters and the largest possible.
 _CUTOFF = 0.3
 
+# The cutoff rises until an unrelated filter passes it, in any of the places tried, with at most this probability.
+_CHANCE = 1e-3
+_PAIRS_AT_ONCE = 2048
+
 # Arrays of about this many windows stay in the processor's cache through the many passes over them.
 _SLICE_BYTES = 1 << 16
 _FIXED_POINT = 1 << 12
@@ -79,15 +90,39 @@ def _popular(ranks: np.ndarray, run: int, votes: int) -> np.ndarray:
     return best[firsts[np.diff(firsts, append=len(best)) >= votes]] & 0xFFFFFFFF
 
 
+class _Features(NamedTuple):
+    """Distinct windows in the order in which they stand: the index of the ``text``, the ``rank`` and the ``hash``."""
+
+    text: np.ndarray
+    rank: np.ndarray
+    hash: np.ndarray
+
+
+def _elect(texts: pa.Array, window: int, ranks: tuple[int, ...], run: int, votes: int) -> _Features:
+    by_class, first = np.array([*ranks, ENTROPY_CLASSES], np.int16), 0
+    found = [[np.empty(0, kind) for kind in (np.int64, np.int16, np.uint64)]]
+    for data, starts, classes in _padded_texts(texts, window):
+        places = _popular(by_class.take(classes), run, votes)
+        places = places[classes[places] < ENTROPY_CLASSES]
+        text, hashes = first + np.searchsorted(starts, places, "right") - 1, np.zeros(len(places), np.uint64)
+        for word in sliding_window_view(data, window)[places].view("<u8").T:
+            hashes = scramble(hashes + word + np.uint64(1))
+        new = np.sort(np.unique(hashes + text.astype(np.uint64), return_index=True)[1])
+        found.append([text[new], by_class[classes[places[new]]], hashes[new]])
+        first += len(starts) - 1
+    return _Features(*map(np.concatenate, zip(*found, strict=True)))
+
+
 @dataclass(frozen=True)
 class Digester:
     """Makes digests. Only those of one ``Digester`` can be compared, so keep it beside stored ones.
 
-    ``ranks`` has the precedence of each entropy class, rarest first. Windows of 32 bytes suit prose, where
-    documents are short; 64 is usual for binary files.
+    ``ranks`` and ``narrow_ranks`` have the precedence of each entropy class, rarest first. Windows of 32 bytes suit
+    prose, where documents are short; 64 is usual for binary files.
     """
 
     ranks: tuple[int, ...]
+    narrow_ranks: tuple[int, ...]
     window: int = 32
 
     @classmethod
@@ -97,28 +132,36 @@ class Digester:
             raise ValueError("window must be a multiple of 8, from 8 to 256")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(ENTROPY_CLASSES + 1, np.int64)
+            totals = np.zeros((2, ENTROPY_CLASSES), np.int64)
             for batch in batches:
-                for _, _, classes in _padded_texts(batch["text"], window):
-                    totals += np.bincount(classes, minlength=len(totals))
-            seen = np.flatnonzero(totals[:-1])
-            yield pa.record_batch({"entropy": seen, "windows": totals[seen]})
-
-        partial = id_and_text(docs).select("text").mapInArrow(count, "entropy BIGINT, windows BIGINT")
-        counts = dict(partial.groupBy("entropy").sum("windows").collect())
-        order = sorted(range(ENTROPY_CLASSES), key=lambda entropy: (counts.get(entropy, 0), -entropy))
-        return cls(tuple(np.argsort(order).tolist()), window)
+                for own, width in zip(totals, (window, NARROW_WINDOW), strict=True):
+                    for _, _, classes in _padded_texts(batch["text"], width):
+                        own += np.bincount(classes, minlength=ENTROPY_CLASSES + 1)[:-1]
+            seen = np.flatnonzero(totals)
+            yield pa.record_batch({"cell": seen, "windows": totals.flat[seen]})
+
+        partial = id_and_text(docs).select("text").mapInArrow(count, "cell BIGINT, windows BIGINT")
+        counts = np.zeros((2, ENTROPY_CLASSES), np.int64)
+        for cell, windows in partial.groupBy("cell").sum("windows").collect():
+            counts.flat[cell] = windows
+        orders = (np.lexsort((-np.arange(ENTROPY_CLASSES), own)) for own in counts)
+        return cls(*(tuple(np.argsort(order).tolist()) for order in orders), window)
+
+    def _digest_slice(self, texts: pa.Array) -> pa.Array:
+        elected = _elect(texts, self.window, self.ranks, self.window, self.window // 4)
+        lacking = LEAST_FEATURES - np.bincount(elected.text, minlength=len(texts))
+        short = np.flatnonzero(lacking > 0)
+        narrow = _elect(texts.take(short), NARROW_WINDOW, self.narrow_ranks, run=1, votes=1)
+        # Ties go by hash and not by place, so that two texts choose alike among the windows that they share.
+        order = np.lexsort((narrow.hash, narrow.rank, narrow.text))
+        standing = np.arange(len(order)) - np.searchsorted(narrow.text, narrow.text)
+        added = order[standing < lacking[short[narrow.text]]]
+        text, hashes = np.append(elected.text, short[narrow.text[added]]), np.append(elected.hash, narrow.hash[added])
+        return _chained_filters(hashes[np.argsort(text, kind="stable")], np.bincount(text, minlength=len(texts)))
 
     def digest_all(self, texts: pa.Array) -> pa.Array:
-        ranks, digests = np.array([*self.ranks, ENTROPY_CLASSES], np.int16), [pa.array([], pa.binary())]
-        for data, starts, classes in _padded_texts(texts, self.window):
-            features = _popular(ranks.take(classes), self.window, self.window // 4)
-            features = features[classes[features] < ENTROPY_CLASSES]
-            hashes = np.zeros(len(features), np.uint64)
-            for word in sliding_window_view(data, self.window)[features].view("<u8").T:
-                hashes = scramble(hashes + word + np.uint64(1))
-            digests.append(_chained_filters(hashes, np.searchsorted(features, starts)))
-        return pa.concat_arrays(digests)
+        parts = (texts[first:stop] for first, stop in spans(raw_bytes(texts)[1], SLICE_BYTES))
+        return pa.concat_arrays([pa.array([], pa.binary()), *map(self._digest_slice, parts)])
 
     def digest(self, text: Column | str) -> Column:
         """The digest of a whole text, as bytes. It is empty for a null or empty text; any other has a feature."""
@@ -129,12 +172,9 @@ class Digester:
         return F.arrow_udf(digests, "BINARY")(text)
 
 
-def _chained_filters(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each text's distinct features, in order, shared evenly among as few filters as can hold them."""
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    firsts = np.sort(np.unique(hashes + text.astype(np.uint64), return_index=True)[1])
-    hashes, text = hashes[firsts], text[firsts]
-    counts = np.bincount(text, minlength=len(offsets) - 1)
+def _chained_filters(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's ``counts`` features, in order, shared evenly among as few filters as can hold them."""
+    text = np.repeat(np.arange(len(counts)), counts)
     filters = -(-counts // FEATURES_PER_FILTER)
     chains = offsets_of(filters)
     own_filter = chains[text] + (np.arange(len(text)) - offsets_of(counts)[text]) * filters[text] // counts[text]
@@ -144,33 +184,60 @@ def _chained_filters(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return binary_runs(np.packbits(bits), chains * FILTER_BYTES)
 
 
-def overlap(one: bytes, other: bytes) -> float:
-    """How much of the smaller digest is in the larger, from 0 to 1. Equal digests give 1, even if empty.
+def _set_bits(filters: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(filters).sum(axis=1, dtype=np.int64)
+
+
+def _counting_up(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """From each of ``firsts``, its count of consecutive numbers."""
+    return np.repeat(firsts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+
+
+def overlaps(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """For each pair, how much of the smaller digest is in the larger, from 0 to 1. Equal ones give 1, even if empty.
 
     Each filter of the smaller is matched with its best neighbouring pair in the larger, because shifted features
-    straddle two filters. Shared bits count from a cutoff above what unrelated filters of that fill would share.
+    straddle two filters. Shared bits count from a cutoff above what unrelated filters of that fill would share. By
+    Hoeffding's inequality, that cutoff is higher where a filter has few bits or is tried in many places. Short texts
+    can so be compared with each other, but one of under some ten windows is not found inside a long one.
     """
-    if one == other or not one or not other:
-        return float(one == other)
-    chains = [np.frombuffer(digest, np.uint64).reshape(-1, FILTER_BYTES // 8) for digest in sorted((one, other))]
-    small, large = sorted(chains, key=lambda chain: int(np.bitwise_count(chain).sum()))
-    targets = large[:-1] | large[1:] if len(large) > 1 else large
-    cutoffs = _CUTOFF + (1 - _CUTOFF) * np.bitwise_count(targets).sum(axis=1) / _FILTER_BITS
-    fills, found = np.bitwise_count(small).sum(axis=1), 0.0
-    for own, fill in zip(small, fills, strict=True):
-        shares = np.bitwise_count(own & targets).sum(axis=1) / fill
-        found += fill * max(0.0, ((shares - cutoffs) / (1 - cutoffs)).max())
-    return float(found / fills.sum())
+    data, offsets = raw_bytes(pa.concat_arrays([ones, others]))
+    filters, chains = data.view(np.uint64).reshape(-1, FILTER_BYTES // 8), offsets // FILTER_BYTES
+    fills, lengths, pairs = _set_bits(filters), np.diff(chains), np.arange(len(ones))
+    own_bits, other_bits = np.diff(offsets_of(fills)[chains]).reshape(2, -1)
+    swapped = np.where(own_bits == other_bits, np.asarray(pc.greater(ones, others)), own_bits > other_bits)
+    equal = np.asarray(pc.equal(ones, others))
+    small, large = pairs + len(pairs) * swapped, pairs + len(pairs) * ~swapped
+
+    counts = lengths[small] * ~equal
+    probes, chain = _counting_up(chains[small], counts), np.repeat(large, counts)
+    tries, best = np.maximum(lengths[chain] - 1, 1), np.zeros(len(probes))
+    margins = np.sqrt(np.log(tries / _CHANCE) / (2 * fills[probes]))
+    for first, stop in spans(offsets_of(tries), _PAIRS_AT_ONCE):
+        probe = np.repeat(np.arange(first, stop), tries[first:stop])
+        places = _counting_up(chains[chain[first:stop]], tries[first:stop])
+        targets = filters[places] | filters[places + (lengths[chain[probe]] > 1)]
+        by_chance = _set_bits(targets) / _FILTER_BITS
+        cutoffs = by_chance + np.maximum(_CUTOFF * (1 - by_chance), margins[probe])
+        excess = _set_bits(targets & filters[probes[probe]]) / fills[probes[probe]] - cutoffs
+        scores = np.divide(excess, 1 - cutoffs, out=np.zeros(len(probe)), where=excess > 0)
+        best[first:stop] = np.maximum.reduceat(scores, offsets_of(tries[first:stop])[:-1])
+    found = np.bincount(np.repeat(pairs, counts), best * fills[probes], len(pairs))
+    return np.where(equal, 1.0, found / np.minimum(own_bits, other_bits).clip(1))
+
+
+def overlap(one: bytes, other: bytes) -> float:
+    """``overlaps`` for a single pair."""
+    return float(overlaps(pa.array([one]), pa.array([other]))[0])
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The ``overlap`` of two columns of digests. A null digest is an empty one."""
+    """The ``overlaps`` of two columns of digests. A null digest is an empty one."""
 
-    def overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-        return pa.array([overlap(a or b"", b or b"") for a, b in pairs], pa.float64())
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(overlaps(ones.fill_null(b""), others.fill_null(b"")))
 
-    return F.arrow_udf(overlaps, "DOUBLE")(one, other)
+    return F.arrow_udf(compare, "DOUBLE")(one, other)
 
 
 def digest_documents(docs: DataFrame, digester: Digester) -> DataFrame:

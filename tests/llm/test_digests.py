@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktraits.llm import digests
-from clicktraits.llm.digests import Digester, digest_documents, entropy_classes, likeness, overlap
+from clicktraits.llm.digests import Digester, digest_documents, entropy_classes, likeness, overlap, overlaps
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 
@@ -64,6 +65,77 @@ def test_likeness_follows_the_shared_part(compare, words):
     assert compare(text, other + text + prose(3, words)) == compare(other + text + prose(3, words), text) > 0.8
 
 
+def plain_windows(data: bytes, width: int, ranks: tuple[int, ...]) -> list[tuple[int, int]]:
+    """The rank and hash of every window."""
+    data, windows = data.ljust(width, b"\0"), []
+    for window in (data[at : at + width] for at in range(len(data) - width + 1)):
+        value = 0
+        for first in range(0, width, 8):
+            value = (value + int.from_bytes(window[first : first + 8], "little") + 1) % 2**64
+            for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+                value = (value ^ value >> shift) * factor % 2**64
+        windows.append((ranks[entropy_classes(np.frombuffer(window, np.uint8), width)[0]], value))
+    return windows
+
+
+def plain_filters(text: str, digester: Digester) -> list[set[int]]:
+    if not text:
+        return []
+    wide = plain_windows(text.encode(), 32, digester.ranks)
+    runs = (range(max(first, 0), min(first + 32, len(wide))) for first in range(-31, len(wide)))
+    votes = Counter(min(run, key=lambda place: wide[place][0]) for run in runs)
+    features = list(dict.fromkeys(wide[place][1] for place in sorted(votes) if votes[place] >= 8))
+    narrow = sorted(set(plain_windows(text.encode(), 8, digester.narrow_ranks))) if len(features) < 16 else []
+    features += [value for _, value in narrow[: 16 - len(features)]]
+    filters = [set() for _ in range(math.ceil(len(features) / 160))]
+    for index, value in enumerate(features):
+        filters[index * len(filters) // len(features)] |= {(value >> 11 * part) % 2048 for part in range(5)}
+    return filters
+
+
+def as_digest(filters: list[set[int]]) -> bytes:
+    return b"".join(sum(1 << 2047 - bit for bit in bits).to_bytes(256) for bits in filters)
+
+
+def plain_overlap(one: list[set[int]], other: list[set[int]]) -> float:
+    if one == other or not one or not other:
+        return float(one == other)
+    small, large = sorted((one, other), key=lambda filters: (sum(map(len, filters)), as_digest(filters)))
+    targets = [first | second for first, second in pairwise(large)] or large
+
+    def score(own: set[int], target: set[int]) -> float:
+        fill = len(target) / 2048
+        cutoff = max(0.3 + 0.7 * fill, fill + math.sqrt(math.log(1000 * len(targets)) / 2 / len(own)))
+        share = len(own & target) / len(own)
+        return (share - cutoff) / (1 - cutoff) if share > cutoff else 0
+
+    return sum(len(own) * max(score(own, target) for target in targets) for own in small) / sum(map(len, small))
+
+
+def test_digests_and_overlaps_equal_plain_python(digester, monkeypatch):
+    monkeypatch.setattr(digests, "_PAIRS_AT_ONCE", 5)
+    long = prose(1, 2500)
+    texts = ["", "x", "añ🙂b" * 9, "z" * 500, long, long[3000:] + prose(2, 300), prose(3, 400)]
+    texts += [long[:length] for length in (9, 20, 32, 33, 64, 150, 400)]
+    expected, found = [plain_filters(text, digester) for text in texts], digester.digest_all(pa.array(texts))
+    assert found.to_pylist() == list(map(as_digest, expected)) and max(map(len, expected)) > 2
+    ones, others = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    scores = [plain_overlap(one, other) for one in expected for other in expected]
+    np.testing.assert_allclose(overlaps(found.take(ones), found.take(others)), scores)
+
+
+def test_short_texts_are_not_found_by_chance_in_a_long_one(digester):
+    short = digester.digest_all(pa.array([prose(seed, 40)[: 1 + seed % 200] for seed in range(10, 510)]))
+    long = digester.digest_all(pa.array([prose(1, 20_000)]))
+    assert overlaps(short, long.take([0] * len(short))).max() < 0.05
+
+
+def test_most_short_texts_are_more_like_their_edit_than_like_another(compare):
+    texts = [prose(seed, 20)[: 16 + seed % 49] for seed in range(200)]
+    pairs = [(text, text[: len(text) * 3 // 4] + other[: len(text) // 4], other) for text, other in pairwise(texts)]
+    assert np.mean([compare(text, edited) > compare(text, other) for text, edited, other in pairs]) > 0.9
+
+
 def test_the_end_of_a_long_text_counts(compare):
     assert compare(prose(1, 20_000) + " " + prose(2, 200), prose(2, 200)) > 0.8
 
