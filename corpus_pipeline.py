@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to ``documents``. Each result is stored as Parquet until the next one is complete.
 
     The filters treat a null text as an empty one, judge rows with null or repeated ids each by its own text, and pass
-    all columns on unchanged. No documents give no pieces.
+    all columns on unchanged. Texts of any length are judged whole, and packing cuts the long ones into several pieces.
+    No documents give no pieces.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
