@@ -9,14 +9,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktraits.llm.batches import as_list, binary_runs, raw_bytes, release_memory, scramble, slices, split_words
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text, keep_by_text, labelled_texts
-from clicktraits.sources.scratch import materialize, scratch_scope
+from clicktraits.sources.files import TransientFolder
+from clicktraits.sources.scratch import materialize, scratch_folder, scratch_scope
+from clicktraits.sources.tables import write_table
 
 # Features take some thirty times the memory of their text while they are made.
 _SLICE_BYTES = 1 << 19
@@ -24,8 +25,14 @@ _SLICE_BYTES = 1 << 19
 # About how many features an example has, which sizes the row groups that they are stored in.
 _USUAL_FEATURES = 1000
 
-# The coordinates of some examples, and their labels.
-Shard = tuple[list[np.ndarray], list[int]]
+# Coordinates are stored as 16-bit gaps. The largest only moves on, and the gap continues in the next number.
+_SKIP = 0xFFFF
+
+# The learner's state is stored in rows that each cover this many coordinates.
+_BLOCK = 1 << 15
+
+# The turn that the stored state takes in a step, before that of any shard.
+_RESUME = -1
 
 
 @dataclass(frozen=True)
@@ -35,7 +42,8 @@ class FtrlSettings:
     Each pattern hashes into its own ``2 ** hash_bits`` coordinates, so that the many rare pairs do not drown the
     single words. A single word that is present has value 1 and a longer feature ``phrase_value``. A coordinate's
     rate is ``alpha / (beta + root of its summed squared gradients)``. At most ``max_examples`` labelled documents
-    are used, in shards of about ``shard_bytes`` of text.
+    are used, in shards of about ``shard_bytes`` of text. A task learns from ``shards_per_step`` of them, a number
+    that does not change the model.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((), (1,), (2,), (3,))
@@ -48,6 +56,7 @@ class FtrlSettings:
     epochs: int = 4
     max_examples: int = 200_000
     shard_bytes: int = 24 << 20
+    shards_per_step: int = 8
     seed: int = 0
 
     @property
@@ -94,45 +103,125 @@ def _proximal_weights(z: np.ndarray, root_n: np.ndarray, settings: FtrlSettings)
     return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + root_n) / settings.alpha + settings.l2)
 
 
-def _follow_shards(shards: Iterable[Shard], settings: FtrlSettings) -> dict[str, np.ndarray]:
-    """``follow_the_leader`` with one state for the ``shards`` of all epochs, which are read one at a time."""
-    z, root_n = np.zeros((2, settings.bias + 1), np.float32)
-    random = np.random.default_rng(settings.seed)
-    for examples, labels in shards:
-        for index in random.permutation(len(examples)):
-            own = examples[index].astype(np.intp)
-            values, old_z, old_root_n = _values(own, settings), z[own], root_n[own]
-            weights = _proximal_weights(old_z, old_root_n, settings)
-            gradient = (_sigmoid(weights @ values) - labels[index]) * values
-            root_n[own] = new_root_n = np.sqrt(old_root_n**2 + gradient**2)
-            z[own] = old_z + gradient - (new_root_n - old_root_n) / settings.alpha * weights
-    active = np.flatnonzero((z > settings.l1) | (z < -settings.l1))
-    return {"coordinate": active.astype(np.int32), "z": z[active], "root_n": root_n[active]}
+class _Learner:
+    """The two accumulators of every coordinate."""
+
+    def __init__(self, settings: FtrlSettings):
+        self.settings = settings
+        # Side by side, the two cost one cache miss, and as one complex number they need one index.
+        self.state = np.zeros(settings.bias + 1, np.complex64)
+
+    def update(self, coordinates: np.ndarray, label: int) -> None:
+        values, own = _values(coordinates, self.settings), self.state.take(coordinates)
+        z, old_root_n = own.real.copy(), own.imag.copy()
+        weights = _proximal_weights(z, old_root_n, self.settings)
+        gradient = (_sigmoid(weights @ values) - label) * values
+        own.imag = root_n = np.sqrt(old_root_n**2 + gradient**2)
+        own.real = z + gradient - (root_n - old_root_n) / self.settings.alpha * weights
+        self.state[coordinates] = own
+
+    def active(self) -> dict[str, np.ndarray]:
+        found = np.flatnonzero((self.state.real > self.settings.l1) | (self.state.real < -self.settings.l1))
+        return {"coordinate": found.astype(np.int32), "z": self.state.real[found], "root_n": self.state.imag[found]}
+
+    def save(self) -> Iterator[pa.RecordBatch]:
+        """For each block, a bit per coordinate, and then the accumulators of only those that have occurred."""
+        for first in range(0, len(self.state), _BLOCK):
+            block = self.state[first : first + _BLOCK]
+            if (used := block != 0).any():
+                yield pa.record_batch({"place": [first], "data": [np.packbits(used).tobytes() + block[used].tobytes()]})
+
+    def restore(self, batches: Iterable[pa.RecordBatch]) -> None:
+        for batch in batches:
+            for first, stored in zip(batch["place"].to_pylist(), batch["data"], strict=True):
+                block, data = self.state[first : first + _BLOCK], stored.as_buffer()
+                used = np.unpackbits(np.frombuffer(data, np.uint8), count=len(block)).view(bool)
+                block[used] = np.frombuffer(data, np.complex64, offset=math.ceil(len(block) / 8))
 
 
 def follow_the_leader(examples: list[np.ndarray], labels: list[int], settings: FtrlSettings) -> dict[str, np.ndarray]:
     """Update after every example, and return ``z`` and ``root_n`` of each ``coordinate`` whose weight is not 0."""
-    return _follow_shards([(examples, labels)] * settings.epochs, settings)
+    learner, random = _Learner(settings), np.random.default_rng(settings.seed)
+    for _ in range(settings.epochs):
+        for index in random.permutation(len(examples)):
+            learner.update(examples[index], labels[index])
+    return learner.active()
+
+
+def _as_gaps(coordinates: np.ndarray, bias: int) -> pa.Array:
+    """The coordinates of ``hashed_features``, among which ``bias`` ends each text's, at about two bytes each."""
+    previous = np.append(0, coordinates[:-1] % bias)
+    skips, rests = np.divmod(coordinates - previous, _SKIP)
+    ends = np.cumsum(skips + 1)
+    gaps = np.full(ends[-1], _SKIP, np.uint16)
+    gaps[ends - 1] = rests
+    return binary_runs(gaps, np.append(0, ends[coordinates == bias]))
 
 
 def _hash_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
-    """Each distinct example's ``coordinates`` and ``label``, with a ``place`` that depends on the data alone."""
+    """Each distinct example's ``label`` and gaps as ``data``, with a ``place`` that depends on the examples alone."""
     shard = shard.group_by(shard.column_names, use_threads=False).aggregate([])
     shard, features = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), []
     for batch in slices(shard.to_batches(), "text", _SLICE_BYTES):
-        row, coordinates = hashed_features(batch["text"], settings)
-        features.append(binary_runs(coordinates, np.searchsorted(row, np.arange(len(batch) + 1))))
+        features.append(_as_gaps(hashed_features(batch["text"], settings)[1], settings.bias))
     columns = [shard["shard"], np.arange(len(shard)), shard["label"], pa.chunked_array(features)]
-    return pa.table(columns, names=["shard", "place", "label", "coordinates"])
+    return pa.table(columns, names=["shard", "place", "label", "data"])
 
 
-def _read_shard(batches: Iterable[pa.RecordBatch]) -> Shard:
+def _shuffled(batches: Iterable[pa.RecordBatch], random: np.random.Generator) -> Iterator[tuple[np.ndarray, int]]:
+    """The coordinates and label of each example of a shard, in an order that does not depend on how it was read."""
     shard, examples = pa.Table.from_batches(batches), []
-    for chunk in shard["coordinates"].chunks:
+    for chunk in shard["data"].chunks:
         data, offsets = raw_bytes(chunk)
-        examples += [data[start:stop].view(np.int32) for start, stop in zip(offsets, offsets[1:])]
-    order = np.argsort(shard["place"].to_numpy())
-    return [examples[index] for index in order], shard["label"].to_numpy()[order].tolist()
+        examples += [data[start:stop].view(np.uint16) for start, stop in zip(offsets, offsets[1:])]
+    labels = shard["label"].to_pylist()
+    for index in np.argsort(shard["place"].to_numpy())[random.permutation(len(shard))]:
+        yield np.cumsum(examples[index], dtype=np.intp)[examples[index] != _SKIP], labels[index]
+
+
+def _cut_at_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts, counts = np.unique(batch["turn"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts.tolist(), counts.tolist())
+
+
+def _step(turns: list[DataFrame], earlier_sizes: list[int], is_last: bool, settings: FtrlSettings) -> DataFrame:
+    """One task that takes ``turns`` in order, and gives the state for the next step or else the active coordinates."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, random = _Learner(settings), np.random.default_rng(settings.seed)
+        # Repeating the draws of the earlier turns makes the model independent of where the steps are cut.
+        for size in earlier_sizes:
+            random.permutation(size)
+        for turn, own in groupby(_cut_at_turns(batches), lambda part: part["turn"][0].as_py()):
+            if turn == _RESUME:
+                learner.restore(own)
+            else:
+                for coordinates, label in _shuffled(own, random):
+                    learner.update(coordinates, label)
+            release_memory()
+        yield from [pa.record_batch(learner.active())] if is_last else learner.save()
+
+    schema = "coordinate INT, z FLOAT, root_n FLOAT" if is_last else "place BIGINT, data BINARY"
+    return reduce(DataFrame.union, turns).coalesce(1).mapInArrow(learn, schema)
+
+
+def _learn_in_steps(hashed: DataFrame, settings: FtrlSettings) -> pa.Table:
+    """``follow_the_leader`` over the stored shards. Each step's state is kept until the next one's is complete."""
+    sizes = dict(hashed.groupBy("shard").count().collect()) or {0: 0}
+    order, root, resumed, previous = sorted(sizes) * settings.epochs, scratch_folder(hashed.sparkSession), [], None
+    for first in range(0, len(order), settings.shards_per_step):
+        own = [hashed.where(f"shard = {shard}") for shard in order[first : first + settings.shards_per_step]]
+        turns = [shard.selectExpr(f"{turn} AS turn", "place", "label", "data") for turn, shard in enumerate(own)]
+        is_last = first + len(own) == len(order)
+        result = _step(resumed + turns, [sizes[shard] for shard in order[:first]], is_last, settings)
+        if not is_last:
+            folder = TransientFolder(hashed.sparkSession, root)
+            state = write_table(result, folder.path, "state", values_per_row=_BLOCK)
+            if previous:
+                previous.discard()
+            resumed, previous = [state.selectExpr(f"{_RESUME} AS turn", "place", "0 AS label", "data")], folder
+    return result.selectExpr("coordinate", "double(z)", "double(root_n)").toArrow()
 
 
 @dataclass(frozen=True)
@@ -168,30 +257,19 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of ``labelled_texts``. Equal rows count once.
 
-    Tasks hash the shards side by side. One learner then takes them in turn, so a term's evidence adds up wherever
-    its examples lie. It holds a shard and two numbers per coordinate, and ``max_examples`` bounds its work. Shards
+    Tasks hash the shards side by side. They are then learned in turn, so a term's evidence adds up wherever its
+    examples lie. A task takes a few shards and stores the state, so a lost executor repeats only that step. Shards
     depend on the data alone, so any cluster gives the same model. Without labels, every score is one half.
     """
     settings = settings or FtrlSettings()
     examples = labelled_texts(docs, labels, label_column, settings.max_examples)
     shards = math.ceil((examples.agg(F.expr("sum(1 + octet_length(text))")).first()[0] or 1) / settings.shard_bytes)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.filter(pc.equal(batch["turn"], turn)) for batch in batches for turn in batch["turn"].unique())
-        turns = groupby(parts, lambda part: part["turn"][0].as_py())
-        yield pa.record_batch(_follow_shards((_read_shard(own) for _, own in turns), settings))
-        release_memory()
-
     sharded = examples.selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard")
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
-    schema = "shard INT, place BIGINT, label INT, coordinates BINARY"
+    schema = "shard INT, place BIGINT, label INT, data BINARY"
     with scratch_scope():
         hashed = by_shard.applyInArrow(lambda shard: _hash_shard(shard, settings), schema)
-        stored = materialize(hashed, values_per_row=_USUAL_FEATURES)
-        numbers = enumerate([*range(shards)] * settings.epochs)
-        turns = (stored.where(f"shard = {number}").withColumn("turn", F.lit(turn)) for turn, number in numbers)
-        learned = reduce(DataFrame.union, turns).coalesce(1).mapInArrow(learn, "coordinate INT, z FLOAT, root_n FLOAT")
-        kept = learned.selectExpr("coordinate", "double(z)", "double(root_n)").toArrow()
+        kept = _learn_in_steps(materialize(hashed, values_per_row=_USUAL_FEATURES), settings)
     coordinates, z, root_n = (column.to_numpy() for column in kept.columns)
     return ToxicityModel(coordinates, _proximal_weights(z, root_n, settings), settings)
 
