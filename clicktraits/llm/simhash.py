@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clicktraits.functions.sql import array_of, exprs, listed
 from clicktraits.llm.components import LINKS, connected_components, contract
 from clicktraits.llm.documents import computed_once, key_and_text, keyed_rows
+from clicktraits.operators.bloom import split_by_partners
 from clicktraits.operators.joins import lookup
 from clicktraits.operators.skew import HotKeys
 from clicktraits.sources.scratch import materialize
@@ -196,12 +197,30 @@ def _repeated(rows: DataFrame, times: str, step: int = 1 << 16) -> DataFrame:
     return runs.selectExpr("*", f"explode(sequence(_first, least(_first + {step - 1}, {times})))")
 
 
+def _contested(rows: DataFrame) -> DataFrame:
+    """From ``_grouped``: each ``row_key`` that loses to another or stands for several rows, and if one ``stays``."""
+    winners = rows.groupBy("root").agg(F.expr("min(struct(row_key.doc_id IS NULL, row_key)).row_key AS row_key"))
+    both = rows.selectExpr("row_key", "copies", "false AS stays").union(winners.selectExpr("row_key", "0", "true"))
+    totals = both.groupBy("row_key").agg(*exprs("sum(copies) AS copies", "bool_or(stays) AS stays"))
+    return totals.where("copies > 1 OR NOT stays").drop("copies")
+
+
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 3, cell_size: int = 1024
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    segments: int = 3,
+    cell_size: int = 1024,
+    filter_words: int = 1 << 19,
 ) -> DataFrame:
-    """One row of each of the ``near_duplicate_groups``: that of the least ``doc_id``, null last, then text hash."""
-    rows = _grouped(docs, shingle_words, max_distance, segments, cell_size)
-    first = rows.groupBy("root").agg(F.expr("min(struct(row_key.doc_id IS NULL, row_key)).row_key AS row_key"))
-    # Equal rows are merged in the task that reads them, so the join meets no hot key.
-    distinct = keyed_rows(docs).dropDuplicates(["row_key"])
-    return distinct.join(materialize(first.select("row_key")), "row_key", "left_semi").select("row.*")
+    """One row of each of the ``near_duplicate_groups``: that of the least ``doc_id``, null last, then text hash.
+
+    A broadcast Bloom filter of at most ``filter_words`` rows lets uncontested documents pass where they are read, and
+    only the others' texts are shuffled. It changes no result, and should have a word for every eight that are dropped.
+    """
+    contested = materialize(_contested(_grouped(docs, shingle_words, max_distance, segments, cell_size)))
+    doubtful, clear = split_by_partners(keyed_rows(docs), contested, ["row_key"], filter_words)
+    # Unlike a join, a grouping merges equal rows in the task that reads them, and so meets no hot key.
+    together = doubtful.unionByName(contested, allowMissingColumns=True).groupBy("row_key")
+    decided = together.agg(*exprs("first(row, true) AS row", "bool_or(stays) AS stays"))
+    return clear.select("row").union(decided.where("stays IS NOT FALSE").select("row")).select("row.*")

@@ -117,6 +117,17 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(simhash.drop_near_duplicates(documents(spark, ODD_DOCUMENTS * 2)), whole_rows(kept))
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 19])
+def test_only_contested_texts_are_shuffled_and_a_full_filter_changes_nothing(spark, monkeypatch, filter_words):
+    split, parts = simhash.split_by_partners, []
+    monkeypatch.setattr(simhash, "split_by_partners", lambda *arguments: parts.extend(split(*arguments)) or parts)
+    kept = [(seed, prose(seed, 30)) for seed in range(200)]
+    contested = [(1000 + seed, text) for seed, text in kept[:40]] + kept[-1:] * 3
+    result = simhash.drop_near_duplicates(documents(spark, contested + kept), filter_words=filter_words)
+    assert_rows(result, whole_rows(kept))
+    assert parts[0].count() > 100 if filter_words == 1 else parts[0].count() == len(contested) + 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
 
