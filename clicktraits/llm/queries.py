@@ -89,9 +89,13 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, items)
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash ``fingerprint`` in hexadecimal, and the least id in its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+def near_duplicate_components(spark: SparkSession, data_dir: str, segments: int = 3) -> DataFrame:
+    """Each document's SimHash ``fingerprint`` in hexadecimal, and the least id in its group of near duplicates.
+
+    Two ``segments`` give the same rows with more copies and far fewer comparisons, which suits billions of documents.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE, segments=segments)
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 

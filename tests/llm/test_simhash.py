@@ -136,3 +136,8 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
     expected = expected_groups(run_sql(tiny_dir, "SELECT doc_id, text FROM documents"))
     in_hexadecimal = [(doc_id, f"{value:016x}", group) for doc_id, value, group in expected]
     assert_rows(queries.near_duplicate_components(spark, tiny_dir), in_hexadecimal)
+
+
+def test_the_query_gives_the_same_rows_with_two_segments(spark, tiny_dir):
+    usual = queries.near_duplicate_components(spark, tiny_dir)
+    assert_rows(queries.near_duplicate_components(spark, tiny_dir, segments=2), usual)
