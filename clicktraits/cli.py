@@ -136,9 +136,16 @@ def _run_histories(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(clicks, options.folder, "chosen_histories", measures=())
 
 
+def _run_add_weeks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a delivered click_log table to the stored weekly summaries, unless its number has been added before."""
+    dimensions = {name: read_table(spark, options.data, name) for name in ("ads", "users")}
+    delivery = ClickData.of(click_log=read_table(spark, options.delivery, "click_log"), **dimensions)
+    weekly.add_delivery(delivery, options.folder, options.number)
+
+
 def _run_week_profiles(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the profiles of a span of weeks, from the summaries that weekly_profile_snapshots has stored."""
-    summaries = read_table(spark, options.folder, weekly.SUMMARY_TABLE)
+    """Write the profiles of a span of weeks, from the summaries of weekly_profile_snapshots and add-weeks."""
+    summaries = weekly.read_summaries(spark, options.folder)
     combined = weekly.profiles_between(summaries, options.first, options.last)
     write_table(combined, options.folder, f"profiles_of_weeks_{options.first}_to_{options.last}", measures=())
 
@@ -282,17 +289,17 @@ def _parser() -> argparse.ArgumentParser:
     for uses_model in with_model:
         uses_model.add_argument("--model", required=True, help="the folder of the self-contained model")
 
-    load_clicks = command("load-clicks", _run_load_clicks)
-    for loads in (command("merge-ads", _run_merge_ads), load_clicks):
+    load_clicks = command("load-clicks", _run_load_clicks), command("add-weeks", _run_add_weeks)
+    for loads in (command("merge-ads", _run_merge_ads), *load_clicks):
         loads.add_argument("--delivery", required=True, help="the folder that holds the delivered table")
-        loads.add_argument("--number", type=int, required=True, help="recorded in the rows that this delivery writes")
+        loads.add_argument("--number", type=int, required=True, help="recorded with what this delivery writes")
     stream = command("stream", _run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", help="where click files arrive; default: the click_log table")
     stream.add_argument("--interval", help="such as '1 minute'; default: stop when all files are read")
     query = command("query", _run_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    for reads_tables in (*with_model, load_clicks, stream, query):
+    for reads_tables in (*with_model, *load_clicks, stream, query):
         reads_tables.add_argument("--data", required=True, help="the folder of the input tables")
     return parser
 

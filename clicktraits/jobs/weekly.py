@@ -5,6 +5,7 @@ A user's week may therefore have several: a robot's is stored in parts, and a la
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,9 @@ from clicktraits.operators.bitmaps import by_column, count_members, to_bitmaps
 from clicktraits.operators.skew import HotKeys
 from clicktraits.plans.click_data import USER, ClickData
 from clicktraits.schema import DISTINCT_COUNTED, MISSING
+from clicktraits.sources import files
 from clicktraits.sources.scratch import scratch_folder
-from clicktraits.sources.tables import write_table
+from clicktraits.sources.tables import read_table, stored_size, table_path, write_table
 
 SUMMARY_TABLE = "weekly_summaries"
 
@@ -52,6 +54,43 @@ def summarize_weeks(data: ClickData) -> DataFrame:
     return summaries.union(summarize(heavy, f"pmod(hash(creative_id), {data.hot_users.tasks})"))
 
 
+def store_summaries(data: ClickData, folder: str) -> DataFrame:
+    """Store the summaries of ``data`` by week. Earlier ones, and the deliveries added to those, no longer count."""
+    return write_table(summarize_weeks(data), folder, SUMMARY_TABLE, ["week"], measures=())
+
+
+def _added_mark(folder: str, place: int) -> str:
+    """The file that names one added table. It lies inside the first table, and so goes when that one is replaced."""
+    return files.join(table_path(folder, SUMMARY_TABLE), f"_added_{place}.json")
+
+
+def _added_tables(spark: SparkSession, folder: str) -> list[str]:
+    if not stored_size(spark, folder, SUMMARY_TABLE):
+        raise FileNotFoundError(f"{folder} holds no completely stored weekly summaries")
+    names = []
+    while mark := files.read_json(spark, _added_mark(folder, len(names))):
+        names.append(mark["table"])
+    return names
+
+
+def add_delivery(delivery: ClickData, folder: str, number: int) -> None:
+    """Add the summaries of further clicks, of new or old weeks, without reading or rewriting any stored summary.
+
+    A delivery counts only once it is completely stored, and a ``number`` that already counts is skipped. A load can
+    therefore always be repeated. Loads must run one at a time.
+    """
+    spark, name = delivery.users.sparkSession, f"{SUMMARY_TABLE}_of_delivery_{number}"
+    if name not in (added := _added_tables(spark, folder)):
+        write_table(summarize_weeks(delivery), folder, name, ["week"], measures=())
+        files.write_json(spark, _added_mark(folder, len(added)), {"table": name})
+
+
+def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summaries with those of all added deliveries. A filter on ``week`` prunes the files of each."""
+    names = SUMMARY_TABLE, *_added_tables(spark, folder)
+    return reduce(DataFrame.unionByName, (read_table(spark, folder, name) for name in names))
+
+
 def _per_user(summaries: DataFrame, keys: list[str], count: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """By ``keys``, the totals of ``summaries`` and the ``count`` of their values, partitioned by user.
 
@@ -93,5 +132,4 @@ def profiles_between(summaries: DataFrame, first_week: int, last_week: int) -> D
 
 def weekly_profile_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly summaries, and return from them each user's dense features as of the end of each week."""
-    summaries, folder = summarize_weeks(ClickData.load(spark, data_dir)), output_dir or scratch_folder(spark)
-    return snapshots(write_table(summaries, folder, SUMMARY_TABLE, ["week"], measures=()))
+    return snapshots(store_summaries(ClickData.load(spark, data_dir), output_dir or scratch_folder(spark)))

@@ -11,9 +11,10 @@ from clicktraits.operators.aggregates import aggregate
 from clicktraits.operators.bitmaps import by_column, count_members, merge_bitmaps, to_bitmaps
 from clicktraits.plans.click_data import ClickData
 from clicktraits.plans.profiles_sql import USER_PROFILE
+from clicktraits.sources import files
 from clicktraits.sources.scratch import local_table
-from clicktraits.sources.tables import read_table
-from tests.comparing import assert_matches_sql, assert_rows
+from clicktraits.sources.tables import read_table, write_table
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import ROBOT
 
 EDGES = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 10**18 - 1, 10**18 - 65, 2**63 - 1]
@@ -53,3 +54,46 @@ def test_a_span_of_weeks_equals_the_profile_of_its_clicks(spark, odd_dir, tmp_pa
     days = f"FROM click_log WHERE coalesce(time, -1) BETWEEN {7 * first - 6} AND {7 * last})"
     expected = USER_PROFILE.replace("FROM click_log)", days) + " WHERE user_id__size > 0"
     assert_matches_sql(read_table(spark, str(tmp_path), f"profiles_of_weeks_{first}_to_{last}"), odd_dir, expected)
+
+
+def test_added_deliveries_count_once_and_leave_the_stored_files_alone(spark, odd_dir, tmp_path, both_plans):
+    data, folder = ClickData.load(spark, odd_dir), tmp_path / "weekly"
+    weekly.store_summaries(data.where(click_log="delivery <= 8"), str(folder))
+    before = {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+    for number, own in enumerate(["delivery BETWEEN 9 AND 10", "delivery > 10", "false"]):
+        write_table(data.raw("click_log").where(own), str(tmp_path / str(number)), "click_log")
+    for number in 1, 0, 1, 2:
+        main(f"add-weeks --folder {folder} --data {odd_dir} --delivery {tmp_path}/{number} --number {number}".split())
+    assert_matches_sql(weekly.snapshots(weekly.read_summaries(spark, str(folder))), odd_dir, PROFILE_SNAPSHOTS)
+    assert before and before == {path: path.stat().st_mtime_ns for path in before}
+
+
+def test_a_delivery_counts_from_the_end_of_its_load_until_the_next_rebuild(spark, odd_dir, tmp_path, monkeypatch):
+    def clicks() -> int:
+        return rows_of(weekly.read_summaries(spark, folder).selectExpr("sum(clicks)"))[0][0]
+
+    def stop_within_the_mark(session, path, content, *rest, write=files.write_bytes):
+        if "_added" not in path:
+            return write(session, path, content, *rest)
+        write(session, path, content[:9], *rest)
+        raise InterruptedError
+
+    data, folder = ClickData.load(spark, odd_dir), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        weekly.add_delivery(data, folder, 1)
+    weekly.store_summaries(data, folder)
+    first = clicks()
+    weekly.add_delivery(data, folder, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_bytes", stop_within_the_mark)
+        weekly.add_delivery(data, folder, 2)
+    assert clicks() == 2 * first
+    weekly.add_delivery(data, folder, 2)
+    assert clicks() == 3 * first
+    weekly.store_summaries(data, folder)
+    assert clicks() == first
+
+
+def test_an_unlisted_robot_has_no_summary(spark, odd_dir, as_if_large):
+    summaries = weekly.summarize_weeks(ClickData.load(spark, odd_dir).where(users=f"user_id != {ROBOT}"))
+    assert summaries.where(f"user_id = {ROBOT}").isEmpty()
