@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from clicktraits.functions.sql import array_of, exprs, literal, stack
 from clicktraits.operators.joins import lookup, lookup_by_group, widen
-from clicktraits.operators.sizing import reusable
+from clicktraits.operators.sizing import by_key, reusable
 from clicktraits.operators.skew import HotKeys
 from clicktraits.schema import CLASS_COLUMNS, CLASSES, MISSING, TARGETS
 from clicktraits.sources.scratch import materialize
@@ -85,15 +85,19 @@ def _visits(
     return visits.unionByName(lookup(counted(heavy, [key]), members, [key], ["pivot_value"], hot, how))
 
 
-def _evidence(visits: DataFrame, folds: int) -> DataFrame:
+def _evidence(visits: DataFrame, folds: int, hot: HotKeys) -> DataFrame:
     """For each visited pivot value and fold that sees evidence: its ``evidence_count`` and the count of each class.
 
-    Most values are visited from one or two folds, so this is far smaller than the full table of shares.
+    Most values are visited from one or two folds, so this is far smaller than the full table of shares. Only ``hot``
+    cells are combined before the shuffle: to do so for all, every task would hold counters for nearly every value.
     """
     names = ["evidence_count", *CLASS_COLUMNS]
     per_class = (f"sum(IF({target} = {index}, weight, 0)) AS {target}_{index}" for target, index in CLASSES)
-    weighted = visits.selectExpr("*", f"IF(fold <=> {folds}, 0, count) AS weight")
-    own = weighted.groupBy(*CELL).agg(*exprs("sum(weight) AS evidence_count", *per_class))
+    weighted, heavy = hot.split(visits.selectExpr(*CELL, *TARGETS, f"IF(fold <=> {folds}, 0, count) AS weight"))
+    if heavy is not None:
+        weighted = weighted.unionByName(heavy.groupBy(*CELL, *TARGETS).agg(*exprs("sum(weight) AS weight")))
+    cells = by_key(weighted, "pivot", "pivot_value").groupBy(*CELL)
+    own = cells.agg(*exprs("sum(weight) AS evidence_count", *per_class))
     others = (f"sum({name}) OVER (PARTITION BY pivot, pivot_value) - {name} AS {name}" for name in names)
     return own.selectExpr(*CELL, *others).where("evidence_count > 0 AND fold IS NOT NULL")
 
@@ -115,7 +119,7 @@ def encode_keys(
     """
     hot = HotKeys(events, [key]) if hot is None else hot
     ordinary, heavy = hot.split(events.select(key, *pivots))
-    return encode_arranged(ordinary.repartition(key), heavy, members, key, pivots, folds, count_unknown, hot)
+    return encode_arranged(by_key(ordinary, key), heavy, members, key, pivots, folds, count_unknown, hot)
 
 
 def encode_arranged(
@@ -130,8 +134,9 @@ def encode_arranged(
 ) -> DataFrame:
     """``encode_keys`` for ``ordinary`` events that are already partitioned by ``key``, and those of the hot keys."""
     visits = reusable(_visits(ordinary, heavy, members, key, pivots, count_unknown, hot))
-    evidence = materialize(_evidence(visits, folds))
-    seen = reduce(DataFrame.union, lookup_by_group(visits, evidence, CELL, key, HotKeys(visits, CELL), "inner"))
+    hot_cells = HotKeys(visits, CELL)
+    evidence = materialize(_evidence(visits, folds, hot_cells))
+    seen = reduce(DataFrame.union, lookup_by_group(visits, evidence, CELL, key, hot_cells, "inner"))
 
     means = array_of(f"sum(count / evidence_count * {column}) / sum(count)" for column in CLASS_COLUMNS)
     per_pivot = seen.groupBy(key, "pivot").agg(*exprs(f"{means} AS means"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
-from clicktraits.operators.sizing import fits_broadcast, groups_within_broadcast, reusable
+from clicktraits.operators.sizing import by_key, fits_broadcast, groups_within_broadcast, reusable
 from clicktraits.operators.skew import HotKeys
 
 
@@ -57,13 +57,14 @@ def lookup_by_group(
     """
     small = groups_within_broadcast(dimension, on[0])
     if small is None:
-        return [facts.repartition(key).join(F.broadcast(dimension), list(on), how)]
+        return [by_key(facts, key).join(F.broadcast(dimension), list(on), how)]
     if not small:
-        return [lookup(facts, dimension, on, [key], hot, how).repartition(key)]
+        return [by_key(lookup(facts, dimension, on, [key], hot, how), key, like=facts)]
     near = f"{on[0]} IN ({listed(map(str, small))})"
+    far = lookup(facts.where(f"NOT {near}"), dimension.where(f"NOT {near}"), on, [key], hot, how)
     return [
-        facts.where(near).repartition(key).join(F.broadcast(dimension.where(near)), list(on), how),
-        lookup(facts.where(f"NOT {near}"), dimension.where(f"NOT {near}"), on, [key], hot, how).repartition(key),
+        by_key(facts.where(near), key).join(F.broadcast(dimension.where(near)), list(on), how),
+        by_key(far, key, like=facts),
     ]
 
 

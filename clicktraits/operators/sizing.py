@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from clicktraits.session import shuffle_partitions
 from clicktraits.sources.scratch import materialize
 
+# About half a million clicks, as Parquet.
+_INPUT_BYTES_PER_TASK = 4 << 20
+_MOST_TASKS = 100_000
+
 
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -40,11 +44,14 @@ def groups_within_broadcast(rows: DataFrame, group: str) -> list[int] | None:
     return [value for (value, _), total in zip(counts, totals, strict=True) if size * total <= limit * totals[-1]]
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [_size(leaves.apply(index)) for index in range(leaves.size())]
+
+
 def _has_small_inputs(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are a fraction of what one task may scan."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(_size(leaves.apply(index)) for index in range(leaves.size()))
-    return 4 * total <= _sql_options(rows).filesMaxPartitionBytes()
+    return 4 * sum(_input_sizes(rows)) <= _sql_options(rows).filesMaxPartitionBytes()
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -59,6 +66,23 @@ def partition_count(rows: DataFrame) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if _has_small_inputs(rows) else configured
 
 
+def task_count(rows: DataFrame) -> int:
+    """``partition_count``, raised until each task has a bounded share of the largest table behind ``rows``."""
+    unknown = _sql_options(rows).defaultSizeInBytes()
+    largest = max((size for size in _input_sizes(rows) if size < unknown), default=0)
+    return max(partition_count(rows), min(largest // _INPUT_BYTES_PER_TASK, _MOST_TASKS))
+
+
+def by_key(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
+    """Partition ``rows`` by ``keys`` ahead of work that multiplies them, or that holds them in memory.
+
+    Spark merges partitions by their compressed size, which says little about what they then unfold into. Here their
+    number is the ``task_count`` of ``rows``, or of ``like``, unless the input is small.
+    """
+    source = rows if like is None else like
+    return rows.repartition(*keys) if _has_small_inputs(source) else rows.repartition(task_count(source), *keys)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share a scan of small files among all cores before heavy per-row work. ``by`` should identify a row."""
     if not _has_small_inputs(rows):
