@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import exprs, listed
-from clicktraits.operators.sizing import partition_count
+from clicktraits.operators.sizing import by_key, partition_count
 from clicktraits.operators.skew import HotKeys
 from clicktraits.session import cached
 from clicktraits.sources.scratch import local_table, materialize, materialize_summary
@@ -53,7 +53,7 @@ def earliest(
     if heavy is not None:
         pooled = heavy.selectExpr("*", f"spark_partition_id() % {_CANDIDATE_POOLS} AS _pool")
         candidates = candidates.unionByName(first_of(pooled, [*keys, "_pool"]).drop("_pool", "_rank"))
-    return first_of(candidates.repartition(*keys), keys).selectExpr(*rows.columns, "_rank - 1 AS pos")
+    return first_of(by_key(candidates, *keys), keys).selectExpr(*rows.columns, "_rank - 1 AS pos")
 
 
 def _overall_offsets(sizes: DataFrame) -> DataFrame:
