@@ -9,10 +9,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktraits.llm.batches import as_list, binary_runs, raw_bytes, release_memory, scramble, slices, split_words
+from clicktraits.llm.batches import (
+    as_list,
+    binary_runs,
+    offsets_of,
+    raw_bytes,
+    release_memory,
+    scramble,
+    slices,
+    spans,
+    split_words,
+)
 from clicktraits.llm.broadcasts import broadcast
 from clicktraits.llm.documents import id_and_text, keep_by_text, labelled_texts
 from clicktraits.sources.files import TransientFolder
@@ -158,14 +169,26 @@ def _as_gaps(coordinates: np.ndarray, bias: int) -> pa.Array:
     return binary_runs(gaps, np.append(0, ends[coordinates == bias]))
 
 
-def _hash_shard(shard: pa.Table, settings: FtrlSettings) -> pa.Table:
-    """Each distinct example's ``label`` and gaps as ``data``, with a ``place`` that depends on the examples alone."""
-    shard = shard.group_by(shard.column_names, use_threads=False).aggregate([])
-    shard, features = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), []
-    for batch in slices(shard.to_batches(), "text", _SLICE_BYTES):
-        features.append(_as_gaps(hashed_features(batch["text"], settings)[1], settings.bias))
-    columns = [shard["shard"], np.arange(len(shard)), shard["label"], pa.chunked_array(features)]
-    return pa.table(columns, names=["shard", "place", "label", "data"])
+def _hash_shard(batches: Iterable[pa.RecordBatch], settings: FtrlSettings) -> Iterator[pa.RecordBatch]:
+    """Each distinct example's ``label`` and gaps as ``data``, with a ``place`` that depends on the examples alone.
+
+    The texts are held once. Only a slice at a time is copied into order, rid of its repeats and hashed.
+    """
+    if not (batches := list(batches)):
+        return
+    shard, keys = pa.Table.from_batches(batches), [(name, "ascending") for name in ("doc_id", "text", "label")]
+    batches.clear()
+    shard, order, done = shard.combine_chunks(), pc.sort_indices(shard, keys).to_numpy(), 0
+    release_memory()
+    for first, stop in spans(offsets_of(pc.binary_length(shard["text"]).to_numpy()[order]), _SLICE_BYTES):
+        # The row before the slice absorbs its own repeats, and is then left out.
+        rows = shard.take(order[max(first - 1, 0) : stop]).group_by(shard.column_names, use_threads=False)
+        if len(rows := rows.aggregate([]).sort_by(keys).slice(min(first, 1))):
+            gaps = _as_gaps(hashed_features(rows["text"].combine_chunks(), settings)[1], settings.bias)
+            columns = [rows["shard"], done + np.arange(len(rows)), rows["label"], gaps]
+            yield from pa.table(columns, names=["shard", "place", "label", "data"]).to_batches()
+            done += len(rows)
+    release_memory()
 
 
 def _shuffled(batches: Iterable[pa.RecordBatch], random: np.random.Generator) -> Iterator[tuple[np.ndarray, int]]:
@@ -265,10 +288,10 @@ def fit_toxicity(
     examples = labelled_texts(docs, labels, label_column, settings.max_examples)
     shards = math.ceil((examples.agg(F.expr("sum(1 + octet_length(text))")).first()[0] or 1) / settings.shard_bytes)
     sharded = examples.selectExpr("*", f"pmod(hash(doc_id, text), {shards}) AS shard")
-    by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
+    by_shard = sharded.repartitionById(shards, "shard")
     schema = "shard INT, place BIGINT, label INT, data BINARY"
     with scratch_scope():
-        hashed = by_shard.applyInArrow(lambda shard: _hash_shard(shard, settings), schema)
+        hashed = by_shard.mapInArrow(lambda batches: _hash_shard(batches, settings), schema)
         kept = _learn_in_steps(materialize(hashed, values_per_row=_USUAL_FEATURES), settings)
     coordinates, z, root_n = (column.to_numpy() for column in kept.columns)
     return ToxicityModel(coordinates, _proximal_weights(z, root_n, settings), settings)
