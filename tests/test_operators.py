@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from clicktraits.operators import embedding
 from clicktraits.operators.aggregates import AGGREGATES, aggregate
 from clicktraits.operators.embedding import Channels, matrices, with_pooled
 from clicktraits.operators.folds import sample_keys, stratified, train_dev_split
@@ -265,6 +266,17 @@ def test_each_channel_has_its_own_width(spark):
     assert_rows(pooled, [(1, [-1, *(value / 2 for value in wide)], [0, *wide])])
 
 
+def test_wide_vectors_are_pooled_in_waves_that_keep_every_member(spark, as_if_large, monkeypatch):
+    wide, zeros = [float(dim) for dim in range(17)], [0.0] * 17
+    positions = local_table(spark, [(1, 5), (1, 6), (2, 5), (9, 5)], "user INT, item INT")
+    users = local_table(spark, [(1,), (2,), (2,), (3,), (None,)], "user INT")
+    channels = Channels.of_vectors(local_table(spark, [("item", "5", wide)], VECTORS), ["item"], 17)
+    monkeypatch.setattr(embedding, "_VALUES_PER_WAVE", 2 * 17)
+    pooled = embedding.stored_with_pooled(users, positions, "user", channels, ["mean"])
+    assert_rows(pooled, [(1, [value / 2 for value in wide]), (2, wide), (2, wide), (3, zeros), (None, zeros)])
+    assert len({path.rpartition("/")[0] for path in pooled.inputFiles()}) == 2
+
+
 def test_a_vector_of_another_width_is_an_error(spark):
     vectors = local_table(spark, [("item", "1", [1.0, 2.0])], VECTORS)
     with pytest.raises(ValueError, match="has 2 values, not 3"):
