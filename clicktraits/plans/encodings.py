@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktraits.operators.encoding import encode_keys, share_table, with_pivot_names
+from clicktraits.operators.encoding import encode_arranged, encode_keys, share_table, with_pivot_names
 from clicktraits.operators.joins import lookup
-from clicktraits.operators.sizing import reusable
+from clicktraits.operators.sizing import by_key, reusable
 from clicktraits.plans.click_data import USER, ClickData
 from clicktraits.schema import CLASS_COLUMNS, PIVOTS, TARGETS, TRAIN
 from clicktraits.settings import ENCODING_FOLDS
@@ -58,8 +58,10 @@ def oof_first_click_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """``oof_user_encoding`` with one click per user and creative, so that repeat clickers do not dominate."""
     data = ClickData.load(spark, data_dir)
     # The creative determines the other pivots, so it does not matter which of a pair's clicks is kept.
-    pairs = data.log.select("user_id", *PIVOTS).distinct()
-    encoded = encode_keys(pairs, data.folded_users, "user_id", PIVOTS, ENCODING_FOLDS, hot=data.hot_users)
+    hot, members = data.hot_users, data.folded_users
+    ordinary, heavy = hot.split(data.log.select("user_id", *PIVOTS))
+    pairs, hot_pairs = by_key(ordinary, *USER).distinct(), None if heavy is None else heavy.distinct()
+    encoded = encode_arranged(pairs, hot_pairs, members, "user_id", PIVOTS, ENCODING_FOLDS, hot=hot)
     return encoded.select("user_id", "fold", *PIVOT_MEANS)
 
 
