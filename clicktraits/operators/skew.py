@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed, quoted
+from clicktraits.operators.sizing import by_key
 from clicktraits.session import shuffle_partitions
 from clicktraits.sources.scratch import materialize
 
@@ -144,7 +145,7 @@ class HotKeys:
         they are. A hot key's rows are combined where they lie, and only the partial results are shuffled.
         """
         ordinary, heavy = self.split(rows)
-        reduced = grouping(ordinary.repartition(*self._keys))
+        reduced = grouping(by_key(ordinary, *self._keys))
         return reduced if heavy is None else reduced.unionByName(grouping(heavy))
 
     def drop_unmatched(self, rows: DataFrame, members: DataFrame) -> DataFrame:
