@@ -17,6 +17,7 @@ from clicktraits.operators.embedding import Channels, pool
 from clicktraits.operators.joins import widen
 from clicktraits.operators.ordering import earliest
 from clicktraits.operators.sequences import unnest
+from clicktraits.operators.sizing import by_key
 from clicktraits.plans.click_data import USER, with_labels
 from clicktraits.schema import CHANNELS, CLICK_ORDER
 from clicktraits.settings import MAX_LEN, SUPPLIED_WIDTH, TrainingSettings
@@ -76,7 +77,7 @@ def start_scoring(
 
     def write(clicks: DataFrame, batch_id: BatchId) -> None:
         merged = materialize(_merged_histories(table, MicroBatch(stream, clicks), CHANNELS, settings.max_len))
-        positions = unnest(merged.repartition("user_id"), USER, {name: f"_earliest.{name}" for name in CHANNELS})
+        positions = unnest(by_key(merged, "user_id"), USER, {name: f"_earliest.{name}" for name in CHANNELS})
         pooled = widen(merged, pool(positions, "user_id", channels.used_by(positions), ["mean"]), "user_id")
         table.upsert(apply_heads(pooled, "pooled_mean", heads, merged.columns), batch_id)
 
