@@ -133,7 +133,9 @@ def encode_arranged(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """``encode_keys`` for ``ordinary`` events that are already partitioned by ``key``, and those of the hot keys."""
-    visits = reusable(_visits(ordinary, heavy, members, key, pivots, count_unknown, hot))
+    visits = _visits(ordinary, heavy, members, key, pivots, count_unknown, hot)
+    # In this order neighbouring rows are nearly equal, so the shuffles by cell compress well.
+    visits = reusable(visits.sortWithinPartitions(*CELL, *TARGETS))
     hot_cells = HotKeys(visits, CELL)
     evidence = materialize(_evidence(visits, folds, hot_cells))
     seen = reduce(DataFrame.union, lookup_by_group(visits, evidence, CELL, key, hot_cells, "inner"))
