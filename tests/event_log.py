@@ -45,6 +45,14 @@ class EventLog:
         tasks = (event["Task Metrics"] for event in self.events if "Task Metrics" in event)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
+    def shuffled_bytes(self, operator: str = "") -> list[int]:
+        """The size of the shuffle of each stage that runs ``operator``."""
+        begun = (event["Stage Info"] for event in self.events if event["Event"].endswith("StageSubmitted"))
+        stages = {stage["Stage ID"]: 0 for stage in begun if operator in str(stage["RDD Info"])}
+        for event in (event for event in self.events if "Task Metrics" in event and event["Stage ID"] in stages):
+            stages[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        return list(stages.values())
+
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[EventLog]:
