@@ -2,6 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. The
 two classifiers learn from that folder's labelled documents, including those that an earlier stage has dropped.
+The stages that send texts to Python lower the session's size of Arrow batches, and ``run`` puts it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktraits.llm import decontamination, packing, quality, simhash, toxicity
 from clicktraits.llm.queries import END_ID, MAX_BIT_DISTANCE, PACKING_TOKENIZER, SEQUENCE_TOKENS, SHINGLE_WORDS
 from clicktraits.llm.tokenizing import tokenizer_file
+from clicktraits.session import ARROW_BATCH_OPTION, limit_arrow_batches, session_options
 from clicktraits.sources.files import TransientFolder
 from clicktraits.sources.scratch import checkpoint_root, scratch_scope
 from clicktraits.sources.tables import read_table, write_table
 
+# A task holds several copies of a batch outside the JVM's heap, and the allocators keep that memory for later stages.
+_TEXT_BYTES_PER_BATCH = 4 << 20
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a rule ensemble, learned from ``labels.quality``, scores one half or more."""
@@ -22,6 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a linear model, learned from ``labels.toxic``, scores below one half."""
+    limit_arrow_batches(spark, _TEXT_BYTES_PER_BATCH)
     model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -38,6 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its token ids and its place in a training sequence."""
+    limit_arrow_batches(spark, _TEXT_BYTES_PER_BATCH)
     return packing.list_pieces(packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS))
 
 
@@ -60,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = TransientFolder(spark, checkpoint_root(spark))
-        with scratch_scope():
+        with scratch_scope(), session_options(spark, {ARROW_BATCH_OPTION: spark.conf.get(ARROW_BATCH_OPTION)}):
             docs = write_table(stage(spark, docs, sf_dir), folder.path, name)
         if previous:
             previous.discard()

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from clicktraits.session import ARROW_BATCH_OPTION, session_options
 from tests.comparing import rows_of
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, Document, documents, prose, whole_rows
 
@@ -60,3 +61,21 @@ def test_each_filter_takes_odd_rows_directly_and_returns_some_of_them_unchanged(
     docs = documents(spark, ODD_DOCUMENTS)
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir)
     assert kept.dtypes == docs.dtypes and Counter() < Counter(rows_of(kept)) <= Counter(whole_rows(ODD_DOCUMENTS))
+
+
+@pytest.mark.parametrize("name", ["toxicity", "packing"])
+def test_texts_reach_python_in_small_batches(spark, tmp_path, name):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    data_dir, texts = write_tables(tmp_path, [], []), spark.range(0, 2000, 1, 1).selectExpr("lpad(id, 10000, 'a')")
+    with session_options(spark, {ARROW_BATCH_OPTION: "64m"}):
+        dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(str(tmp_path / "documents.parquet")), data_dir)
+        assert max(row.size for row in texts.mapInArrow(sizes, "size BIGINT").collect()) < 5 << 20
+
+
+def test_a_run_puts_the_size_of_batches_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    with session_options(spark, {ARROW_BATCH_OPTION: "64m"}):
+        corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
+        assert spark.conf.get(ARROW_BATCH_OPTION) == "64m"
