@@ -46,3 +46,11 @@ def test_pooled_examples_make_no_row_per_token(spark, data, tmp_path):
     with recorded(spark, tmp_path / "log") as log:
         examples.pooled_examples(data, supplied_channels(data), BRIEF)
     assert not unfolds_tokens(log.plans)
+
+
+def test_click_matrices_make_no_row_per_token(spark, data, tmp_path):
+    with recorded(spark, tmp_path / "log") as log:
+        stored = examples.sequence_examples(data, supplied_channels(data), BRIEF).stored
+    assert not unfolds_tokens(log.plans)
+    lengths = data.history_lengths(data.users).selectExpr("user_id", f"greatest(least(length, {BRIEF.max_len}), 1)")
+    assert_rows(stored.selectExpr("user_id", "size(matrix)"), rows_of(lengths))
