@@ -1,8 +1,11 @@
 """Packed histories give the results of their single positions, without a shuffled row for each of those."""
 
+import numpy as np
 import pytest
 
-from clicktraits.jobs import examples
+from clicktraits.jobs import examples, training
+from clicktraits.learning.network import Model
+from clicktraits.learning.trainer import train
 from clicktraits.operators import blocks
 from clicktraits.operators.embedding import Channels, with_pooled
 from clicktraits.operators.sequences import unnest
@@ -10,7 +13,7 @@ from clicktraits.plans.click_data import ClickData
 from clicktraits.plans.model_inputs import supplied_channels
 from clicktraits.session import session_options
 from clicktraits.settings import TrainingSettings
-from clicktraits.sources.scratch import local_table
+from clicktraits.sources.scratch import local_table, materialize
 from tests.comparing import assert_rows, rows_of
 from tests.event_log import recorded
 
@@ -54,3 +57,14 @@ def test_click_matrices_make_no_row_per_token(spark, data, tmp_path):
     assert not unfolds_tokens(log.plans)
     lengths = data.history_lengths(data.users).selectExpr("user_id", f"greatest(least(length, {BRIEF.max_len}), 1)")
     assert_rows(stored.selectExpr("user_id", "size(matrix)"), rows_of(lengths))
+
+
+def test_click_matrices_are_trained_on_where_they_are_stored(spark, data, tmp_path):
+    channels = supplied_channels(data, ["industry"])
+    table = examples.sequence_examples(data, channels, BRIEF)
+    start = [Model.untrained(training.convolutional_network(table, channels), 0, BRIEF.seed)]
+    with recorded(spark, tmp_path / "log") as log:
+        ((in_place,),) = train(table.rows, start, BRIEF)
+    ((shuffled,),) = train(materialize(table.rows), start, BRIEF)
+    np.testing.assert_array_equal(in_place.parameters, shuffled.parameters)
+    assert log.shuffled_rows < table.rows.where("cv_fold IS NOT NULL").count()
