@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktraits.functions.sql import listed
-from clicktraits.operators.sizing import by_key, fits_broadcast, groups_within_broadcast, reusable
+from clicktraits.operators.sizing import by_key, fits_broadcast, groups_within_broadcast, reusable, task_count
 from clicktraits.operators.skew import HotKeys
+from clicktraits.session import shuffle_partitions
+
+
+def _shuffled_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join in which a task sorts only a bounded share of ``facts``.
+
+    Spark merges the session's shuffle partitions where they are too many, but adds none where they are too few.
+    """
+    if not facts.isStreaming and (tasks := task_count(facts)) > shuffle_partitions(facts.sparkSession):
+        facts, dimension = facts.repartition(tasks, *on), dimension.repartition(tasks, *on)
+    return facts.join(dimension, list(on), how)
 
 
 def lookup(
@@ -32,14 +43,14 @@ def lookup(
         facts = reusable(facts)
         hot = HotKeys(facts, on)
     if not hot:
-        return facts.join(dimension, list(on), how)
+        return _shuffled_join(facts, dimension, on, how)
 
     # Equal numbers of different types have different hashes, so the dimension takes the facts' key types.
     typed_keys = {key: F.expr(f"try_cast({key} AS {facts.schema[key].dataType.simpleString()})") for key in on}
     every_part, own_part = "explode(sequence(0, _parts - 1))", f"int(pmod(xxhash64({listed(spread_by)}), _parts))"
     copies = hot.with_parts(dimension.withColumns(typed_keys), on).selectExpr("*", f"{every_part} AS _salt")
     salted = hot.with_parts(facts, spread_by).selectExpr("*", f"{own_part} AS _salt")
-    return salted.drop("_parts").join(copies.drop("_parts"), [*on, "_salt"], how).drop("_salt")
+    return _shuffled_join(salted.drop("_parts"), copies.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_by_group(
