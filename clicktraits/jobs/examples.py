@@ -182,11 +182,15 @@ def _write_examples(
     rows, matrix = summaries, "CAST(array() AS ARRAY<ARRAY<FLOAT>>)"
     if channels.features:
         own = summaries.select(*_USER, *dict.fromkeys(_layout(channels, dense).dense), *channels.features)
-        rows, matrix = matrices(own, "user_id", channels), padded("matrix", max_len, zeros(channels.total_width))
+        # The writer needs this order, and would otherwise sort the rows with all their padding.
+        rows = matrices(own, "user_id", channels).sortWithinPartitions("split")
+        matrix = padded("matrix", max_len, zeros(channels.total_width))
     vector = _z_scores(_layout(channels, dense).dense, fit_scaling(summaries, dense))
     examples = rows.selectExpr(*_USER, f"{vector} AS dense", f"{matrix} AS matrix")
     size = max_len * channels.total_width
-    return write_table(examples, folder, "examples", ["split"], values_per_row=size, measures=ROWS_BY_SPLIT)
+    return write_table(
+        examples, folder, "examples", ["split"], values_per_row=size, measures=ROWS_BY_SPLIT, compression="zstd"
+    )
 
 
 def assemble(

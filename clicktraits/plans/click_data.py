@@ -169,7 +169,9 @@ class ClickData:
         per_user = by_key(ordinary, *USER).groupBy(*USER).agg(*exprs(*in_one_place(USER, PROFILE), first))
         if heavy is not None:
             cut = earliest(heavy, USER, CLICK_ORDER, max_len, self.hot_users).groupBy(*USER).agg(*exprs(first))
-            per_user = per_user.unionByName(widen(aggregate_hot(heavy, USER, PROFILE), cut, "user_id"))
+            # Partitioned alike, the few hot users join the others without those being shuffled again.
+            hot = by_key(widen(aggregate_hot(heavy, USER, PROFILE), cut, "user_id"), *USER, like=ordinary)
+            per_user = per_user.unionByName(hot)
         return widen(self.users, per_user, "user_id").selectExpr(
             *self.users.columns,
             *(f"{or_missing(name)} AS {name}" for name in PROFILE_COLUMNS),

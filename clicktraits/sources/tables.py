@@ -69,6 +69,7 @@ def write_table(
     values_per_row: int = 0,
     buckets: Buckets | None = None,
     measures: Sequence[str] | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Store ``rows``, by default in place of any earlier table of that name, and return the stored rows.
 
@@ -80,11 +81,15 @@ def write_table(
 
     With ``measures``, which may be empty, the rows are counted and those named aggregates taken as they are written.
     The results are logged and kept for ``stored_size``. A task that is repeated counts once.
+
+    ``compression`` names a Parquet codec to use in place of the session's.
     """
     spark, path, record = rows.sparkSession, table_path(folder, name), rows.schema.jsonValue()
     if measures is not None:
         rows = rows.observe(observation := Observation(), *exprs("count(1) AS rows", *measures))
     writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite" if overwrite else "errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if values_per_row:
         writer = writer.option("parquet.block.row.count.limit", max(1, _VALUES_PER_ROW_GROUP // values_per_row))
     if buckets:

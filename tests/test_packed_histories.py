@@ -1,5 +1,7 @@
 """Packed histories give the results of their single positions, without a shuffled row for each of those."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -68,3 +70,17 @@ def test_click_matrices_are_trained_on_where_they_are_stored(spark, data, tmp_pa
     ((shuffled,),) = train(materialize(table.rows), start, BRIEF)
     np.testing.assert_array_equal(in_place.parameters, shuffled.parameters)
     assert log.shuffled_rows < table.rows.where("cv_fold IS NOT NULL").count()
+
+
+def test_examples_are_padded_after_their_sort_and_stored_compactly(spark, data, tmp_path):
+    with recorded(spark, tmp_path / "log") as log:
+        stored = examples.assemble(data, str(tmp_path), supplied_channels(data, ["industry"]))
+    (plan,) = (plan for plan in log.plans if "CoGroups" in plan)
+    assert plan.index("array_repeat") < plan.index("\nSort")
+    assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
+
+
+def test_hot_users_do_not_cause_a_second_shuffle_of_all_histories(spark, tiny_dir, as_if_large):
+    data = ClickData.load(spark, tiny_dir)
+    plan = data.profiles_and_beginnings(["industry"], 8)._jdf.queryExecution().executedPlan().toString()
+    assert data.hot_users and not re.search(r"Exchange.*\n[ :+-]*Union", plan)
