@@ -73,6 +73,9 @@ class StoredFeatures:
     def profiles_and_beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
         return self._with_beginnings([*_USER_COLUMNS, *PROFILE_COLUMNS], features, max_len)
 
+    def beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
+        return self._with_beginnings(_USER_COLUMNS, features, max_len)
+
     def positions(self, features: Sequence[str] = CHANNELS, max_len: int = MAX_LEN) -> DataFrame:
         return as_positions(self._with_beginnings(USER, features, max_len), features)
 

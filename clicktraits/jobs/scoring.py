@@ -36,8 +36,12 @@ def _with_mean_vectors(users: DataFrame, histories: Histories, channels: Channel
 
 def head_examples(histories: Histories, channels: Channels, settings: TrainingSettings) -> DataFrame:
     """Every labelled user as a training example, all in one fold, with their mean vectors as ``inputs``."""
-    labelled = histories.users.where(IS_LABELLED).selectExpr("user_id", "split", *TARGETS, "0 AS cv_fold")
-    return materialize(_with_mean_vectors(labelled, histories, channels, settings.max_len))
+    features, max_len = channels.features, settings.max_len
+    labelled = histories.beginnings(features, max_len).where(IS_LABELLED)
+    packed = labelled.selectExpr("user_id", "split", *TARGETS, "0 AS cv_fold", *features)
+    stored = materialize(packed, values_per_row=max_len * len(features))
+    pooled = with_pooled(stored, None, "user_id", channels, ["mean"])
+    return materialize(pooled.withColumnRenamed("pooled_mean", "inputs"))
 
 
 def score_users(

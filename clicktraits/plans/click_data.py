@@ -178,6 +178,10 @@ class ClickData:
             *(f"_first.{name} AS {name}" for name in features),
         )
 
+    def beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
+        """The users with an array of the earliest values of each of ``features``."""
+        return self.profiles_and_beginnings(features, max_len).drop(*PROFILE_COLUMNS)
+
     def all_positions(self, features: Sequence[str]) -> DataFrame:
         """``user_id``, ``pos``, ``features`` and the history's ``length``, for every click of a listed user."""
         placed = with_position(self.listed_events(features), USER, CLICK_ORDER, self.hot_users)

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from clicktraits.jobs import examples, training
+from clicktraits.jobs import examples, scoring, training
 from clicktraits.learning.network import Model
 from clicktraits.learning.trainer import train
 from clicktraits.operators import blocks
@@ -84,3 +84,12 @@ def test_hot_users_do_not_cause_a_second_shuffle_of_all_histories(spark, tiny_di
     data = ClickData.load(spark, tiny_dir)
     plan = data.profiles_and_beginnings(["industry"], 8)._jdf.queryExecution().executedPlan().toString()
     assert data.hot_users and not re.search(r"Exchange.*\n[ :+-]*Union", plan)
+
+
+def test_the_inputs_of_heads_make_no_row_per_token(spark, data, tmp_path):
+    channels = supplied_channels(data, ["ad_id", "industry"])
+    with recorded(spark, tmp_path / "log") as log:
+        stored = scoring.head_examples(data, channels, BRIEF)
+    assert not unfolds_tokens(log.plans)
+    expected = with_pooled(stored.select("user_id"), data.positions(channels.features), "user_id", channels, ["mean"])
+    assert_rows(stored.select("user_id", "inputs"), rows_of(expected))
