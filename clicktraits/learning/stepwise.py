@@ -1,28 +1,32 @@
 """Training in numbered steps, with a whole model at hand every few of them instead of only after each epoch.
 
-Each epoch shuffles the users into steps of equal size, and stores them by *stretch*: the steps between two merges. A
-step's users are dealt among the shards, so every shard takes every step. When a stretch ends, the shards' parameters
-and moments are averaged (Stich, 2019), and the next one starts from that. A stretch reads only its own users.
+Each epoch shuffles the users into steps of equal size. A *stretch* is the steps between two merges. A step's users
+are dealt among the shards, so every shard takes every step. When a stretch ends, the shards' parameters and moments
+are averaged (Stich, 2019), and the next one starts from that.
+
+Only the users' ids are sorted into an epoch's order. Their examples then move once, into a partition for each stretch
+and shard, and a stretch runs on just its own partitions.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from clicktraits.learning.adam import Adam, at_rest
 from clicktraits.learning.network import Model
-from clicktraits.learning.shards import shard_count
-from clicktraits.learning.trainer import SHARD_RESULT, VALUES_PER_SHARD, add_up, count_values, shard_result, unpack
+from clicktraits.learning.trainer import count_values, shards_for, unpack
 from clicktraits.operators.ordering import numbered
+from clicktraits.session import cached
 from clicktraits.settings import StepSettings, TrainingSettings
-from clicktraits.sources.files import TransientFolder
-from clicktraits.sources.scratch import checkpoint_root
-from clicktraits.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,16 @@ class Schedule:
         merges = (step + period - step % period for period in (self.interval, self.settings.merge_steps))
         return range(step + 1, min(*merges, self.steps) + 1)
 
+    @property
+    def merge_periods(self) -> tuple[int, int, int]:
+        """Every so many steps comes a merge for validation, a regular one, and one that is both."""
+        return self.interval, self.settings.merge_steps, math.lcm(self.interval, self.settings.merge_steps)
+
+    def stretch_number(self, step: int) -> int:
+        """The 0-based place in the epoch of the stretch that the step after ``step`` belongs to."""
+        validating, regular, both = (step // period for period in self.merge_periods)
+        return validating + regular - both
+
 
 class Progress(NamedTuple):
     """All that training goes on from after a ``step`` of an ``epoch``.
@@ -82,35 +96,56 @@ def train_in_steps(
     """
     if not schedule.steps:
         return
-    values_per_stretch = count_values(fitted) * len(schedule.stretch_after(0)) // schedule.steps
-    shards = min(shard_count(values_per_stretch, VALUES_PER_SHARD), schedule.settings.users_per_step)
-    for epoch in range(progress.epoch + (progress.step == schedule.steps), settings.epochs + 1):
-        progress = progress if epoch == progress.epoch else Progress.before(epoch, progress.states)
-        with TransientFolder(fitted.sparkSession, checkpoint_root(fitted.sparkSession)) as folder:
-            dealt = _dealt(fitted, schedule, shards, f"xxhash64({settings.seed}L, {epoch}, user_id)", folder)
-            while progress.step < schedule.steps:
-                own = dealt.where(f"after = {progress.step}").repartitionById(shards, "shard")
-                trained = own.mapInArrow(_stretch_trainer(models, schedule, settings, progress), SHARD_RESULT)
-                progress, losses = _merged(progress, schedule, add_up(trained, shards))
-                yield progress, losses
-
-
-def _dealt(fitted: DataFrame, schedule: Schedule, shards: int, draw: str, folder: str) -> DataFrame:
-    """The examples, stored in the order of ``draw``, with ``shard``, ``step`` and the merge that it comes ``after``."""
+    values = count_values(fitted)
+    values_per_stretch, partitions = values * len(schedule.stretch_after(0)) // schedule.steps, shards_for(values)
+    shards = min(shards_for(values_per_stretch), schedule.settings.users_per_step)
+    # The hash is never null, and with ``repeat`` it tells all rows apart.
+    keyed = fitted.selectExpr("*", "xxhash64(user_id) AS key").repartition(partitions, "key")
+    repeat = "row_number() OVER (PARTITION BY key ORDER BY user_id, cv_fold) - 1 AS repeat"
+    with cached(keyed.selectExpr("*", repeat)) as held:
+        for epoch in range(progress.epoch + (progress.step == schedule.steps), settings.epochs + 1):
+            progress = progress if epoch == progress.epoch else Progress.before(epoch, progress.states)
+            with _dealt(held, partitions, schedule, shards, f"xxhash64({settings.seed}L, {epoch}, user_id)") as dealt:
+                while progress.step < schedule.steps:
+                    own = [schedule.stretch_number(progress.step) * shards + shard for shard in range(shards)]
+                    totals = dealt.context.runJob(dealt, _stretch_trainer(models, schedule, settings, progress), own)
+                    progress, losses = _merged(progress, schedule, sum(totals))
+                    yield progress, losses
+
+
+@contextmanager
+def _dealt(held: DataFrame, partitions: int, schedule: Schedule, shards: int, draw: str) -> Iterator[RDD]:
+    """Batches of examples with their ``turn`` by ``draw``, ``shard`` and ``step``, partitioned by stretch and shard.
+
+    ``held`` lies in ``partitions`` by its ``key``, and the turns come to it.
+    """
+
+    def as_bytes(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"chunk": [pickle.dumps(chunk)]}) for chunk in chunks)
+
     done = f"(turn DIV {schedule.settings.users_per_step})"
-    after = f"{done} - least({done} % {schedule.interval}, {done} % {schedule.settings.merge_steps}) AS after"
-    with numbered(fitted, [draw, "user_id"], "turn") as ranked:
-        placed = ranked.selectExpr("*", f"int(turn % {shards}) AS shard", f"{done} + 1 AS step", after)
-        return write_table(placed, folder, "steps", ["after"], overwrite=False)
+    validating, regular, both = (f"{done} DIV {period}" for period in schedule.merge_periods)
+    partition = F.expr(f"int(({validating} + {regular} - {both}) * {shards} + shard)")
+    with numbered(held.select("key", "user_id"), [draw, "user_id"], "turn") as ranked:
+        by_user = ranked.repartition(partitions, "key").groupBy("key")
+        turns = by_user.agg(F.expr("sort_array(collect_list(turn)) AS turns")).hint("merge")
+        ordered = held.join(turns, "key").selectExpr("* EXCEPT (key, repeat, turns)", "turns[repeat] AS turn")
+        placed = ordered.selectExpr("*", f"int(turn % {shards}) AS shard", f"{done} + 1 AS step")
+        stretches = schedule.stretch_number(schedule.steps - 1) + 1
+        dealt = placed.repartitionById(stretches * shards, partition).mapInArrow(as_bytes, "chunk BINARY").rdd
+        try:
+            yield dealt
+        finally:
+            dealt.cleanShuffleDependencies()
 
 
 def _stretch_trainer(models: Sequence[Model], schedule: Schedule, settings: TrainingSettings, start: Progress):
     stretch, earlier_steps = schedule.stretch_after(start.step), (start.epoch - 1) * schedule.steps
     all_steps = settings.epochs * schedule.steps
 
-    def train_shard(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row: the shard's number of users, each new state times that number, and its users' summed losses."""
-        if not (chunks := list(chunks)):
+    def train_shard(rows: Iterable[Row]) -> Iterator[np.ndarray]:
+        """One array: the shard's number of users, each new state times that number, and its users' summed losses."""
+        if not (chunks := [pickle.loads(row.chunk) for row in rows]):
             return
         shard = pa.concat_batches(chunks).sort_by("turn")
         data, number, states, losses = unpack(shard)[0], shard["shard"][0].as_py(), [], []
@@ -124,7 +159,7 @@ def _stretch_trainer(models: Sequence[Model], schedule: Schedule, settings: Trai
                 means = adam.step(data.take(users), done + 1, done / all_steps, random)
                 losses[-1][stretch.index(step)] = len(users) * means
             states.append(len(shard) * adam.state.ravel().astype(np.float64))
-        yield shard_result(number, np.concatenate([[len(shard)], *states, np.hstack(losses).ravel()]))
+        yield np.concatenate([[len(shard)], *states, np.hstack(losses).ravel()])
 
     return train_shard
 

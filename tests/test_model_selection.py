@@ -21,6 +21,7 @@ from clicktraits.settings import StepSettings, TrainingSettings
 from clicktraits.sources.model_store import ModelStore
 from clicktraits.sources.scratch import local_table, materialize
 from tests.comparing import assert_rows, rows_of
+from tests.event_log import recorded
 
 BRIEF = TrainingSettings(folds=4, epochs=2)
 STEPS = StepSettings(users_per_step=70, fewest_validations=2, report_steps=2)
@@ -83,6 +84,18 @@ def test_steps_equal_a_plain_loop_that_uses_every_user_once(examples):
     np.testing.assert_allclose(stretches[0][1][0], np.log([10, 2]), atol=1e-6)
 
 
+def test_an_epoch_moves_each_example_once_even_if_ids_repeat_or_are_null(spark, tmp_path):
+    users, width, settings = 2000, 200, replace(BRIEF, epochs=3)
+    inputs = f"transform(sequence(1, {width}), dim -> float(sin(id * {width} + dim))) AS inputs"
+    fitted = spark.range(users).selectExpr("nullif(id DIV 2, 0) user_id", "0 age", "1 gender", "1 cv_fold", inputs)
+    models = [Model.untrained(Network(("gender",), (0, width)), 0, settings.seed)]
+    schedule = Schedule(users, StepSettings(users_per_step=users))
+    with recorded(spark, tmp_path / "log") as log:
+        stretches = list(train_in_steps(fitted, models, schedule, settings, Progress.at_start(models)))
+    assert stretches[0][1].item() == pytest.approx(np.log(2))
+    assert sum(log.shuffled_bytes()) < (settings.epochs + 2) * users * width * 4
+
+
 def test_the_best_state_is_saved_even_inside_an_epoch(spark, examples, watched):
     folder, history, winning_steps = watched[0], watched[1].toPandas().sort_values(["epoch", "step"]), []
     for target, own in history.groupby("target"):
