@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktraits.functions.sql import array_of, listed, literal
 from clicktraits.functions.tokens import length_of, padded, zeros
-from clicktraits.jobs.features import Histories, store_features
+from clicktraits.jobs.features import Histories, StoredFeatures, store_features
 from clicktraits.jobs.layout import Layout
 from clicktraits.learning.trainer import shards_for
 from clicktraits.operators.embedding import POOLINGS, Channels, matrices, stored_with_pooled
@@ -96,7 +96,10 @@ class ExampleTable:
 
 def user_summaries(histories: Histories, features: Sequence[str], max_len: int) -> DataFrame:
     """All that a model needs from the log, in one stored row of bounded size per user."""
-    return materialize(histories.profiles_and_beginnings(features, max_len), values_per_row=max_len * len(features))
+    rows = histories.profiles_and_beginnings(features, max_len)
+    if isinstance(histories, StoredFeatures) and histories.long_histories.isEmpty():
+        return rows
+    return materialize(rows, values_per_row=max_len * len(features))
 
 
 def folded_summaries(

@@ -70,11 +70,16 @@ class StoredFeatures:
             lists = {name: f"coalesce(flatten(segments.{column}), {column})" for name, column in lists.items()}
         return rows.selectExpr(*keep, *(f"slice({tokens}, 1, {max_len}) AS {name}" for name, tokens in lists.items()))
 
+    def _with_first_ids(self, keep: Sequence[str], features: Sequence[str], max_len: int) -> DataFrame:
+        """The beginnings as the integers that their tokens were written from, which take less room in a shuffle."""
+        ids = (f"CAST({name} AS ARRAY<BIGINT>) AS {name}" for name in features)
+        return self._with_beginnings(keep, features, max_len).selectExpr(*keep, *ids)
+
     def profiles_and_beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
-        return self._with_beginnings([*_USER_COLUMNS, *PROFILE_COLUMNS], features, max_len)
+        return self._with_first_ids([*_USER_COLUMNS, *PROFILE_COLUMNS], features, max_len)
 
     def beginnings(self, features: Sequence[str], max_len: int) -> DataFrame:
-        return self._with_beginnings(_USER_COLUMNS, features, max_len)
+        return self._with_first_ids(_USER_COLUMNS, features, max_len)
 
     def positions(self, features: Sequence[str] = CHANNELS, max_len: int = MAX_LEN) -> DataFrame:
         return as_positions(self._with_beginnings(USER, features, max_len), features)

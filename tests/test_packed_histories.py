@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from clicktraits.jobs import examples, scoring, training
+from clicktraits.jobs.features import store_features
 from clicktraits.learning.network import Model
 from clicktraits.learning.trainer import train
 from clicktraits.operators import blocks
@@ -93,3 +94,10 @@ def test_the_inputs_of_heads_make_no_row_per_token(spark, data, tmp_path):
     assert not unfolds_tokens(log.plans)
     expected = with_pooled(stored.select("user_id"), data.positions(channels.features), "user_id", channels, ["mean"])
     assert_rows(stored.select("user_id", "inputs"), rows_of(expected))
+
+
+def test_stored_features_are_summarised_as_integers_and_without_a_copy(data, tmp_path):
+    stored = store_features(data, str(tmp_path), groups=["dense"])
+    summaries = examples.user_summaries(stored, ["ad_id"], 5)
+    assert sorted(summaries.inputFiles()) == sorted(stored.table.inputFiles())
+    assert_rows(summaries.select("user_id", "ad_id"), rows_of(data.beginnings(["ad_id"], 5).select("user_id", "ad_id")))
