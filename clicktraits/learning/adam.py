@@ -1,4 +1,6 @@
-"""Steps of Adam (Kingma and Ba, 2015) for one model."""
+"""Steps of Adam (Kingma and Ba, 2015) for one model, or for several of one network side by side."""
+
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -14,13 +16,18 @@ def at_rest(model: Model) -> np.ndarray:
 
 
 class Adam:
-    """Updates a ``state`` in place. The model's own rate and decay, if it has any, go before those of ``settings``."""
+    """Updates a ``state`` in place. The model's own rate and decay, if it has any, go before those of ``settings``.
+
+    For several ``models``, each of the state's three parts has a row per model.
+    """
 
-    def __init__(self, model: Model, settings: TrainingSettings, state: np.ndarray):
-        self.state, self._network, self._longest_gradient = state, model.network, settings.max_gradient_norm
-        self._first_rate = model.learning_rate or settings.learning_rate or model.network.learning_rate
-        decay = settings.weight_decay if model.weight_decay is None else model.weight_decay
-        self._decay = model.network.weight_mask() * state.dtype.type(decay)
+    def __init__(self, models: Model | Sequence[Model], settings: TrainingSettings, state: np.ndarray):
+        models, column = models if isinstance(models, Sequence) else [models], (*state.shape[1:-1], 1)
+        self.state, self._network, self._longest_gradient = state, models[0].network, settings.max_gradient_norm
+        rates = [model.learning_rate or settings.learning_rate or model.network.learning_rate for model in models]
+        decays = [settings.weight_decay if model.weight_decay is None else model.weight_decay for model in models]
+        self._first_rate = np.reshape(rates, column)
+        self._decay = self._network.weight_mask() * np.reshape(decays, column).astype(state.dtype)
 
     def step(self, batch: Examples, number: int, progress: float, random: np.random.Generator) -> np.ndarray:
         """Take the moments' step ``number``, at a rate that falls to 0 as ``progress`` rises to 1.
@@ -29,11 +36,12 @@ class Adam:
         """
         parameters, mean, square = self.state
         losses, gradient = self._network.losses_and_gradient(parameters, batch, random)
-        gradient /= max(1.0, np.linalg.norm(gradient) / self._longest_gradient)
+        gradient /= np.fmax(1, np.sqrt(np.vecdot(gradient, gradient)) / self._longest_gradient)[..., None]
         gradient += self._decay * parameters
         mean += (1 - _FAST_DECAY) * (gradient - mean)
         square += (1 - _SLOW_DECAY) * (gradient**2 - square)
         # While the moments are young, a shared floor keeps classes not yet seen from taking full steps.
-        spread = np.sqrt((square + square.mean()) / (1 - _SLOW_DECAY**number))
-        parameters -= self._first_rate * (1 - progress) / (1 - _FAST_DECAY**number) * mean / (spread + 1e-8)
+        spread = np.sqrt((square + square.mean(axis=-1, keepdims=True)) / (1 - _SLOW_DECAY**number))
+        rate = (self._first_rate * (1 - progress) / (1 - _FAST_DECAY**number)).astype(mean.dtype)
+        parameters -= rate * mean / (spread + 1e-8)
         return losses

@@ -49,6 +49,8 @@ class Network:
     It reads the dense inputs ``inputs[0]`` up to ``inputs[1]``. Each of ``filter_widths`` adds ``filters``
     convolutions over that many consecutive clicks of ``click_width`` values, pooled by maximum and mean.
     With neither those nor ``hidden`` layers it is a linear softmax classifier.
+
+    Without convolutions it also takes a matrix of parameters, a row per model, and gives each result once per model.
     """
 
     targets: tuple[str, ...]
@@ -86,7 +88,8 @@ class Network:
         """Writable views of ``parameters``, one matrix per layer."""
         shapes = self._shapes
         bounds = pairwise(accumulate((rows * columns for rows, columns in shapes), initial=0))
-        return [parameters[start:end].reshape(shape) for (start, end), shape in zip(bounds, shapes, strict=True)]
+        parts = zip(bounds, shapes, strict=True)
+        return [parameters[..., start:end].reshape(parameters.shape[:-1] + shape) for (start, end), shape in parts]
 
     def initial(self, seed: int) -> np.ndarray:
         """Seeded weights scaled for ReLU (He et al., 2015), and zeros in the biases and the last layer."""
@@ -111,14 +114,14 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each target's mean cross-entropy, and the gradient of their sum."""
         logits, backward = self._forward(parameters, examples, random)
-        error, users, losses = np.empty_like(logits), np.arange(len(logits)), []
+        error, users, losses = np.empty_like(logits), np.arange(logits.shape[-2]), []
         for target, classes in self.outputs.items():
-            shifted = logits[:, classes] - logits[:, classes].max(axis=1, keepdims=True)
-            totals = (odds := np.exp(shifted)).sum(axis=1)
-            losses.append(np.mean(np.log(totals) - shifted[users, examples.labels[target]]))
-            error[:, classes] = odds / totals[:, None]
-            error[users, classes.start + examples.labels[target]] -= 1
-        return np.array(losses, np.float64), backward(error / len(error))
+            shifted = logits[..., classes] - logits[..., classes].max(axis=-1, keepdims=True)
+            totals = (odds := np.exp(shifted)).sum(axis=-1)
+            losses.append(np.mean(np.log(totals) - shifted[..., users, examples.labels[target]], axis=-1))
+            error[..., classes] = odds / totals[..., None]
+            error[..., users, classes.start + examples.labels[target]] -= 1
+        return np.array(losses, np.float64).T, backward(error / len(users))
 
     def _forward(
         self, parameters: np.ndarray, examples: Examples, random: Generator | None
@@ -133,18 +136,18 @@ class Network:
         for depth, layer in enumerate(layers[count:]):
             gate = (signal > 0).astype(signal.dtype) if depth else signal.dtype.type(1)
             if random is not None and self.dropout:
-                gate = gate * (random.random(signal.shape, np.float32) >= self.dropout) / (1 - self.dropout)
+                gate = gate * (random.random(signal.shape[-2:], np.float32) >= self.dropout) / (1 - self.dropout)
             tape.append((layer, signal * gate, gate))
-            signal = tape[-1][1] @ layer[:-1] + layer[-1]
+            signal = tape[-1][1] @ layer[..., :-1, :] + layer[..., -1:, :]
 
         def backward(error: np.ndarray) -> np.ndarray:
             dense = []
             for layer, seen, gate in reversed(tape):
-                dense = [seen.T @ error, error.sum(axis=0), *dense]
-                error = error @ layer[:-1].T * gate
+                dense = [seen.mT @ error, error.sum(axis=-2), *dense]
+                error = error @ layer[..., :-1, :].mT * gate
             width = 2 * self.filters
             filters = [back(error[:, i * width : (i + 1) * width]) for i, (_, back) in enumerate(convolved)]
-            return np.concatenate([part.ravel() for part in [*filters, *dense]])
+            return np.concatenate([part.reshape(*parameters.shape[:-1], -1) for part in [*filters, *dense]], axis=-1)
 
         return signal, backward
 

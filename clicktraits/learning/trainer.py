@@ -111,23 +111,45 @@ def _shard_trainer(models: Sequence[Model], settings: TrainingSettings):
             return
         shard = pa.concat_batches(chunks).sort_by("user_id")
         data, folds = unpack(shard)
-        totals = []
-        for model in models:
-            rows = np.flatnonzero(folds != model.held_out)
-            random = np.random.default_rng([settings.seed, model.epoch, TaskContext.get().partitionId()])
-            parameters, losses = _run_epoch(model, data, rows, settings, random)
-            totals += [[len(rows)], len(rows) * parameters.astype(np.float64), losses]
-        yield shard_result(TaskContext.get().partitionId(), np.concatenate(totals))
+        totals = {}
+        for group in _in_step(models):
+            first, together = models[group[0]], [models[number] for number in group]
+            rows = np.flatnonzero(folds != first.held_out)
+            random = np.random.default_rng([settings.seed, first.epoch, TaskContext.get().partitionId()])
+            results = _run_epoch(together if len(group) > 1 else first, data, rows, settings, random)
+            for number, parameters, losses in zip(group, *np.atleast_2d(*results), strict=True):
+                totals[number] = np.concatenate([[len(rows)], len(rows) * parameters.astype(np.float64), losses])
+        yield shard_result(TaskContext.get().partitionId(), np.concatenate([totals[n] for n in range(len(models))]))
 
     return train_shard
 
 
+def _in_step(models: Sequence[Model]) -> list[list[int]]:
+    """The places of ``models``, grouped where they get the same batches and their network can step them together."""
+    groups = {}
+    for number, model in enumerate(models):
+        alike = number if model.network.filter_widths else (model.network, model.held_out)
+        groups.setdefault(alike, []).append(number)
+    return list(groups.values())
+
+
 def _run_epoch(
-    model: Model, data: Examples, rows: np.ndarray, settings: TrainingSettings, random: np.random.Generator
+    models: Model | Sequence[Model],
+    data: Examples,
+    rows: np.ndarray,
+    settings: TrainingSettings,
+    random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The parameters after one pass over ``rows``, and each target's summed cross-entropy on the way."""
-    adam = Adam(model, settings, at_rest(model).astype(data.inputs.dtype))
-    steps, losses = math.ceil(len(rows) / settings.batch_size), np.zeros(len(model.network.targets))
+    """The parameters after one pass over ``rows``, and each target's summed cross-entropy on the way.
+
+    Several ``models`` take each step in the same array operations, and get a row each in both results.
+    """
+    if isinstance(models, Sequence):
+        model, state = models[0], np.stack([at_rest(own) for own in models], axis=1)
+    else:
+        model, state = models, at_rest(models)
+    adam, steps = Adam(models, settings, state.astype(data.inputs.dtype)), math.ceil(len(rows) / settings.batch_size)
+    losses = np.zeros((*state.shape[1:-1], len(model.network.targets)))
     for done, batch in enumerate(np.array_split(random.permutation(rows), steps) if steps else ()):
         progress = (model.epoch + done / steps) / settings.epochs
         losses += len(batch) * adam.step(data.take(batch), done + 1, progress, random)

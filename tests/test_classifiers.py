@@ -202,6 +202,21 @@ def test_a_restart_trains_only_the_unfinished_folds(tiny_examples, tmp_path, mon
     assert fitted == [[0], [1], [1, 2]]
 
 
+@pytest.mark.parametrize("network", [Network(("age",), (0, 30)), Network(("age", "gender"), (2, 9), (5,), 0.2)])
+def test_models_that_step_together_end_as_each_would_alone(network):
+    def trained(models) -> tuple[np.ndarray, np.ndarray]:
+        return trainer._run_epoch(models, data, np.arange(200), TrainingSettings(), np.random.default_rng(1))
+
+    random = np.random.default_rng(0)
+    labels = {"age": random.integers(0, 10, 200), "gender": random.integers(0, 2, 200)}
+    data = Examples(random.normal(size=(200, 30)), labels, np.zeros((0, 0)), np.zeros(200), np.zeros(200))
+    start = Model.untrained(network, 0, 1)
+    grid = [replace(start, learning_rate=rate, weight_decay=decay) for rate in (None, 0.01) for decay in (None, 1.0)]
+    assert trainer._in_step([*grid, replace(start, held_out=1)]) == [[0, 1, 2, 3], [4]]
+    for model, *together in zip(grid, *trained(grid), strict=True):
+        np.testing.assert_allclose(np.concatenate(together), np.concatenate(trained(model)), rtol=1e-12, atol=1e-15)
+
+
 @pytest.mark.parametrize(("users", "batch_size"), [(30, 16), (30, 512), (1000, 512)])
 def test_the_batch_size_is_honoured_at_any_size(monkeypatch, users, batch_size):
     network, sizes = Network(("gender",), (0, 1)), []
